@@ -1,0 +1,218 @@
+"""Extracts and listings that each apply one operator to the source tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bincard import codes
+from bincard.codes import DELIVERY_KEY, PART_KEY
+from bincard.functions import labels, numbers, quantities
+from bincard.functions.dates import local_time
+from bincard.operators import aggregates, cleaning, filters, joins, merge
+from bincard.periods import Period
+from bincard.plans import goods_ledger, part_ledger
+from bincard.plans.parts import balances, current
+from bincard.run import STANDARD_RUN, Run
+from bincard.sources.tables import Tables, open_tables
+
+# The standing selections of parts: all, one product family, and one check-digit group.
+KEY_PATTERNS = (
+    {"part_no": "%", "cm": "%"},
+    {"part_no": "HK%", "cm": "A"},
+    {"part_no": "%7-_", "cm": "_"},
+)
+
+
+def in_period(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The run month's rows of all opening books, as stored."""
+    return filters.in_period(open_tables(spark, source)["part_openings"], run.day)
+
+
+def month_to_date(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The movements booked in the month so far, as stored."""
+    return filters.month_to_date(open_tables(spark, source)["part_movements"], "move_ymd", run.day)
+
+
+def in_month(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The pallet movements of the whole run month, as stored."""
+    return filters.in_month(open_tables(spark, source)["assortments"], "moved_at", run.day)
+
+
+def as_of(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The loading events up to the end of the run day, as stored."""
+    return filters.as_of(open_tables(spark, source)["delivery_loads"], "loaded_at", run.day)
+
+
+def in_scope(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The company's book rows at sites that the goods stock leaves out."""
+    return filters.in_scope(open_tables(spark, source)["stock_balance"], {"company": [run.company]}, {"site": run.sites})
+
+
+def export_invoices(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The delivery headers of exports, as stored."""
+    return filters.export_invoices(open_tables(spark, source)["delivery_headers"])
+
+
+def match_keys(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Ledger totals of the parts that each standing selection matches.
+
+    The patterns are tried on the totals, once per part and not once per movement.
+    """
+    totals = aggregates.aggregate(
+        part_ledger.movements(open_tables(spark, source)),
+        [*PART_KEY, "ledger"],
+        row_count=F.count("*"),
+        qty=quantities.total_or_null("qty"),
+    )
+    matched = F.array(*(F.when(filters.keys_match(pair), number) for number, pair in enumerate(KEY_PATTERNS, start=1)))
+    return totals.select(F.explode(matched).alias("pattern_no"), "*").where("pattern_no IS NOT NULL")
+
+
+def nonzero_balances(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The part balances that are known and not zero."""
+    return filters.nonzero_balances(balances.part_balances(open_tables(spark, source), run.day))
+
+
+def attach_movements(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Each listed part's opening with what the second issue ledger, which its balance ignores, has taken."""
+    tables = open_tables(spark, source)
+    listed = part_ledger.listed_parts(tables, Period.month_of(run.day)).select(*PART_KEY, "opening_qty")
+    return joins.attach_movements(listed, balances.ledger_totals(tables, run.day, ["extra_qty"], [codes.EXTRA]), PART_KEY)
+
+
+def attach_lookups(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Each listed part with its reject opening, first rack and description."""
+    tables = open_tables(spark, source)
+    listed = part_ledger.listed_parts(tables, Period.month_of(run.day)).select(*PART_KEY)
+    master = cleaning.normalize_keys(tables["part_master"].select(*PART_KEY, "loc1", "description"))
+    return joins.attach_lookups(listed, [(balances.reject_openings(tables, run.day), PART_KEY), (master, PART_KEY)])
+
+
+def attach_delivery_header(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The order lines that fall due in the run month, with the days on their headers."""
+    tables = open_tables(spark, source)
+    items = goods_ledger.delivery_lines(tables, codes.ITEM).select(*DELIVERY_KEY, "model", "qty")
+    return joins.attach_delivery_header(items, tables["delivery_headers"], run.company, run.day)
+
+
+def expand_lines(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Each of the company's deliveries with what was picked for it, or with nulls if nothing was."""
+    tables = open_tables(spark, source)
+    return joins.expand_lines(goods_ledger.due_deliveries(tables, run.company), goods_ledger.picks(tables), DELIVERY_KEY)
+
+
+def sum_per_model(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Each active product with all the units ever ordered of it."""
+    tables = open_tables(spark, source)
+    return joins.sum_per_model(goods_ledger.product_rows(tables), goods_ledger.delivery_lines(tables, codes.ITEM), "qty")
+
+
+def upsert(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The inventories of the first of the month with those of the run day merged in, and when each changed."""
+    tables = open_tables(spark, source)
+    first = run.day.replace(day=1)
+    stored = current.current_stock(tables, first).withColumn("updated_at", local_time(first))
+    return merge.upsert(stored, current.current_stock(tables, run.day), PART_KEY, {"updated_at": local_time(run.at)})
+
+
+def sum_by(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The quantity booked per ledger and warehouse."""
+    return aggregates.sum_by(part_ledger.movements(open_tables(spark, source)), ["ledger", "warehouse"], ["qty"])
+
+
+def sum_by_day(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The units moved on pallets per day, company and direction."""
+    moves = cleaning.normalize_keys(open_tables(spark, source)["assortments"])
+    return aggregates.sum_by_day(moves, "moved_at", ["company", "direction"], ["qty"])
+
+
+def distinct_rows(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Every combination of part and warehouse that the ledgers mention."""
+    return aggregates.distinct_rows(part_ledger.movements(open_tables(spark, source)), codes.LOCATION_KEY)
+
+
+def ordered(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The dock log: all loading events in order of time."""
+    return aggregates.ordered(open_tables(spark, source)["delivery_loads"], ["loaded_at"])
+
+
+def combine_ledgers(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Both issue ledgers as one. The second has no reject flag that means anything."""
+    tables = open_tables(spark, source)
+    main, extra = (part_ledger.movements(tables, ledgers=[ledger]) for ledger in (codes.ISSUE, codes.EXTRA))
+    return aggregates.combine_ledgers(main, extra.drop("reject_flag"))
+
+
+def roll_forward(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Each row of the monthly goods book with the close that follows from its own figures."""
+    book = open_tables(spark, source)["stock_balance"]
+    return book.withColumn("computed_qty", quantities.roll_forward("opening_qty", "in_qty", "out_qty"))
+
+
+def reject_balance(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Each row of the month's reject book, rolled forward to the run day."""
+    tables = open_tables(spark, source)
+    totals = balances.ledger_totals(tables, run.day, ["reject_in", "reject_out"])
+    moved = joins.lookup(balances.reject_openings(tables, run.day), totals, PART_KEY)
+    held = quantities.reject_balance("reject_opening", "reject_in", "reject_out")
+    return moved.select(*PART_KEY, "reject_opening", held.alias("reject_qty"))
+
+
+def transfer_direction(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Each transfer with its direction as seen from the home site."""
+    transfers = cleaning.normalize_keys(open_tables(spark, source)["transfers"].select("transfer_no", "from_site", "to_site"))
+    return transfers.withColumn("direction", labels.transfer_direction("from_site", run.home))
+
+
+def factory_code(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The product master with each row's factory."""
+    return open_tables(spark, source)["models"].withColumn("factory", labels.factory_code("model_type"))
+
+
+def normalize_keys(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The part master with the padding taken off its keys."""
+    return cleaning.normalize_keys(open_tables(spark, source)["part_master"], PART_KEY)
+
+
+def stamp_rows(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """A copy of the product master for the archive, stamped with the run."""
+    stamps = {"company": run.company, "run_date": run.day, "copied_at": run.at}
+    return cleaning.stamp_rows(open_tables(spark, source)["models"], stamps)
+
+
+def date_keys(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Each master row's stop day as a date and as date keys."""
+    master = cleaning.normalize_keys(open_tables(spark, source)["part_master"].select(*PART_KEY, "stop_ymd"))
+    return cleaning.date_keys(master, "stop_ymd", "stop_date")
+
+
+def month_bounds(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The months in the opening books with their rows and bounds, which expose months that are not real."""
+    books = cleaning.normalize_keys(open_tables(spark, source)["part_openings"])
+    return cleaning.month_bounds(aggregates.aggregate(books, ["ym", "book"], row_count=F.count("*")), "ym")
+
+
+def clean_numbers(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Typed counts and booked openings as integer, decimal and floating numbers; 0 where that fails."""
+    openings = open_tables(spark, source)["part_openings"].select("part_no", "count_text", "opening_qty")
+    spec = {
+        "count_int": ("count_text", numbers.text_to_int),
+        "count_decimal": ("count_text", numbers.text_to_decimal),
+        "count_double": ("count_text", numbers.text_to_double),
+        "opening_int": ("opening_qty", numbers.decimal_to_int),
+        "opening_double": ("opening_qty", numbers.decimal_to_double),
+    }
+    return cleaning.clean_numbers(openings, spec)
+
+
+def pad_codes(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Each pallet movement with its pallet number brought to the eight digits of a label."""
+    moves = open_tables(spark, source)["assortments"].selectExpr("moved_at", "model", "pallet_no", "pallet_no AS pallet_code")
+    return cleaning.pad_codes(moves, {"pallet_code": 8})
+
+
+def split_rejects(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The pallet movements that the goods stock cannot count, each with the first reason why."""
+    rules = {f"no_{name}": F.isnull(name) for name in ("moved_at", "model", "pallet_no", "qty")}
+    rules["bad_direction"] = ~filters.has_code("direction", [codes.INBOUND, codes.OUTBOUND]).eqNullSafe(True)
+    _, rejected = cleaning.split_rejects(open_tables(spark, source)["assortments"], rules)
+    return rejected

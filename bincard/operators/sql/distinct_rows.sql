@@ -1,0 +1 @@
+SELECT DISTINCT part_no, cm, warehouse FROM movements

@@ -1,0 +1 @@
+SELECT * FROM delivery_headers WHERE starts_with(trim(invoice_no, ' '), 'E')

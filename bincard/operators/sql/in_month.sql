@@ -1,0 +1 @@
+SELECT * FROM assortments WHERE strftime(moved_at, '%Y%m') = '202403'

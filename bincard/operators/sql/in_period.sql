@@ -1,0 +1 @@
+SELECT * FROM part_openings WHERE trim(ym, ' ') = '202403'
