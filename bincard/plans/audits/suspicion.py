@@ -1,9 +1,10 @@
 """An audit ranking of all postings by how unlike their part's other postings they are.
 
 Each trait of a posting gets a surprise: minus the logarithm of its probability under the part's
-profile in that ledger. The surprises add up to the score, so several mild oddities can outrank one
-strong one. A posting is left out of the profile that judges it, and a thin profile leans on the
-whole ledger's, so neither rare parts nor gross errors hide behind themselves.
+profile for that flow. A flow is a ledger's ordinary or its negative postings, since rejects have
+sizes and warehouses of their own. The surprises add up to the score, so several mild oddities can
+outrank one strong one. A posting is left out of the profile that judges it, and a thin profile
+leans on the whole flow's, so neither rare parts nor gross errors hide behind themselves.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,12 +20,12 @@ from bincard.plans.audits.postings import retired_parts
 from bincard.scratch import materialize
 from bincard.sources.tables import TableMap
 
-PROFILE_KEY = (*PART_KEY, "ledger")
+PROFILE_KEY = (*PART_KEY, "flow")
 
-# The ledger's habits weigh as much as this many postings of the part itself.
+# The flow's habits weigh as much as this many postings of the part itself.
 PRIOR_POSTINGS = 4
-# Quantities follow a Student t on the log scale; few degrees of freedom forgive a long tail.
-DEGREES_OF_FREEDOM = 4
+# Quantities follow a Student t on the log scale, which forgives a longer tail than a normal curve.
+DEGREES_OF_FREEDOM = 10
 MIN_LOG_VARIANCE = 0.05
 # A posting on a part that is out of use counts as a one-in-twenty event.
 RETIRED_SURPRISE = 3.0
@@ -41,7 +42,11 @@ HABITS = {
 def suspicious_posting_scores(tables: TableMap) -> DataFrame:
     """Every movement that has a key, with its surprises, their sum, the largest and its ``audit_rank``."""
     postings = ledger.movements(tables).where(ledger.HAS_KEY).withColumns(
-        {"delay_days": F.datediff(day_of("posted_at"), real_date("move_ymd")), "log_qty": F.log(F.abs("qty"))}
+        {
+            "flow": F.expr("if(qty < 0, '-', '+') || ledger"),
+            "delay_days": F.datediff(day_of("posted_at"), real_date("move_ymd")),
+            "log_qty": F.log(F.abs("qty")),
+        }
     )
     profiles = (
         _size_profiles(postings)
@@ -77,20 +82,20 @@ def _habit(name: str) -> Column:
 
 
 def _habit_profiles(postings: DataFrame) -> DataFrame:
-    """Per part and ledger, ``habits``: the surprise of each class that one of its postings falls in."""
+    """Per part and flow, ``habits``: the surprise of each class that one of its postings falls in."""
     classes = postings.select(*PROFILE_KEY, F.posexplode(F.array(*map(_habit, HABITS))).alias("trait", "habit"))
     counts = materialize(aggregate(classes, [*PROFILE_KEY, "trait", "habit"], seen=F.count("*")))
-    usual = aggregate(counts, ["ledger", "trait", "habit"], seen=F.sum("seen")).select(
-        "ledger", "habit", (F.col("seen") / F.sum("seen").over(Window.partitionBy("ledger", "trait"))).alias("share")
+    usual = aggregate(counts, ["flow", "trait", "habit"], seen=F.sum("seen")).select(
+        "flow", "habit", (F.col("seen") / F.sum("seen").over(Window.partitionBy("flow", "trait"))).alias("share")
     )
     postings_of_part = F.sum("seen").over(Window.partitionBy(*PROFILE_KEY)) / len(HABITS)
     chance = (F.col("seen") - 1 + PRIOR_POSTINGS * F.col("share")) / (postings_of_part - 1 + PRIOR_POSTINGS)
-    rated = lookup(counts, usual, ["ledger", "habit"]).withColumn("surprise", F.abs(F.log(chance)))
+    rated = lookup(counts, usual, ["flow", "habit"]).withColumn("surprise", F.abs(F.log(chance)))
     return aggregate(rated, PROFILE_KEY, habits=F.map_from_entries(F.collect_list(F.struct("habit", "surprise"))))
 
 
 def _size_profiles(postings: DataFrame) -> DataFrame:
-    """Per part and ledger, the count, mean and scatter of log quantities, and the ledger's usual variance."""
+    """Per part and flow, the count, mean and scatter of log quantities, and the flow's usual variance."""
     sizes = materialize(
         aggregate(
             postings,
@@ -100,8 +105,8 @@ def _size_profiles(postings: DataFrame) -> DataFrame:
             scatter=F.var_pop("log_qty") * F.count("log_qty"),
         )
     )
-    pooled = aggregate(sizes.where("sized > 1"), ["ledger"], variance=F.expr("sum(scatter) / sum(sized - 1)"))
-    return lookup(sizes, pooled, ["ledger"])
+    pooled = aggregate(sizes.where("sized > 1"), ["flow"], variance=F.expr("sum(scatter) / sum(sized - 1)"))
+    return lookup(sizes, pooled, ["flow"])
 
 
 def _size_surprise() -> Column:

@@ -39,14 +39,11 @@ def part_usage_segments(tables: TableMap, days: Period, segments: int = 6, seed:
     spread = parts.agg(
         F.count("*").alias("parts"), *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)
     ).first()
-    if spread.parts < 2:
+    scales = {name: [round(figure or 0, SCALE_DIGITS) for figure in spread[name]] for name in FEATURES}
+    varying = [(F.col(name) - mean) / deviation for name, (mean, deviation) in scales.items() if deviation]
+    if not varying:
         return parts.withColumn("segment", F.lit(0))
-
-    scaled = []
-    for name in FEATURES:
-        mean, deviation = (round(figure, SCALE_DIGITS) for figure in spread[name])
-        scaled.append((F.col(name) - mean) / deviation if deviation else F.lit(0.0))
-    point = array_to_vector(F.array(*scaled))
+    point = array_to_vector(F.array(*varying))
 
     points = (
         aggregate(parts, FEATURES, weight=F.count("*"))

@@ -1,18 +1,29 @@
 """Sessions, small tables and result comparison for the tests."""
 
+import io
 import math
 import os
-from datetime import datetime
+import re
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from bincard.files import Journal
 from bincard.run import STANDARD_RUN
 from bincard.session import open_session
+from bincard.sources.jdbc import Database
 from bincard.sources.schemas import SCHEMAS
 from bincard.sources.tables import Tables
 
@@ -90,6 +101,93 @@ def move(ledger: str, move_ymd: str | None, qty, part_no="P", cm="A", posted_at=
     return {"ledger": ledger, "move_ymd": move_ymd, "qty": qty, "part_no": part_no, "cm": cm, "posted_at": posted_at, **others}
 
 
+def share(vendor_code: str, ratio, **others) -> dict:
+    period = {"start_ymd": "20240101", "end_ymd": "99999999"}
+    return {"part_no": "P", "division": "D", "vendor_code": vendor_code, "ratio": ratio, **period, **others}
+
+
+def product(model: str | None, **others) -> dict:
+    return {"model_code": "C", "model": model, "model_type": "F01X", "status": "ACTIVE", **others}
+
+
+def pallet(direction: str, moved_at: str, qty, **others) -> dict:
+    named = {"company": COMPANY, "model": "M1", "pallet_no": "1"}
+    return {"direction": direction, "moved_at": moved_at, "qty": qty, **named, **others}
+
+
+def load(loaded_at: str | None, invoice_no: str | None = "I1") -> dict:
+    return {"invoice_no": invoice_no, "order_no": "O", "loaded_at": loaded_at}
+
+
+def pick(qty, invoice_no: str = "I1") -> dict:
+    return {"invoice_no": invoice_no, "order_no": "O", "book": "DETAIL", "model": "M1", "picked_qty": qty}
+
+
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def trimmed_rows(folder: str, name: str) -> list[dict]:
+    rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+    return [{column: value.strip(" ") if isinstance(value, str) else value for column, value in row.items()} for row in rows]
+
+
+def booking_day(text: str | None) -> date | None:
+    try:
+        return date.fromisoformat(text) if re.fullmatch("[0-9]{8}", text or "") else None
+    except ValueError:
+        return None
+
+
+def new_database() -> Database:
+    """An empty database inside the test's own process."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopped_before_commit(after: int = 0) -> Iterator[None]:
+    """Lets ``after`` journal entries through, and stops the run when it is about to add the next."""
+    add, calls = Journal.add, count()
+
+    def add_or_stop(journal: Journal, number: int, entry: dict) -> None:
+        if next(calls) >= after:
+            raise Stopped
+        add(journal, number, entry)
+
+    with mock.patch.object(Journal, "add", add_or_stop):
+        yield
+
+
+def failing_halfway(spark: SparkSession) -> DataFrame:
+    """``(code, qty)`` rows of which some tasks succeed and the last one fails."""
+    qty = "int(if(id < 99, id, raise_error('stopped'))) AS qty"
+    return spark.range(100, numPartitions=16).selectExpr("string(id) AS code", qty)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -104,11 +202,14 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
         rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
     else:
         rows = list(zip(*(column.to_pylist() for column in (result.select(columns) if columns else result).columns)))
-    return sorted(rows, key=_sort_key)
+    return sorted_rows(rows)
+
 
+def sorted_rows(rows: Iterable[tuple]) -> list[tuple]:
+    def nulls_first(row: tuple) -> list:
+        return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
-def _sort_key(row: tuple) -> list:
-    return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return sorted(rows, key=nulls_first)
 
 
 def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
