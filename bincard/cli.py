@@ -14,6 +14,7 @@ from bincard.jobs.current import refresh_current_stock
 from bincard.jobs.launch import launch_selected_job
 from bincard.jobs.outcome import Outcome
 from bincard.run import Run
+from bincard.scratch import discarding_scratch
 from bincard.session import open_session
 from bincard.settings import Settings, SettingsError
 from bincard.sinks.store import Store
@@ -54,6 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return FAILED
 
 
+@discarding_scratch()
 def _execute(spark: SparkSession, args: argparse.Namespace, settings: Settings, run: Run) -> int:
     tables = settings.tables(spark)
     if args.command == "report":

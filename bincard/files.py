@@ -22,6 +22,14 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def __contains__(self, name: str) -> bool:
+        return self._system.exists(self._entry(name))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the entries that match a glob pattern."""
+        matches = self._system.globStatus(self._entry(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without hidden ones."""
         if not self.exists():
@@ -59,10 +67,8 @@ class Journal:
 
     def latest(self) -> tuple[int, dict]:
         """The number and content of the newest entry; ``(0, {})`` before the first."""
-        names = self._folder.names()
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), self._folder.read_json(names[-1])
+        name = self._folder.last_name("[0-9]*.json")
+        return (int(name.removesuffix(".json")), self._folder.read_json(name)) if name else (0, {})
 
     def add(self, number: int, entry: dict) -> None:
         """Add entry ``number``; fails if another run has taken that number in the meantime."""

@@ -7,26 +7,44 @@ from pyspark.sql import functions as F
 
 from bincard.functions import ColumnOrName, as_column
 
-EIGHT_DIGIT_DAY = r"\A(?!0000)[0-9]{8}\z"
+# The yyyyMMdd texts that name a Gregorian day of the years 1 to 9999. Matching them and then doing
+# arithmetic is several times faster than Spark's date parser, which throws for every bad row.
+_ANY_YEAR_DAY = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_MULTIPLE_OF_FOUR = "(?:[02468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9][0-9](?!00){_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+REAL_DAY = rf"\A(?!0000)(?:[0-9]{{4}}(?:{_ANY_YEAR_DAY})|(?:{_LEAP_YEAR})0229)\z"
+
+
+def is_real_day(ymd: ColumnOrName) -> Column:
+    return as_column(ymd).rlike(REAL_DAY)
+
+
+def date_named(ymd: ColumnOrName) -> Column:
+    """The date of ``yyyyMMdd`` text that is known to be real. Other text gives nonsense, but never an error."""
+    number = as_column(ymd).try_cast("int")
+    return _day_in_month((number / 100).cast("int"), number % 100)
 
 
 def real_date(ymd: ColumnOrName) -> Column:
     """The date that ``yyyyMMdd`` text names; null for any other text, such as ``20240230``."""
-    text = as_column(ymd)
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(EIGHT_DIGIT_DAY), dashed.try_cast("date"))
+    return F.when(is_real_day(ymd), date_named(ymd))
 
 
 def first_day_counted(ymd: str) -> Column:
-    """The first run day whose month-to-date balance includes a movement booked on column ``ymd``.
+    """The first real day that does not sort before column ``ymd``, a text day that sorts inside some month.
 
-    The stock jobs compare days as text, so a malformed day counts from the first real day that
-    sorts after it: ``2024031`` counts from 10 March, and ``20240230`` never does.
+    The stock jobs compare days as text, so this is the first run day whose balance includes a
+    movement, however malformed its day: ``2024031`` counts from 10 March.
     """
-    day = f"substr(`{ymd}`, 7)"
-    steps = " ".join(f"WHEN {day} <= '{number:02d}' THEN '{number:02d}'" for number in range(1, 32))
-    repaired = F.expr(f"substr(`{ymd}`, 1, 6) || CASE WHEN {day} < '01' THEN NULL {steps} END")
-    return F.coalesce(real_date(ymd), real_date(repaired))
+    tens, ones = (f"(ascii(substr(`{ymd}`, {place}, 1)) - ascii('0'))" for place in (7, 8))
+    day = f"10 * {tens} + greatest(0, least(10, {ones} + int(length(`{ymd}`) > 8)))"
+    return _day_in_month(F.expr(f"try_cast(substr(`{ymd}`, 1, 6) AS int)"), F.expr(day))
+
+
+def _day_in_month(month: Column, day: Column) -> Column:
+    """The date for a ``yyyyMM`` number and a day of that month."""
+    months = (month / 100).cast("int") * 12 + month % 100 - (1970 * 12 + 1)
+    return F.date_add(F.add_months(F.lit(date(1970, 1, 1)), months), day - 1)
 
 
 def day_of(moment: ColumnOrName) -> Column:
@@ -44,16 +62,22 @@ def week_of(moment: ColumnOrName) -> Column:
 
 
 def month_named(ym: ColumnOrName) -> Column:
-    """The first day of the month that ``yyyyMM`` text names; null for any other text."""
-    return real_date(F.concat(ym, F.lit("01")))
+    """The first day of the month of ``yyyyMM`` text that is known to be real."""
+    return _day_in_month(as_column(ym).try_cast("int"), F.lit(1))
+
+
+def day_key(moment: ColumnOrName) -> Column:
+    """The day of a date or timestamp as a ``yyyyMMdd`` number."""
+    day = day_of(moment)
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
 def ymd_text(moment: ColumnOrName) -> Column:
-    return F.date_format(day_of(moment), "yyyyMMdd")
+    return F.lpad(day_key(moment).cast("string"), 8, "0")
 
 
 def ym_text(moment: ColumnOrName) -> Column:
-    return F.date_format(day_of(moment), "yyyyMM")
+    return ymd_text(moment).substr(1, 6)
 
 
 def iso_text(moment: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bincard.codes import PART_KEY
-from bincard.functions.dates import local_time, real_date
+from bincard.functions.dates import date_named, is_real_day, local_time
 from bincard.functions.quantities import total
 from bincard.jobs.layouts import CLOSED_OPENINGS, LEDGER_TOTALS, PART_LEDGER, PART_LEDGER_QUARANTINE
 from bincard.jobs.outcome import Outcome
@@ -34,7 +34,7 @@ def land_part_ledgers(tables: Tables, store: Store, extract_id: str | None = Non
     rules = {
         "no_part": F.expr("(trim(part_no) <> '') IS NOT TRUE"),
         "no_cm": F.isnull("cm"),
-        "bad_date": real_date(F.trim("move_ymd")).isNull(),
+        "bad_date": F.isnull("move_ymd") | ~is_real_day(F.trim("move_ymd")),
         "no_qty": F.isnull("qty"),
     }
     # The hash skips nulls, so it is told separately where they are.
@@ -43,7 +43,7 @@ def land_part_ledgers(tables: Tables, store: Store, extract_id: str | None = Non
     extract_id = extract_id or f"x{sum(int(group.checksum) for group in census) % 2**64:016x}"
 
     good, bad = split_rejects(stamp_rows(extract, {"extract_id": extract_id}), rules)
-    dated = normalize_keys(good).withColumn("move_date", real_date("move_ymd"))
+    dated = normalize_keys(good).withColumn("move_date", date_named("move_ymd"))
     store.partitioned(PART_LEDGER_QUARANTINE).replace(bad, clearing=[extract_id])
     # Rebalancing gives each day a few full-sized files, and splits a day that is too large for one task.
     written = store.partitioned(PART_LEDGER).replace(dated.hint("rebalance", "move_date"))

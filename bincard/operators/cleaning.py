@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bincard.functions.dates import iso_text, local_time, month_named, real_date, ym_text, ymd_text
+from bincard.functions.dates import day_key, iso_text, local_time, real_date, ym_text
 from bincard.functions.numbers import pad_integer
 
 REASON = "reason"
@@ -35,7 +35,7 @@ def date_keys(rows: DataFrame, ymd_column: str, date_column: str = "move_date")
         {
             "iso_day": iso_text(date_column),
             "ym": ym_text(date_column),
-            "day_key": ymd_text(date_column).cast("int"),
+            "day_key": day_key(date_column),
         }
     )
 
@@ -43,7 +43,7 @@ def date_keys(rows: DataFrame, ymd_column: str, date_column: str = "move_date")
 def month_bounds(rows: DataFrame, ym_column: str) -> DataFrame:
     """Add ``month_start``, ``month_end`` and ``days_in_month``; all null if the month is not real."""
     end = F.last_day("month_start")
-    return rows.withColumn("month_start", month_named(ym_column)).withColumns(
+    return rows.withColumn("month_start", real_date(F.concat(ym_column, F.lit("01")))).withColumns(
         {"month_end": end, "days_in_month": F.dayofmonth(end)}
     )
 

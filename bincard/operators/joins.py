@@ -11,6 +11,7 @@ from bincard.functions.quantities import or_zero
 from bincard.operators.aggregates import sum_by
 from bincard.operators.cleaning import normalize_keys
 from bincard.operators.filters import in_month, in_scope
+from bincard.operators.skew import SLICES, with_slices
 from bincard.periods import ymd
 
 _ROUTE = "_route"
@@ -30,6 +31,19 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn(_ROUTE, route).join(other.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def salted_lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup` for unaggregated facts, whose ``hot`` keys are known from ``skew.hot_keys``.
+
+    The rows of a hot key are dealt over its slices, and its rows of ``other`` are copied to each.
+    """
+    slices = F.ifnull(SLICES, F.lit(1))
+    dealt = with_slices(rows, hot).withColumn(SLICES, F.spark_partition_id() % slices)
+    copied = with_slices(other, hot).withColumn(SLICES, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return lookup(dealt, copied, [*keys, SLICES], how).drop(SLICES)
+
+
 def attach_movements(openings: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every opening row the totals of its key, 0 where nothing moved.
 

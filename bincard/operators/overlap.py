@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bincard.operators.aggregates import aggregate, combine_ledgers
-from bincard.operators.joins import lookup
+from bincard.operators.joins import lookup, salted_lookup
 from bincard.operators.running import running
+from bincard.operators.skew import hot_keys
 from bincard.scratch import materialize
 
 # Baskets up to this size are counted directly. The limit chooses a method and never changes a result.
@@ -26,13 +27,14 @@ def overlap_links(
     enough to qualify. Wide baskets are searched by :func:`_wide_candidates` and otherwise just probed.
     """
     members = materialize(members)
-    wide = aggregate(members, ["basket"], width=F.count("*")).where(F.col("width") > narrow)
-    members = lookup(members, materialize(wide), ["basket"])
+    wide = materialize(aggregate(members, ["basket"], width=F.count("*")).where(F.col("width") > narrow))
+    members = salted_lookup(members, wide, ["basket"], hot_keys(wide, ["basket"], "width"))
 
     share = F.expr(f"(baskets * {min_share.numerator} + {min_share.denominator - 1}) DIV {min_share.denominator}")
     items = aggregate(members, ["item"], baskets=F.count("*"), wide_baskets=F.count("width"))
     items = materialize(items.withColumn("needed", F.greatest(share, F.lit(min_shared))))
-    members = lookup(members, items.where("baskets >= needed"), ["item"], "inner")
+    frequent = items.where("baskets >= needed")
+    members = salted_lookup(members, frequent, ["item"], hot_keys(items, ["item"], "baskets"), "inner")
 
     in_wide = materialize(members.where("width IS NOT NULL"))
     twins, rivals = _wide_candidates(in_wide)
@@ -71,12 +73,13 @@ def _wide_candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     wider ones qualify with each other, and the least demanding of them can stand for them all. The
     k-th widest basket thus has fewer than 2^k items to compare, however many it holds.
     """
+    widest_first = [-F.col("width"), F.pmod(F.hash("basket"), F.lit(64))]
     # Two independent hashes make a 128-bit fingerprint of the set of baskets so far.
     trail = running(
         members.where("wide_baskets >= needed"),
         ["item"],
-        blocks=[-F.col("width"), F.pmod(F.hash("basket"), F.lit(64))],
-        order=["basket"],
+        blocks=widest_first,
+        order=[*widest_first, "basket"],
         depth=(F.sum, F.lit(1)),
         print1=(F.bit_xor, F.xxhash64(F.lit(1), "basket")),
         print2=(F.bit_xor, F.xxhash64(F.lit(2), "basket")),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bincard.functions import ColumnOrName, as_column
 from bincard.operators.aggregates import aggregate
 from bincard.operators.joins import lookup
+from bincard.operators.skew import SLICES, only_hot, with_slices
 
 Fold = tuple[Callable[[str], Column], ColumnOrName]
 
@@ -23,6 +24,7 @@ def running(
     blocks: Sequence[ColumnOrName],
     order: Sequence[ColumnOrName],
     inclusive: bool = True,
+    hot: DataFrame | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Add running aggregates per key, without ever holding a whole key in one task.
@@ -30,18 +32,22 @@ def running(
     A plain window sorts all rows of a key in one task. Here ``blocks``, values that never fall
     along ``order`` (such as the hour of a timestamp), cut the key into pieces. One summary row per
     piece goes through a small window, and each piece then starts from the result of those before it.
+    Given the ``hot`` keys (see ``skew.hot_keys``), only those are cut, which spares the summaries of the rest.
 
     Each keyword names a new column and gives ``(aggregate, value)``, where the aggregate can be
     applied to its own results: ``F.sum``, ``F.min``, ``F.max`` or ``F.bit_xor``. The row's own
     value counts only if ``inclusive``.
     """
     cuts = {f"_block{number}": as_column(block) for number, block in enumerate(blocks)}
-    staged = rows.withColumns(cuts | {name: as_column(value) for name, (_, value) in folds.items()})
     folded = {name: fold(name) for name, (fold, _) in folds.items()}
+    staged = cut_up = rows.withColumns(cuts | {name: as_column(value) for name, (_, value) in folds.items()})
+    if hot is not None:
+        uncut = {name: F.when(F.isnotnull(SLICES), F.col(name)) for name in cuts}
+        staged, cut_up = with_slices(staged, hot).withColumns(uncut).drop(SLICES), only_hot(staged, hot)
 
     earlier_blocks = Window.partitionBy(*keys).orderBy(*cuts).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        aggregate(staged, [*keys, *cuts], **folded)
+        aggregate(cut_up, [*keys, *cuts], **folded)
         .withColumns({name: value.over(earlier_blocks) for name, value in folded.items()})
         .where(reduce(operator.or_, map(F.isnotnull, folds)))
         .withColumn("_carried", F.lit(True))

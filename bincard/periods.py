@@ -72,6 +72,14 @@ class Period:
         """The days whose movements count towards a balance on any day of this period."""
         return Period(self.first.replace(day=1), self.last)
 
+    def whole_months(self) -> Period:
+        """All days of the months that the period touches."""
+        return Period(self.first.replace(day=1), Period.month_of(self.last).last)
+
+    def months_after(self) -> Period:
+        """The month that follows each month that the period touches."""
+        return Period(Period.month_of(self.first).stop, Period.month_of(self.last).stop).whole_months()
+
     def whole_weeks(self) -> Period:
         """The Monday-to-Sunday weeks that lie wholly inside the period."""
         return Period(self.first + timedelta(-self.first.weekday() % 7), last_sunday(self.last))

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bincard.codes import LOCATION_KEY, PART_KEY
-from bincard.functions.dates import day_of, month_named, month_of, real_date, ym_text
+from bincard.functions.dates import day_of, is_real_day, month_named, month_of, real_date, ym_text
 from bincard.functions.quantities import amount, or_zero, total, total_or_null
 from bincard.operators.aggregates import aggregate, combine_ledgers
-from bincard.operators.joins import lookup
+from bincard.operators.filters import in_months
+from bincard.operators.joins import lookup, salted_lookup
+from bincard.operators.skew import hot_keys
 from bincard.periods import Period
 from bincard.plans import part_ledger as ledger
 from bincard.plans.audits.books import counted_openings, opening_continuity
@@ -45,8 +47,9 @@ CAUSES = {
 
 def explain_stock_discrepancies(tables: TableMap, months: Period) -> DataFrame:
     """One row per difference that arose in the months, with its ``causes``, what each accounts for and the rest."""
+    months = months.whole_months()
     cases = materialize(_differences(tables, months))
-    evidence = materialize(_evidence(tables, cases))
+    evidence = materialize(_evidence(materialize(_doubtful_lines(tables, months)), cases))
     figures = {}
     for place, name in enumerate(CAUSES):
         figures[f"{name}_qty"] = total_or_null("effect * lines", f"cause = {place}")
@@ -73,48 +76,60 @@ def _is_chosen(place: int) -> Column:
 
 def _differences(tables: TableMap, months: Period) -> DataFrame:
     carried = opening_continuity(tables, months).where("difference IS NOT NULL")
-    counts = counted_openings(tables).where(f"{ledger.HAS_KEY} AND warehouse IS NOT NULL")
+    counts = in_months(counted_openings(tables), months.months_after())
+    counts = counts.where(f"{ledger.HAS_KEY} AND warehouse IS NOT NULL AND variance IS NOT NULL")
     # Of several counts of one place, the one nearest to the book stands.
-    counted = aggregate(counts.dropna(subset="variance"), [*LOCATION_KEY, "ym"], difference=F.expr("min(struct(abs(variance), variance)).variance"))
+    nearest = F.expr("min(struct(abs(variance), variance)).variance")
     cases = combine_ledgers(
         carried.withColumns({"kind": F.lit(CARRY_OVER), "warehouse": F.lit(""), "month": month_named("ym")}),
-        counted.withColumns({"kind": F.lit(COUNT), "month": F.add_months(month_named("ym"), -1)}),
+        aggregate(counts, [*LOCATION_KEY, "ym"], difference=nearest).withColumns(
+            {"kind": F.lit(COUNT), "month": F.add_months(month_named("ym"), -1)}
+        ),
     )
-    in_months = F.col("month").between(months.first.replace(day=1), months.last)
-    return cases.where(in_months & (F.col("difference") != 0)).select(*CASE, "difference")
+    return cases.where("difference <> 0").select(*CASE, "difference")
 
 
-def _evidence(tables: TableMap, cases: DataFrame) -> DataFrame:
-    """Per case, ``cause`` and ``effect``: how many slip ``lines`` have it, and the lowest of their slips."""
+def _doubtful_lines(tables: TableMap, months: Period) -> DataFrame:
+    """The months' distinct slip lines that any cause applies to. Without a real day, the posting day counts."""
     moves = ledger.movements(tables).where("part_no <> '' AND qty <> 0")
-    usual = aggregate(moves, [*PART_KEY, "ledger"], usual_qty=F.expr("exp(avg(ln(abs(qty))))"))
+    posted = day_of("posted_at").between(months.first, months.last)
+    moves = moves.where(F.when(is_real_day("move_ymd"), F.expr(ledger.booked_within(months))).otherwise(posted))
+
+    flow, size = [*PART_KEY, "ledger"], F.abs("qty").cast("double")
+    sizes = aggregate(moves, flow, usual_qty=F.exp(F.avg(F.log(size))), largest=F.max(size), postings=F.count("*"))
+    erratic = materialize(sizes.where(f"largest >= {INFLATION} * usual_qty"))
     lines = aggregate(moves, SLIP_LINE, copies=F.count("*"), posted_date=day_of(F.min("posted_at")))
-    lines = lookup(lines, usual, [*PART_KEY, "ledger"]).withColumns(
-        {
-            "move_date": real_date("move_ymd"),
-            "warehouse": F.expr("if(warehouse <> '' AND warehouse = upper(warehouse), warehouse, NULL)"),
-            "oversize": F.expr("abs(qty) / usual_qty"),
-            "change": F.expr(ledger.WAREHOUSE_CHANGE),
-        }
+    lines = salted_lookup(lines, erratic, flow, hot_keys(erratic, flow, "postings")).select(
+        "slip_no",
+        *flow,
+        "copies",
+        "posted_date",
+        real_date("move_ymd").alias("move_date"),
+        F.expr("if(warehouse <> '' AND warehouse = upper(warehouse), warehouse, NULL) AS warehouse"),
+        (size / F.col("usual_qty")).alias("oversize"),
+        F.expr(f"{ledger.WAREHOUSE_CHANGE} AS change"),
     )
+    doubtful = " OR ".join(f"({applies})" for applies, _ in CAUSES.values())
+    return lines.withColumn("kind", F.explode(F.lit([CARRY_OVER, COUNT]))).where(doubtful)
+
+
+def _evidence(lines: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per case, ``cause`` and ``effect``: how many slip ``lines`` have it, and the lowest of their slips."""
+    # A misplaced line is not in the balance at all, so nothing else about it matters.
     misplaced = CAUSES["misplaced"][0]
     effects = [
         amount(F.expr(f"if(({applies}) AND {misplaced} = {name == 'misplaced'}, change * ({multiple}), NULL)"))
         for name, (applies, multiple) in CAUSES.items()
     ]
-    suspects = (
-        lines.withColumn("kind", F.explode(F.lit([CARRY_OVER, COUNT])))
-        .select(
-            "kind",
-            "part_no",
-            month_of(F.ifnull("move_date", "posted_date")).alias("month"),
-            F.col("cm").alias("line_cm"),
-            F.col("warehouse").alias("line_warehouse"),
-            "slip_no",
-            F.posexplode(F.array(*effects)).alias("cause", "effect"),
-        )
-        .where("effect <> 0")
-    )
+    suspects = lines.select(
+        "kind",
+        "part_no",
+        month_of(F.ifnull("move_date", "posted_date")).alias("month"),
+        F.col("cm").alias("line_cm"),
+        F.col("warehouse").alias("line_warehouse"),
+        "slip_no",
+        F.posexplode(F.array(*effects)).alias("cause", "effect"),
+    ).where("effect <> 0")
     # A line without a cm or a warehouse could belong to any of the part's.
     relevant = lookup(suspects, cases, ["kind", "part_no", "month"], "inner").where(
         f"coalesce(line_cm, cm) = cm AND (kind = '{CARRY_OVER}' OR coalesce(line_warehouse, warehouse) = warehouse)"

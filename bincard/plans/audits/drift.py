@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bincard.codes import PART_KEY, STOCK_LEDGERS
-from bincard.functions.dates import first_day_counted
+from bincard.codes import PART_KEY
 from bincard.functions.labels import or_blank
 from bincard.functions.numbers import whole_units
 from bincard.functions.quantities import amount, or_zero, total
@@ -26,8 +25,7 @@ def current_stock_drift(tables: TableMap, run_date: date) -> DataFrame:
     zero, when its balance was exactly the opposite of that change.
     """
     month = Period.month_to_date(run_date)
-    moves = ledger.movements(tables, month, STOCK_LEDGERS).where(ledger.HAS_KEY)
-    daily = aggregate(moves, [*PART_KEY, first_day_counted("move_ymd").alias("day")], change=total(ledger.STOCK_CHANGE))
+    daily = aggregate(ledger.counted_movements(tables, month), [*PART_KEY, "day"], change=total(ledger.STOCK_CHANGE))
     moved = aggregate(
         daily.where("change <> 0"),
         PART_KEY,

@@ -18,7 +18,7 @@ def unit_version_conflicts(tables: TableMap) -> DataFrame:
     """Unit periods that overlap or repeat, which doubles stock rows, or that follow a gap without a unit."""
     versions = usable_versions(tables["part_units"]).where("part_no IS NOT NULL AND start_ymd < end_ymd")
     periods = aggregate(versions, ["part_no", "start_ymd", "end_ymd"], versions=F.count("*"))
-    in_order = running(periods, ["part_no"], ["start_ymd"], ["end_ymd"], inclusive=False, covered_to=(F.max, "end_ymd"))
+    in_order = running(periods, ["part_no"], ["start_ymd"], ["start_ymd", "end_ymd"], inclusive=False, covered_to=(F.max, "end_ymd"))
     finding = first_reason(
         {
             "overlap": F.expr("start_ymd < covered_to"),

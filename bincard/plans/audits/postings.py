@@ -11,8 +11,9 @@ from bincard.functions.dates import day_of
 from bincard.functions.quantities import amount, total
 from bincard.operators.aggregates import aggregate, combine_ledgers, distinct_rows
 from bincard.operators.cleaning import first_reason, normalize_keys
-from bincard.operators.joins import attach_lookups, lookup
+from bincard.operators.joins import attach_lookups, lookup, salted_lookup
 from bincard.operators.running import lower_median
+from bincard.operators.skew import hot_keys
 from bincard.operators.timeline import each_day, month_to_date_levels
 from bincard.periods import Period
 from bincard.plans import part_ledger as ledger
@@ -139,6 +140,6 @@ def issue_quantity_outliers(tables: TableMap, min_issues: int = 10, factor: int
     limits = lower_median(deviations, [*PART_KEY, "median_qty"], "deviation", "issues", "spread_qty")
 
     limit = F.greatest(F.col("median_qty") * factor, F.col("median_qty") + F.col("spread_qty") * spreads)
-    outliers = lookup(issues, limits, PART_KEY, "inner").where(F.col("qty") > limit)
+    judged = salted_lookup(issues, limits, PART_KEY, hot_keys(deviations, PART_KEY, "issues"), "inner")
     figures = [amount(name).alias(name) for name in ("median_qty", "spread_qty")]
-    return outliers.select("slip_no", *PART_KEY, "move_ymd", "qty", *figures)
+    return judged.where(F.col("qty") > limit).select("slip_no", *PART_KEY, "move_ymd", "qty", *figures)

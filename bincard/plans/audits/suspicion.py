@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from bincard.codes import LOCATION_KEY, PART_KEY
 from bincard.functions.dates import day_of, real_date
 from bincard.operators.aggregates import aggregate
-from bincard.operators.joins import lookup
+from bincard.operators.joins import lookup, salted_lookup
 from bincard.operators.running import weight_above
+from bincard.operators.skew import hot_keys
 from bincard.plans import part_ledger as ledger
 from bincard.plans.audits.postings import retired_parts
 from bincard.scratch import materialize
@@ -30,12 +31,12 @@ MIN_LOG_VARIANCE = 0.05
 # A posting on a part that is out of use counts as a one-in-twenty event.
 RETIRED_SURPRISE = 3.0
 
-# The traits that take few values: SQL for the class that a posting falls in.
+# The traits that take few values: SQL for the class that a posting falls in. Null is a class too.
 HABITS = {
-    "warehouse": "coalesce('at ' || warehouse, 'nowhere')",
-    "timing": "if(weekday(posted_at) < 5, 'workday ', 'weekend ') || hour(posted_at) DIV 3",
-    "delay": "coalesce(string(int(sign(delay_days) * ceil(log2(1 + abs(delay_days))))), 'no day')",
-    "sign": "coalesce(string(sign(qty)), 'no quantity')",
+    "warehouse": "warehouse",
+    "timing": "weekday(posted_at) < 5, hour(posted_at) DIV 3",
+    "delay": "sign(delay_days) * ceil(log2(1 + abs(delay_days)))",
+    "blank": "qty = 0",
 }
 
 
@@ -48,37 +49,34 @@ def suspicious_posting_scores(tables: TableMap) -> DataFrame:
             "log_qty": F.log(F.abs("qty")),
         }
     )
-    profiles = (
-        _size_profiles(postings)
-        .join(_habit_profiles(postings), list(PROFILE_KEY))
-        .join(retired_parts(tables), list(PART_KEY), "left")
-    )
+    sizes = _size_profiles(postings)
+    profiles = sizes.join(_habit_profiles(postings), list(PROFILE_KEY)).join(retired_parts(tables), list(PART_KEY), "left")
     habit = {name: F.col("habits")[_habit(name)] for name in HABITS}
     retired = F.expr("state IS NOT NULL AND (stop_ymd IS NULL OR move_ymd >= stop_ymd)")
     surprises = {
-        "quantity": _size_surprise() + habit["sign"],
+        "quantity": _size_surprise() + habit["blank"],
         "warehouse": habit["warehouse"],
         "timing": habit["timing"],
         "delay": habit["delay"],
         "status": F.when(retired, RETIRED_SURPRISE).otherwise(0.0),
     }
-    judged = lookup(postings, profiles, PROFILE_KEY, "inner").select(
+    judged = salted_lookup(postings, profiles, PROFILE_KEY, hot_keys(sizes, PROFILE_KEY, "postings"), "inner").select(
         "slip_no",
         "ledger",
         *LOCATION_KEY,
         "move_ymd",
         "qty",
         "posted_at",
-        *(F.round(value, 2).alias(f"{name}_surprise") for name, value in surprises.items()),
+        *((F.rint(value * 100) / 100).alias(f"{name}_surprise") for name, value in surprises.items()),
     )
     largest = ", ".join(f"struct({name}_surprise AS size, '{name}' AS trait)" for name in surprises)
     score = " + ".join(f"{name}_surprise" for name in surprises)
-    scored = materialize(judged.selectExpr("*", f"round({score}, 2) AS score", f"greatest({largest}).trait AS main_reason"))
+    scored = materialize(judged.selectExpr("*", f"rint(100 * ({score})) / 100 AS score", f"greatest({largest}).trait AS main_reason"))
     return weight_above(scored, "score", F.lit(1)).selectExpr(*scored.columns, "weight_above + 1 AS audit_rank")
 
 
 def _habit(name: str) -> Column:
-    return F.expr(f"'{name}: ' || {HABITS[name]}")
+    return F.expr(f"xxhash64('{name}', {HABITS[name]})")
 
 
 def _habit_profiles(postings: DataFrame) -> DataFrame:
@@ -100,6 +98,7 @@ def _size_profiles(postings: DataFrame) -> DataFrame:
         aggregate(
             postings,
             PROFILE_KEY,
+            postings=F.count("*"),
             sized=F.count("log_qty"),
             mean=F.avg("log_qty"),
             scatter=F.var_pop("log_qty") * F.count("log_qty"),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bincard.functions.dates import real_date, seconds_between, week_of
+from bincard.functions.dates import seconds_between, week_of
 from bincard.operators.aggregates import aggregate, subtotals
-from bincard.plans.part_ledger import HAS_KEY, movements
+from bincard.plans.part_ledger import HAS_KEY, movements, on_real_days
 from bincard.sources.tables import TableMap
 
 # 2^14 registers give a standard error of about 0.8 percent; small groups are counted almost exactly.
@@ -19,17 +19,13 @@ FREQUENT_COUNTERS = 10_000
 MERGE_GROUPS = 256
 
 
-def _with_real_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("move_date", real_date("move_ymd")).where("move_date IS NOT NULL")
-
-
 def approx_active_parts(tables: TableMap) -> DataFrame:
     """About how many different parts moved, per warehouse and week, per warehouse, per week and in all.
 
     The coarser levels merge the sketches of the finest one, so the ledger is read and hashed once.
     """
     weekly = aggregate(
-        _with_real_day(movements(tables).where(f"{HAS_KEY} AND warehouse IS NOT NULL")),
+        on_real_days(movements(tables).where(f"{HAS_KEY} AND warehouse IS NOT NULL")),
         ["warehouse", week_of("move_date").alias("week_start")],
         row_count=F.count("*"),
         sketch=F.hll_sketch_agg(F.xxhash64("part_no", "cm"), DISTINCT_SKETCH_BITS),
@@ -46,7 +42,7 @@ def approx_posting_delays(tables: TableMap) -> DataFrame:
     """Quantiles of the time from the start of the booking day to the posting, per ledger and warehouse."""
     delay = seconds_between(F.col("move_date").cast("timestamp_ntz"), "posted_at")
     delays = aggregate(
-        _with_real_day(movements(tables)).withColumn("delay", delay),
+        on_real_days(movements(tables)).withColumn("delay", delay),
         ["ledger", "warehouse"],
         row_count=F.count("*"),
         max_seconds=F.max("delay"),

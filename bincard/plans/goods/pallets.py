@@ -9,6 +9,7 @@ from bincard.operators.aggregates import aggregate
 from bincard.operators.cleaning import normalize_keys
 from bincard.operators.filters import in_scope
 from bincard.operators.running import running
+from bincard.operators.skew import hot_keys
 from bincard.plans.goods_ledger import IS_INBOUND, IS_OUTBOUND
 from bincard.sources.tables import TableMap
 
@@ -21,14 +22,22 @@ def pallet_dwell_times(tables: TableMap, company: str) -> DataFrame:
     This as-of match is a running maximum, not a join: junk pallet numbers such as ``0`` recur so
     often that pairing their ins with their outs would dwarf everything else.
     """
-    moves = in_scope(tables["assortments"], {"company": [company], "direction": [INBOUND, OUTBOUND]})
+    scope = in_scope(tables["assortments"], {"company": [company], "direction": [INBOUND, OUTBOUND]})
+    moves = normalize_keys(scope).where("moved_at IS NOT NULL AND model IS NOT NULL AND pallet_no <> ''")
     moments = aggregate(
-        normalize_keys(moves).where("moved_at IS NOT NULL AND model IS NOT NULL AND pallet_no <> ''"),
+        moves,
         [*PALLET_KEY, "moved_at"],
         came_at=F.expr(f"max(moved_at) FILTER (WHERE {IS_INBOUND})"),
         left=F.expr(f"bool_or({IS_OUTBOUND})"),
     )
-    matched = running(moments, PALLET_KEY, [hour_number("moved_at")], ["moved_at"], in_at=(F.max, "came_at"))
+    matched = running(
+        moments,
+        PALLET_KEY,
+        blocks=[hour_number("moved_at")],
+        order=["moved_at"],
+        hot=hot_keys(moves, PALLET_KEY),
+        in_at=(F.max, "came_at"),
+    )
     return matched.where(F.col("left")).select(
         *PALLET_KEY,
         F.col("moved_at").alias("out_at"),

@@ -7,28 +7,47 @@ from bincard.codes import PART_KEY
 from bincard.functions.dates import hour_number
 from bincard.functions.quantities import amount, total
 from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.operators.joins import lookup, salted_lookup
 from bincard.operators.running import running
+from bincard.operators.skew import hot_keys
+from bincard.scratch import materialize
 
 
-def shortage_alerts(steps: DataFrame, openings: DataFrame) -> DataFrame:
-    """One row per posting time that took a balance below zero, with the next one that brought it back.
+def revised_alerts(
+    alerts: DataFrame, steps: DataFrame, arrived: DataFrame, openings: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stored ``alerts`` that the newly ``arrived`` steps put in doubt, and the alerts that replace them.
 
-    ``steps`` hold a ``change`` per part and ``posted_at``; those of one time apply together. A part
-    starts from its largest ``opening_qty`` in ``openings``, and has no alerts without one.
+    An alert is a posting time that took a balance below zero, with the next one that brought it
+    back. ``steps``, which include the arrived ones, hold a ``change`` per part and ``posted_at``.
+    A part starts from its largest ``opening_qty``, and has no alerts without one.
+
+    Nothing changes before a part's earliest new step. So the steps before it are only added up,
+    and of the alerts before it only one that is still open then needs a new recovery time.
     """
-    # The opening has no posting time, so it sorts first.
+    changed = aggregate(arrived, PART_KEY, since=F.min("posted_at"))
+    doubted = lookup(alerts, changed, PART_KEY, "inner").where("recovered_at IS NULL OR recovered_at >= since")
+
+    hour, hot = hour_number("posted_at"), materialize(hot_keys(steps, PART_KEY))
+    history = salted_lookup(steps, changed, PART_KEY, hot, "inner")
+    # The opening and the settled steps form one entry without a posting time, which sorts first.
     entries = aggregate(
-        combine_ledgers(steps, openings), [*PART_KEY, "posted_at"], opening_qty=F.max("opening_qty"), change=total("change")
+        combine_ledgers(history, openings),
+        [*PART_KEY, F.expr("if(posted_at >= since, posted_at, NULL)").alias("posted_at")],
+        opening_qty=F.max("opening_qty"),
+        change=total("change"),
+    )
+    levels = running(
+        entries, PART_KEY, [hour], ["posted_at"], hot=hot, opening_qty=(F.max, "opening_qty"), so_far=(F.sum, "change")
     )
-    hour = hour_number("posted_at")
-    levels = running(entries, PART_KEY, [hour], ["posted_at"], opening_qty=(F.max, "opening_qty"), so_far=(F.sum, "change"))
     crossings = levels.select(
         *PART_KEY,
         "posted_at",
         amount(F.expr("opening_qty + so_far - change")).alias("balance_before"),
         amount(F.expr("opening_qty + so_far")).alias("balance_after"),
-    ).where("(balance_before < 0) <> (balance_after < 0)")
+    ).where("posted_at IS NOT NULL AND (balance_before < 0) <> (balance_after < 0)")
 
+    crossings = materialize(crossings.unionByName(doubted.where("posted_at < since").select(*crossings.columns)))
     recovery = F.expr("if(balance_after >= 0, posted_at, NULL)")
-    backwards = running(crossings, PART_KEY, [-hour], [F.desc("posted_at")], recovered_at=(F.min, recovery))
-    return backwards.where("balance_after < 0")
+    backwards = running(crossings, PART_KEY, [-hour], [F.desc("posted_at")], hot=hot, recovered_at=(F.min, recovery))
+    return doubted, backwards.where("balance_after < 0")

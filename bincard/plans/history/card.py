@@ -8,6 +8,7 @@ from bincard.functions.dates import hour_number, month_of
 from bincard.functions.quantities import amount, total
 from bincard.operators.aggregates import aggregate, combine_ledgers
 from bincard.operators.running import running
+from bincard.operators.skew import hot_keys
 from bincard.plans import part_ledger as ledger
 from bincard.sources.tables import TableMap
 
@@ -29,7 +30,8 @@ def part_stock_card(tables: TableMap) -> DataFrame:
         entries.withColumn("month", month_of("move_date")),
         [*PART_KEY, "month"],
         blocks=["move_date", hour_number("posted_at")],
-        order=["posted_at"],
+        order=["move_date", "posted_at"],
+        hot=hot_keys(ledger.movements(tables), PART_KEY),
         opening_qty=(F.max, "opening_qty"),
         entry_no=(F.sum, F.expr("int(posted_at IS NOT NULL)")),
         change=(F.sum, F.expr("received_qty - issued_qty")),

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bincard.codes import EXTRA, ISSUE, PART_KEY, RECEIPT, REJECT_FLAG, STOCK_LEDGERS, TOTAL
-from bincard.functions.dates import month_named, real_date
+from bincard.functions.dates import date_named, first_day_counted, is_real_day, month_named
 from bincard.functions.quantities import amount, or_zero, total
 from bincard.operators.aggregates import aggregate, combine_ledgers
 from bincard.operators.cleaning import normalize_keys
 from bincard.operators.filters import booked_in, in_months, in_scope
 from bincard.operators.timeline import clipped_to, month_to_date_levels
-from bincard.periods import Period
+from bincard.periods import Period, ymd
 from bincard.sources.tables import TableMap
 
 # SQL conditions on a trimmed movement.
@@ -31,8 +31,8 @@ REJECT_CHANGE = f"CASE WHEN {IS_REJECT_OUT} THEN qty WHEN {IS_REJECT_IN} THEN -q
 
 
 def booked_within(period: Period) -> str:
-    """The SQL condition that a dated movement is booked in the period."""
-    return f"move_date BETWEEN DATE '{period.first}' AND DATE '{period.last}'"
+    """The SQL condition that a movement is booked in the period."""
+    return f"move_ymd BETWEEN '{ymd(period.first)}' AND '{ymd(period.last)}'"
 
 
 def movements(tables: TableMap, days: Period | None = None, ledgers: Collection[str] = ()) -> DataFrame:
@@ -41,10 +41,22 @@ def movements(tables: TableMap, days: Period | None = None, ledgers: Collection[
     return normalize_keys(booked_in(rows, "move_ymd", days) if days else rows)
 
 
+def counted_movements(tables: TableMap, run_days: Period) -> DataFrame:
+    """The receipts and issues that a stock job includes on any of the days, each with the first such ``day``."""
+    days = run_days.from_month_start()
+    in_a_month = " OR ".join(booked_within(Period.month_of(start)) for start in days.month_starts)
+    counted = movements(tables, days, STOCK_LEDGERS).where(f"{HAS_KEY} AND ({in_a_month})")
+    return counted.withColumn("day", first_day_counted("move_ymd"))
+
+
+def on_real_days(moves: DataFrame) -> DataFrame:
+    """The trimmed movements whose booking day is real, with that day as ``move_date``."""
+    return moves.where(is_real_day("move_ymd")).withColumn("move_date", date_named("move_ymd"))
+
+
 def dated_movements(tables: TableMap, days: Period | None = None, ledgers: Collection[str] = ()) -> DataFrame:
     """The movements that have a key, a quantity and a real booking day, which ``move_date`` holds."""
-    rows = movements(tables, days, ledgers).withColumn("move_date", real_date("move_ymd"))
-    return rows.where(f"{HAS_KEY} AND qty IS NOT NULL AND move_date IS NOT NULL")
+    return on_real_days(movements(tables, days, ledgers).where(f"{HAS_KEY} AND qty IS NOT NULL"))
 
 
 def usage(tables: TableMap, days: Period) -> DataFrame:
@@ -63,19 +75,16 @@ def listed_parts(tables: TableMap, months: Period) -> DataFrame:
     return openings(tables, TOTAL, months).where("cm IS NOT NULL")
 
 
-def month_openings(tables: TableMap, months: Period | None = None) -> DataFrame:
-    """One row per key and ``month``, for analyses that must count a part once.
-
-    Where the book repeats a key, the largest ``opening_qty`` and the lowest ``division`` count.
-    """
-    rows = openings(tables, TOTAL, months).where(HAS_KEY)
-    once = aggregate(rows, [*PART_KEY, "ym"], opening_qty=F.max("opening_qty"), division=F.min("division"))
-    return once.withColumn("month", month_named("ym")).drop("ym")
+def monthly_divisions(tables: TableMap) -> DataFrame:
+    """The ``division`` that buys each key in each real ``month``; where the book repeats a key, the lowest."""
+    rows = openings(tables, TOTAL).where(HAS_KEY).where(is_real_day(F.expr("ym || '01'")))
+    return aggregate(rows, [*PART_KEY, month_named("ym").alias("month")], division=F.min("division"))
 
 
 def stock_on(tables: TableMap, day: date, since: date | None = None, **measures: Column) -> DataFrame:
     """One row per key that has a balance at the end of ``day``, with ``division`` and ``balance``.
 
+    Where the opening book repeats a key, the largest quantity and the lowest division count.
     ``measures`` are further aggregates over the key's receipts and issues, taken in the same pass;
     they are null for a key without movements. They see the month to date, or more if ``since`` is earlier.
     """
@@ -96,7 +105,7 @@ def stock_on(tables: TableMap, day: date, since: date | None = None, **measures:
 def opening_entries(tables: TableMap, months: Period | None = None) -> DataFrame:
     """The known openings, dated like movements on the first of their month so that the two can be combined."""
     rows = openings(tables, TOTAL, months).where(f"{HAS_KEY} AND opening_qty IS NOT NULL")
-    return rows.select(*PART_KEY, month_named("ym").alias("move_date"), "opening_qty")
+    return on_real_days(rows.selectExpr(*PART_KEY, "ym || '01' AS move_ymd", "opening_qty"))
 
 
 def balance_stretches(tables: TableMap, period: Period) -> DataFrame:

@@ -1,18 +1,18 @@
 """How much and how regularly each part is used.
 
-Usage is first added up per part and day or week, so any list below holds at most one entry per
-day of the period, however often the part is issued.
+Usage is first added up per part and day or week, so the calendar bounds every list and window
+below, however often a part is issued.
 """
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bincard.codes import PART_KEY
 from bincard.functions.dates import days_since, weeks_since
-from bincard.functions.quantities import amount, ratio, smallest_units, total
+from bincard.functions.quantities import amount, or_zero, ratio, smallest_units, total
 from bincard.functions.statistics import scatter_with_zeros
 from bincard.operators.aggregates import aggregate
 from bincard.operators.cleaning import first_reason
@@ -75,20 +75,31 @@ def _varies_at_most(limit: Fraction, count: int) -> Column:
 def safety_stock_levels(
     tables: TableMap, days: Period, window: int = 7, service_level: Fraction = Fraction("0.95")
 ) -> DataFrame:
-    """The reorder level that would have covered ``service_level`` of all runs of ``window`` days."""
+    """The reorder level that would have covered ``service_level`` of all runs of ``window`` days.
+
+    A day's usage enters the sliding sum at one window and leaves it at another. In between the sum
+    is constant, so only those steps are computed, each weighted by how many windows it lasts.
+    """
     count = days.length - window + 1
     if count < 1:
         raise ValueError(f"{days.length} days hold no window of {window} days")
-    used = aggregate(daily_usage(tables, days), PART_KEY, used=F.map_from_entries(F.collect_list(F.struct("day", "qty"))))
-    in_window = " + ".join(f"calendar[first + {offset}]" for offset in range(window))
-    sums = used.selectExpr(
-        *PART_KEY, f"transform(sequence(0, {days.length - 1}), day -> coalesce(used[day], 0)) AS calendar"
-    ).selectExpr(*PART_KEY, f"sort_array(transform(sequence(0, {count - 1}), first -> {in_window})) AS sums")
-    levels = sums.select(
-        *PART_KEY,
-        ratio(F.aggregate("sums", amount(F.lit(0)), lambda so_far, qty: amount(so_far + qty)), F.lit(count)).alias("mean_week_qty"),
-        amount(F.element_at("sums", count)).alias("peak_week_qty"),
-        amount(F.element_at("sums", math.ceil(count * service_level))).alias("reorder_level"),
+    enters = f"struct(greatest(day - {window - 1}, 0) AS start, qty)"
+    leaves = f"struct(least(day + 1, {count}) AS start, -qty AS qty)"
+    steps = daily_usage(tables, days).repartition(*PART_KEY).selectExpr(*PART_KEY, f"inline(array({enters}, {leaves}))")
+
+    def so_far(order: Column) -> WindowSpec:
+        return Window.partitionBy(*PART_KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+
+    lasting = F.lead("start").over(Window.partitionBy(*PART_KEY).orderBy("start")) - F.col("start")
+    sums = steps.select(*PART_KEY, amount(F.sum("qty").over(so_far(F.asc("start")))).alias("qty"), lasting.alias("windows"))
+    ranked = sums.where("windows > 0 AND qty > 0").withColumn("from_top", F.sum("windows").over(so_far(F.desc("qty"))))
+    uncovered = count - math.ceil(count * service_level)
+    levels = aggregate(
+        ranked,
+        PART_KEY,
+        mean_week_qty=ratio(F.expr("sum(qty * windows)"), F.lit(count)),
+        peak_week_qty=F.max("qty"),
+        reorder_level=or_zero(F.expr(f"max(qty) FILTER (WHERE from_top > {uncovered})")),
     )
     return levels.withColumn("safety_qty", F.expr("greatest(reorder_level - mean_week_qty, 0)"))
 

@@ -3,12 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables that materialize() has made inside the innermost discarding_scratch() block.
+_made: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, in a folder named after this application."""
@@ -23,6 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
+    _made.get([]).append((rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -33,6 +40,23 @@ def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFram
     return table, *seen.get["counts"]
 
 
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """When the block ends, remove the scratch tables that it has made itself, and nothing else.
+
+    This is for work that ends in a stored result. A DataFrame that outlives the block may still need them.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for spark, path in made:
+            location = spark._jvm.org.apache.hadoop.fs.Path(path)
+            location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(location, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

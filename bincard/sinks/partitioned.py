@@ -1,5 +1,6 @@
 """A plain partitioned Parquet folder, which any Spark job can read without this library."""
 
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
@@ -27,7 +28,13 @@ class PartitionedTable:
         return self.layout.reject_rules(given)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self.layout.conform(rows)).mode("append").save(self.folder.path)
+        """Add ``rows`` to the table.
+
+        By default all appends to a folder share one work folder, and the next one would commit
+        whatever a killed run left there along with its own files. So each takes its own.
+        """
+        writer = self._writer(self.layout.conform(rows)).mode("append")
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(self.folder.path)
 
     def replace(self, rows: DataFrame, clearing: Collection = ()) -> int:
         """Replace the partitions that ``rows`` fall in, and empty those of ``clearing`` that get no rows.
@@ -36,7 +43,7 @@ class PartitionedTable:
         leaves the old rows, and a repeated run stores each row once. Returns the number of rows.
         """
         written = Observation()
-        partitions = F.collect_set(F.col(self.layout.keys[0]).cast("string")).alias("partitions")
+        partitions = F.collect_set(self.layout.keys[0]).cast("array<string>").alias("partitions")
         rows = self.layout.conform(rows).observe(written, partitions, F.count("*").alias("rows"))
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.folder.path)
         self.clear(set(map(str, clearing)) - set(written.get["partitions"]))
@@ -44,13 +51,11 @@ class PartitionedTable:
 
     def clear(self, values: Collection) -> None:
         """Overwrite the partitions with these values of the first key with no rows."""
-        key = self.layout.keys[0]
-        stored = set(self.folder.names()) if values else set()
-        for name in sorted(stored & {f"{key}={value}" for value in values}):
-            nothing = self.layout.no_rows(self.folder.spark).drop(key)
-            nothing.write.partitionBy(*self.layout.keys[1:]).option("partitionOverwriteMode", "static").parquet(
-                (self.folder / name).path, mode="overwrite"
-            )
+        key, *inner_keys = self.layout.keys
+        for name in (f"{key}={value}" for value in values):
+            if name in self.folder:
+                writer = self.layout.no_rows(self.folder.spark).drop(key).write.partitionBy(*inner_keys)
+                writer.option("partitionOverwriteMode", "static").parquet((self.folder / name).path, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").partitionBy(*self.layout.keys)

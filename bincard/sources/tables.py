@@ -7,11 +7,13 @@ The frames hold the raw, padded text of the sources; the plans filter first and
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cache, reduce
 from typing import Protocol
 
 from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -99,7 +101,10 @@ class Tables(Mapping[str, DataFrame]):
 
     def verify(self, *names: str) -> None:
         """Raise one :class:`SourceError` that names everything wrong with the given tables."""
-        problems = [f"{name}: {problem}" for name in names for problem in self._problems(name)]
+        # Each check is a small Spark job over file footers, so they run side by side.
+        with ThreadPoolExecutor() as pool:
+            found = pool.map(inheritable_thread_target(self.spark)(self._problems), names)
+        problems = [f"{name}: {problem}" for name, of_table in zip(names, found) for problem in of_table]
         if problems:
             raise SourceError("\n".join(problems))
 
@@ -115,13 +120,15 @@ class Tables(Mapping[str, DataFrame]):
         parts = [source.read_stream(self.spark, _declared(name)) for source in sources]
         return reduce(DataFrame.unionByName, parts)
 
-    def _problems(self, name: str) -> Iterator[str]:
+    def _problems(self, name: str) -> list[str]:
+        problems = []
         for source in self._held_in(name):
             declared = _declared(name)
             try:
-                yield from schema_differences(declared, source.stored_schema(self.spark, declared))
+                problems += schema_differences(declared, source.stored_schema(self.spark, declared))
             except (PySparkException, Py4JError) as error:
-                yield f"cannot be read: {' '.join(str(error).splitlines()[:2])}"
+                problems.append(f"cannot be read: {' '.join(str(error).splitlines()[:2])}")
+        return problems
 
 
 def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
@@ -129,5 +136,6 @@ def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
     return source if isinstance(source, Mapping) else Tables.in_folder(spark, source)
 
 
+@cache
 def _declared(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])

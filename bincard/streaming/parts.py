@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bincard.codes import PART_KEY, STOCK_LEDGERS
-from bincard.functions.dates import day_of, real_date
+from bincard.functions.dates import day_of
 from bincard.functions.quantities import roll_forward, total
 from bincard.jobs.current import store_inventories
 from bincard.operators.aggregates import aggregate
@@ -16,9 +16,10 @@ from bincard.operators.cleaning import stamp_rows
 from bincard.operators.joins import lookup
 from bincard.periods import Period, ym, ymd
 from bincard.plans import part_ledger as ledger
-from bincard.plans.history.alerts import shortage_alerts
+from bincard.plans.history.alerts import revised_alerts
 from bincard.plans.parts.balances import ledger_totals
 from bincard.plans.parts.current import inventories
+from bincard.scratch import discarding_scratch
 from bincard.sinks.layout import Layout
 from bincard.sinks.store import Store, append_rows
 from bincard.sources.schemas import SCHEMAS
@@ -79,9 +80,8 @@ def stream_current_stock(
 
 def stream_daily_warehouse_totals(tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep totals per booking day, warehouse and ledger, correcting past days when late rows arrive."""
-    moves = ledger.movements(tables.streams("part_movements")).withColumn("move_date", real_date("move_ymd"))
     totals = aggregate(
-        moves.where(f"{ledger.HAS_KEY} AND move_date IS NOT NULL"),
+        ledger.on_real_days(ledger.movements(tables.streams("part_movements")).where(ledger.HAS_KEY)),
         WAREHOUSE_TOTALS.keys,
         row_count=F.count("*"),
         qty=total("qty"),
@@ -115,7 +115,7 @@ def stream_shortage_alerts(tables: Tables, store: Store, run_date: date, every:
 
     A late posting shifts every later balance of its part, so alerts can appear, move or vanish.
     The month's steps are therefore kept in a table, where a busy part's can be spread over many
-    tasks, and each batch works out the alerts anew for the parts that it touches.
+    tasks, and each batch works out the alerts anew for the parts and times that it touches.
     """
     tables.verify("part_openings")
     month = Period.month_of(run_date)
@@ -123,13 +123,12 @@ def stream_shortage_alerts(tables: Tables, store: Store, run_date: date, every:
     steps = store.partitioned(of_month(SHORTAGE_STEPS, run_date))
     alerts = store.keyed(of_month(SHORTAGE_ALERTS, run_date))
 
+    @discarding_scratch()
     def revise(batch: DataFrame, number: int) -> None:
         arrived = aggregate(batch, [*PART_KEY, "posted_at"], change=total(ledger.STOCK_CHANGE))
         if steps.replace(stamp_rows(arrived, {"batch": number})):
             known = steps.read()
-            touched = known.where(F.col("batch") == number).select(*PART_KEY).distinct()
-            old, history = (lookup(rows, touched, PART_KEY, "left_semi") for rows in (alerts.read(), known))
-            alerts.exchange(old, shortage_alerts(history, openings))
+            alerts.exchange(*revised_alerts(alerts.read(), known, known.where(F.col("batch") == number), openings))
 
     postings = ledger.dated_movements(tables.streams("part_movements"), month, STOCK_LEDGERS)
     return start(postings, revise, store, alerts.layout.name, every)

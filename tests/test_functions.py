@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from bincard.functions import dates, labels, numbers, quantities
 from bincard.periods import Period, ymd
-from tests.support import DAY, frame
+from bincard.plans.part_ledger import counted_movements
+from tests.support import DAY, frame, move, rows_of
 
 
 @pytest.fixture
@@ -64,14 +65,24 @@ def test_real_date(check):
     check(dates.real_date, "string", real | dict.fromkeys(unreal))
 
 
-def test_first_day_counted_agrees_with_comparing_text(check):
+def test_real_date_agrees_with_the_calendar_in_every_year(spark):
+    texts = spark.range(10_000 * 14 * 33).selectExpr("format_string('%04d%02d%02d', id DIV 462, id DIV 33 % 14, id % 33) AS ymd")
+    days = texts.withColumn("day", dates.real_date("ymd")).where("day IS NOT NULL")
+    summary = days.selectExpr("count(*)", "bool_and(replace(string(day), '-') = ymd)").first()
+    assert tuple(summary) == (date.max.toordinal(), True)
+
+
+def test_first_day_counted_agrees_with_comparing_text(given):
     def by_comparison(text: str) -> date | None:
         run_days = Period(date(2024, 1, 1), date(2024, 4, 30)).days
         return next((day for day in run_days if ymd(day.replace(day=1)) <= text <= ymd(day)), None)
 
     endings = ["", "0", "00", "01", "011", "0A", "1", "1-", "15", "2", "28x", "29", "29x", "3", "30", "31", "310", "4", "-5"]
+    endings += ["00x", "09x", "0/x", "/9x", "1é", "é1", "😀"]
     texts = [month + ending for month in ("202402", "202403", "2024") for ending in endings]
-    check(dates.first_day_counted, "string", {text: by_comparison(text) for text in texts})
+    moves = given(part_movements=[move("ISSUE", text, 1) for text in texts])
+    counted = counted_movements(moves, Period(date(2024, 1, 1), date(2024, 4, 30)))
+    assert dict.fromkeys(texts) | dict(rows_of(counted, "move_ymd", "day")) == {text: by_comparison(text) for text in texts}
 
 
 def test_seconds_round_down_and_ignore_clock_changes(check):

@@ -40,6 +40,13 @@ def test_append_keeps_copies(spark, daily):
     assert rows_of(daily.read()) == sorted(STORED * 2)
 
 
+def test_append_ignores_what_a_killed_append_left_behind(spark, store):
+    table, rows = store.partitioned(DAILY), frame(spark, DAILY.columns, STORED)
+    rows.write.partitionBy("day").parquet(f"{table.folder.path}/_temporary/0/task_20240320060000_0001_m_000000")
+    append_rows(rows, table)
+    assert rows_of(table.read()) == STORED
+
+
 def test_replacing_a_day_twice_stores_it_once_and_spares_the_others(spark, daily):
     rows = frame(spark, DAILY.columns, [(D20, "b", 9)])
     assert (replace_day(rows.drop("day"), daily, D20), replace_day_if_rows(rows, daily)) == (1, 1)

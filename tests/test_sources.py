@@ -6,7 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bincard.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from bincard.files import Folder
+from bincard.scratch import CHECKPOINT_SETTING, discarding_scratch, materialize, scratch_path
 from bincard.sources.tables import FileSource, SourceError, Tables, UnknownSource
 from tests.support import arrow_table, assert_same, load, product, rows_of
 
@@ -62,6 +63,14 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert table.count() == 3
 
 
+def test_a_block_discards_its_own_scratch_tables_only(spark):
+    earlier = materialize(spark.range(3))
+    with discarding_scratch():
+        (file, *_) = materialize(spark.range(3)).inputFiles()
+    assert not Folder(spark, file).exists()
+    assert earlier.count() == 3
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
