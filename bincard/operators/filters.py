@@ -25,7 +25,7 @@ def has_code(name: str, codes: Collection[str]) -> Column:
     """Whether the trimmed column is one of ``codes``."""
     if isinstance(codes, str):
         raise TypeError(f"the codes for {name} must be a collection, not the single text {codes!r}")
-    return _may_start_with(name, codes) & F.trim(name).isin(*codes)
+    return _may_trim_to(name, [(code, code) for code in codes]) & F.trim(name).isin(*codes)
 
 
 def in_scope(rows: DataFrame, include: Codes, exclude: Codes | None = None) -> DataFrame:
@@ -50,10 +50,8 @@ def in_period(rows: DataFrame, run_date: date) -> DataFrame:
 
 def booked_in(rows: DataFrame, ymd_column: str, period: Period) -> DataFrame:
     """Rows whose text day sorts inside the period. A malformed day that does so counts too."""
-    raw, first, last = F.col(ymd_column), ymd(period.first), ymd(period.last)
-    # A space sorts before "0", so the upper bound lets the last day through with any padding.
-    wider = raw.startswith(" ") | raw.between(first, last + "0")
-    return rows.where(wider & F.trim(raw).between(first, last))
+    bounds = ymd(period.first), ymd(period.last)
+    return rows.where(_may_trim_to(ymd_column, [bounds]) & F.trim(ymd_column).between(*bounds))
 
 
 def month_to_date(rows: DataFrame, ymd_column: str, run_date: date) -> DataFrame:
@@ -97,7 +95,8 @@ def match_keys(rows: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
 
 def export_invoices(rows: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
     """Rows whose invoice number marks an export."""
-    return rows.where(_may_start_with("invoice_no", [prefix]) & F.trim("invoice_no").startswith(prefix))
+    raw = F.col("invoice_no")
+    return rows.where((raw.startswith(" ") | raw.startswith(prefix)) & F.trim(raw).startswith(prefix))
 
 
 def nonzero_balances(rows: DataFrame) -> DataFrame:
@@ -105,6 +104,11 @@ def nonzero_balances(rows: DataFrame) -> DataFrame:
     return rows.where("balance <> 0")
 
 
-def _may_start_with(name: str, prefixes: Collection[str]) -> Column:
+def _may_trim_to(name: str, ranges: Collection[tuple[str, str]]) -> Column:
+    """A test on the bare column that passes every value whose trimmed form lies in one of the ranges.
+
+    A space sorts before "0". So padding in front puts a value below "0", and padding behind keeps
+    it below its own text followed by "0".
+    """
     raw = F.col(name)
-    return reduce(operator.or_, [raw.startswith(prefix) for prefix in (" ", *prefixes)])
+    return reduce(operator.or_, [raw.between(low, high + "0") for low, high in ranges], raw < "0")

@@ -46,7 +46,7 @@ def test_rows_come_back_unchanged_however_the_read_is_divided(spark, given, data
     tables = Tables(spark, {"part_movements": JdbcSource(database, **relation, **division)})
     tables.verify("part_movements")
     extract = month_to_date(tables["part_movements"], "move_ymd", DAY)
-    assert "*Or(StringStartsWith(MOVE_YMD" in plan_of(extract)
+    assert "*Or(LessThan(MOVE_YMD,0),And(GreaterThanOrEqual(MOVE_YMD,20240301)" in plan_of(extract)
     assert_same(extract, given(part_movements=ISSUES[:5])["part_movements"])
 
 
