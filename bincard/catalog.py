@@ -16,8 +16,8 @@ REPORT_PACKAGES = (
     "bincard.plans.history",
     "bincard.plans.planning",
     "bincard.plans.estimates",
+    "bincard.plans.extracts",
     "bincard.jobs",
-    "bincard.operators",
 )
 
 
@@ -28,7 +28,8 @@ def reports() -> dict[str, Report]:
         name: member
         for module in modules
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and list(inspect.signature(member).parameters) == ["spark", "source", "run"]
+        if inspect.isfunction(member)
+        and list(inspect.signature(member).parameters) == ["spark", "source", "run"]
     }
 
 

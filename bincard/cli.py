@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, report in catalog.reports().items():
             print(f"{name:32}{inspect.getdoc(report).splitlines()[0]}")
         return DONE
-    folders = [f"folders.{name}={path}" for name, path in [("source", args.source), ("target", args.target)] if path]
+    folders = [f"folders.{name}={path}" for name in ("source", "target") if (path := getattr(args, name))]
     try:
         settings = Settings.load(args.settings, [*folders, *args.set])
         return _execute(open_session(), args, settings, settings.run(args.at or datetime.now(), args.day))
@@ -67,7 +67,8 @@ def _execute(spark: SparkSession, args: argparse.Namespace, settings: Settings,
         return DONE
     if args.command == "stream":
         stream, fields = STREAMS[args.name]
-        stream(tables, settings.store(spark), *(getattr(run, name) for name in fields), every=args.every).awaitTermination()
+        scope = [getattr(run, name) for name in fields]
+        stream(tables, settings.store(spark), *scope, every=args.every).awaitTermination()
         return DONE
     outcome = _run_job(args, settings, tables, settings.store(spark), run)
     if outcome is None:
@@ -75,7 +76,9 @@ def _execute(spark: SparkSession, args: argparse.Namespace, settings: Settings,
     return ROWS_REJECTED if outcome.rejected else DONE
 
 
-def _run_job(args: argparse.Namespace, settings: Settings, tables: Tables, store: Store, run: Run) -> Outcome | None:
+def _run_job(
+    args: argparse.Namespace, settings: Settings, tables: Tables, store: Store, run: Run
+) -> Outcome | None:
     match args.command:
         case "publish-parts":
             return snapshots.publish_part_snapshot(tables, store, run.day, run.at)
@@ -84,7 +87,9 @@ def _run_job(args: argparse.Namespace, settings: Settings, tables: Tables, store
         case "refresh-current":
             return refresh_current_stock(tables, store, run.day, run.at, args.include_zero)
         case "backfill-parts":
-            return snapshots.backfill_part_snapshots(tables, store, args.first, args.last, run.at, args.days_per_step)
+            return snapshots.backfill_part_snapshots(
+                tables, store, args.first, args.last, run.at, args.days_per_step
+            )
         case "backfill-goods":
             return snapshots.backfill_goods_snapshots(
                 tables, store, args.first, args.last, run.at, run.company, run.sites, args.days_per_step
@@ -102,10 +107,16 @@ def _run_job(args: argparse.Namespace, settings: Settings, tables: Tables, store
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--settings", metavar="FILE", help="INI file with switches, sources and targets")
-    shared.add_argument("--set", action="append", default=[], metavar="SECTION.OPTION=VALUE", help="override a setting")
-    shared.add_argument("--source", metavar="FOLDER", help="folder that holds <table>.parquet for each source table")
+    shared.add_argument(
+        "--set", action="append", default=[], metavar="SECTION.OPTION=VALUE", help="override a setting"
+    )
+    shared.add_argument(
+        "--source", metavar="FOLDER", help="folder that holds <table>.parquet for each source table"
+    )
     shared.add_argument("--target", metavar="FOLDER", help="folder for the tables that jobs write")
-    shared.add_argument("--at", type=datetime.fromisoformat, metavar="TIME", help="the run's clock; by default now")
+    shared.add_argument(
+        "--at", type=datetime.fromisoformat, metavar="TIME", help="the run's clock; by default now"
+    )
     shared.add_argument("--day", type=date.fromisoformat, help="the day to report on; by default the clock's")
 
     parser = argparse.ArgumentParser(prog="bincard", description="Stock jobs and reports on Apache Spark.")
@@ -131,7 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     command("close-month", "write the openings of the month after the day's")
     stream = command("stream", "keep a table current as files arrive")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", metavar="INTERVAL", help='such as "1 minute"; without it, catch up and end')
+    stream.add_argument(
+        "--every", metavar="INTERVAL", help='such as "1 minute"; without it, catch up and end'
+    )
     report = command("report", "show or save a report")
     report.add_argument("name", choices=catalog.reports(), metavar="NAME")
     report.add_argument("--output", metavar="FOLDER", help="a new folder to save all rows in")

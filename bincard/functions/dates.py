@@ -20,7 +20,7 @@ def is_real_day(ymd: ColumnOrName) -> Column:
 
 
 def date_named(ymd: ColumnOrName) -> Column:
-    """The date of ``yyyyMMdd`` text that is known to be real. Other text gives nonsense, but never an error."""
+    """The date of ``yyyyMMdd`` text known to be real. Other text gives nonsense, but no error."""
     number = as_column(ymd).try_cast("int")
     return _day_in_month((number / 100).cast("int"), number % 100)
 

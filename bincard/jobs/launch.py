@@ -13,7 +13,11 @@ from bincard.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 # The job behind each switch, in order of precedence, and the one spelling that turns a switch on.
-SWITCHES = {"realtime": refresh_current_stock, "morning": publish_part_snapshot, "goods": publish_goods_snapshot}
+SWITCHES = {
+    "realtime": refresh_current_stock,
+    "morning": publish_part_snapshot,
+    "goods": publish_goods_snapshot,
+}
 ON = "TRUE"
 
 

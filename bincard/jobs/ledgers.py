@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bincard.codes import PART_KEY
-from bincard.functions.dates import date_named, is_real_day, local_time
+from bincard.functions.dates import is_real_day, local_time
 from bincard.functions.quantities import total
 from bincard.jobs.layouts import CLOSED_OPENINGS, LEDGER_TOTALS, PART_LEDGER, PART_LEDGER_QUARANTINE
 from bincard.jobs.outcome import Outcome
@@ -24,8 +24,9 @@ log = logging.getLogger(__name__)
 
 
 def land_part_ledgers(tables: Tables, store: Store, extract_id: str | None = None) -> Outcome:
-    """Add an extract's usable movements, trimmed, to ``part_ledger``, and the others, unchanged, to its quarantine.
+    """Add an extract's usable movements to ``part_ledger``, trimmed, and quarantine the rest unchanged.
 
+    The ledger can then serve as the source ``part_movements``, and plans read only the days they need.
     Each extract fills partitions of its own, so loading it again replaces them and adds nothing.
     An extract without an ``extract_id`` is recognised by a checksum of its rows, in whatever order.
     """
@@ -39,14 +40,15 @@ def land_part_ledgers(tables: Tables, store: Store, extract_id: str | None = Non
     }
     # The hash skips nulls, so it is told separately where they are.
     checksum = F.sum(F.xxhash64(*extract.columns, *map(F.isnull, extract.columns)).cast("decimal(28,0)"))
-    census = aggregate(extract, [first_reason(rules).alias(REASON)], rows=F.count("*"), checksum=checksum).collect()
+    census = aggregate(
+        extract, [first_reason(rules).alias(REASON)], rows=F.count("*"), checksum=checksum
+    ).collect()
     extract_id = extract_id or f"x{sum(int(group.checksum) for group in census) % 2**64:016x}"
 
     good, bad = split_rejects(stamp_rows(extract, {"extract_id": extract_id}), rules)
-    dated = normalize_keys(good).withColumn("move_date", date_named("move_ymd"))
     store.partitioned(PART_LEDGER_QUARANTINE).replace(bad, clearing=[extract_id])
     # Rebalancing gives each day a few full-sized files, and splits a day that is too large for one task.
-    written = store.partitioned(PART_LEDGER).replace(dated.hint("rebalance", "move_date"))
+    written = store.partitioned(PART_LEDGER).replace(normalize_keys(good).hint("rebalance", "move_ymd"))
     rejected = {(extract_id, group.reason): group.rows for group in census if group.reason}
     return Outcome(PART_LEDGER.name, written, rejected).logged()
 
@@ -79,7 +81,9 @@ def advance_ledger_totals(tables: Tables, store: Store, posted_before: datetime
         last_load=F.max("last_load"),
     )
     progress = {"load": load, "posted_before": posted_before.isoformat()}
-    return Outcome(LEDGER_TOTALS.name, table.put(merged.where(F.col("last_load") == load), progress=progress)).logged()
+    return Outcome(
+        LEDGER_TOTALS.name, table.put(merged.where(F.col("last_load") == load), progress=progress)
+    ).logged()
 
 
 def _monthly_totals(movements: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 They show what a job would publish without touching the real tables.
 """
 
-from dataclasses import replace
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bincard.functions.dates import date_named
 from bincard.functions.quantities import total
 from bincard.jobs import current, layouts, ledgers, snapshots
 from bincard.operators.aggregates import aggregate, combine_ledgers
@@ -26,11 +26,6 @@ def trial_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "trial"))
 
 
-def last_run_of_previous_month(run: Run) -> Run:
-    day = run.day.replace(day=1) - timedelta(1)
-    return replace(run, day=day, at=datetime.combine(day, CLOSE_OF_BUSINESS))
-
-
 def publish_part_snapshot(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """The morning snapshot of the run day: each part's stock and main vendor."""
     store = trial_store(spark)
@@ -41,15 +36,18 @@ def publish_part_snapshot(spark: SparkSession, source: str | Tables, run: Run =
 def publish_goods_snapshot(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """The finished-goods snapshot of the run day, without the models that cannot be computed."""
     store = trial_store(spark)
-    snapshots.publish_goods_snapshot(open_tables(spark, source), store, run.day, run.at, run.company, run.sites)
+    snapshots.publish_goods_snapshot(
+        open_tables(spark, source), store, run.day, run.at, run.company, run.sites
+    )
     return store.partitioned(layouts.GOODS_STOCK_DAILY).read()
 
 
 def refresh_current_stock(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """The current-stock table after a refresh at the end of last month and another on the run day."""
     tables, store = open_tables(spark, source), trial_store(spark)
-    for refresh in (last_run_of_previous_month(run), run):
-        current.refresh_current_stock(tables, store, refresh.day, refresh.at)
+    month_end = run.day.replace(day=1) - timedelta(1)
+    current.refresh_current_stock(tables, store, month_end, datetime.combine(month_end, CLOSE_OF_BUSINESS))
+    current.refresh_current_stock(tables, store, run.day, run.at)
     return store.keyed(layouts.PART_STOCK_CURRENT).read()
 
 
@@ -72,13 +70,19 @@ def land_part_ledgers(spark: SparkSession, source: str | Tables, run: Run = STAN
     store = trial_store(spark)
     ledgers.land_part_ledgers(open_tables(spark, source), store)
     stored = combine_ledgers(
-        store.partitioned(layouts.PART_LEDGER).read(), store.partitioned(layouts.PART_LEDGER_QUARANTINE).read()
+        store.partitioned(layouts.PART_LEDGER).read(),
+        store.partitioned(layouts.PART_LEDGER_QUARANTINE).read(),
     )
     outcome = F.ifnull("reason", F.lit("loaded")).alias("outcome")
-    return aggregate(normalize_keys(stored), ["ledger", outcome, "move_date"], row_count=F.count("*"), qty=total("qty"))
+    day = F.when(F.isnull("reason"), date_named("move_ymd")).alias("move_date")
+    return aggregate(
+        normalize_keys(stored), ["ledger", outcome, day], row_count=F.count("*"), qty=total("qty")
+    )
 
 
-def incremental_ledger_totals(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+def incremental_ledger_totals(
+    spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN
+) -> DataFrame:
     """Monthly totals per part after three loads: up to the month's start, up to the run, and the rest."""
     tables, store = open_tables(spark, source), trial_store(spark)
     for posted_before in (datetime.combine(run.day.replace(day=1), time.min), run.at, None):

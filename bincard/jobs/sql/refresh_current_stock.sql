@@ -1,4 +1,5 @@
 SELECT part_no, cm, arg_max(inventory, day) AS inventory, 'PART SUPPLY' AS area,
        CASE WHEN count(*) > 1 THEN TIMESTAMP '2024-03-20 06:00:00' END AS updated_at
-FROM run_inventories WHERE day IN (DATE '2024-02-29', DATE '2024-03-20') AND run_inventories.inventory IS NOT NULL
+FROM run_inventories
+WHERE day IN (DATE '2024-02-29', DATE '2024-03-20') AND run_inventories.inventory IS NOT NULL
 GROUP BY part_no, cm

@@ -15,7 +15,9 @@ from bincard.scratch import materialize, materialize_counting
 ONE_BY_ONE = 1024
 
 
-def reserve_in_order(demands: DataFrame, key: str, order: Sequence[str], one_by_one: int = ONE_BY_ONE) -> DataFrame:
+def reserve_in_order(
+    demands: DataFrame, key: str, order: Sequence[str], one_by_one: int = ONE_BY_ONE
+) -> DataFrame:
     """Serve each key's demands in ``order``, skipping any that exceed the stock left.
 
     ``demands`` has a positive ``demand_qty``, repeats the key's ``stock_qty`` on every row, and is
@@ -26,26 +28,17 @@ def reserve_in_order(demands: DataFrame, key: str, order: Sequence[str], one_by_
     Only the few that still fit are decided one by one, a limited number per pass; passes repeat
     until none is left.
     """
-    # Range partitions cut a busy key into equal blocks, whatever its values; writing them fixes the cuts.
-    blocks = demands.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-    queue = materialize(blocks.withColumns({"_block": F.spark_partition_id(), "_turn": F.monotonically_increasing_id()}))
-
-    served = []
+    queue = _in_turns(demands, key, order)
+    served, unfinished = [], True
     waiting = queue.select(key, "_block", "_turn", "demand_qty", "stock_qty")
-    while True:
-        fitting = waiting.where("demand_qty <= stock_qty")
-        asked = materialize(running(fitting, [key], ["_block"], ["_turn"], _asked=(F.sum, "demand_qty")))
-        leading = asked.where("_asked <= stock_qty")
-        remainder = aggregate(leading, [key], stock_qty=amount(F.min(F.expr("stock_qty - _asked"))))
-        trailing = asked.where("_asked > stock_qty").drop("_asked", "stock_qty")
-        trailing = lookup(trailing, remainder, [key], "inner").where("demand_qty <= stock_qty")
-
+    while unfinished:
+        leading, trailing = _until_first_refusal(waiting, key)
         decided, unfinished = materialize_counting(_decide_next(trailing, key, one_by_one), F.col("_more"))
         served += [leading.select("_turn"), decided.select(F.explode("_served").alias("_turn"))]
-        if not unfinished:
-            break
         resumed = decided.where("_more").select(key, "stock_qty", "_last")
-        waiting = lookup(trailing.drop("stock_qty"), resumed, [key], "inner").where("_turn > _last").drop("_last")
+        waiting = (
+            lookup(trailing.drop("stock_qty"), resumed, [key], "inner").where("_turn > _last").drop("_last")
+        )
 
     marked = queue.join(combine_ledgers(*served).withColumn("reserved", F.lit(True)), "_turn", "left")
     taken = F.when(F.col("reserved"), F.col("demand_qty"))
@@ -56,6 +49,26 @@ def reserve_in_order(demands: DataFrame, key: str, order: Sequence[str], one_by_
     )
 
 
+def _in_turns(demands: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``_turn``, a unique number that rises in serving order, and ``_block``, which groups nearby turns.
+
+    Range partitions cut a busy key into equal blocks, whatever its values; writing them fixes the cuts.
+    """
+    ranges = demands.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    numbers = {"_block": F.spark_partition_id(), "_turn": F.monotonically_increasing_id()}
+    return materialize(ranges.withColumns(numbers))
+
+
+def _until_first_refusal(waiting: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The demands that are served in an unbroken run, and the later ones that fit the stock then left."""
+    fitting = waiting.where("demand_qty <= stock_qty")
+    asked = materialize(running(fitting, [key], ["_block"], ["_turn"], _asked=(F.sum, "demand_qty")))
+    leading = asked.where("_asked <= stock_qty")
+    remainder = aggregate(leading, [key], stock_qty=amount(F.min(F.expr("stock_qty - _asked"))))
+    trailing = asked.where("_asked > stock_qty").drop("_asked", "stock_qty")
+    return leading, lookup(trailing, remainder, [key], "inner").where("demand_qty <= stock_qty")
+
+
 def _decide_next(waiting: DataFrame, key: str, limit: int) -> DataFrame:
     """Per key, which of its next ``limit`` demands are served, the stock left, and whether more may fit."""
     place = F.row_number().over(Window.partitionBy(key).orderBy("_turn"))

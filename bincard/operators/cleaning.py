@@ -14,9 +14,8 @@ REASON = "reason"
 
 def normalize_keys(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Strip surrounding spaces from ``columns``, by default from all text. Blank stays distinct from null."""
-    types = rows.dtypes
-    padded = {name for name, kind in types if kind == "string"} if columns is None else set(columns)
-    return rows.withColumns({name: F.expr(f"trim(`{name}`)") for name in sorted(padded)})
+    padded = [name for name, kind in rows.dtypes if kind == "string"] if columns is None else columns
+    return rows.withColumns({name: F.expr(f"trim(`{name}`)") for name in padded})
 
 
 def clean_numbers(rows: DataFrame, spec: Mapping[str, tuple[str, Callable[[str], Column]]]) -> DataFrame:
@@ -65,5 +64,5 @@ def first_reason(rules: Mapping[str, Column]) -> Column:
 
 def split_rejects(rows: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
     """The rows that no rule rejects, and the others with the first rule's name as their ``reason``."""
-    judged = rows.withColumn(REASON, first_reason(rules))
-    return judged.where(F.isnull(REASON)).drop(REASON), judged.where(F.isnotnull(REASON))
+    assessed = rows.withColumn(REASON, first_reason(rules))
+    return assessed.where(F.isnull(REASON)).drop(REASON), assessed.where(F.isnotnull(REASON))

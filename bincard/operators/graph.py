@@ -27,11 +27,11 @@ def shortest_hops(edges: DataFrame, origin: str, hops_per_pass: int = HOPS_PER_P
     nodes = steps.where("source = target").select(F.col("source").alias("node"))
     reached = nodes.where(F.col("node") == origin).selectExpr("node", "0 AS hops", "string(NULL) AS parent")
     leaving = steps.withColumnRenamed("source", "node")
+    route = F.expr("if(node = target, struct(hops, parent), struct(hops + 1 AS hops, node AS parent))")
 
     for depth in count(0, hops_per_pass):
         for frontier in range(depth, depth + hops_per_pass):
             offers = lookup(leaving, reached, ["node"], "inner").where(f"node = target OR hops = {frontier}")
-            route = F.expr("if(node = target, struct(hops, parent), struct(hops + 1 AS hops, node AS parent))")
             reached = aggregate(offers, ["target"], best=F.min(route)).selectExpr("target AS node", "best.*")
         reached, at_the_rim = materialize_counting(reached, F.col("hops") == depth + hops_per_pass)
         if not at_the_rim:
@@ -48,7 +48,9 @@ def connected_components(edges: DataFrame, hops_per_pass: int = HOPS_PER_PASS) -
     """
     merges = []
     for seed in count():
-        steps, open_edges = materialize_counting(_with_loops(edges, both_ways=True), F.expr("source <> target"))
+        steps, open_edges = materialize_counting(
+            _with_loops(edges, both_ways=True), F.expr("source <> target")
+        )
         if merges and not open_edges:
             break
         merges.append(materialize(_nearby_leaders(steps, seed, hops_per_pass)))

@@ -28,7 +28,8 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     Use a plain join where both sides have been reduced to a few rows per key.
     """
     route = F.xxhash64(*keys)
-    return rows.withColumn(_ROUTE, route).join(other.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
+    left, right = rows.withColumn(_ROUTE, route), other.withColumn(_ROUTE, route)
+    return left.join(right, [*keys, _ROUTE], how).drop(_ROUTE)
 
 
 def salted_lookup(
@@ -97,7 +98,8 @@ def expand_lines(headers: DataFrame, lines: DataFrame, keys: Sequence[str]) -> D
 
 def sum_per_model(models: DataFrame, facts: DataFrame, measure: str) -> DataFrame:
     """Give every model row the sum of ``measure`` over the facts of its model, 0 if there are none."""
-    return attach_movements(models, sum_by(facts, ["model"], [measure]), ["model"]).select(*models.columns, measure)
+    totals = sum_by(facts, ["model"], [measure])
+    return attach_movements(models, totals, ["model"]).select(*models.columns, measure)
 
 
 def split_by_existence(

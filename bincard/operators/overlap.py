@@ -18,7 +18,7 @@ NARROW_BASKET = 32
 def overlap_links(
     members: DataFrame, min_shared: int, min_share: Fraction, narrow: int = NARROW_BASKET
 ) -> tuple[DataFrame, DataFrame]:
-    """From distinct ``(basket, item)`` rows, return ``(item, baskets)`` counts and ``(source, target)`` links.
+    """The ``(item, baskets)`` counts and ``(source, target)`` links of distinct ``(basket, item)`` rows.
 
     Two items belong together if they share at least ``min_shared`` baskets, and at least
     ``min_share`` of the baskets of each. Every link returned meets that test, and the links connect
@@ -30,7 +30,9 @@ def overlap_links(
     wide = materialize(aggregate(members, ["basket"], width=F.count("*")).where(F.col("width") > narrow))
     members = salted_lookup(members, wide, ["basket"], hot_keys(wide, ["basket"], "width"))
 
-    share = F.expr(f"(baskets * {min_share.numerator} + {min_share.denominator - 1}) DIV {min_share.denominator}")
+    share = F.expr(
+        f"(baskets * {min_share.numerator} + {min_share.denominator - 1}) DIV {min_share.denominator}"
+    )
     items = aggregate(members, ["item"], baskets=F.count("*"), wide_baskets=F.count("width"))
     items = materialize(items.withColumn("needed", F.greatest(share, F.lit(min_shared))))
     frequent = items.where("baskets >= needed")
@@ -46,7 +48,7 @@ def overlap_links(
 
 
 def _narrow_candidates(members: DataFrame) -> DataFrame:
-    """Pairs that share a narrow basket and could qualify, with how many baskets they are still ``lacking``."""
+    """Pairs that share a narrow basket and could qualify, with the baskets they are still ``lacking``."""
     item = F.struct("item", "baskets", "wide_baskets", "needed")
     baskets = aggregate(members, ["basket"], items=F.sort_array(F.collect_list(item)))
     pairs = (

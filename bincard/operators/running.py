@@ -32,7 +32,7 @@ def running(
     A plain window sorts all rows of a key in one task. Here ``blocks``, values that never fall
     along ``order`` (such as the hour of a timestamp), cut the key into pieces. One summary row per
     piece goes through a small window, and each piece then starts from the result of those before it.
-    Given the ``hot`` keys (see ``skew.hot_keys``), only those are cut, which spares the summaries of the rest.
+    Given the ``hot`` keys (see ``skew.hot_keys``), only those are cut and summarised.
 
     Each keyword names a new column and gives ``(aggregate, value)``, where the aggregate can be
     applied to its own results: ``F.sum``, ``F.min``, ``F.max`` or ``F.bit_xor``. The row's own
@@ -71,7 +71,8 @@ def lower_median(histogram: DataFrame, keys: Sequence[str], value: str, weight:
     The values are first counted in narrow bands. Only the band that holds the middle is sorted,
     so no task sees all values of a key.
     """
-    banded = histogram.select(*keys, value, weight, F.floor(F.log1p(value) * BANDS_PER_LOG_UNIT).alias("_band"))
+    band = F.floor(F.log1p(value) * BANDS_PER_LOG_UNIT)
+    banded = histogram.select(*keys, value, weight, band.alias("_band"))
     per_key = Window.partitionBy(*keys)
     middle = F.ceil(F.sum("_rows").over(per_key) / 2)
     below = F.sum("_rows").over(per_key.orderBy("_band")) - F.col("_rows")

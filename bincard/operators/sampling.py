@@ -21,11 +21,12 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     tickets = tickets.withColumn("_lot", F.shiftright("_ticket", 64 - LOT_BITS))
 
     stratum = Window.partitionBy(*strata)
+    in_lower_lots = F.sum("_rows").over(stratum.orderBy("_lot")) - F.col("_rows")
     winning_lots = (
         aggregate(tickets, [*strata, "_lot"], _rows=F.count("*"))
         .withColumn("stratum_rows", F.sum("_rows").over(stratum))
         .withColumn("stratum_draws", F.expr(f"(stratum_rows + {one_in - 1}) DIV {one_in}"))
-        .withColumn("_left", F.col("stratum_draws") - F.sum("_rows").over(stratum.orderBy("_lot")) + F.col("_rows"))
+        .withColumn("_left", F.col("stratum_draws") - in_lower_lots)
         .where("_left > 0")
     )
     place = F.row_number().over(Window.partitionBy(*strata, "_lot").orderBy("_ticket", *rows.columns))

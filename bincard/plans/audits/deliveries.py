@@ -38,6 +38,7 @@ def delivery_pick_mismatches(tables: TableMap) -> DataFrame:
         item_qty=total_or_null("coalesce(picked_qty, 0)", f"book = '{ITEM}'"),
         detail_qty=total_or_null("coalesce(picked_qty, 0)", f"book = '{DETAIL}'"),
     )
-    loaded, _ = split_by_existence(books.where("item_qty IS DISTINCT FROM detail_qty"), ledger.loads(tables), DELIVERY_KEY)
-    finding = "CASE WHEN detail_qty IS NULL THEN 'item_only' WHEN item_qty IS NULL THEN 'detail_only' ELSE 'differs' END"
-    return loaded.withColumn("finding", F.expr(finding))
+    disagreeing = books.where("item_qty IS DISTINCT FROM detail_qty")
+    loaded, _ = split_by_existence(disagreeing, ledger.loads(tables), DELIVERY_KEY)
+    finding = F.when(F.isnull("detail_qty"), "item_only").when(F.isnull("item_qty"), "detail_only")
+    return loaded.withColumn("finding", finding.otherwise("differs"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bincard.codes import LOCATION_KEY, PART_KEY
 from bincard.functions.dates import day_of, is_real_day, month_named, month_of, real_date, ym_text
-from bincard.functions.quantities import amount, or_zero, total, total_or_null
+from bincard.functions.quantities import amount, or_zero, total_or_null
 from bincard.operators.aggregates import aggregate, combine_ledgers
 from bincard.operators.filters import in_months
 from bincard.operators.joins import lookup, salted_lookup
@@ -46,7 +46,7 @@ CAUSES = {
 
 
 def explain_stock_discrepancies(tables: TableMap, months: Period) -> DataFrame:
-    """One row per difference that arose in the months, with its ``causes``, what each accounts for and the rest."""
+    """Each difference that arose in the months, with its ``causes``, the share of each and the rest."""
     months = months.whole_months()
     cases = materialize(_differences(tables, months))
     evidence = materialize(_evidence(materialize(_doubtful_lines(tables, months)), cases))
@@ -61,7 +61,9 @@ def explain_stock_discrepancies(tables: TableMap, months: Period) -> DataFrame:
         cases.join(totals, list(CASE), "left")
         .withColumn("chosen", F.explode(F.sequence(F.lit(0), or_zero("present"))))
         .where("chosen & coalesce(present, 0) = chosen")
-        .withColumns({column: F.when(_is_chosen(place // 2), F.col(column)) for place, column in enumerate(figures)})
+        .withColumns(
+            {column: F.when(_is_chosen(place // 2), F.col(column)) for place, column in enumerate(figures)}
+        )
         .withColumn("effect", amount(F.col("difference") - sum(or_zero(f"{name}_qty") for name in CAUSES)))
     )
     options = lookup(sets, evidence, [*CASE, "effect"]).withColumn(
@@ -90,13 +92,17 @@ def _differences(tables: TableMap, months: Period) -> DataFrame:
 
 
 def _doubtful_lines(tables: TableMap, months: Period) -> DataFrame:
-    """The months' distinct slip lines that any cause applies to. Without a real day, the posting day counts."""
+    """The months' slip lines that any cause applies to. Without a real day, the posting day counts."""
     moves = ledger.movements(tables).where("part_no <> '' AND qty <> 0")
     posted = day_of("posted_at").between(months.first, months.last)
-    moves = moves.where(F.when(is_real_day("move_ymd"), F.expr(ledger.booked_within(months))).otherwise(posted))
+    moves = moves.where(
+        F.when(is_real_day("move_ymd"), F.expr(ledger.booked_within(months))).otherwise(posted)
+    )
 
     flow, size = [*PART_KEY, "ledger"], F.abs("qty").cast("double")
-    sizes = aggregate(moves, flow, usual_qty=F.exp(F.avg(F.log(size))), largest=F.max(size), postings=F.count("*"))
+    sizes = aggregate(
+        moves, flow, usual_qty=F.exp(F.avg(F.log(size))), largest=F.max(size), postings=F.count("*")
+    )
     erratic = materialize(sizes.where(f"largest >= {INFLATION} * usual_qty"))
     lines = aggregate(moves, SLIP_LINE, copies=F.count("*"), posted_date=day_of(F.min("posted_at")))
     lines = salted_lookup(lines, erratic, flow, hot_keys(erratic, flow, "postings")).select(
@@ -118,7 +124,9 @@ def _evidence(lines: DataFrame, cases: DataFrame) -> DataFrame:
     # A misplaced line is not in the balance at all, so nothing else about it matters.
     misplaced = CAUSES["misplaced"][0]
     effects = [
-        amount(F.expr(f"if(({applies}) AND {misplaced} = {name == 'misplaced'}, change * ({multiple}), NULL)"))
+        amount(
+            F.expr(f"if(({applies}) AND {misplaced} = {name == 'misplaced'}, change * ({multiple}), NULL)")
+        )
         for name, (applies, multiple) in CAUSES.items()
     ]
     suspects = lines.select(
@@ -132,7 +140,8 @@ def _evidence(lines: DataFrame, cases: DataFrame) -> DataFrame:
     ).where("effect <> 0")
     # A line without a cm or a warehouse could belong to any of the part's.
     relevant = lookup(suspects, cases, ["kind", "part_no", "month"], "inner").where(
-        f"coalesce(line_cm, cm) = cm AND (kind = '{CARRY_OVER}' OR coalesce(line_warehouse, warehouse) = warehouse)"
+        "coalesce(line_cm, cm) = cm"
+        f" AND (kind = '{CARRY_OVER}' OR coalesce(line_warehouse, warehouse) = warehouse)"
     )
     return aggregate(relevant, [*CASE, "cause", "effect"], lines=F.count("*"), slip_no=F.min("slip_no"))
 
@@ -149,8 +158,13 @@ def _best_per_case(options: DataFrame) -> DataFrame:
     explanation = F.struct(
         # In a partial explanation, every further cause has to halve what is left.
         F.struct(F.abs(residual) * F.pow(2.0, length), length, single, "chosen", "cause").alias("cost"),
-        F.when(residual == 0, "explained").when(length > 0, "partly").otherwise("unexplained").alias("verdict"),
-        F.concat_ws(" + ", *(F.when(share.isNotNull(), name) for name, share in shares.items())).alias("causes"),
+        F.when(residual == 0, "explained")
+        .when(length > 0, "partly")
+        .otherwise("unexplained")
+        .alias("verdict"),
+        F.concat_ws(
+            " + ", *(F.when(share.isNotNull(), name) for name, share in shares.items())
+        ).alias("causes"),
         (sum(or_zero(f"{name}_lines") for name in CAUSES) + single.cast("int")).alias("slip_lines"),
         F.when(single, F.col("slip_no")).alias("closing_slip_no"),
         *(amount(or_zero(share)).alias(f"{name}_qty") for name, share in shares.items()),
@@ -158,4 +172,6 @@ def _best_per_case(options: DataFrame) -> DataFrame:
     )
     best = aggregate(options, [*CASE, "difference"], best=F.min(explanation))
     warehouse = F.expr(f"if(kind = '{COUNT}', warehouse, NULL)").alias("warehouse")
-    return best.select("kind", ym_text("month").alias("ym"), *PART_KEY, warehouse, "difference", "best.*").drop("cost")
+    return best.select(
+        "kind", ym_text("month").alias("ym"), *PART_KEY, warehouse, "difference", "best.*"
+    ).drop("cost")

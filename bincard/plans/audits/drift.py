@@ -25,7 +25,9 @@ def current_stock_drift(tables: TableMap, run_date: date) -> DataFrame:
     zero, when its balance was exactly the opposite of that change.
     """
     month = Period.month_to_date(run_date)
-    daily = aggregate(ledger.counted_movements(tables, month), [*PART_KEY, "day"], change=total(ledger.STOCK_CHANGE))
+    daily = aggregate(
+        ledger.counted_movements(tables, month), [*PART_KEY, "day"], change=total(ledger.STOCK_CHANGE)
+    )
     moved = aggregate(
         daily.where("change <> 0"),
         PART_KEY,

@@ -18,7 +18,14 @@ def unit_version_conflicts(tables: TableMap) -> DataFrame:
     """Unit periods that overlap or repeat, which doubles stock rows, or that follow a gap without a unit."""
     versions = usable_versions(tables["part_units"]).where("part_no IS NOT NULL AND start_ymd < end_ymd")
     periods = aggregate(versions, ["part_no", "start_ymd", "end_ymd"], versions=F.count("*"))
-    in_order = running(periods, ["part_no"], ["start_ymd"], ["start_ymd", "end_ymd"], inclusive=False, covered_to=(F.max, "end_ymd"))
+    in_order = running(
+        periods,
+        ["part_no"],
+        blocks=["start_ymd"],
+        order=["start_ymd", "end_ymd"],
+        inclusive=False,
+        covered_to=(F.max, "end_ymd"),
+    )
     finding = first_reason(
         {
             "overlap": F.expr("start_ymd < covered_to"),
@@ -36,8 +43,10 @@ def supplier_share_coverage(tables: TableMap) -> DataFrame:
     share is paired with the stretches that it covers.
     """
     shares = usable_shares(tables["supplier_shares"]).dropna(subset=BUYING_KEY).where("start_ymd < end_ymd")
-    edges = shares.selectExpr("*", "inline(array(struct(start_ymd AS cut, 1 AS step), struct(end_ymd AS cut, -1 AS step)))")
-    per_vendor = aggregate(edges, [*BUYING_KEY, "vendor_code", "cut"], step=F.sum("step"), ratio=total("ratio * step"))
+    edges = shares.selectExpr("*", "stack(2, start_ymd, 1, end_ymd, -1) AS (cut, step)")
+    per_vendor = aggregate(
+        edges, [*BUYING_KEY, "vendor_code", "cut"], step=F.sum("step"), ratio=total("ratio * step")
+    )
 
     # A vendor can hold several shares at once, and counts as long as any of them is open.
     open_shares = F.sum("step").over(Window.partitionBy(*BUYING_KEY, "vendor_code").orderBy("cut"))

@@ -27,10 +27,13 @@ SLIP_LINE = ("slip_no", "ledger", *LOCATION_KEY, "move_ymd", "qty", "reject_flag
 def orphan_movements(tables: TableMap, run_date: date) -> DataFrame:
     """Month-to-date movements that no balance includes, for lack of a key or an opening row."""
     month = Period.month_to_date(run_date)
-    moved = aggregate(ledger.movements(tables, month), ["ledger", *LOCATION_KEY], row_count=F.count("*"), qty=total("qty"))
+    moves = ledger.movements(tables, month)
+    moved = aggregate(moves, ["ledger", *LOCATION_KEY], row_count=F.count("*"), qty=total("qty"))
+    listed = distinct_rows(ledger.openings(tables, codes.TOTAL, month), PART_KEY)
+    placed = distinct_rows(ledger.openings(tables, codes.WAREHOUSE, month), LOCATION_KEY)
     books = [
-        (distinct_rows(ledger.openings(tables, book, month), keys).withColumn(flag, F.lit(True)), keys)
-        for book, keys, flag in [(codes.TOTAL, PART_KEY, "listed"), (codes.WAREHOUSE, LOCATION_KEY, "placed")]
+        (listed.withColumn("listed", F.lit(True)), PART_KEY),
+        (placed.withColumn("placed", F.lit(True)), LOCATION_KEY),
     ]
     reason = first_reason(
         {
@@ -39,8 +42,8 @@ def orphan_movements(tables: TableMap, run_date: date) -> DataFrame:
             "no_warehouse_opening": F.isnull("placed"),
         }
     )
-    judged = attach_lookups(moved, books).select("ledger", *LOCATION_KEY, reason.alias("reason"), "row_count", "qty")
-    return judged.where("reason IS NOT NULL")
+    orphans = attach_lookups(moved, books).withColumn("reason", reason).where("reason IS NOT NULL")
+    return orphans.select("ledger", *LOCATION_KEY, "reason", "row_count", "qty")
 
 
 def duplicate_postings(tables: TableMap) -> DataFrame:
@@ -68,16 +71,20 @@ def late_posting_restatements(tables: TableMap, days: Period) -> DataFrame:
     booked = "struct(move_date, signed AS change, int(posted_date > move_date) AS pending)"
     posted = "struct(posted_date AS move_date, NULL AS change, -1 AS pending)"
     closes_in_month = "posted_date > move_date AND posted_date <= last_day(move_date)"
-    events = moves.selectExpr(*PART_KEY, "signed", f"inline(if({closes_in_month}, array({booked}, {posted}), array({booked})))")
+    events = f"inline(if({closes_in_month}, array({booked}, {posted}), array({booked})))"
+    entries = combine_ledgers(
+        moves.selectExpr(*PART_KEY, "signed", events), ledger.opening_entries(tables, days)
+    )
     measures = {
         "opening_qty": amount(F.max("opening_qty")),
         "change": total("change"),
         "late_qty": total("signed * pending", "pending <> 0"),
         "late_rows": F.sum("pending"),
     }
-    daily = aggregate(combine_ledgers(events, ledger.opening_entries(tables, days)), [*PART_KEY, "move_date"], **measures)
+    daily = aggregate(entries, [*PART_KEY, "move_date"], **measures)
     levels = month_to_date_levels(daily, PART_KEY, "move_date", list(measures))
-    return each_day(levels.where("opening_qty IS NOT NULL AND late_rows > 0"), days, "stock_date").select(
+    restated = levels.where("opening_qty IS NOT NULL AND late_rows > 0")
+    return each_day(restated, days, "stock_date").select(
         *PART_KEY,
         "stock_date",
         amount(F.expr("opening_qty + change - late_qty")).alias("known_balance"),
@@ -111,7 +118,9 @@ def movements_after_stop(tables: TableMap) -> DataFrame:
         row_count=F.count("*"),
         qty=total("qty"),
     )
-    forbidden = daily.join(retired_parts(tables), list(PART_KEY)).where("stop_ymd IS NULL OR move_ymd >= stop_ymd")
+    forbidden = daily.join(retired_parts(tables), list(PART_KEY)).where(
+        "stop_ymd IS NULL OR move_ymd >= stop_ymd"
+    )
     return aggregate(
         forbidden,
         [*PART_KEY, "ledger", "state", "stop_ymd"],
@@ -121,7 +130,9 @@ def movements_after_stop(tables: TableMap) -> DataFrame:
     )
 
 
-def issue_quantity_outliers(tables: TableMap, min_issues: int = 10, factor: int = 5, spreads: int = 10) -> DataFrame:
+def issue_quantity_outliers(
+    tables: TableMap, min_issues: int = 10, factor: int = 5, spreads: int = 10
+) -> DataFrame:
     """Issues above both ``factor`` times the part's median and ``spreads`` median deviations over it.
 
     Both medians are exact. They come from a count of each distinct quantity, and the second is
@@ -140,6 +151,6 @@ def issue_quantity_outliers(tables: TableMap, min_issues: int = 10, factor: int
     limits = lower_median(deviations, [*PART_KEY, "median_qty"], "deviation", "issues", "spread_qty")
 
     limit = F.greatest(F.col("median_qty") * factor, F.col("median_qty") + F.col("spread_qty") * spreads)
-    judged = salted_lookup(issues, limits, PART_KEY, hot_keys(deviations, PART_KEY, "issues"), "inner")
+    assessed = salted_lookup(issues, limits, PART_KEY, hot_keys(deviations, PART_KEY, "issues"), "inner")
     figures = [amount(name).alias(name) for name in ("median_qty", "spread_qty")]
-    return judged.where(F.col("qty") > limit).select("slip_no", *PART_KEY, "move_ymd", "qty", *figures)
+    return assessed.where(F.col("qty") > limit).select("slip_no", *PART_KEY, "move_ymd", "qty", *figures)

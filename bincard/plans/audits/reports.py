@@ -5,7 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from bincard.periods import Period
-from bincard.plans.audits import books, deliveries, discrepancies, drift, masters, postings, sources, suspicion
+from bincard.plans.audits import (
+    books,
+    deliveries,
+    discrepancies,
+    drift,
+    masters,
+    postings,
+    sources,
+    suspicion,
+)
 from bincard.run import STANDARD_RUN, Run
 from bincard.sources.tables import Tables, open_tables
 
@@ -42,12 +51,16 @@ def stocktake_variance(spark: SparkSession, source: str | Tables, run: Run = STA
     return books.stocktake_variance(open_tables(spark, source))
 
 
-def goods_book_reconciliation(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+def goods_book_reconciliation(
+    spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN
+) -> DataFrame:
     """Models whose booked ins and outs in a month of the quarter disagree with the ledgers."""
     return books.goods_book_reconciliation(open_tables(spark, source), run.quarter, run.company, run.sites)
 
 
-def explain_stock_discrepancies(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+def explain_stock_discrepancies(
+    spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN
+) -> DataFrame:
     """The postings that most plausibly caused each carry-over or count difference of the last two months."""
     return discrepancies.explain_stock_discrepancies(open_tables(spark, source), _two_closed_months(run))
 
@@ -62,7 +75,9 @@ def duplicate_postings(spark: SparkSession, source: str | Tables, run: Run = STA
     return postings.duplicate_postings(open_tables(spark, source))
 
 
-def late_posting_restatements(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+def late_posting_restatements(
+    spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN
+) -> DataFrame:
     """The quarter's daily balances that back-dated movements changed afterwards."""
     return postings.late_posting_restatements(open_tables(spark, source), run.quarter)
 
@@ -77,7 +92,9 @@ def issue_quantity_outliers(spark: SparkSession, source: str | Tables, run: Run
     return postings.issue_quantity_outliers(open_tables(spark, source))
 
 
-def suspicious_posting_scores(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+def suspicious_posting_scores(
+    spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN
+) -> DataFrame:
     """All postings, ranked for audit by unusual quantity, warehouse, timing, delay and part status."""
     return suspicion.suspicious_posting_scores(open_tables(spark, source))
 

@@ -31,7 +31,9 @@ def check_sources(tables: TableMap) -> DataFrame:
     # A row that counts nothing keeps an empty table in the result.
     names = F.explode(F.lit(list(EXPECTED_KEYS))).alias("source_table")
     return aggregate(
-        combine_ledgers(counted, keys.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("copies"))),
+        combine_ledgers(
+            counted, keys.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("copies"))
+        ),
         ["source_table"],
         row_count=F.sum("copies"),
         null_key_rows=F.expr("sum(copies) FILTER (WHERE key IS NULL)"),

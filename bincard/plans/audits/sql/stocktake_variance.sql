@@ -6,5 +6,6 @@ WITH counts AS (
 )
 SELECT ym, warehouse, count(gap) AS counted_rows, count(*) - count(gap) AS unreadable_rows,
        count(*) FILTER (gap = 0) AS matching_rows, coalesce(sum(gap) FILTER (gap > 0), 0) AS surplus_qty,
-       coalesce(-sum(gap) FILTER (gap < 0), 0) AS shortage_qty, matching_rows / nullif(counted_rows, 0) AS accuracy
+       coalesce(-sum(gap) FILTER (gap < 0), 0) AS shortage_qty,
+       matching_rows / nullif(counted_rows, 0) AS accuracy
 FROM counts GROUP BY ym, warehouse

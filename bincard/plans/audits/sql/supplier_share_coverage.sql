@@ -10,6 +10,7 @@ stretches AS (
 SELECT s.division, s.part_no, from_ymd, to_ymd, coalesce(sum(ratio), 0) AS total_ratio,
        count(DISTINCT vendor_code) AS vendor_count
 FROM stretches s
-LEFT JOIN kept k ON k.division = s.division AND k.part_no = s.part_no AND start_ymd <= from_ymd AND from_ymd < end_ymd
+LEFT JOIN kept k ON k.division = s.division AND k.part_no = s.part_no AND start_ymd <= from_ymd
+    AND from_ymd < end_ymd
 WHERE to_ymd IS NOT NULL
 GROUP BY ALL HAVING total_ratio <> 100

@@ -3,7 +3,7 @@
 Each trait of a posting gets a surprise: minus the logarithm of its probability under the part's
 profile for that flow. A flow is a ledger's ordinary or its negative postings, since rejects have
 sizes and warehouses of their own. The surprises add up to the score, so several mild oddities can
-outrank one strong one. A posting is left out of the profile that judges it, and a thin profile
+outrank one strong one. A posting is left out of the profile that rates it, and a thin profile
 leans on the whole flow's, so neither rare parts nor gross errors hide behind themselves.
 """
 
@@ -50,7 +50,9 @@ def suspicious_posting_scores(tables: TableMap) -> DataFrame:
         }
     )
     sizes = _size_profiles(postings)
-    profiles = sizes.join(_habit_profiles(postings), list(PROFILE_KEY)).join(retired_parts(tables), list(PART_KEY), "left")
+    profiles = sizes.join(_habit_profiles(postings), list(PROFILE_KEY)).join(
+        retired_parts(tables), list(PART_KEY), "left"
+    )
     habit = {name: F.col("habits")[_habit(name)] for name in HABITS}
     retired = F.expr("state IS NOT NULL AND (stop_ymd IS NULL OR move_ymd >= stop_ymd)")
     surprises = {
@@ -60,19 +62,30 @@ def suspicious_posting_scores(tables: TableMap) -> DataFrame:
         "delay": habit["delay"],
         "status": F.when(retired, RETIRED_SURPRISE).otherwise(0.0),
     }
-    judged = salted_lookup(postings, profiles, PROFILE_KEY, hot_keys(sizes, PROFILE_KEY, "postings"), "inner").select(
+    hot = hot_keys(sizes, PROFILE_KEY, "postings")
+    rated = salted_lookup(postings, profiles, PROFILE_KEY, hot, "inner").select(
         "slip_no",
         "ledger",
         *LOCATION_KEY,
         "move_ymd",
         "qty",
         "posted_at",
-        *((F.rint(value * 100) / 100).alias(f"{name}_surprise") for name, value in surprises.items()),
+        *(_to_hundredths(value).alias(f"{name}_surprise") for name, value in surprises.items()),
     )
-    largest = ", ".join(f"struct({name}_surprise AS size, '{name}' AS trait)" for name in surprises)
-    score = " + ".join(f"{name}_surprise" for name in surprises)
-    scored = materialize(judged.selectExpr("*", f"rint(100 * ({score})) / 100 AS score", f"greatest({largest}).trait AS main_reason"))
-    return weight_above(scored, "score", F.lit(1)).selectExpr(*scored.columns, "weight_above + 1 AS audit_rank")
+    return _ranked(rated, list(surprises))
+
+
+def _ranked(rated: DataFrame, traits: list[str]) -> DataFrame:
+    """Add the ``score``, its ``main_reason`` and the ``audit_rank``, which equal scores share."""
+    score = _to_hundredths(sum(F.col(f"{trait}_surprise") for trait in traits))
+    named = [F.expr(f"struct({trait}_surprise AS size, '{trait}' AS trait)") for trait in traits]
+    scored = materialize(rated.withColumns({"score": score, "main_reason": F.greatest(*named)["trait"]}))
+    ranked = weight_above(scored, "score", F.lit(1))
+    return ranked.selectExpr(*scored.columns, "weight_above + 1 AS audit_rank")
+
+
+def _to_hundredths(value: Column) -> Column:
+    return F.rint(value * 100) / 100
 
 
 def _habit(name: str) -> Column:
@@ -81,15 +94,20 @@ def _habit(name: str) -> Column:
 
 def _habit_profiles(postings: DataFrame) -> DataFrame:
     """Per part and flow, ``habits``: the surprise of each class that one of its postings falls in."""
-    classes = postings.select(*PROFILE_KEY, F.posexplode(F.array(*map(_habit, HABITS))).alias("trait", "habit"))
-    counts = materialize(aggregate(classes, [*PROFILE_KEY, "trait", "habit"], seen=F.count("*")))
-    usual = aggregate(counts, ["flow", "trait", "habit"], seen=F.sum("seen")).select(
-        "flow", "habit", (F.col("seen") / F.sum("seen").over(Window.partitionBy("flow", "trait"))).alias("share")
-    )
-    postings_of_part = F.sum("seen").over(Window.partitionBy(*PROFILE_KEY)) / len(HABITS)
-    chance = (F.col("seen") - 1 + PRIOR_POSTINGS * F.col("share")) / (postings_of_part - 1 + PRIOR_POSTINGS)
+    habits = F.posexplode(F.array(*map(_habit, HABITS))).alias("trait", "habit")
+    classes = postings.select(*PROFILE_KEY, habits)
+    counts = materialize(aggregate(classes, classes.columns, seen=F.count("*")))
+
+    in_flow = aggregate(counts, ["flow", "trait", "habit"], seen=F.sum("seen"))
+    share = F.col("seen") / F.sum("seen").over(Window.partitionBy("flow", "trait"))
+    usual = in_flow.select("flow", "habit", share.alias("share"))
+
+    others = F.sum("seen").over(Window.partitionBy(*PROFILE_KEY)) / len(HABITS) - 1
+    chance = (F.col("seen") - 1 + PRIOR_POSTINGS * F.col("share")) / (others + PRIOR_POSTINGS)
     rated = lookup(counts, usual, ["flow", "habit"]).withColumn("surprise", F.abs(F.log(chance)))
-    return aggregate(rated, PROFILE_KEY, habits=F.map_from_entries(F.collect_list(F.struct("habit", "surprise"))))
+    return aggregate(
+        rated, PROFILE_KEY, habits=F.expr("map_from_entries(collect_list(struct(habit, surprise)))")
+    )
 
 
 def _size_profiles(postings: DataFrame) -> DataFrame:
@@ -109,9 +127,11 @@ def _size_profiles(postings: DataFrame) -> DataFrame:
 
 
 def _size_surprise() -> Column:
+    """How unusual a posting's quantity is, given the mean and scatter of its profile's other postings."""
     others, offset = F.col("sized") - 1, F.col("log_qty") - F.col("mean")
     distance = offset * F.col("sized") / others
-    variance = (F.col("scatter") - offset * distance + PRIOR_POSTINGS * F.col("variance")) / (others - 1 + PRIOR_POSTINGS)
+    scatter = F.col("scatter") - offset * distance
+    variance = (scatter + PRIOR_POSTINGS * F.col("variance")) / (others - 1 + PRIOR_POSTINGS)
     spread = F.greatest(variance, F.lit(MIN_LOG_VARIANCE)) * (1 + 1 / others)
     surprise = (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance * distance / spread / DEGREES_OF_FREEDOM)
     return F.when((others > 0) & F.isnotnull("log_qty"), surprise).otherwise(0.0)

@@ -1 +1 @@
-"""Figures that are estimated: sketches of the ledgers, and forecasts, risks and segments learned from them."""
+"""Estimates: sketches of the ledgers, and forecasts, risks and segments learned from them."""

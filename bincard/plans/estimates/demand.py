@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bincard.codes import DELIVERY_KEY, DETAIL, PART_KEY
 from bincard.functions.dates import day_of, weeks_since
-from bincard.functions.quantities import amount, ratio, total
+from bincard.functions.quantities import AMOUNT, amount, ratio, total
 from bincard.functions.statistics import scatter_with_zeros
 from bincard.operators.aggregates import aggregate, sum_by
 from bincard.operators.filters import during
@@ -22,6 +22,8 @@ from bincard.sources.tables import TableMap
 HORIZON_WEEKS = 2
 # How many earlier week ends the forecast is rehearsed from.
 REHEARSALS = 4
+# In the recent average, a week weighs this much of the week after it.
+FADING = 0.8
 # Trend figures this close to 0 are noise from floating arithmetic.
 NEGLIGIBLE = 1e-9
 
@@ -37,7 +39,9 @@ def part_demand_forecast(tables: TableMap, history: Period) -> DataFrame:
     weeks = history.whole_weeks()
     known = weeks.length // 7
     rehearsed = [known - HORIZON_WEEKS - back for back in range(REHEARSALS)]
-    views = materialize(_usage_around(tables, weeks.first, [known, *(origin for origin in rehearsed if origin > 0)]))
+    views = materialize(
+        _usage_around(tables, weeks.first, [known, *(origin for origin in rehearsed if origin > 0)])
+    )
 
     features = {
         "last_week": F.log1p("last_week_qty"),
@@ -48,7 +52,8 @@ def part_demand_forecast(tables: TableMap, history: Period) -> DataFrame:
         "regularity": F.col("active_weeks") / F.col("origin"),
         "idle_time": F.log(F.col("origin") - F.col("last_active")),
     }
-    estimate = fit_linear(views.where(F.col("origin") < known), features, F.log1p("actual_qty"), features["long_average"])
+    examples = views.where(F.col("origin") < known)
+    estimate = fit_linear(examples, features, F.log1p("actual_qty"), otherwise=features["long_average"])
     forecast = F.greatest(F.expm1(estimate), F.lit(0.0)).alias("forecast_qty")
     return views.where(F.col("origin") == known).select(*PART_KEY, "naive_qty", "actual_qty", forecast)
 
@@ -59,13 +64,15 @@ def _usage_around(tables: TableMap, first_day: date, origins: list[int]) -> Data
     Every sum is taken in decimals, so it does not depend on the order of the rows.
     """
     days = Period(first_day, first_day + timedelta(weeks=max(origins) + HORIZON_WEEKS, days=-1))
-    weekly = aggregate(usage(tables, days), [*PART_KEY, weeks_since(first_day, "move_date").alias("week")], qty=total("qty"))
+    week = weeks_since(first_day, "move_date").alias("week")
+    weekly = aggregate(usage(tables, days), [*PART_KEY, week], qty=total("qty"))
     past = "week < origin"
+    weight = f"(1 - {FADING}) * pow({FADING}, origin - 1 - week) / (1 - pow({FADING}, origin))"
     views = aggregate(
         weekly.repartition(*PART_KEY).withColumn("origin", F.explode(F.lit(origins))),
         [*PART_KEY, "origin"],
         past_qty=total("qty", past),
-        fading_qty=total("CAST(qty * 0.2 * pow(0.8, origin - 1 - week) / (1 - pow(0.8, origin)) AS decimal(28,4))", past),
+        fading_qty=total(f"CAST(double(qty) * {weight} AS {AMOUNT})", past),
         log_sum=total("CAST(log1p(qty) AS decimal(8,4))", past),
         active_weeks=F.expr(f"count_if({past})"),
         last_active=F.expr(f"max(week) FILTER (WHERE {past})"),
@@ -102,7 +109,9 @@ def model_shipment_trends(tables: TableMap, period: Period) -> DataFrame:
     )
 
     def line_at(week: int) -> Column:
-        exact = amount(F.col("shipped_qty") * (count**2 - 1)) + amount(F.col("moment") * (3 * (2 * week - count + 1)))
+        exact = amount(F.col("shipped_qty") * (count**2 - 1)) + amount(
+            F.col("moment") * (3 * (2 * week - count + 1))
+        )
         return ratio(exact, F.lit(count * (count**2 - 1)))
 
     slope = ratio(F.col("moment") * 6, F.lit(count * (count**2 - 1)))
@@ -112,5 +121,8 @@ def model_shipment_trends(tables: TableMap, period: Period) -> DataFrame:
         "r_squared": F.when(~F.col("level"), ratio(slope * F.col("moment") / 2, "scatter")),
         "next_week_qty": F.greatest(line_at(count), F.lit(0.0)),
     }
-    tidy = [F.when(F.abs(value) <= NEGLIGIBLE, 0.0).otherwise(value).alias(name) for name, value in figures.items()]
+    tidy = [
+        F.when(F.abs(value) <= NEGLIGIBLE, 0.0).otherwise(value).alias(name)
+        for name, value in figures.items()
+    ]
     return sums.select("model", "shipped_qty", *tidy)

@@ -14,11 +14,15 @@ SHRINKAGE = 1e-3
 COEFFICIENT_DIGITS = 6
 
 
-def fit_linear(examples: DataFrame, features: Mapping[str, Column], target: Column, otherwise: Column) -> Column:
+def fit_linear(
+    examples: DataFrame, features: Mapping[str, Column], target: Column, otherwise: Column
+) -> Column:
     """The least-squares estimate of ``target``; ``otherwise`` if there are too few examples to learn from."""
     if examples.limit(len(features) + 1).count() <= len(features):
         return otherwise
-    model = LinearRegression(regParam=SHRINKAGE, solver="normal").fit(_training_rows(examples, features, target))
+    model = LinearRegression(regParam=SHRINKAGE, solver="normal").fit(
+        _training_rows(examples, features, target)
+    )
     return _weighted_sum(features, model)
 
 

@@ -22,15 +22,15 @@ REHEARSALS = 5
 
 
 def stockout_risk(tables: TableMap, history: Period) -> DataFrame:
-    """For each part in stock on the last day of ``history``, the ``risk`` of a negative balance within two weeks.
+    """For each part in stock when ``history`` ends, the ``risk`` of a negative balance within two weeks.
 
     The model learns from earlier days whose two weeks lie wholly inside ``history``. ``went_short``
     shows what has been booked since; the model never sees it.
     """
     rehearsed = [history.last - timedelta(HORIZON_DAYS + 7 * back) for back in range(REHEARSALS)]
     cutoffs = [history.last, *(day for day in rehearsed if day >= history.first)]
-    views = _levels_around(tables, history, cutoffs).join(_flows_before(tables, history, cutoffs), [*PART_KEY, "cutoff"], "left")
-    views = materialize(views)
+    levels, flows = _levels_around(tables, history, cutoffs), _flows_before(tables, history, cutoffs)
+    views = materialize(levels.join(flows, [*PART_KEY, "cutoff"], "left"))
 
     per_horizon = HORIZON_DAYS / (F.datediff("cutoff", F.lit(history.first)) + 1)
     demand, supply = or_zero("issued_qty") * per_horizon, or_zero("received_qty") * per_horizon
@@ -46,18 +46,23 @@ def stockout_risk(tables: TableMap, history: Period) -> DataFrame:
         "ever_short": (F.col("short_days") > 0).cast("double"),
     }
     risk = fit_logistic(views.where(F.col("cutoff") < history.last), features, F.col("went_short"))
-    return views.where(F.col("cutoff") == history.last).select(*PART_KEY, "balance", "went_short", risk.alias("risk"))
+    in_stock = views.where(F.col("cutoff") == history.last)
+    return in_stock.select(*PART_KEY, "balance", "went_short", risk.alias("risk"))
 
 
 def _levels_around(tables: TableMap, history: Period, cutoffs: list[date]) -> DataFrame:
     """Per part in stock on a ``cutoff``: its balance, its days below zero so far, and whether more follow."""
-    stretches = part_ledger.balance_stretches(tables, Period(history.first, history.last + timedelta(HORIZON_DAYS)))
+    stretches = part_ledger.balance_stretches(
+        tables, Period(history.first, history.last + timedelta(HORIZON_DAYS))
+    )
     ahead = f"valid_to > cutoff + 1 AND valid_from <= cutoff + {HORIZON_DAYS}"
     levels = aggregate(
         stretches.withColumn("cutoff", F.explode(F.lit(cutoffs))),
         [*PART_KEY, "cutoff"],
         went_short=F.expr(f"bool_or(balance < 0 AND {ahead})"),
-        short_days=F.expr("sum(if(balance < 0, greatest(datediff(least(valid_to, cutoff + 1), valid_from), 0), 0))"),
+        short_days=F.expr(
+            "sum(if(balance < 0, greatest(datediff(least(valid_to, cutoff + 1), valid_from), 0), 0))"
+        ),
         balance=total("balance", "valid_from <= cutoff AND cutoff < valid_to"),
     )
     return levels.where("balance > 0")
@@ -86,7 +91,10 @@ def late_loading_risk(tables: TableMap, run_date: date, company: str) -> DataFra
     """
     month = Period.month_of(run_date)
     ordered = aggregate(
-        goods_ledger.delivery_lines(tables, ITEM), DELIVERY_KEY, line_count=F.count("*"), qty=total("qty", "qty > 0")
+        goods_ledger.delivery_lines(tables, ITEM),
+        DELIVERY_KEY,
+        line_count=F.count("*"),
+        qty=total("qty", "qty > 0"),
     )
     deliveries = materialize(
         as_of(goods_ledger.due_deliveries(tables, company), "due_at", month.last)
@@ -101,4 +109,5 @@ def late_loading_risk(tables: TableMap, run_date: date, company: str) -> DataFra
         **{f"weekday_{day}": F.expr(f"double(weekday(due_date) = {day})") for day in range(1, 7)},
     }
     risk = fit_logistic(deliveries.where(F.col("due_date") < month.first), features, F.col("was_late"))
-    return deliveries.where(F.col("due_date") >= month.first).select(*DELIVERY_KEY, "due_date", "was_late", risk.alias("risk"))
+    this_month = deliveries.where(F.col("due_date") >= month.first)
+    return this_month.select(*DELIVERY_KEY, "due_date", "was_late", risk.alias("risk"))

@@ -37,7 +37,8 @@ def part_usage_segments(tables: TableMap, days: Period, segments: int = 6, seed:
         )
     )
     spread = parts.agg(
-        F.count("*").alias("parts"), *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)
+        F.count("*").alias("parts"),
+        *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES),
     ).first()
     scales = {name: [round(figure or 0, SCALE_DIGITS) for figure in spread[name]] for name in FEATURES}
     varying = [(F.col(name) - mean) / deviation for name, (mean, deviation) in scales.items() if deviation]

@@ -32,7 +32,12 @@ def approx_active_parts(tables: TableMap) -> DataFrame:
     )
     return subtotals(
         weekly,
-        {"warehouse_week": ["warehouse", "week_start"], "warehouse": ["warehouse"], "week": ["week_start"], "all": []},
+        {
+            "warehouse_week": ["warehouse", "week_start"],
+            "warehouse": ["warehouse"],
+            "week": ["week_start"],
+            "all": [],
+        },
         row_count=F.sum("row_count"),
         active_keys=F.hll_sketch_estimate(F.hll_union_agg("sketch")),
     )
@@ -53,17 +58,15 @@ def approx_posting_delays(tables: TableMap) -> DataFrame:
 
 
 def approx_busiest_parts(tables: TableMap, min_share: float = 0.003) -> DataFrame:
-    """The part numbers that hold about ``min_share`` of a ledger's rows or more, with their estimated rows."""
-    rows = movements(tables).where("part_no <> ''").withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+    """The part numbers that hold about ``min_share`` of a ledger's rows or more."""
     partial = aggregate(
-        rows,
-        ["ledger", "merge_group"],
+        movements(tables).where("part_no <> ''").withColumn("lot", F.spark_partition_id() % MERGE_GROUPS),
+        ["ledger", "lot"],
         rows=F.count("*"),
         sketch=F.expr(f"approx_top_k_accumulate(part_no, {FREQUENT_COUNTERS})"),
     )
-    ledgers = aggregate(partial, ["ledger"], ledger_rows=F.sum("rows"), sketch=F.expr("approx_top_k_combine(sketch)"))
-    frequent = ledgers.selectExpr(
-        "ledger", "ledger_rows", f"inline(approx_top_k_estimate(sketch, {FREQUENT_COUNTERS})) AS (part_no, estimated_rows)"
-    )
+    counters = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {FREQUENT_COUNTERS})")
+    ledgers = aggregate(partial, ["ledger"], ledger_rows=F.sum("rows"), counters=counters)
+    frequent = ledgers.select("*", F.inline("counters").alias("part_no", "estimated_rows"))
     busiest = frequent.where(F.col("estimated_rows") >= F.col("ledger_rows") * min_share)
     return busiest.select("ledger", "part_no", "ledger_rows", "estimated_rows")

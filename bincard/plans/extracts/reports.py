@@ -1,4 +1,4 @@
-"""Extracts and listings that each apply one operator to the source tables."""
+"""Extracts for people who want the rows themselves. They also show each operator on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,8 @@ def as_of(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) ->
 
 def in_scope(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """The company's book rows at sites that the goods stock leaves out."""
-    return filters.in_scope(open_tables(spark, source)["stock_balance"], {"company": [run.company]}, {"site": run.sites})
+    book = open_tables(spark, source)["stock_balance"]
+    return filters.in_scope(book, include={"company": [run.company]}, exclude={"site": run.sites})
 
 
 def export_invoices(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
@@ -63,8 +64,8 @@ def match_keys(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RU
         row_count=F.count("*"),
         qty=quantities.total_or_null("qty"),
     )
-    matched = F.array(*(F.when(filters.keys_match(pair), number) for number, pair in enumerate(KEY_PATTERNS, start=1)))
-    return totals.select(F.explode(matched).alias("pattern_no"), "*").where("pattern_no IS NOT NULL")
+    matched = [F.when(filters.keys_match(pair), number) for number, pair in enumerate(KEY_PATTERNS, start=1)]
+    return totals.select(F.explode(F.array(matched)).alias("pattern_no"), "*").where("pattern_no IS NOT NULL")
 
 
 def nonzero_balances(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
@@ -76,7 +77,8 @@ def attach_movements(spark: SparkSession, source: str | Tables, run: Run = STAND
     """Each listed part's opening with what the second issue ledger, which its balance ignores, has taken."""
     tables = open_tables(spark, source)
     listed = part_ledger.listed_parts(tables, Period.month_of(run.day)).select(*PART_KEY, "opening_qty")
-    return joins.attach_movements(listed, balances.ledger_totals(tables, run.day, ["extra_qty"], [codes.EXTRA]), PART_KEY)
+    totals = balances.ledger_totals(tables, run.day, ["extra_qty"], [codes.EXTRA])
+    return joins.attach_movements(listed, totals, PART_KEY)
 
 
 def attach_lookups(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
@@ -84,7 +86,9 @@ def attach_lookups(spark: SparkSession, source: str | Tables, run: Run = STANDAR
     tables = open_tables(spark, source)
     listed = part_ledger.listed_parts(tables, Period.month_of(run.day)).select(*PART_KEY)
     master = cleaning.normalize_keys(tables["part_master"].select(*PART_KEY, "loc1", "description"))
-    return joins.attach_lookups(listed, [(balances.reject_openings(tables, run.day), PART_KEY), (master, PART_KEY)])
+    return joins.attach_lookups(
+        listed, [(balances.reject_openings(tables, run.day), PART_KEY), (master, PART_KEY)]
+    )
 
 
 def attach_delivery_header(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
@@ -97,26 +101,32 @@ def attach_delivery_header(spark: SparkSession, source: str | Tables, run: Run =
 def expand_lines(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """Each of the company's deliveries with what was picked for it, or with nulls if nothing was."""
     tables = open_tables(spark, source)
-    return joins.expand_lines(goods_ledger.due_deliveries(tables, run.company), goods_ledger.picks(tables), DELIVERY_KEY)
+    deliveries = goods_ledger.due_deliveries(tables, run.company)
+    return joins.expand_lines(deliveries, goods_ledger.picks(tables), DELIVERY_KEY)
 
 
 def sum_per_model(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """Each active product with all the units ever ordered of it."""
     tables = open_tables(spark, source)
-    return joins.sum_per_model(goods_ledger.product_rows(tables), goods_ledger.delivery_lines(tables, codes.ITEM), "qty")
+    items = goods_ledger.delivery_lines(tables, codes.ITEM)
+    return joins.sum_per_model(goods_ledger.product_rows(tables), items, "qty")
 
 
 def upsert(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
-    """The inventories of the first of the month with those of the run day merged in, and when each changed."""
+    """The inventories of the first of the month with those of the run day merged in."""
     tables = open_tables(spark, source)
     first = run.day.replace(day=1)
     stored = current.current_stock(tables, first).withColumn("updated_at", local_time(first))
-    return merge.upsert(stored, current.current_stock(tables, run.day), PART_KEY, {"updated_at": local_time(run.at)})
+    return merge.upsert(
+        stored, current.current_stock(tables, run.day), PART_KEY, {"updated_at": local_time(run.at)}
+    )
 
 
 def sum_by(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """The quantity booked per ledger and warehouse."""
-    return aggregates.sum_by(part_ledger.movements(open_tables(spark, source)), ["ledger", "warehouse"], ["qty"])
+    return aggregates.sum_by(
+        part_ledger.movements(open_tables(spark, source)), ["ledger", "warehouse"], ["qty"]
+    )
 
 
 def sum_by_day(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
@@ -159,8 +169,9 @@ def reject_balance(spark: SparkSession, source: str | Tables, run: Run = STANDAR
 
 def transfer_direction(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """Each transfer with its direction as seen from the home site."""
-    transfers = cleaning.normalize_keys(open_tables(spark, source)["transfers"].select("transfer_no", "from_site", "to_site"))
-    return transfers.withColumn("direction", labels.transfer_direction("from_site", run.home))
+    transfers = cleaning.normalize_keys(open_tables(spark, source)["transfers"])
+    direction = labels.transfer_direction("from_site", run.home).alias("direction")
+    return transfers.select("transfer_no", "from_site", "to_site", direction)
 
 
 def factory_code(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
@@ -206,8 +217,8 @@ def clean_numbers(spark: SparkSession, source: str | Tables, run: Run = STANDARD
 
 def pad_codes(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """Each pallet movement with its pallet number brought to the eight digits of a label."""
-    moves = open_tables(spark, source)["assortments"].selectExpr("moved_at", "model", "pallet_no", "pallet_no AS pallet_code")
-    return cleaning.pad_codes(moves, {"pallet_code": 8})
+    moves = open_tables(spark, source)["assortments"].select("moved_at", "model", "pallet_no")
+    return cleaning.pad_codes(moves.withColumn("pallet_code", F.col("pallet_no")), {"pallet_code": 8})
 
 
 def split_rejects(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:

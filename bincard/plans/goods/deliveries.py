@@ -20,7 +20,7 @@ from bincard.sources.tables import TableMap
 
 
 def delivery_service_levels(tables: TableMap, company: str) -> DataFrame:
-    """Per due week, for exports and others: how many deliveries were on time and in full, and the fill rate."""
+    """Per due week and channel: how many deliveries were on time and in full, and the fill rate."""
     quantities = {"ordered_qty": "qty", "allocated_qty": "allocated_qty", "picked_qty": "picked_qty"}
     items = aggregate(
         ledger.delivery_lines(tables, ITEM),
@@ -46,14 +46,18 @@ def delivery_service_levels(tables: TableMap, company: str) -> DataFrame:
     return weeks.withColumn("fill_rate", ratio("picked_qty", "ordered_qty"))
 
 
-def goods_shortage_warnings(tables: TableMap, run_date: date, company: str, sites: Collection[str]) -> DataFrame:
+def goods_shortage_warnings(
+    tables: TableMap, run_date: date, company: str, sites: Collection[str]
+) -> DataFrame:
     """Models whose stock cannot cover their open deliveries, with the first due day that falls short.
 
     A delivery is open if it is due in the run month or later and has no load up to the run day.
     """
     due = ledger.due_deliveries(tables, company).where(F.col("due_at") >= local_time(run_date.replace(day=1)))
     begun = as_of(ledger.first_loads(tables), "first_loaded_at", run_date)
-    wanted = lookup(ledger.demands(tables), due.join(begun, list(DELIVERY_KEY), "left_anti"), DELIVERY_KEY, "inner")
+    wanted = lookup(
+        ledger.demands(tables), due.join(begun, list(DELIVERY_KEY), "left_anti"), DELIVERY_KEY, "inner"
+    )
     daily = aggregate(wanted, ["model", day_of("due_at").alias("due_date")], demand_qty=total("demand_qty"))
 
     so_far = F.sum("demand_qty").over(Window.partitionBy("model").orderBy("due_date"))
@@ -65,10 +69,14 @@ def goods_shortage_warnings(tables: TableMap, run_date: date, company: str, site
         first_short_date=F.expr("min(due_date) FILTER (WHERE demand_so_far > inventory)"),
     )
     short_qty = amount(F.expr("open_qty - inventory")).alias("short_qty")
-    return models.where("open_qty > inventory").select("model", "inventory", "open_qty", short_qty, "first_short_date")
+    return models.where("open_qty > inventory").select(
+        "model", "inventory", "open_qty", short_qty, "first_short_date"
+    )
 
 
-def allocate_stock_to_orders(tables: TableMap, run_date: date, company: str, sites: Collection[str]) -> DataFrame:
+def allocate_stock_to_orders(
+    tables: TableMap, run_date: date, company: str, sites: Collection[str]
+) -> DataFrame:
     """Reserve each model's opening stock for the month's deliveries in due order.
 
     A demand is served whole or not at all; after a refusal, later and smaller ones may still be served.

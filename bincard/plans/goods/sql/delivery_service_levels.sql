@@ -7,7 +7,8 @@ SELECT date_trunc('week', due_date)::DATE AS week_start,
        coalesce(sum(picked), 0) AS picked_qty, coalesce(sum(picked), 0) / nullif(sum(ordered), 0) AS fill_rate
 FROM deliveries
 LEFT JOIN first_loads USING (invoice_no, order_no)
-LEFT JOIN (SELECT invoice_no, order_no, sum(qty) AS ordered, sum(allocated_qty) AS allocated, sum(picked_qty) AS picked,
+LEFT JOIN (SELECT invoice_no, order_no, sum(qty) AS ordered, sum(allocated_qty) AS allocated,
+                  sum(picked_qty) AS picked,
                   count(*) FILTER (coalesce(picked_qty, 0) < coalesce(qty, 0)) AS short_lines
            FROM items GROUP BY ALL) USING (invoice_no, order_no)
 GROUP BY 1, 2

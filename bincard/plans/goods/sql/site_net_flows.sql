@@ -1,5 +1,6 @@
 WITH moved AS (
-    SELECT strftime(received_at, '%Y%m') AS ym, from_site, to_site, trim(line.model, ' ') AS model, line.qty AS qty
+    SELECT strftime(received_at, '%Y%m') AS ym, from_site, to_site, trim(line.model, ' ') AS model,
+           line.qty AS qty
     FROM (SELECT *, unnest(transfer_lines) AS line FROM completed_transfers)
     WHERE received_at IS NOT NULL AND from_site <> to_site AND line.model IS NOT NULL AND line.qty IS NOT NULL
 )

@@ -1,4 +1,5 @@
-WITH RECURSIVE lanes AS (SELECT DISTINCT from_site, to_site FROM completed_transfers WHERE from_site <> to_site),
+WITH RECURSIVE lanes AS (SELECT DISTINCT from_site, to_site FROM completed_transfers
+                         WHERE from_site <> to_site),
 reached(site, tier, supplied_by) USING KEY (site) AS (
     SELECT 'HQ', 0, NULL::VARCHAR
     UNION ALL

@@ -14,7 +14,7 @@ from bincard.functions.labels import factory_code, or_blank
 from bincard.functions.quantities import amount, or_zero, total, total_or_null
 from bincard.operators.aggregates import aggregate, combine_ledgers, ordered, subtotals, sum_by
 from bincard.operators.joins import lookup, sum_per_model
-from bincard.operators.timeline import each_day, month_to_date_levels
+from bincard.operators.timeline import each_day, month_to_date_levels, or_whole_month
 from bincard.periods import Period
 from bincard.plans import goods_ledger as ledger
 from bincard.sources.tables import TableMap
@@ -25,7 +25,9 @@ PALLET_GROUP = ("moved_at", "direction", "model", "pallet_type")
 
 def active_models(tables: TableMap) -> DataFrame:
     """The active products with their factory, ordered by model; one row per code and type of a model."""
-    rows = ledger.product_rows(tables).select("model_code", "model", factory_code("model_type").alias("factory"))
+    rows = ledger.product_rows(tables).select(
+        "model_code", "model", factory_code("model_type").alias("factory")
+    )
     return ordered(rows, ["model"])
 
 
@@ -69,7 +71,9 @@ def goods_inventory(tables: TableMap, run_date: date, company: str, sites: Colle
     A model with two codes or types appears twice, each time with its full inventory.
     """
     entries = stock_entries(tables, Period(run_date, run_date), company, sites)
-    totals = aggregate(entries, ["model"], change=total_or_null("change"), unknown=F.count_if(F.isnull("change")))
+    totals = aggregate(
+        entries, ["model"], change=total_or_null("change"), unknown=F.count_if(F.isnull("change"))
+    )
     return _inventory_columns(lookup(ledger.product_rows(tables), totals, ["model"]))
 
 
@@ -85,12 +89,10 @@ def daily_goods_inventory(tables: TableMap, days: Period, company: str, sites: C
         change=total("change"),
         unknown=F.count_if(F.isnull("change")),
     )
-    stretches = lookup(listed, month_to_date_levels(daily, ["model"], "day", ["change", "unknown"]), ["model", "month"])
-    # A product without a name matches no stretch, and holds nothing for the whole month.
-    whole_months = stretches.withColumns(
-        {"valid_from": F.ifnull("valid_from", "month"), "valid_to": F.ifnull("valid_to", F.add_months("month", 1))}
-    )
-    return _inventory_columns(each_day(whole_months, days, "stock_date"), "stock_date")
+    levels = month_to_date_levels(daily, ["model"], "day", ["change", "unknown"])
+    # A product without a name matches no stretch, and holds nothing all month.
+    stretches = or_whole_month(lookup(listed, levels, ["model", "month"]))
+    return _inventory_columns(each_day(stretches, days, "stock_date"), "stock_date")
 
 
 def _inventory_columns(rows: DataFrame, *leading: str) -> DataFrame:
@@ -106,7 +108,9 @@ def with_known_stock(
     return sum_per_model(models, entries.withColumnRenamed("change", "inventory"), "inventory")
 
 
-def factory_inventory_rollup(tables: TableMap, run_date: date, company: str, sites: Collection[str]) -> DataFrame:
+def factory_inventory_rollup(
+    tables: TableMap, run_date: date, company: str, sites: Collection[str]
+) -> DataFrame:
     """Stock per model type, per factory and in all, counting each model once."""
     return subtotals(
         with_known_stock(ledger.products(tables), tables, run_date, company, sites),

@@ -23,7 +23,8 @@ def site_transfers(tables: TableMap, run_date: date, home: str) -> DataFrame:
     """
     received = in_month(completed_transfers(tables), "received_at", run_date)
     at_home = received.where((F.col("from_site") == home) | (F.col("to_site") == home))
-    lines = ordered(at_home, ["received_at"]).select("*", F.posexplode_outer("transfer_lines").alias("place", "line"))
+    line = F.posexplode_outer("transfer_lines").alias("place", "line")
+    lines = ordered(at_home, ["received_at"]).select("*", line)
     return lines.select(
         ymd_text("received_at").alias("received_ymd"),
         F.when(F.isnotnull("place"), F.col("transfer_no")).alias("transfer_no"),
@@ -38,18 +39,24 @@ def site_transfers(tables: TableMap, run_date: date, home: str) -> DataFrame:
 
 def site_net_flows(tables: TableMap) -> DataFrame:
     """The units of each model that each site gained and lost through transfers, per month."""
-    between_sites = completed_transfers(tables).where("received_at IS NOT NULL AND from_site <> to_site")
-    lines = between_sites.select(month_of("received_at").alias("ym"), "from_site", "to_site", F.inline("transfer_lines"))
     both_ends = (
-        normalize_keys(lines, ["model"])
+        completed_transfers(tables)
+        .where("received_at IS NOT NULL AND from_site <> to_site")
+        .select(month_of("received_at").alias("ym"), "from_site", "to_site", F.inline("transfer_lines"))
         .where("model IS NOT NULL AND qty IS NOT NULL")
-        .selectExpr("*", "inline(array(struct(to_site AS site, true AS gains), struct(from_site AS site, false AS gains)))")
+        .selectExpr("*", "stack(2, to_site, true, from_site, false) AS (site, gains)")
+    )
+    flows = aggregate(
+        normalize_keys(both_ends, ["model"]),
+        ["ym", "site", "model"],
+        in_qty=total("qty", "gains"),
+        out_qty=total("qty", "NOT gains"),
     )
-    flows = aggregate(both_ends, ["ym", "site", "model"], in_qty=total("qty", "gains"), out_qty=total("qty", "NOT gains"))
     return flows.withColumns({"ym": ym_text("ym"), "net_qty": amount(F.expr("in_qty - out_qty"))})
 
 
 def site_supply_tiers(tables: TableMap, home: str) -> DataFrame:
     """How many transfer steps separate each site from the home site, and which site supplies it."""
-    lanes = completed_transfers(tables).where("from_site <> to_site").selectExpr("from_site AS source", "to_site AS target")
+    between_sites = completed_transfers(tables).where("from_site <> to_site")
+    lanes = between_sites.selectExpr("from_site AS source", "to_site AS target")
     return shortest_hops(lanes, home).selectExpr("node AS site", "hops AS tier", "parent AS supplied_by")

@@ -26,7 +26,9 @@ def revised_alerts(
     and of the alerts before it only one that is still open then needs a new recovery time.
     """
     changed = aggregate(arrived, PART_KEY, since=F.min("posted_at"))
-    doubted = lookup(alerts, changed, PART_KEY, "inner").where("recovered_at IS NULL OR recovered_at >= since")
+    doubted = lookup(alerts, changed, PART_KEY, "inner").where(
+        "recovered_at IS NULL OR recovered_at >= since"
+    )
 
     hour, hot = hour_number("posted_at"), materialize(hot_keys(steps, PART_KEY))
     history = salted_lookup(steps, changed, PART_KEY, hot, "inner")
@@ -38,7 +40,13 @@ def revised_alerts(
         change=total("change"),
     )
     levels = running(
-        entries, PART_KEY, [hour], ["posted_at"], hot=hot, opening_qty=(F.max, "opening_qty"), so_far=(F.sum, "change")
+        entries,
+        PART_KEY,
+        [hour],
+        ["posted_at"],
+        hot=hot,
+        opening_qty=(F.max, "opening_qty"),
+        so_far=(F.sum, "change"),
     )
     crossings = levels.select(
         *PART_KEY,
@@ -47,7 +55,11 @@ def revised_alerts(
         amount(F.expr("opening_qty + so_far")).alias("balance_after"),
     ).where("posted_at IS NOT NULL AND (balance_before < 0) <> (balance_after < 0)")
 
-    crossings = materialize(crossings.unionByName(doubted.where("posted_at < since").select(*crossings.columns)))
+    crossings = materialize(
+        crossings.unionByName(doubted.where("posted_at < since").select(*crossings.columns))
+    )
     recovery = F.expr("if(balance_after >= 0, posted_at, NULL)")
-    backwards = running(crossings, PART_KEY, [-hour], [F.desc("posted_at")], hot=hot, recovered_at=(F.min, recovery))
+    backwards = running(
+        crossings, PART_KEY, [-hour], [F.desc("posted_at")], hot=hot, recovered_at=(F.min, recovery)
+    )
     return doubted, backwards.where("balance_after < 0")

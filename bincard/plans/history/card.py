@@ -20,7 +20,9 @@ def part_stock_card(tables: TableMap) -> DataFrame:
     first. That way the rows of a busy part are never joined, and are sorted an hour at a time.
     """
     entries = aggregate(
-        combine_ledgers(ledger.dated_movements(tables, ledgers=STOCK_LEDGERS), ledger.opening_entries(tables)),
+        combine_ledgers(
+            ledger.dated_movements(tables, ledgers=STOCK_LEDGERS), ledger.opening_entries(tables)
+        ),
         [*PART_KEY, "move_date", "posted_at"],
         opening_qty=F.max("opening_qty"),
         received_qty=total("qty", ledger.IS_RECEIPT),
@@ -38,4 +40,6 @@ def part_stock_card(tables: TableMap) -> DataFrame:
     )
     balance = amount(F.expr("opening_qty + change")).alias("balance")
     posted = card.where("entry_no > 0 AND opening_qty IS NOT NULL")
-    return posted.select(*PART_KEY, "move_date", "posted_at", "entry_no", "received_qty", "issued_qty", balance)
+    return posted.select(
+        *PART_KEY, "move_date", "posted_at", "entry_no", "received_qty", "issued_qty", balance
+    )

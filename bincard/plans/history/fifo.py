@@ -52,7 +52,9 @@ def fifo_issue_matching(tables: TableMap, days: Period) -> DataFrame:
         ledger.dated_movements(tables, days, STOCK_LEDGERS).where("qty > 0"),
         carried_over.withColumns({"ledger": F.lit(RECEIPT), "move_date": F.lit(days.first - timedelta(1))}),
     )
-    daily = aggregate(entries, [*PART_KEY, "ledger", "move_date"], qty=F.ifnull(F.max("opening_qty"), total("qty")))
+    daily = aggregate(
+        entries, [*PART_KEY, "ledger", "move_date"], qty=F.ifnull(F.max("opening_qty"), total("qty"))
+    )
 
     end = F.sum("qty").over(Window.partitionBy(*PART_KEY, "ledger").orderBy("move_date"))
     downwards = Window.partitionBy(*PART_KEY).orderBy(F.desc("end"))

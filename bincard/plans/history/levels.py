@@ -17,7 +17,11 @@ def stock_level_history(tables: TableMap, days: Period) -> DataFrame:
     """Each part's balance as validity periods that end only when it changes or ceases to be known."""
     runs = number_runs(balance_stretches(tables, days), PART_KEY, alike=["balance"])
     periods = aggregate(
-        runs, [*PART_KEY, "run"], valid_from=F.min("valid_from"), valid_to=F.max("valid_to"), balance=F.min("balance")
+        runs,
+        [*PART_KEY, "run"],
+        valid_from=F.min("valid_from"),
+        valid_to=F.max("valid_to"),
+        balance=F.min("balance"),
     )
     return periods.drop("run")
 

@@ -1,7 +1,8 @@
 WITH receipts AS (
     SELECT *, sum(qty) OVER (PARTITION BY part_no, cm ORDER BY age) - qty AS newer
     FROM (SELECT part_no, cm, DATE '2024-03-20' - move_date AS age, sum(qty) AS qty
-          FROM dated_moves WHERE ledger = 'RECEIPT' AND qty > 0 AND move_date <= DATE '2024-03-20' GROUP BY ALL)
+          FROM dated_moves WHERE ledger = 'RECEIPT' AND qty > 0 AND move_date <= DATE '2024-03-20'
+          GROUP BY ALL)
 ),
 assigned AS (
     SELECT part_no, cm, balance, age, greatest(least(qty, balance - newer), 0) AS qty

@@ -24,7 +24,7 @@ IS_EXTRA = f"ledger = '{EXTRA}'"
 IS_REJECT_IN = f"{IS_ISSUE} AND reject_flag = '{REJECT_FLAG}'"
 IS_REJECT_OUT = f"{IS_RECEIPT} AND qty < 0"
 
-# What a movement adds to the part's stock, to its warehouse's stock and to its rejects; null if it plays no role.
+# What a movement adds to the part's stock, its warehouse's stock and its rejects; null if nothing.
 STOCK_CHANGE = f"CASE WHEN {IS_RECEIPT} THEN qty WHEN {IS_ISSUE} THEN -qty END"
 WAREHOUSE_CHANGE = f"CASE WHEN {IS_RECEIPT} THEN qty WHEN {IS_ISSUE} OR {IS_EXTRA} THEN -qty END"
 REJECT_CHANGE = f"CASE WHEN {IS_REJECT_OUT} THEN qty WHEN {IS_REJECT_IN} THEN -qty END"
@@ -42,7 +42,7 @@ def movements(tables: TableMap, days: Period | None = None, ledgers: Collection[
 
 
 def counted_movements(tables: TableMap, run_days: Period) -> DataFrame:
-    """The receipts and issues that a stock job includes on any of the days, each with the first such ``day``."""
+    """The receipts and issues that a stock job includes on any of the days, with the first such ``day``."""
     days = run_days.from_month_start()
     in_a_month = " OR ".join(booked_within(Period.month_of(start)) for start in days.month_starts)
     counted = movements(tables, days, STOCK_LEDGERS).where(f"{HAS_KEY} AND ({in_a_month})")
@@ -76,7 +76,7 @@ def listed_parts(tables: TableMap, months: Period) -> DataFrame:
 
 
 def monthly_divisions(tables: TableMap) -> DataFrame:
-    """The ``division`` that buys each key in each real ``month``; where the book repeats a key, the lowest."""
+    """The ``division`` that buys each key in each real ``month``; of several, the lowest."""
     rows = openings(tables, TOTAL).where(HAS_KEY).where(is_real_day(F.expr("ym || '01'")))
     return aggregate(rows, [*PART_KEY, month_named("ym").alias("month")], division=F.min("division"))
 
@@ -103,13 +103,13 @@ def stock_on(tables: TableMap, day: date, since: date | None = None, **measures:
 
 
 def opening_entries(tables: TableMap, months: Period | None = None) -> DataFrame:
-    """The known openings, dated like movements on the first of their month so that the two can be combined."""
+    """The known openings, dated the first of their month so that they can be combined with movements."""
     rows = openings(tables, TOTAL, months).where(f"{HAS_KEY} AND opening_qty IS NOT NULL")
     return on_real_days(rows.selectExpr(*PART_KEY, "ym || '01' AS move_ymd", "opening_qty"))
 
 
 def balance_stretches(tables: TableMap, period: Period) -> DataFrame:
-    """Each key's ``balance`` and month-to-date ``issued_qty``, from ``valid_from`` to just before ``valid_to``.
+    """Each key's ``balance`` and month-to-date ``issued_qty``, from ``valid_from`` until ``valid_to``.
 
     The stretches cover exactly the days of the period in months for which the key has an opening.
     """
@@ -119,7 +119,13 @@ def balance_stretches(tables: TableMap, period: Period) -> DataFrame:
         "change": total(STOCK_CHANGE),
         "issued_qty": total("qty", IS_ISSUE),
     }
-    daily = aggregate(combine_ledgers(moves, opening_entries(tables, period)), [*PART_KEY, "move_date"], **measures)
-    levels = month_to_date_levels(daily, PART_KEY, "move_date", list(measures)).where("opening_qty IS NOT NULL")
+    daily = aggregate(
+        combine_ledgers(moves, opening_entries(tables, period)), [*PART_KEY, "move_date"], **measures
+    )
+    levels = month_to_date_levels(daily, PART_KEY, "move_date", list(measures)).where(
+        "opening_qty IS NOT NULL"
+    )
     balance = amount(F.expr("opening_qty + change")).alias("balance")
-    return clipped_to(levels, period).select(*PART_KEY, "month", "valid_from", "valid_to", balance, "issued_qty")
+    return clipped_to(levels, period).select(
+        *PART_KEY, "month", "valid_from", "valid_to", balance, "issued_qty"
+    )

@@ -60,7 +60,9 @@ def with_balance(openings: DataFrame, totals: DataFrame, keys: Sequence[str] = P
 
 def part_balances(tables: TableMap, run_date: date, carrying: Sequence[str] = ()) -> DataFrame:
     """Each listed part's receipts, issues and balance; ``carrying`` names further opening columns to keep."""
-    listed = ledger.listed_parts(tables, Period.month_of(run_date)).select(*PART_KEY, *carrying, "opening_qty")
+    listed = ledger.listed_parts(tables, Period.month_of(run_date)).select(
+        *PART_KEY, *carrying, "opening_qty"
+    )
     return with_balance(listed, ledger_totals(tables, run_date, ["received_qty", "issued_qty"]))
 
 

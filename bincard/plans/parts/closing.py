@@ -26,11 +26,15 @@ def next_openings(tables: TableMap, day_in_month: date) -> DataFrame:
     month = Period.month_of(day_in_month)
     changes = {book: total_or_null(change) for book, change in BOOK_CHANGES.items()}
     moved = (
-        aggregate(ledger.dated_movements(tables, month), LOCATION_KEY, **{f"to_{b}": c for b, c in changes.items()})
+        aggregate(
+            ledger.dated_movements(tables, month), LOCATION_KEY, **{f"to_{b}": c for b, c in changes.items()}
+        )
         .unpivot(list(LOCATION_KEY), [F.col(f"to_{book}").alias(book) for book in changes], "book", "change")
         .where("change IS NOT NULL")
     )
-    opened = normalize_keys(in_period(in_scope(tables["part_openings"], {"book": list(changes)}), day_in_month))
+    opened = normalize_keys(
+        in_period(in_scope(tables["part_openings"], {"book": list(changes)}), day_in_month)
+    )
     entries = (
         combine_ledgers(moved, opened.where(ledger.HAS_KEY))
         .where(f"book <> '{WAREHOUSE}' OR warehouse IS NOT NULL")

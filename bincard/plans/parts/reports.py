@@ -53,7 +53,9 @@ def warehouse_pivot(spark: SparkSession, source: str | Tables, run: Run = STANDA
 def part_status(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """Whether each master row is obsolete, dead stock, stopped or in use."""
     master = normalize_keys(open_tables(spark, source)["part_master"])
-    return master.select(*PART_KEY, labels.part_status("status_code", "stop_ymd", run.day).alias("part_status"))
+    return master.select(
+        *PART_KEY, labels.part_status("status_code", "stop_ymd", run.day).alias("part_status")
+    )
 
 
 def attach_valid_version(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
@@ -86,7 +88,7 @@ def split_by_existence(spark: SparkSession, source: str | Tables, run: Run = STA
 
 
 def bound_query(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
-    """Part balances on the run day from the stored statement, with month, start day and run day bound by name."""
+    """Part balances on the run day from the stored statement, with its period bound by name."""
     parameters = stored_queries.period_parameters(Period.month_to_date(run.day))
     return stored_queries.period_balances(open_tables(spark, source), [parameters]).drop("set_no")
 

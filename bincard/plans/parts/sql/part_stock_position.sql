@@ -6,7 +6,8 @@ SELECT '20240320' AS run_ymd, part_no, cm,
        opening_qty, coalesce(received, 0) AS received_qty, coalesce(issued, 0) AS issued_qty,
        opening_qty + received_qty - issued_qty AS balance,
        coalesce(reject_opening, 0) + coalesce(rejects_in, 0) - coalesce(rejects_out, 0) AS reject_qty,
-       warehouse_columns.* EXCLUDE (part_no, cm), unit, description, vendor_code, vendor_abbr, COLUMNS('^loc[1-8]$')
+       warehouse_columns.* EXCLUDE (part_no, cm), unit, description, vendor_code, vendor_abbr,
+       COLUMNS('^loc[1-8]$')
 FROM listed
 LEFT JOIN month_totals USING (part_no, cm)
 LEFT JOIN rejects USING (part_no, cm)

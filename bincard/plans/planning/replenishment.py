@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bincard.codes import DEAD_STOCK, OBSOLETE, PART_KEY
 from bincard.functions.quantities import amount, or_zero, ratio, smallest_units, total
-from bincard.operators.aggregates import distinct_rows, sum_by
+from bincard.operators.aggregates import aggregate, distinct_rows, sum_by
 from bincard.operators.cleaning import normalize_keys
 from bincard.operators.filters import in_scope
 from bincard.operators.joins import lookup
@@ -23,7 +23,8 @@ def _stock_and_issues(tables: TableMap, run_date: date, days: int) -> DataFrame:
     """Each part's balance, and as ``issued`` its net issues of the last ``days`` days."""
     recent = Period.ending(run_date, days)
     issued = total("qty", f"{ledger.IS_ISSUE} AND {ledger.booked_within(recent)}")
-    return ledger.stock_on(tables, run_date, since=recent.first, issued=issued).withColumn("issued", or_zero("issued"))
+    stock = ledger.stock_on(tables, run_date, since=recent.first, issued=issued)
+    return stock.withColumn("issued", or_zero("issued"))
 
 
 def days_of_cover(tables: TableMap, run_date: date, low_days: int = 7) -> DataFrame:
@@ -32,7 +33,11 @@ def days_of_cover(tables: TableMap, run_date: date, low_days: int = 7) -> DataFr
     cover = F.when(balance <= 0, 0.0).when(issued > 0, ratio(balance * RATE_DAYS, issued))
     alert = F.when(balance <= 0, "out").when(balance * RATE_DAYS < issued * low_days, "low").otherwise("ok")
     return _stock_and_issues(tables, run_date, RATE_DAYS).select(
-        *PART_KEY, balance, issued.alias(f"issued_{RATE_DAYS}d"), cover.alias("cover_days"), alert.alias("alert")
+        *PART_KEY,
+        balance,
+        issued.alias(f"issued_{RATE_DAYS}d"),
+        cover.alias("cover_days"),
+        alert.alias("alert"),
     )
 
 
@@ -44,9 +49,9 @@ def idle_stock(tables: TableMap, run_date: date, min_idle_days: int = 60) -> Dat
         .withColumn("idle_days", F.datediff(F.lit(run_date), "last_issue_date"))
         .where((F.col("balance") > 0) & (F.isnull("idle_days") | (F.col("idle_days") >= min_idle_days)))
     )
-    written_off = normalize_keys(in_scope(tables["part_master"], {"status_code": [OBSOLETE, DEAD_STOCK]}))
-    marked = idle.join(distinct_rows(written_off, PART_KEY).withColumn("marked", F.lit(True)), list(PART_KEY), "left")
-    return marked.selectExpr(*PART_KEY, "balance", "last_issue_date", "idle_days", "marked IS NOT NULL AS written_off")
+    master = normalize_keys(in_scope(tables["part_master"], {"status_code": [OBSOLETE, DEAD_STOCK]}))
+    written_off = distinct_rows(master, PART_KEY).withColumn("written_off", F.lit(True))
+    return idle.drop("division").join(written_off, list(PART_KEY), "left").fillna({"written_off": False})
 
 
 def vendor_order_proposals(tables: TableMap, run_date: date, cover_days: int = 14) -> DataFrame:
@@ -55,12 +60,14 @@ def vendor_order_proposals(tables: TableMap, run_date: date, cover_days: int = 1
     Each vendor's part is rounded up to a whole unit. That is done by exact division with a
     remainder, since a third of 9 must be 3 and not the ceiling of 3.0000001.
     """
-    needs = _stock_and_issues(tables, run_date, cover_days).withColumn("need_qty", amount(F.expr("issued - balance")))
-    vendors = sum_by(shares_on(tables["supplier_shares"], run_date).where("ratio > 0"), [*BUYING_KEY, "vendor_code"], ["ratio"])
-    shares = lookup(vendors, sum_by(vendors, BUYING_KEY, ["ratio"]).withColumnRenamed("ratio", "all_ratios"), BUYING_KEY)
+    needs = _stock_and_issues(tables, run_date, cover_days).where("issued > balance")
+    in_force = shares_on(tables["supplier_shares"], run_date).where("ratio > 0")
+    vendors = sum_by(in_force, [*BUYING_KEY, "vendor_code"], ["ratio"])
+    shares = lookup(vendors, aggregate(vendors, BUYING_KEY, all_ratios=total("ratio")), BUYING_KEY)
+    orders = lookup(needs.withColumn("need_qty", amount(F.expr("issued - balance"))), shares, BUYING_KEY)
 
     portion = F.col("need_qty") * F.ifnull(smallest_units("ratio"), F.lit(1))
     whole = F.ifnull(smallest_units("all_ratios"), F.lit(1))
     remainder = portion % whole
     order_qty = amount((portion - remainder) / whole + (remainder > 0).cast("int")).alias("order_qty")
-    return lookup(needs.where("need_qty > 0"), shares, BUYING_KEY).select(*PART_KEY, "vendor_code", "need_qty", order_qty)
+    return orders.select(*PART_KEY, "vendor_code", "need_qty", order_qty)

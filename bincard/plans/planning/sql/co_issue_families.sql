@@ -1,5 +1,6 @@
 WITH RECURSIVE issued AS (
-    SELECT DISTINCT slip_no, part_no FROM movements WHERE ledger = 'ISSUE' AND qty > 0 AND slip_no IS NOT NULL AND part_no <> ''
+    SELECT DISTINCT slip_no, part_no FROM movements
+    WHERE ledger = 'ISSUE' AND qty > 0 AND slip_no IS NOT NULL AND part_no <> ''
 ),
 counted AS (SELECT *, count(*) OVER (PARTITION BY part_no) AS slips FROM issued),
 links AS MATERIALIZED (

@@ -7,7 +7,7 @@ below, however often a part is issued.
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bincard.codes import PART_KEY
@@ -30,7 +30,8 @@ XYZ_LIMITS = {"X": Fraction("0.5"), "Y": Fraction(1)}
 
 def daily_usage(tables: TableMap, days: Period) -> DataFrame:
     """``qty`` used per part and ``day``, which counts from 0 on the period's first."""
-    return aggregate(usage(tables, days), [*PART_KEY, days_since(days.first, "move_date").alias("day")], qty=total("qty"))
+    day = days_since(days.first, "move_date").alias("day")
+    return aggregate(usage(tables, days), [*PART_KEY, day], qty=total("qty"))
 
 
 def abc_xyz_classes(tables: TableMap, period: Period) -> DataFrame:
@@ -83,16 +84,18 @@ def safety_stock_levels(
     count = days.length - window + 1
     if count < 1:
         raise ValueError(f"{days.length} days hold no window of {window} days")
-    enters = f"struct(greatest(day - {window - 1}, 0) AS start, qty)"
-    leaves = f"struct(least(day + 1, {count}) AS start, -qty AS qty)"
-    steps = daily_usage(tables, days).repartition(*PART_KEY).selectExpr(*PART_KEY, f"inline(array({enters}, {leaves}))")
+    enters, leaves = f"greatest(day - {window - 1}, 0), qty", f"least(day + 1, {count}), -qty"
+    daily = daily_usage(tables, days).repartition(*PART_KEY)
+    steps = daily.selectExpr(*PART_KEY, f"stack(2, {enters}, {leaves}) AS (start, step)")
 
-    def so_far(order: Column) -> WindowSpec:
-        return Window.partitionBy(*PART_KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-
-    lasting = F.lead("start").over(Window.partitionBy(*PART_KEY).orderBy("start")) - F.col("start")
-    sums = steps.select(*PART_KEY, amount(F.sum("qty").over(so_far(F.asc("start")))).alias("qty"), lasting.alias("windows"))
-    ranked = sums.where("windows > 0 AND qty > 0").withColumn("from_top", F.sum("windows").over(so_far(F.desc("qty"))))
+    by_start = Window.partitionBy(*PART_KEY).orderBy("start")
+    sums = steps.select(
+        *PART_KEY,
+        amount(F.sum("step").over(by_start)).alias("qty"),
+        (F.lead("start").over(by_start) - F.col("start")).alias("windows"),
+    )
+    from_top = F.sum("windows").over(Window.partitionBy(*PART_KEY).orderBy(F.desc("qty")))
+    ranked = sums.where("windows > 0 AND qty > 0").withColumn("from_top", from_top)
     uncovered = count - math.ceil(count * service_level)
     levels = aggregate(
         ranked,
@@ -106,10 +109,9 @@ def safety_stock_levels(
 
 def intermittent_demand_rates(tables: TableMap, days: Period, weight: float = 0.1) -> DataFrame:
     """Croston's method: smooth the sizes of a part's daily issues and the gaps between them separately."""
+    issue = "struct(day + 1 AS day, double(qty) AS size, double(day + 1) AS gap)"
     history = aggregate(
-        daily_usage(tables, days),
-        PART_KEY,
-        issues=F.expr("sort_array(collect_list(struct(day + 1 AS day, double(qty) AS size, double(day + 1) AS gap)))"),
+        daily_usage(tables, days), PART_KEY, issues=F.expr(f"sort_array(collect_list({issue}))")
     )
 
     def smooth(before: Column, issue: Column) -> Column:

@@ -20,14 +20,17 @@ from bincard.scratch import materialize
 from bincard.sources.tables import TableMap
 
 
-def co_issue_families(tables: TableMap, min_slips: int = 3, min_share: Fraction = Fraction(1, 4)) -> DataFrame:
+def co_issue_families(
+    tables: TableMap, min_slips: int = 3, min_share: Fraction = Fraction(1, 4)
+) -> DataFrame:
     """Group parts that are regularly issued on the same slips; a family is named by its lowest part number.
 
     Two parts are linked if they share ``min_slips`` slips and ``min_share`` of the slips of each.
     A family is all parts that a chain of links joins.
     """
     issues = movements(tables, ledgers=[ISSUE]).where("qty > 0 AND slip_no IS NOT NULL AND part_no <> ''")
-    parts, links = overlap_links(issues.selectExpr("slip_no AS basket", "part_no AS item").distinct(), min_slips, min_share)
+    on_slips = issues.selectExpr("slip_no AS basket", "part_no AS item").distinct()
+    parts, links = overlap_links(on_slips, min_slips, min_share)
     members = materialize(connected_components(links).withColumnRenamed("node", "item"))
     families = aggregate(members, ["component"], family=F.min("item"), family_size=F.count("*"))
     return parts.join(lookup(members, families, ["component"]), "item", "left").selectExpr(
@@ -38,7 +41,9 @@ def co_issue_families(tables: TableMap, min_slips: int = 3, min_share: Fraction
     )
 
 
-def cycle_count_sample(tables: TableMap, run_date: date, one_in: int = 20, seed: int | None = None) -> DataFrame:
+def cycle_count_sample(
+    tables: TableMap, run_date: date, one_in: int = 20, seed: int | None = None
+) -> DataFrame:
     """A repeatable random draw of each warehouse's parts to count; by default a new one every month.
 
     ``weight`` is the number of the warehouse's locations that a drawn one stands for.

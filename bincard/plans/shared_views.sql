@@ -14,13 +14,17 @@ master AS (SELECT trim(COLUMNS(*), ' ') FROM part_master),
 units AS (SELECT trim(COLUMNS(*), ' ') FROM part_units),
 shares AS (SELECT trim(COLUMNS(* EXCLUDE (ratio)), ' '), ratio FROM supplier_shares),
 model_master AS (SELECT trim(COLUMNS(*), ' ') FROM models),
-goods_book AS (SELECT trim(COLUMNS(['company', 'ym', 'site', 'model']), ' '), COLUMNS('_qty$') FROM stock_balance),
+goods_book AS (SELECT trim(COLUMNS(['company', 'ym', 'site', 'model']), ' '), COLUMNS('_qty$')
+               FROM stock_balance),
 pallets AS (SELECT trim(COLUMNS(* EXCLUDE (moved_at, qty)), ' '), moved_at, qty FROM assortments),
-headers AS (SELECT trim(COLUMNS(['invoice_no', 'order_no', 'company']), ' '), COLUMNS('_at$') FROM delivery_headers),
-lines AS (SELECT trim(COLUMNS('(_no|book|model|_type|_flag)$'), ' '), COLUMNS('(qty|_at)$') FROM delivery_lines),
+headers AS (SELECT trim(COLUMNS(['invoice_no', 'order_no', 'company']), ' '), COLUMNS('_at$')
+            FROM delivery_headers),
+lines AS (SELECT trim(COLUMNS('(_no|book|model|_type|_flag)$'), ' '), COLUMNS('(qty|_at)$')
+          FROM delivery_lines),
 loads AS (SELECT trim(COLUMNS('_no$'), ' '), loaded_at FROM delivery_loads),
 site_moves AS (
-    SELECT trim(COLUMNS(* EXCLUDE (received_at, transfer_lines)), ' '), received_at, transfer_lines FROM transfers
+    SELECT trim(COLUMNS(* EXCLUDE (received_at, transfer_lines)), ' '), received_at, transfer_lines
+    FROM transfers
 ),
 
 -- Every day of the first quarter of 2024.
@@ -36,7 +40,8 @@ keyed_moves AS (
 ),
 month_moves AS (SELECT * FROM keyed_moves WHERE move_ymd BETWEEN '20240301' AND '20240320'),
 listed AS (SELECT * FROM openings WHERE book = 'TOTAL' AND ym = '202403' AND cm IS NOT NULL),
-rejects AS (SELECT part_no, cm, opening_qty AS reject_opening FROM openings WHERE book = 'REJECT' AND ym = '202403'),
+rejects AS (SELECT part_no, cm, opening_qty AS reject_opening FROM openings
+            WHERE book = 'REJECT' AND ym = '202403'),
 month_totals AS (
     SELECT part_no, cm,
            sum(qty) FILTER (ledger = 'RECEIPT') AS received,
@@ -58,7 +63,8 @@ run_balances AS (
 run_inventories AS (
     SELECT day, coalesce(part_no, '') AS part_no, cm, max(balance) AS balance,
            max(whole) FILTER (balance <> 0) AS inventory, max(whole) AS inventory_with_zeros
-    FROM (SELECT *, CASE WHEN balance = floor(balance) THEN coalesce(try_cast(balance AS INT), 0) ELSE 0 END AS whole
+    FROM (SELECT *, CASE WHEN balance = floor(balance) THEN coalesce(try_cast(balance AS INT), 0)
+              ELSE 0 END AS whole
           FROM run_balances WHERE balance IS NOT NULL)
     GROUP BY ALL
 ),
@@ -81,7 +87,8 @@ warehouse_columns AS (
            sum(balance) FILTER (warehouse = 'WD') AS whd, sum(balance) FILTER (warehouse = 'WE') AS whe
     FROM location_balances GROUP BY ALL
 ),
-valid_units AS (SELECT * FROM units WHERE start_ymd <= '20240301' AND end_ymd > '20240320' AND version_flag <> '2'),
+valid_units AS (SELECT * FROM units
+                WHERE start_ymd <= '20240301' AND end_ymd > '20240320' AND version_flag <> '2'),
 daily_vendors AS (
     SELECT day, division, part_no, first(vendor_code ORDER BY ratio DESC, vendor_code) AS vendor_code
     FROM days JOIN shares ON start_ymd <= ymd AND ymd < end_ymd
@@ -90,14 +97,17 @@ daily_vendors AS (
 main_vendors AS (SELECT * EXCLUDE (day) FROM daily_vendors WHERE day = DATE '2024-03-20'),
 vendor_names AS (SELECT division, vendor_code, min(vendor_abbr) AS vendor_abbr FROM shares GROUP BY ALL),
 part_snapshots AS (
-    SELECT b.day AS stock_date, coalesce(b.part_no, '') AS part_no, b.cm, coalesce(v.vendor_code, '') AS vendor_code,
-           coalesce(b.balance, 0)::DOUBLE AS stock, '999' AS revision, TIMESTAMP '2024-03-20 06:00:00' AS inserted_at
+    SELECT b.day AS stock_date, coalesce(b.part_no, '') AS part_no, b.cm,
+           coalesce(v.vendor_code, '') AS vendor_code,
+           coalesce(b.balance, 0)::DOUBLE AS stock, '999' AS revision,
+           TIMESTAMP '2024-03-20 06:00:00' AS inserted_at
     FROM run_balances b
     LEFT JOIN daily_vendors v ON v.day = b.day AND v.division = b.division AND v.part_no = b.part_no
     LEFT JOIN openings r ON r.book = 'REJECT' AND r.ym = b.ym AND r.part_no = b.part_no AND r.cm = b.cm
     LEFT JOIN master m ON m.part_no = b.part_no AND m.cm = b.cm
     LEFT JOIN units u
-        ON u.part_no = b.part_no AND u.start_ymd <= b.ym || '01' AND u.end_ymd > b.ymd AND u.version_flag <> '2'
+        ON u.part_no = b.part_no AND u.start_ymd <= b.ym || '01' AND u.end_ymd > b.ymd
+            AND u.version_flag <> '2'
 ),
 
 -- Components as the analyses see them: one opening per key and month, and real days only.
@@ -131,10 +141,12 @@ products AS (
     FROM product_rows WHERE model IS NOT NULL GROUP BY model
 ),
 site_book AS (SELECT * FROM goods_book WHERE company = 'MAIN' AND site IN ('HQ', 'DC')),
-counted_pallets AS (SELECT * FROM pallets WHERE company = 'MAIN' AND model IS NOT NULL AND pallet_no IS NOT NULL),
+counted_pallets AS (SELECT * FROM pallets
+                    WHERE company = 'MAIN' AND model IS NOT NULL AND pallet_no IS NOT NULL),
 items AS (SELECT * FROM lines WHERE book = 'ITEM'),
 details AS (SELECT * FROM lines WHERE book = 'DETAIL'),
-timed_loads AS (SELECT * FROM loads WHERE invoice_no IS NOT NULL AND order_no IS NOT NULL AND loaded_at IS NOT NULL),
+timed_loads AS (SELECT * FROM loads
+                WHERE invoice_no IS NOT NULL AND order_no IS NOT NULL AND loaded_at IS NOT NULL),
 first_loads AS (SELECT invoice_no, order_no, min(loaded_at) AS first_loaded_at FROM timed_loads GROUP BY ALL),
 deliveries AS (
     SELECT invoice_no, order_no, min(delivery_at) AS due_at, min(delivery_at)::DATE AS due_date FROM headers
@@ -150,7 +162,8 @@ shipments AS (
 goods_entries AS (
     SELECT ym, DATE '0001-01-01' AS since, model, sum(opening_qty) AS change FROM site_book GROUP BY ALL
     UNION ALL
-    SELECT strftime(moved_at, '%Y%m'), moved_at::DATE, model, sum(CASE direction WHEN 'IN' THEN qty ELSE -qty END)
+    SELECT strftime(moved_at, '%Y%m'), moved_at::DATE, model,
+           sum(CASE direction WHEN 'IN' THEN qty ELSE -qty END)
     FROM counted_pallets WHERE direction IN ('IN', 'OUT') GROUP BY moved_at, direction, model, pallet_type
     UNION ALL
     SELECT ym, load_date, model, -picked_qty FROM shipments
@@ -161,11 +174,13 @@ goods_levels AS (
 ),
 goods_today AS (SELECT model, known FROM goods_levels WHERE day = DATE '2024-03-20'),
 daily_goods AS (
-    SELECT day, ymd, coalesce(model, '') AS model, CASE WHEN incomplete THEN NULL ELSE coalesce(known, 0) END AS inventory
+    SELECT day, ymd, coalesce(model, '') AS model,
+           CASE WHEN incomplete THEN NULL ELSE coalesce(known, 0) END AS inventory
     FROM (SELECT * FROM days, product_rows) LEFT JOIN goods_levels USING (day, model)
 ),
 goods_snapshots AS (
     SELECT ymd, model, inventory, TIMESTAMP '2024-03-20 06:00:00' AS created_at, 'BATCH' AS created_by
     FROM daily_goods WHERE inventory IS NOT NULL
 ),
-completed_transfers AS (SELECT * FROM site_moves WHERE transfer_status = 'Transfered' AND receive_status = 'Received')
+completed_transfers AS (SELECT * FROM site_moves
+                        WHERE transfer_status = 'Transfered' AND receive_status = 'Received')

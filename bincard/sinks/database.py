@@ -30,7 +30,9 @@ class Dialect:
 
 DIALECTS = {
     "sqlserver": Dialect("SELECT {columns} INTO {new} FROM {old} WHERE 1 = 0", merge_end=";"),
-    "derby": Dialect("CREATE TABLE {new} AS SELECT {columns} FROM {old} WITH NO DATA", text_type="VARCHAR(255)"),
+    "derby": Dialect(
+        "CREATE TABLE {new} AS SELECT {columns} FROM {old} WITH NO DATA", text_type="VARCHAR(255)"
+    ),
 }
 
 
@@ -96,7 +98,9 @@ class DatabaseTable:
         # For either case, the staged column that fills each column of the table.
         given = {name: name for name in updates.columns}
         inserted = given | {name: f"new_{name}" for name in on_insert}
-        updated = {name: name for name in given if name not in keys} | {name: f"set_{name}" for name in on_update}
+        updated = {name: name for name in given if name not in keys} | {
+            name: f"set_{name}" for name in on_update
+        }
         rows = updates.withColumns(
             {updated[name]: value for name, value in on_update.items()}
             | {inserted[name]: value for name, value in on_insert.items()}
@@ -137,9 +141,13 @@ class DatabaseTable:
         """A new table that holds each of ``rows`` exactly once, and a transaction in which to use it."""
         staging, sent = f"bincard_{uuid.uuid4().hex[:20]}", Observation()
         typed_like = typed_like or {name: name for name in rows.columns}
-        columns = ", ".join(f"{self._quoted(typed_like[name])} AS {self._database.quote(name)}" for name in rows.columns)
+        columns = ", ".join(
+            f"{self._quoted(typed_like[name])} AS {self._database.quote(name)}" for name in rows.columns
+        )
         with self._database.transaction(self._spark) as transaction:
-            transaction.execute(self._dialect.empty_copy.format(new=staging, columns=columns, old=self._table))
+            transaction.execute(
+                self._dialect.empty_copy.format(new=staging, columns=columns, old=self._table)
+            )
         try:
             self._writer(rows.observe(sent, F.count("*").alias("rows")), staging).mode("append").save()
             with self._database.transaction(self._spark) as transaction:
@@ -161,7 +169,9 @@ class DatabaseTable:
 
     def _delete(self, transaction: Transaction, days: Collection) -> None:
         for day in days:
-            transaction.execute(f"DELETE FROM {self._table} WHERE {self._quoted(self.layout.keys[0])} = ?", day)
+            transaction.execute(
+                f"DELETE FROM {self._table} WHERE {self._quoted(self.layout.keys[0])} = ?", day
+            )
 
     def _quoted(self, name: str) -> str:
         return self._database.quote(self._columns[name].name)

@@ -67,17 +67,20 @@ class KeyedTable:
             self.version, self._folders, self.progress = version, folders, progress
         return written.get["rows"]
 
-    def upsert(self, updates: DataFrame, on_update: Mapping[str, Column], on_insert: Mapping[str, Column]) -> None:
+    def upsert(
+        self, updates: DataFrame, on_update: Mapping[str, Column], on_insert: Mapping[str, Column]
+    ) -> None:
         """Merge in ``updates`` by the rules of :func:`bincard.operators.merge.upsert`."""
         self.put(upsert(self.read(), updates, self.layout.keys, on_update, on_insert, changed_only=True))
 
     def exchange(self, old: DataFrame, new: DataFrame, progress: dict | None = None) -> None:
         """Put the ``new`` rows in place of the stored rows ``old``, whose keys are not null."""
         keys = list(self.layout.keys)
-        self.put(new.withColumn("_new", F.lit(True)).join(old.select(*keys), keys, "full"), "_new IS NULL", progress)
+        both = new.withColumn("_new", F.lit(True)).join(old.select(*keys), keys, "full")
+        self.put(both, remove_if="_new IS NULL", progress=progress)
 
     def unused_folders(self) -> list[str]:
-        """Paths that this version does not use. They can go once no older reader or other writer is active."""
+        """Paths that this version does not use. They can go once no other reader or writer is active."""
         return [(self._data / name).path for name in self._data.names() if name not in self._folders]
 
     def _changes(self) -> DataFrame:

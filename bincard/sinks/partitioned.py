@@ -45,7 +45,9 @@ class PartitionedTable:
         written = Observation()
         partitions = F.collect_set(self.layout.keys[0]).cast("array<string>").alias("partitions")
         rows = self.layout.conform(rows).observe(written, partitions, F.count("*").alias("rows"))
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.folder.path)
+        self._writer(rows).mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).save(self.folder.path)
         self.clear(set(map(str, clearing)) - set(written.get["partitions"]))
         return written.get["rows"]
 
@@ -55,7 +57,9 @@ class PartitionedTable:
         for name in (f"{key}={value}" for value in values):
             if name in self.folder:
                 writer = self.layout.no_rows(self.folder.spark).drop(key).write.partitionBy(*inner_keys)
-                writer.option("partitionOverwriteMode", "static").parquet((self.folder / name).path, "overwrite")
+                writer.option("partitionOverwriteMode", "static").parquet(
+                    (self.folder / name).path, "overwrite"
+                )
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").partitionBy(*self.layout.keys)

@@ -44,7 +44,9 @@ class Transaction:
         with closing(self._connection.createStatement()) as statement:
             about = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
             return [
-                StoredColumn(about.getColumnName(place), about.getPrecision(place), about.isNullable(place) != 0)
+                StoredColumn(
+                    about.getColumnName(place), about.getPrecision(place), about.isNullable(place) != 0
+                )
                 for place in range(1, about.getColumnCount() + 1)
             ]
 
@@ -112,7 +114,9 @@ def jdbc_scan(
     low, high = load(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}) bounds").first()
     if low is None:
         return whole
-    return load(relation, partitionColumn=column, lowerBound=int(low), upperBound=int(high), numPartitions=splits)
+    return load(
+        relation, partitionColumn=column, lowerBound=int(low), upperBound=int(high), numPartitions=splits
+    )
 
 
 @dataclass(frozen=True)
@@ -126,7 +130,9 @@ class JdbcSource:
     splits: int = 8
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return jdbc_scan(spark, self.database, self.table, self.query, self.split_on, self.splits).select(*schema.names)
+        return jdbc_scan(
+            spark, self.database, self.table, self.query, self.split_on, self.splits
+        ).select(*schema.names)
 
     def stored_schema(self, spark: SparkSession, schema: StructType) -> StructType:
         return jdbc_scan(spark, self.database, self.table, self.query).schema

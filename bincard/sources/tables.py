@@ -16,6 +16,7 @@ from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bincard.sources.schemas import SCHEMAS, schema_differences
@@ -47,11 +48,12 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class FileSource:
-    """A file or folder in any format that Spark reads."""
+    """A file or folder in any format that Spark reads. Its ``extra_columns`` are ignored."""
 
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    extra_columns: Sequence[str] = ()
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return spark.read.load(self.path, self.format, schema, **self._options())
@@ -62,7 +64,14 @@ class FileSource:
     def stored_schema(self, spark: SparkSession, schema: StructType) -> StructType:
         if self.format in STRICT_TEXT_OPTIONS:
             return self.read(spark, schema).schema
-        return spark.read.load(self.path, self.format, **{"mergeSchema": "true", **self.options}).schema
+        reader = spark.read.format(self.format).option("mergeSchema", True).options(**self.options)
+        stored = reader.load(self.path).drop(*self.extra_columns)
+        if schema_differences(schema, stored.schema):
+            # A partition column has no stored type, only one that Spark has guessed from folder names.
+            in_files = reader.option("recursiveFileLookup", True).load(self.path).columns
+            guessed = [name for name in schema.names if name in stored.columns and name not in in_files]
+            stored = stored.withColumns({name: F.lit(None).cast(schema[name].dataType) for name in guessed})
+        return stored.schema
 
     def _options(self) -> dict[str, str]:
         return {**STRICT_TEXT_OPTIONS.get(self.format, {}), **self.options}

@@ -24,7 +24,8 @@ from bincard.streaming.batches import computed_once, start
 GOODS_INVENTORY = Layout("goods_inventory", "model string, inventory decimal(28,4)", keys=("model",))
 OVERDUE_DELIVERIES = Layout(
     "overdue_deliveries",
-    "invoice_no string, order_no string, due_date date, state string, first_loaded_at timestamp_ntz, days_late int",
+    """invoice_no string, order_no string, due_date date, state string, first_loaded_at timestamp_ntz,
+    days_late int""",
     keys=DELIVERY_KEY,
 )
 LOADING_SESSIONS = Layout(
@@ -35,7 +36,12 @@ LOADING_SESSIONS = Layout(
 
 
 def stream_goods_inventory(
-    tables: Tables, store: Store, run_date: date, company: str, sites: Collection[str], every: str | None = None
+    tables: Tables,
+    store: Store,
+    run_date: date,
+    company: str,
+    sites: Collection[str],
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each active model's stock as of ``run_date`` current, as pallet movements and loads arrive.
 
@@ -57,9 +63,13 @@ def stream_goods_inventory(
             else:
                 table.exchange(table.read(), stock)
 
-    shipped = distinct_rows(ledger.loads(arriving, month), DELIVERY_KEY).join(ledger.picks(tables), list(DELIVERY_KEY))
+    shipped = distinct_rows(ledger.loads(arriving, month), DELIVERY_KEY).join(
+        ledger.picks(tables), list(DELIVERY_KEY)
+    )
     moves = combine_ledgers(ledger.pallet_moves(arriving, month, company), shipped)
-    totals = aggregate(moves, ["model"], net_in_qty=total(ledger.PALLET_CHANGE), shipped_qty=total("picked_qty"))
+    totals = aggregate(
+        moves, ["model"], net_in_qty=total(ledger.PALLET_CHANGE), shipped_qty=total("picked_qty")
+    )
     return start(totals, update, store, f"{GOODS_INVENTORY.name}_{ymd(run_date)}", every)
 
 
@@ -79,7 +89,7 @@ def stream_overdue_deliveries(
         first_loaded_at=F.min("loaded_at"),
     )
     # A due day can only move earlier, so a delivery that is not yet due has never been listed.
-    judged = deliveries.where(F.col("due_date") <= due_by).withColumns(
+    assessed = deliveries.where(F.col("due_date") <= due_by).withColumns(
         {
             "state": F.nvl2("first_loaded_at", F.lit("loaded_late"), F.lit("not_loaded")),
             "days_late": F.datediff(day_of("first_loaded_at"), "due_date"),
@@ -89,7 +99,7 @@ def stream_overdue_deliveries(
     def update(changed: DataFrame, _: int) -> None:
         table.put(changed, remove_if="days_late <= 0")
 
-    return start(judged, update, store, f"{OVERDUE_DELIVERIES.name}_{ymd(due_by)}", every)
+    return start(assessed, update, store, f"{OVERDUE_DELIVERIES.name}_{ymd(due_by)}", every)
 
 
 def stream_loading_sessions(
@@ -105,6 +115,7 @@ def stream_loading_sessions(
     def extend(batch: DataFrame, number: int) -> None:
         if number > table.progress.get("batch", -1):
             old = lookup(table.read(), distinct_rows(batch, DELIVERY_KEY), DELIVERY_KEY, "left_semi")
-            table.exchange(old, merge_sessions(combine_ledgers(old, session_pieces(batch, gap)), gap), {"batch": number})
+            pieces = combine_ledgers(old, session_pieces(batch, gap))
+            table.exchange(old, merge_sessions(pieces, gap), progress={"batch": number})
 
     return start(ledger.loads(tables.streams("delivery_loads")), extend, store, LOADING_SESSIONS.name, every)

@@ -32,7 +32,9 @@ WAREHOUSE_TOTALS = Layout(
     last_posted_at timestamp_ntz""",
     keys=("move_date", "warehouse", "ledger"),
 )
-DISTINCT_POSTINGS = Layout("distinct_postings", f"{SCHEMAS['part_movements']}, posted_date date", keys=("posted_date",))
+DISTINCT_POSTINGS = Layout(
+    "distinct_postings", f"{SCHEMAS['part_movements']}, posted_date date", keys=("posted_date",)
+)
 SHORTAGE_ALERTS = Layout(
     "shortage_alerts",
     """part_no string, cm string, posted_at timestamp_ntz, balance_before decimal(28,4),
@@ -106,11 +108,15 @@ def stream_distinct_postings(tables: Tables, store: Store, every: str | None = N
         stored = table.read().where(F.col("posted_date").isin(days))
         append_rows(batch.distinct().subtract(stored).hint("rebalance", "posted_date"), table)
 
-    postings = ledger.movements(tables.streams("part_movements")).withColumn("posted_date", day_of("posted_at"))
+    postings = ledger.movements(tables.streams("part_movements")).withColumn(
+        "posted_date", day_of("posted_at")
+    )
     return start(DISTINCT_POSTINGS.conform(postings), land, store, DISTINCT_POSTINGS.name, every)
 
 
-def stream_shortage_alerts(tables: Tables, store: Store, run_date: date, every: str | None = None) -> StreamingQuery:
+def stream_shortage_alerts(
+    tables: Tables, store: Store, run_date: date, every: str | None = None
+) -> StreamingQuery:
     """Keep the run month's table of the moments at which postings took a part below zero.
 
     A late posting shifts every later balance of its part, so alerts can appear, move or vanish.
@@ -128,7 +134,9 @@ def stream_shortage_alerts(tables: Tables, store: Store, run_date: date, every:
         arrived = aggregate(batch, [*PART_KEY, "posted_at"], change=total(ledger.STOCK_CHANGE))
         if steps.replace(stamp_rows(arrived, {"batch": number})):
             known = steps.read()
-            alerts.exchange(*revised_alerts(alerts.read(), known, known.where(F.col("batch") == number), openings))
+            alerts.exchange(
+                *revised_alerts(alerts.read(), known, known.where(F.col("batch") == number), openings)
+            )
 
     postings = ledger.dated_movements(tables.streams("part_movements"), month, STOCK_LEDGERS)
     return start(postings, revise, store, alerts.layout.name, every)

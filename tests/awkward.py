@@ -7,18 +7,87 @@ boundaries far more often than in real data.
 import random
 from datetime import datetime, timedelta
 
-PARTS = [f"HK{number}7-1" for number in range(6)] + [f"P{number}" for number in range(18)] + ["O'R%_", "ｚ7-😀", "𝒜7-é", "p1", ""]
+PARTS = (
+    [f"HK{number}7-1" for number in range(6)]
+    + [f"P{number}" for number in range(18)]
+    + ["O'R%_", "ｚ7-😀", "𝒜7-é", "p1", ""]
+)
 CMS = ["A", "A", "A", "B", "", "😀"]
 WAREHOUSES = ["W1", "W1", "W2", "W3", "QC", "WA", "WB", "WC", "WD", "WE", "XX", "w1", ""]
 MONTHS = ["202401", "202402", "202403", "202403"] * 4 + ["202312", "202404", "202413", ""]
-ODD_DAYS = ["20240230", "2024031", "202403", "20240300", "2024-03-05", "202403055", "2024030A", "00000000", "99999999"]
+ODD_DAYS = [
+    "20240230",
+    "2024031",
+    "202403",
+    "20240300",
+    "2024-03-05",
+    "202403055",
+    "2024030A",
+    "00000000",
+    "99999999",
+]
 ODD_DAYS += ["", "00010101", "15821010", "２０２４０３０５", "20240305\n", "2024022"]
-BOUNDS = ["", "20231201", "20240101", "20240227", "20240301", "20240302", "2024031", "20240320", "20240321", "99999999"]
-COUNTS = ["3", "5", " 12 ", "\t7\n", "1,234.5", "1e3", "-2.5E-2", "1e999", "12 pcs", "inf", "NaN", "１２", "", ".5", "7.", "."]
-COUNTS += ["+4", "-0.00005", "1,,2", ",5", "1.2,3", "2147483648", "-2147483648", "9" * 24, "9" * 25, "1d", "0x1F", "+-1"]
+BOUNDS = [
+    "",
+    "20231201",
+    "20240101",
+    "20240227",
+    "20240301",
+    "20240302",
+    "2024031",
+    "20240320",
+    "20240321",
+    "99999999",
+]
+COUNTS = [
+    "3",
+    "5",
+    " 12 ",
+    "\t7\n",
+    "1,234.5",
+    "1e3",
+    "-2.5E-2",
+    "1e999",
+    "12 pcs",
+    "inf",
+    "NaN",
+    "１２",
+    "",
+    ".5",
+    "7.",
+    ".",
+]
+COUNTS += [
+    "+4",
+    "-0.00005",
+    "1,,2",
+    ",5",
+    "1.2,3",
+    "2147483648",
+    "-2147483648",
+    "9" * 24,
+    "9" * 25,
+    "1d",
+    "0x1F",
+    "+-1",
+]
 MODELS = [f"M{number}" for number in range(14)] + ["ｚ", "𝒜", "m1", ""]
 TYPES = ["F01X", "F01X", "F01X", "F01Y", "F02", "😀é1x", "AB", "PACKING", "SPECIAL", ""]
-PALLETS = ["7", "007", "0", "+42", "-5", "12.0", "T77", "3000000000", "2147483647", "-2147483648", "-0", "\t9", ""]
+PALLETS = [
+    "7",
+    "007",
+    "0",
+    "+42",
+    "-5",
+    "12.0",
+    "T77",
+    "3000000000",
+    "2147483647",
+    "-2147483648",
+    "-0",
+    "\t9",
+    "",
+]
 SITES = ["HQ", "HQ", "DC", "R1", "R2", "hq", ""] + [f"D{number}" for number in range(25)]
 HOURS = [0, 0, 1, 2, 2.5, 3, 3 + 1e-9, 12, 24 - 1e-9]
 
@@ -64,8 +133,13 @@ def tables(seed: int) -> dict[str, list[dict]]:
 
     part, cm, warehouse, model = one_of(*PARTS), one_of(*CMS), one_of(*WAREHOUSES), one_of(*MODELS)
     division, company = one_of("D1", "D1", "D2", ""), one_of("MAIN", "MAIN", "MAIN", "MAIN", "OTHER", "main")
-    start, end, pallet_type = one_of(*BOUNDS[:-1]), one_of(*BOUNDS, *["99999999"] * 6), one_of("WOOD", "STEEL")
-    delivery = {"invoice_no": one_of(*(f"{kind}{n}" for kind in "ELe" for n in range(7)), ""), "order_no": one_of(*"1234", "")}
+    start, end, pallet_type = one_of(*BOUNDS[:-1]), one_of(
+        *BOUNDS, *["99999999"] * 6
+    ), one_of("WOOD", "STEEL")
+    delivery = {
+        "invoice_no": one_of(*(f"{kind}{n}" for kind in "ELe" for n in range(7)), ""),
+        "order_no": one_of(*"1234", ""),
+    }
     return {
         "part_movements": rows(
             2500,
@@ -101,7 +175,14 @@ def tables(seed: int) -> dict[str, list[dict]]:
             description=one_of("it's", "a\tb\n", "ボルト", ""),
             **{f"loc{number}": one_of(f"R{number}", "") for number in range(1, 9)},
         ),
-        "part_units": rows(110, part_no=part, unit=one_of("PC", "KG"), start_ymd=start, end_ymd=end, version_flag=one_of(*"1112", "")),
+        "part_units": rows(
+            110,
+            part_no=part,
+            unit=one_of("PC", "KG"),
+            start_ymd=start,
+            end_ymd=end,
+            version_flag=one_of(*"1112", ""),
+        ),
         "supplier_shares": rows(
             300,
             part_no=part,
@@ -112,7 +193,13 @@ def tables(seed: int) -> dict[str, list[dict]]:
             start_ymd=start,
             end_ymd=end,
         ),
-        "models": rows(70, model_code=one_of(*"abc"), model=model, model_type=one_of(*TYPES), status=one_of(*["ACTIVE"] * 5, "RETIRED")),
+        "models": rows(
+            70,
+            model_code=one_of(*"abc"),
+            model=model,
+            model_type=one_of(*TYPES),
+            status=one_of(*["ACTIVE"] * 5, "RETIRED"),
+        ),
         "stock_balance": rows(
             250,
             company=company,

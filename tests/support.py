@@ -1,12 +1,11 @@
 """Sessions, small tables and result comparison for the tests."""
 
-import io
 import math
 import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -32,7 +31,12 @@ COMPANY, SITES = STANDARD_RUN.company, STANDARD_RUN.sites
 
 QUANTITY = pa.decimal128(18, 4)
 TRANSFER_LINE = pa.struct([("model", pa.string()), ("pallet_type", pa.string()), ("qty", QUANTITY)])
-ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "decimal(18,4)": QUANTITY, "timestamp_ntz": pa.timestamp("us")}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "decimal(18,4)": QUANTITY,
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def local_session(folder: Path, **settings: str) -> SparkSession:
@@ -48,6 +52,7 @@ def local_session(folder: Path, **settings: str) -> SparkSession:
             # A zone whose clocks change in March, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **settings,
         },
     )
@@ -61,7 +66,7 @@ def sample_folder(name: str) -> str:
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    """Rows of a source table. Missing columns are null; quantities may be plain numbers and times ISO text."""
+    """Rows of a source table. Missing columns are null; quantities may be numbers and times ISO text."""
     flat, nested, _ = SCHEMAS[name].partition("transfer_lines")
     words = [word.rstrip(",") for word in flat.split()]
     fields = [(column, ARROW_TYPES[kind]) for column, kind in zip(words[::2], words[1::2])]
@@ -79,7 +84,9 @@ def _typed(row: dict | None) -> dict | None:
             return datetime.fromisoformat(value)
         return [_typed(line) for line in value] if isinstance(value, list) else value
 
-    return row and {column: None if value is None else convert(column, value) for column, value in row.items()}
+    return row and {
+        column: None if value is None else convert(column, value) for column, value in row.items()
+    }
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
@@ -97,8 +104,18 @@ def opening(qty, part_no="P", cm="A", book="TOTAL", ym="202403", **others) -> di
     return {"ym": ym, "book": book, "part_no": part_no, "cm": cm, "opening_qty": qty, **others}
 
 
-def move(ledger: str, move_ymd: str | None, qty, part_no="P", cm="A", posted_at="2024-03-01", **others) -> dict:
-    return {"ledger": ledger, "move_ymd": move_ymd, "qty": qty, "part_no": part_no, "cm": cm, "posted_at": posted_at, **others}
+def move(
+    ledger: str, move_ymd: str | None, qty, part_no="P", cm="A", posted_at="2024-03-01", **others
+) -> dict:
+    return {
+        "ledger": ledger,
+        "move_ymd": move_ymd,
+        "qty": qty,
+        "part_no": part_no,
+        "cm": cm,
+        "posted_at": posted_at,
+        **others,
+    }
 
 
 def share(vendor_code: str, ratio, **others) -> dict:
@@ -131,7 +148,10 @@ def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
 
 def trimmed_rows(folder: str, name: str) -> list[dict]:
     rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
-    return [{column: value.strip(" ") if isinstance(value, str) else value for column, value in row.items()} for row in rows]
+    return [
+        {column: value.strip(" ") if isinstance(value, str) else value for column, value in row.items()}
+        for row in rows
+    ]
 
 
 def booking_day(text: str | None) -> date | None:
@@ -183,9 +203,7 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -201,7 +219,9 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     if isinstance(result, DataFrame):
         rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
     else:
-        rows = list(zip(*(column.to_pylist() for column in (result.select(columns) if columns else result).columns)))
+        rows = list(
+            zip(*(column.to_pylist() for column in (result.select(columns) if columns else result).columns))
+        )
     return sorted_rows(rows)
 
 
@@ -217,7 +237,7 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert actual.columns == expected.schema.names
     ours, theirs = rows_of(actual), rows_of(expected)
     different = next((pair for pair in zip(ours, theirs) if not all(map(_same_value, *pair))), None)
-    assert different is None, f"got {different[0]}, expected {different[1]} ({len(ours)} and {len(theirs)} rows)"
+    assert different is None, f"got {different[0]}, expected {different[1]}"
     assert len(ours) == len(theirs)
 
 

@@ -35,20 +35,43 @@ def groups_joined_by(edges) -> set[frozenset]:
 def test_running_equals_a_plain_window(spark, inclusive):
     dice = random.Random(1)
     values = [None, *range(-5, 6)]
-    rows = frame(spark, "key string, time int, qty int", [(dice.choice(["hot"] * 4 + ["a", None]), time, dice.choice(values)) for time in range(600)])
-    so_far = Window.partitionBy("key").orderBy("time").rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    rows = frame(
+        spark,
+        "key string, time int, qty int",
+        [(dice.choice(["hot"] * 4 + ["a", None]), time, dice.choice(values)) for time in range(600)],
+    )
+    so_far = (
+        Window.partitionBy("key")
+        .orderBy("time")
+        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    )
     assert_same(
-        running(rows, ["key"], [F.expr("time DIV 7")], ["time"], inclusive, total=(F.sum, "qty"), peak=(F.max, "qty")),
+        running(
+            rows,
+            ["key"],
+            [F.expr("time DIV 7")],
+            ["time"],
+            inclusive,
+            total=(F.sum, "qty"),
+            peak=(F.max, "qty"),
+        ),
         rows.withColumns({"total": F.sum("qty").over(so_far), "peak": F.max("qty").over(so_far)}),
     )
 
 
 def test_lower_median_is_exact(spark):
     dice = random.Random(2)
-    samples = {f"k{size}": [dice.choice([0, 1, 2, 10**9, dice.randrange(10**6)]) for _ in range(size)] for size in range(1, 30)}
+    samples = {
+        f"k{size}": [dice.choice([0, 1, 2, 10**9, dice.randrange(10**6)]) for _ in range(size)]
+        for size in range(1, 30)
+    }
     samples["crowded"] = [10**7 + dice.randrange(3000) for _ in range(2000)]
-    histogram = [(key, value, count) for key, values in samples.items() for value, count in Counter(values).items()]
-    medians = lower_median(frame(spark, "key string, qty bigint, n int", histogram), ["key"], "qty", "n", "median")
+    histogram = [
+        (key, value, count) for key, values in samples.items() for value, count in Counter(values).items()
+    ]
+    medians = lower_median(
+        frame(spark, "key string, qty bigint, n int", histogram), ["key"], "qty", "n", "median"
+    )
     assert rows_of(medians) == sorted((key, statistics.median_low(values)) for key, values in samples.items())
 
 
@@ -60,22 +83,33 @@ def test_weight_above_treats_ties_alike(spark):
 def test_shortest_hops_has_no_depth_limit(spark):
     dice = random.Random(3)
     edges = [(f"n{dice.randrange(40)}", f"n{dice.randrange(50)}") for _ in range(90)]
-    edges += [("n0", "c0"), ("c23", "n0"), ("far", "n0"), ("x", "y")] + [(f"c{n}", f"c{n + 1}") for n in range(23)]
+    edges += [("n0", "c0"), ("c23", "n0"), ("far", "n0"), ("x", "y")] + [
+        (f"c{n}", f"c{n + 1}") for n in range(23)
+    ]
     expected = {node: (None, None) for edge in edges for node in edge} | {"n0": (0, None)}
     for hops in range(len(expected)):
         for source, target in sorted(edges):
             if expected[source][0] == hops and expected[target][0] is None:
                 expected[target] = (hops + 1, source)
-    assert rows_of(shortest_hops(frame(spark, EDGES, edges), "n0")) == sorted((node, *at) for node, at in expected.items())
+    assert rows_of(shortest_hops(frame(spark, EDGES, edges), "n0")) == sorted(
+        (node, *at) for node, at in expected.items()
+    )
 
 
 def test_nothing_is_reached_from_an_origin_without_edges(spark):
-    assert rows_of(shortest_hops(frame(spark, EDGES, [("a", "b")]), "HQ")) == [("a", None, None), ("b", None, None)]
+    assert rows_of(shortest_hops(frame(spark, EDGES, [("a", "b")]), "HQ")) == [
+        ("a", None, None),
+        ("b", None, None),
+    ]
 
 
 def test_connected_components_of_chains_stars_and_random_edges(spark):
     dice = random.Random(4)
-    edges = [(f"c{n:04}", f"c{n + 1:04}") for n in range(600)] + [("hub", f"s{n}") for n in range(200)] + [("me", "me")]
+    edges = (
+        [(f"c{n:04}", f"c{n + 1:04}") for n in range(600)]
+        + [("hub", f"s{n}") for n in range(200)]
+        + [("me", "me")]
+    )
     edges += [(f"r{dice.randrange(300)}", f"r{dice.randrange(300)}") for _ in range(170)]
     found = defaultdict(set)
     for node, component in connected_components(frame(spark, EDGES, edges)).collect():
@@ -89,7 +123,9 @@ def test_overlap_links_connect_what_all_pairs_would(spark, narrow):
     baskets = defaultdict(set)
     for basket in range(260):
         near = dice.randrange(200)
-        for item in dice.sample(range(near, near + 8), dice.randint(1, 6)) if basket > 4 else dice.sample(range(260), 90):
+        for item in dice.sample(
+            range(near, near + 8), dice.randint(1, 6)
+        ) if basket > 4 else dice.sample(range(260), 90):
             baskets[f"i{item}"].add(basket)
     baskets["hot"] = set(range(0, 260, 2))
     linked = {
@@ -97,7 +133,9 @@ def test_overlap_links_connect_what_all_pairs_would(spark, narrow):
         for one, other in combinations(baskets, 2)
         if len(baskets[one] & baskets[other]) >= max(3, len(baskets[one]) / 2, len(baskets[other]) / 2)
     }
-    members = frame(spark, "basket bigint, item string", [(basket, item) for item in baskets for basket in baskets[item]])
+    members = frame(
+        spark, "basket bigint, item string", [(basket, item) for item in baskets for basket in baskets[item]]
+    )
     counts, links = overlap_links(members, 3, Fraction(1, 2), narrow)
     assert dict(counts.collect()) == {item: len(held) for item, held in baskets.items()}
     assert set(map(frozenset, rows_of(links))) <= linked
@@ -114,7 +152,10 @@ def test_giant_baskets_give_a_star_and_not_all_pairs(spark):
 @pytest.mark.parametrize("one_by_one", [3, 1024])
 def test_allocation_equals_serving_one_by_one(spark, one_by_one):
     dice = random.Random(6)
-    queues = {f"m{stock}": (stock, [dice.choice([0.5, 1, 4, 30]) for _ in range(25)]) for stock in (-5, 0, 1, 45, 200, 10**6)}
+    queues = {
+        f"m{stock}": (stock, [dice.choice([0.5, 1, 4, 30]) for _ in range(25)])
+        for stock in (-5, 0, 1, 45, 200, 10**6)
+    }
     # Each large demand only just fails, so a running sum alone settles almost nothing.
     queues["stubborn"] = (20, [qty for step in range(7) for qty in (1, 20 - step - 0.5)])
     rows, expected = [], []
@@ -135,7 +176,9 @@ def test_sample_has_the_exact_size_is_fair_and_ignores_row_order(spark):
     rows = [(stratum, item) for stratum, size in sizes.items() for item in range(size)]
 
     def draw(rows, seed):
-        return rows_of(stratified_sample(frame(spark, "stratum string, item int", rows), ["stratum"], 20, seed))
+        return rows_of(
+            stratified_sample(frame(spark, "stratum string, item int", rows), ["stratum"], 20, seed)
+        )
 
     drawn = draw(rows, seed=1)
     assert Counter(row[:1] + row[2:] for row in drawn) == {

@@ -31,17 +31,25 @@ def database(spark):
     with database.transaction(spark) as transaction:
         transaction.execute(
             """CREATE TABLE issues (slip_no BIGINT, ledger VARCHAR(9), part_no VARCHAR(20), cm VARCHAR(2),
-            warehouse VARCHAR(2), move_ymd VARCHAR(12), qty DECIMAL(18, 4), reject_flag VARCHAR(1), posted_at TIMESTAMP)"""
+            warehouse VARCHAR(2), move_ymd VARCHAR(12), qty DECIMAL(18, 4), reject_flag VARCHAR(1),
+            posted_at TIMESTAMP)"""
         )
         for row in ISSUES:
-            row = row | {"posted_at": row["posted_at"] if " " in row["posted_at"] else f"{row['posted_at']} 00:00:00"}
+            row = row | {
+                "posted_at": row["posted_at"] if " " in row["posted_at"] else f"{row['posted_at']} 00:00:00"
+            }
             values = {column: str(value) for column, value in row.items() if value is not None}
-            transaction.execute(f"INSERT INTO issues ({', '.join(values)}) VALUES ({', '.join('?' * len(values))})", *values.values())
+            transaction.execute(
+                f"INSERT INTO issues ({', '.join(values)}) VALUES ({', '.join('?' * len(values))})",
+                *values.values(),
+            )
     return database
 
 
 @pytest.mark.parametrize("relation", [{"table": "issues"}, {"query": "SELECT * FROM issues"}])
-@pytest.mark.parametrize("division", [{}, {"split_on": "slip_no", "splits": 1}, {"split_on": "slip_no", "splits": 5}])
+@pytest.mark.parametrize(
+    "division", [{}, {"split_on": "slip_no", "splits": 1}, {"split_on": "slip_no", "splits": 5}]
+)
 def test_rows_come_back_unchanged_however_the_read_is_divided(spark, given, database, relation, division):
     tables = Tables(spark, {"part_movements": JdbcSource(database, **relation, **division)})
     tables.verify("part_movements")
@@ -59,9 +67,13 @@ def test_a_failed_read_is_an_error(spark, database):
 
 
 def test_one_plan_spans_files_and_a_database(spark, database, tmp_path):
-    folder = write_tables(tmp_path, part_openings=[opening(100)], part_movements=[move("RECEIPT", "20240301", 0.469)])
+    folder = write_tables(
+        tmp_path, part_openings=[opening(100)], part_movements=[move("RECEIPT", "20240301", 0.469)]
+    )
     ledgers = [FileSource(f"{folder}/part_movements.parquet"), JdbcSource(database, "issues")]
-    assert rows_of(part_balances(Tables.in_folder(spark, folder, part_movements=ledgers), DAY), "balance") == [(96,)]
+    assert rows_of(
+        part_balances(Tables.in_folder(spark, folder, part_movements=ledgers), DAY), "balance"
+    ) == [(96,)]
 
 
 def test_a_failed_transaction_changes_nothing(spark, database):
@@ -73,14 +85,18 @@ def test_a_failed_transaction_changes_nothing(spark, database):
 
 def test_a_login_is_never_shown():
     # Made-up credentials.
-    assert "hunter2" not in repr(JdbcSource(Database("jdbc:x://host;password=hunter2", {"password": "hunter2"}), "t"))
+    assert "hunter2" not in repr(
+        JdbcSource(Database("jdbc:x://host;password=hunter2", {"password": "hunter2"}), "t")
+    )
 
 
 def test_the_morning_job_creates_and_replaces_a_database_table(spark, given, tmp_path):
     store = Store(spark, str(tmp_path), {PART_STOCK_DAILY.name: InDatabase(new_database(), "snapshots")})
     for day, qty in [(date(2024, 3, 19), 1), (DAY, 2), (DAY, 3.5)]:
         publish_part_snapshot(given(part_openings=[opening(qty, "O'R")]), store, day, AT)
-    stored = rows_of(store.partitioned(PART_STOCK_DAILY).read(), "stock_date", "part_no", "stock", "inserted_at")
+    stored = rows_of(
+        store.partitioned(PART_STOCK_DAILY).read(), "stock_date", "part_no", "stock", "inserted_at"
+    )
     assert stored == [(date(2024, 3, 19), "O'R", 1.0, AT), (DAY, "O'R", 3.5, AT)]
 
 
@@ -95,8 +111,13 @@ def test_an_existing_table_keeps_its_names_and_refuses_only_the_rows_that_do_not
     place = InDatabase(database, "supply", {"part_no": "item", "updated_at": "changed"})
     store = Store(spark, str(tmp_path), {PART_STOCK_CURRENT.name: place})
 
-    outcome = refresh_current_stock(given(part_openings=[opening(7), opening(8, "Q"), opening(9, "too long")]), store, DAY, AT)
+    outcome = refresh_current_stock(
+        given(part_openings=[opening(7), opening(8, "Q"), opening(9, "too long")]), store, DAY, AT
+    )
 
-    assert rows_of(jdbc_scan(spark, database, "supply")) == [("P", "A", 7, "LINE 1", AT, "top"), ("Q", "A", 8, "PART SUPPLY", None, None)]
+    assert rows_of(jdbc_scan(spark, database, "supply")) == [
+        ("P", "A", 7, "LINE 1", AT, "top"),
+        ("Q", "A", 8, "PART SUPPLY", None, None),
+    ]
     assert (outcome.written, outcome.rejected) == (2, {("2024-03-20", "long_part_no"): 1})
     assert rows_of(store.partitioned(PART_STOCK_CURRENT_REJECTED).read(), "part_no") == [("too long",)]

@@ -29,7 +29,9 @@ def sample(spark):
 
 def area_under_roc(scored: list[tuple[float, bool]]) -> float:
     misses = sorted(risk for risk, outcome in scored if not outcome)
-    wins = [(bisect_left(misses, risk) + bisect_right(misses, risk)) / 2 for risk, outcome in scored if outcome]
+    wins = [
+        (bisect_left(misses, risk) + bisect_right(misses, risk)) / 2 for risk, outcome in scored if outcome
+    ]
     return sum(wins) / len(wins) / len(misses)
 
 
@@ -39,7 +41,12 @@ def test_active_parts_are_close_to_the_exact_counts(spark, folder):
         day, place = booking_day(row["move_ymd"]), row["warehouse"]
         if day and row["part_no"] and None not in (row["cm"], place):
             week = day - timedelta(day.weekday())
-            for group in [("warehouse_week", place, week), ("warehouse", place, None), ("week", None, week), ("all", None, None)]:
+            for group in [
+                ("warehouse_week", place, week),
+                ("warehouse", place, None),
+                ("week", None, week),
+                ("all", None, None),
+            ]:
                 groups[group].append((row["part_no"], row["cm"]))
     estimates = rows_of(reports.approx_active_parts(spark, folder))
     assert {row[:3]: row[3] for row in estimates} == {group: len(keys) for group, keys in groups.items()}
@@ -53,17 +60,23 @@ def test_delay_quantiles_are_close_in_rank(spark, folder):
             delay = row["posted_at"] - datetime.combine(day, time.min)
             groups[row["ledger"], row["warehouse"]].append(delay // timedelta(seconds=1))
     estimates = rows_of(reports.approx_posting_delays(spark, folder))
-    assert {row[:2]: row[2:4] for row in estimates} == {group: (len(delays), max(delays)) for group, delays in groups.items()}
+    assert {row[:2]: row[2:4] for row in estimates} == {
+        group: (len(delays), max(delays)) for group, delays in groups.items()
+    }
     for row in estimates:
         delays = sorted(groups[row[:2]])
         slack = 0.002 * len(delays) + 1
         for share, value in zip((0.5, 0.95, 0.99), row[4:]):
             assert value in delays
-            assert bisect_left(delays, value) + 1 - slack <= share * len(delays) <= bisect_right(delays, value) + slack
+            assert bisect_left(delays, value) + 1 - slack <= share * len(delays) <= bisect_right(
+                delays, value
+            ) + slack
 
 
 def test_busiest_parts_are_found_and_counted(spark, folder):
-    counts = Counter((row["ledger"], row["part_no"]) for row in trimmed_rows(folder, "part_movements") if row["part_no"])
+    counts = Counter(
+        (row["ledger"], row["part_no"]) for row in trimmed_rows(folder, "part_movements") if row["part_no"]
+    )
     sizes = Counter(ledger for ledger, _ in counts.elements())
     found = {row[:2]: row[2:] for row in rows_of(reports.approx_busiest_parts(spark, folder))}
     assert {part for part, count in counts.items() if count >= 0.004 * sizes[part[0]]} <= set(found)
@@ -78,35 +91,43 @@ def test_sketches_hold_with_far_more_parts_than_counters(spark):
     tables = {"part_movements": spark.range(960_000, numPartitions=8).selectExpr(part_no, *constants)}
     busiest = dict(rows_of(approx_busiest_parts(tables), "part_no", "estimated_rows"))
     assert busiest == pytest.approx({"hot": 320_000, "warm": 4_000}, abs=960)
-    assert [keys for (keys,) in rows_of(approx_active_parts(tables), "active_keys")] == pytest.approx([636_002] * 4, rel=0.05)
+    assert [
+        keys for (keys,) in rows_of(approx_active_parts(tables), "active_keys")
+    ] == pytest.approx([636_002] * 4, rel=0.05)
 
 
 def test_the_count_sample_takes_a_twentieth_of_each_warehouse(spark, folder):
     stocked = {
         (row["warehouse"], row["part_no"], row["cm"])
         for row in trimmed_rows(folder, "part_openings")
-        if (row["book"], row["ym"]) == ("WAREHOUSE", "202403") and row["part_no"] and None not in (row["cm"], row["warehouse"])
+        if (row["book"], row["ym"]) == ("WAREHOUSE", "202403")
+        and row["part_no"]
+        and None not in (row["cm"], row["warehouse"])
     }
     sizes = Counter(warehouse for warehouse, *_ in stocked)
     drawn = rows_of(cycle_count_sample(spark, folder))
     assert {row[:3] for row in drawn} <= stocked and len(set(drawn)) == len(drawn)
     assert Counter((row[0], *row[3:]) for row in drawn) == {
-        (warehouse, size, size / math.ceil(size / 20)): math.ceil(size / 20) for warehouse, size in sizes.items()
+        (warehouse, size, size / math.ceil(size / 20)): math.ceil(size / 20)
+        for warehouse, size in sizes.items()
     }
 
 
 KNOWN_COLUMNS = {
     reports.part_demand_forecast: """
-        SELECT part_no, cm, coalesce(sum(qty) FILTER (move_ymd BETWEEN '20240304' AND '20240317'), 0) AS naive_qty,
+        SELECT part_no, cm,
+               coalesce(sum(qty) FILTER (move_ymd BETWEEN '20240304' AND '20240317'), 0) AS naive_qty,
                coalesce(sum(qty) FILTER (move_ymd > '20240317'), 0) AS actual_qty
         FROM usage GROUP BY ALL HAVING min(move_ymd) <= '20240317'""",
     reports.stockout_risk: """
-        SELECT part_no, cm, max(balance) FILTER (day = DATE '2024-03-17') AS balance, bool_or(balance < 0) AS went_short
+        SELECT part_no, cm, max(balance) FILTER (day = DATE '2024-03-17') AS balance,
+               bool_or(balance < 0) AS went_short
         FROM daily_balances WHERE day >= DATE '2024-03-17' GROUP BY part_no, cm
         HAVING max(daily_balances.balance) FILTER (day = DATE '2024-03-17') > 0""",
     reports.late_loading_risk: """
         SELECT invoice_no, order_no, due_date, coalesce(first_loaded_at::DATE > due_date, true) AS was_late
-        FROM deliveries LEFT JOIN first_loads USING (invoice_no, order_no) WHERE strftime(due_date, '%Y%m') = '202403'""",
+        FROM deliveries LEFT JOIN first_loads USING (invoice_no, order_no)
+        WHERE strftime(due_date, '%Y%m') = '202403'""",
     reports.part_usage_segments: """
         SELECT part_no, cm, ln(sum(qty)) AS log_qty, ln(count(DISTINCT move_date)) AS log_days,
                sum(qty::DOUBLE * (move_date - DATE '2024-01-01')) / sum(qty) AS mean_day
@@ -132,7 +153,10 @@ def without_the_future(sample: dict) -> dict:
 def test_the_forecast_beats_repeating_the_last_weeks_and_ignores_the_future(spark, sample):
     forecast = reports.part_demand_forecast(spark, sample)
     naive, learned = forecast.select(
-        *(F.sqrt(F.avg(F.pow(F.log1p(name) - F.log1p("actual_qty"), 2))) for name in ("naive_qty", "forecast_qty"))
+        *(
+            F.sqrt(F.avg(F.pow(F.log1p(name) - F.log1p("actual_qty"), 2)))
+            for name in ("naive_qty", "forecast_qty")
+        )
     ).first()
     assert learned <= 0.95 * naive
     blind = reports.part_demand_forecast(spark, without_the_future(sample))
@@ -142,7 +166,9 @@ def test_the_forecast_beats_repeating_the_last_weeks_and_ignores_the_future(spar
 def test_stockout_risk_ranks_held_out_parts_and_ignores_the_future(spark, sample):
     risks = reports.stockout_risk(spark, sample)
     assert area_under_roc(rows_of(risks, "risk", "went_short")) >= 0.75
-    assert_same(risks.drop("went_short"), reports.stockout_risk(spark, without_the_future(sample)).drop("went_short"))
+    assert_same(
+        risks.drop("went_short"), reports.stockout_risk(spark, without_the_future(sample)).drop("went_short")
+    )
 
 
 def test_late_loading_risk_ranks_held_out_deliveries_and_ignores_their_loads(spark, sample):
@@ -154,7 +180,9 @@ def test_late_loading_risk_ranks_held_out_deliveries_and_ignores_their_loads(spa
     loads = sample["delivery_loads"].withColumns({name: F.trim(name) for name in ("invoice_no", "order_no")})
     blind = sample | {
         "delivery_loads": loads.join(risks, ["invoice_no", "order_no"], "left_anti"),
-        "delivery_lines": sample["delivery_lines"].select("invoice_no", "order_no", "book", "model", "pallet_type", "qty"),
+        "delivery_lines": sample["delivery_lines"].select(
+            "invoice_no", "order_no", "book", "model", "pallet_type", "qty"
+        ),
     }
     assert_same(risks.drop("was_late"), reports.late_loading_risk(spark, blind).drop("was_late"))
 
@@ -166,7 +194,9 @@ def test_segments_are_tight_and_ignore_row_order(spark, scale):
     points, segments = np.array([row[2:5] for row in rows]), np.array([row[5] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segments) == set(range(6))
-    within = sum(points[segments == segment].var(axis=0).sum() * (segments == segment).sum() for segment in range(6))
+    within = sum(
+        points[segments == segment].var(axis=0).sum() * (segments == segment).sum() for segment in range(6)
+    )
     assert within <= 0.42 * (points**2).sum()
     shuffled = tables | {"part_movements": tables["part_movements"].repartition(5, "posted_at")}
     assert rows == rows_of(reports.part_usage_segments(spark, shuffled))

@@ -42,10 +42,16 @@ def test_planted_oddities_rank_first_for_the_right_reason(given):
 
 def test_every_keyed_posting_gets_a_score_and_its_rank(spark, awkward_folder):
     scored = rows_of(reports.suspicious_posting_scores(spark, awkward_folder), "score", "audit_rank")
-    keyed = [row for row in trimmed_rows(awkward_folder, "part_movements") if row["part_no"] and row["cm"] is not None]
+    keyed = [
+        row
+        for row in trimmed_rows(awkward_folder, "part_movements")
+        if row["part_no"] and row["cm"] is not None
+    ]
     assert len(scored) == len(keyed)
     descending = [score for score, _ in reversed(scored)]
-    assert all(math.isfinite(score) and score >= 0 and rank == descending.index(score) + 1 for score, rank in scored)
+    assert all(
+        math.isfinite(score) and score >= 0 and rank == descending.index(score) + 1 for score, rank in scored
+    )
 
 
 def test_carry_over_differences_are_traced_to_their_postings(given):
@@ -60,17 +66,31 @@ def test_carry_over_differences_are_traced_to_their_postings(given):
         "one of two": (89, [issue("one of two", 11, 6, **late), issue("one of two", 4, 7, **late)]),
         "misdated": (94, [issue("misdated", 6, 8, day="20240230")]),
         "unkeyed": (97, [issue("unkeyed", 3, 9, cm=None)]),
-        "inflated": (60, [issue("inflated", 2, slip) for slip in range(10, 29)] + [issue("inflated", 200, 29)]),
+        "inflated": (
+            60,
+            [issue("inflated", 2, slip) for slip in range(10, 29)] + [issue("inflated", 200, 29)],
+        ),
         "extra": (92, [move("EXTRA", "20240210", 8, "extra", slip_no=30, posted_at="2024-02-10")]),
         "nearly": (99, [issue("nearly", 50, 31, **late)]),
         "mystery": (140, [issue("mystery", 1, 32, **late)]),
         "fine": (99, [issue("fine", 1, 33, **late)]),
     }
     tables = given(
-        part_openings=[row for part, (booked, _) in cases.items() for row in (opening(100, part, ym="202402"), opening(booked, part))],
+        part_openings=[
+            row
+            for part, (booked, _) in cases.items()
+            for row in (opening(100, part, ym="202402"), opening(booked, part))
+        ],
         part_movements=[row for _, moves in cases.values() for row in moves],
     )
-    found = rows_of(explain_stock_discrepancies(tables, FEBRUARY), "part_no", "verdict", "causes", "residual_qty", "closing_slip_no")
+    found = rows_of(
+        explain_stock_discrepancies(tables, FEBRUARY),
+        "part_no",
+        "verdict",
+        "causes",
+        "residual_qty",
+        "closing_slip_no",
+    )
     assert {row[0]: row[1:] for row in found} == {
         "late": ("explained", "late", 0, None),
         "doubled": ("explained", "doubled", 0, None),
@@ -86,7 +106,10 @@ def test_carry_over_differences_are_traced_to_their_postings(given):
 
 
 def test_count_differences_are_traced_within_their_warehouse(given):
-    counted = [opening(50, book="WAREHOUSE", warehouse=place, count_text=count) for place, count in [("W1", "40"), ("W2", "43"), ("W3", "?")]]
+    counted = [
+        opening(50, book="WAREHOUSE", warehouse=place, count_text=count)
+        for place, count in [("W1", "40"), ("W2", "43"), ("W3", "?")]
+    ]
     moves = [
         move("ISSUE", "20240210", 3, warehouse="w1", slip_no=1, posted_at="2024-02-10"),
         move("EXTRA", "20240229", 7, warehouse="W1", slip_no=2, posted_at="2024-03-01"),

@@ -25,48 +25,108 @@ def check(spark):
 
 def test_text_to_int(check):
     zeros = dict.fromkeys(["12.5", "1,234", "2147483648", "", None, "1 2", "１２", "1e3", "+-1"], 0)
-    check(numbers.text_to_int, "string", {" 12 ": 12, "\t-7\n": -7, "+0" + "0" * 40 + "5": 5, "-2147483648": -(2**31)} | zeros)
+    check(
+        numbers.text_to_int,
+        "string",
+        {" 12 ": 12, "\t-7\n": -7, "+0" + "0" * 40 + "5": 5, "-2147483648": -(2**31)} | zeros,
+    )
 
 
 def test_text_to_decimal(check):
-    cases = {"1,234.5": "1234.5", ".5": "0.5", "7.": "7", "1,,2,": "12", "-0.00005": "-0.0001", "9" * 24: "9" * 24}
+    cases = {
+        "1,234.5": "1234.5",
+        ".5": "0.5",
+        "7.": "7",
+        "1,,2,": "12",
+        "-0.00005": "-0.0001",
+        "9" * 24: "9" * 24,
+    }
     cases |= {"0." + "1" * 60: "0.1111", "0" * 50 + "3": "3"}
-    cases |= dict.fromkeys(["1e3", "abc", ",5", "1.2,3", ".", "9" * 25, "9" * 24 + ".99995", "9" * 60, None], "0")
+    cases |= dict.fromkeys(
+        ["1e3", "abc", ",5", "1.2,3", ".", "9" * 25, "9" * 24 + ".99995", "9" * 60, None], "0"
+    )
     check(numbers.text_to_decimal, "string", {text: Decimal(value) for text, value in cases.items()})
 
 
 def test_text_to_double(check):
     zeros = dict.fromkeys(["1d", "1f", "inf", "NaN", "1e999", "-1e999", "1e", "0x1p3", "e3", None], 0.0)
-    check(numbers.text_to_double, "string", {"1,234.5": 1234.5, "1e3": 1000.0, "-2.E-1": -0.2, "0.00001": 1e-5} | zeros)
+    check(
+        numbers.text_to_double,
+        "string",
+        {"1,234.5": 1234.5, "1e3": 1000.0, "-2.E-1": -0.2, "0.00001": 1e-5} | zeros,
+    )
 
 
 def test_decimal_to_int_cuts_and_whole_units_refuses_fractions(check):
-    values = [Decimal(text) for text in ("-12.9", "12", "2147483647.9", "2147483648", "-2147483648", "-2147483649")]
-    check(numbers.decimal_to_int, "decimal(18,4)", dict(zip([*values, None], [-12, 12, 2**31 - 1, 0, -(2**31), 0, 0])))
+    values = [
+        Decimal(text) for text in ("-12.9", "12", "2147483647.9", "2147483648", "-2147483648", "-2147483649")
+    ]
+    check(
+        numbers.decimal_to_int,
+        "decimal(18,4)",
+        dict(zip([*values, None], [-12, 12, 2**31 - 1, 0, -(2**31), 0, 0])),
+    )
     check(numbers.whole_units, "decimal(18,4)", dict(zip([*values, None], [0, 12, 0, 0, -(2**31), 0, 0])))
 
 
 def test_an_unreadable_count_is_not_zero(check):
-    cases = {"1,234.5": Decimal("1234.5"), ",+,0": Decimal(0)} | dict.fromkeys(["7.", "1.23456", "1" * 15, "5\n", ""])
+    cases = {"1,234.5": Decimal("1234.5"), ",+,0": Decimal(0)} | dict.fromkeys(
+        ["7.", "1.23456", "1" * 15, "5\n", ""]
+    )
     check(numbers.stocktake_count, "string", cases)
 
 
 def test_pad_integer_never_cuts_and_is_idempotent(check):
-    cases = {"7": "007", "-5": "-005", " +42 ": "042", "12345": "12345", "-0": "000", None: "000", "0000123": "123"}
+    cases = {
+        "7": "007",
+        "-5": "-005",
+        " +42 ": "042",
+        "12345": "12345",
+        "-0": "000",
+        None: "000",
+        "0000123": "123",
+    }
     cases |= {text: text for text in ("A7 ", "12.0", "3000000000", "-2147483648", "", "  ")}
     check(lambda text: numbers.pad_integer(text, 3), "string", cases)
     check(lambda text: numbers.pad_integer(numbers.pad_integer(text, 3), 3), "string", cases)
 
 
 def test_real_date(check):
-    real = {"20240229": date(2024, 2, 29), "00010101": date.min, "99991231": date.max, "15821010": date(1582, 10, 10)}
-    unreal = ["20230229", "19000229", "20240431", "20241301", "20240100", "20240001", "00000101", "2024031", "202403011"]
-    unreal += ["2024-03-05", "2024031T", "+2024031", "2024031\t", "\t2024031", "20240305\n", "２０２４０３０５", "", None]
+    real = {
+        "20240229": date(2024, 2, 29),
+        "00010101": date.min,
+        "99991231": date.max,
+        "15821010": date(1582, 10, 10),
+    }
+    unreal = [
+        "20230229",
+        "19000229",
+        "20240431",
+        "20241301",
+        "20240100",
+        "20240001",
+        "00000101",
+        "2024031",
+        "202403011",
+    ]
+    unreal += [
+        "2024-03-05",
+        "2024031T",
+        "+2024031",
+        "2024031\t",
+        "\t2024031",
+        "20240305\n",
+        "２０２４０３０５",
+        "",
+        None,
+    ]
     check(dates.real_date, "string", real | dict.fromkeys(unreal))
 
 
 def test_real_date_agrees_with_the_calendar_in_every_year(spark):
-    texts = spark.range(10_000 * 14 * 33).selectExpr("format_string('%04d%02d%02d', id DIV 462, id DIV 33 % 14, id % 33) AS ymd")
+    texts = spark.range(10_000 * 14 * 33).selectExpr(
+        "format_string('%04d%02d%02d', id DIV 462, id DIV 33 % 14, id % 33) AS ymd"
+    )
     days = texts.withColumn("day", dates.real_date("ymd")).where("day IS NOT NULL")
     summary = days.selectExpr("count(*)", "bool_and(replace(string(day), '-') = ymd)").first()
     assert tuple(summary) == (date.max.toordinal(), True)
@@ -77,12 +137,34 @@ def test_first_day_counted_agrees_with_comparing_text(given):
         run_days = Period(date(2024, 1, 1), date(2024, 4, 30)).days
         return next((day for day in run_days if ymd(day.replace(day=1)) <= text <= ymd(day)), None)
 
-    endings = ["", "0", "00", "01", "011", "0A", "1", "1-", "15", "2", "28x", "29", "29x", "3", "30", "31", "310", "4", "-5"]
+    endings = [
+        "",
+        "0",
+        "00",
+        "01",
+        "011",
+        "0A",
+        "1",
+        "1-",
+        "15",
+        "2",
+        "28x",
+        "29",
+        "29x",
+        "3",
+        "30",
+        "31",
+        "310",
+        "4",
+        "-5",
+    ]
     endings += ["00x", "09x", "0/x", "/9x", "1é", "é1", "😀"]
     texts = [month + ending for month in ("202402", "202403", "2024") for ending in endings]
     moves = given(part_movements=[move("ISSUE", text, 1) for text in texts])
     counted = counted_movements(moves, Period(date(2024, 1, 1), date(2024, 4, 30)))
-    assert dict.fromkeys(texts) | dict(rows_of(counted, "move_ymd", "day")) == {text: by_comparison(text) for text in texts}
+    assert dict.fromkeys(texts) | dict(rows_of(counted, "move_ymd", "day")) == {
+        text: by_comparison(text) for text in texts
+    }
 
 
 def test_seconds_round_down_and_ignore_clock_changes(check):
@@ -94,7 +176,9 @@ def test_seconds_round_down_and_ignore_clock_changes(check):
 
 def test_part_status(check):
     cases = {("1", None): "OBSOLETE", ("2", "20990101"): "DEAD STOCK", ("3", "20240320"): "NOT USE 20240320"}
-    cases |= dict.fromkeys([("3", "20240321"), ("3", ""), ("3", None), ("0", "20240101"), (None, "20240101")], " ")
+    cases |= dict.fromkeys(
+        [("3", "20240321"), ("3", ""), ("3", None), ("0", "20240101"), (None, "20240101")], " "
+    )
     check(lambda code, stop: labels.part_status(code, stop, DAY), "string string", cases)
 
 
@@ -104,7 +188,9 @@ def test_factory_code_and_transfer_direction(check):
 
 
 def test_only_the_reject_balance_defaults_its_opening(check):
-    check(quantities.roll_forward, "int int int", {(100, 33, 16): 117, (5, None, None): 5, (None, 1, 0): None})
+    check(
+        quantities.roll_forward, "int int int", {(100, 33, 16): 117, (5, None, None): 5, (None, 1, 0): None}
+    )
     check(quantities.reject_balance, "int int int", {(2, 4, 5): 1, (None, 4, None): 4, (None, None, None): 0})
 
 

@@ -12,7 +12,7 @@ from bincard.jobs.launch import launch_selected_job
 from bincard.jobs.ledgers import advance_ledger_totals, close_month, land_part_ledgers
 from bincard.jobs.snapshots import publish_goods_snapshot, publish_part_snapshot
 from bincard.run import STANDARD_RUN
-from bincard.sources.tables import SourceError
+from bincard.sources.tables import FileSource, SourceError, Tables
 from tests.support import (
     AT,
     COMPANY,
@@ -69,9 +69,20 @@ def test_a_changed_source_stops_the_job_before_it_writes(spark, store, tmp_path)
 
 @pytest.mark.parametrize("include_zero", [False, True])
 def test_current_stock_rules(given, store, include_zero):
-    balances = {"plain": 117, "negative": -3, "zero": 0, "unknown": None, "fraction": 12.5, "huge": 3_000_000_000}
-    refresh_current_stock(given(part_openings=[opening(10, part) for part in [*balances, "absent"]]), store, EVE, AT)
-    tables = given(part_openings=[opening(qty, part) for part, qty in [*balances.items(), ("new", 7), ("new", 6)]])
+    balances = {
+        "plain": 117,
+        "negative": -3,
+        "zero": 0,
+        "unknown": None,
+        "fraction": 12.5,
+        "huge": 3_000_000_000,
+    }
+    refresh_current_stock(
+        given(part_openings=[opening(10, part) for part in [*balances, "absent"]]), store, EVE, AT
+    )
+    tables = given(
+        part_openings=[opening(qty, part) for part, qty in [*balances.items(), ("new", 7), ("new", 6)]]
+    )
     refresh_current_stock(tables, store, DAY, AT, include_zero)
     stored = store.keyed(layouts.PART_STOCK_CURRENT).read().collect()
     assert {row.area for row in stored} == {"PART SUPPLY"}
@@ -97,12 +108,16 @@ def test_a_refresh_without_balances_or_with_a_stop_leaves_the_table(given, store
     assert (table.version, rows_of(table.read(), "inventory")) == (1, [(1,)])
 
     refresh_current_stock(tables, store, DAY, AT)
-    assert rows_of(store.keyed(layouts.PART_STOCK_CURRENT).read(), "inventory", "updated_at") == [(2, AT), (3, None)]
+    assert rows_of(
+        store.keyed(layouts.PART_STOCK_CURRENT).read(), "inventory", "updated_at"
+    ) == [(2, AT), (3, None)]
 
 
 def test_a_stopped_backfill_resumes_and_a_finished_one_starts_anew(given, store):
     def backfill():
-        return snapshots.backfill_part_snapshots(tables, store, date(2024, 2, 28), date(2024, 3, 3), AT, days_per_step=2)
+        return snapshots.backfill_part_snapshots(
+            tables, store, date(2024, 2, 28), date(2024, 3, 3), AT, days_per_step=2
+        )
 
     tables = given(
         part_openings=[opening(10, ym="202402"), opening(50)],
@@ -113,17 +128,29 @@ def test_a_stopped_backfill_resumes_and_a_finished_one_starts_anew(given, store)
         backfill()
     assert [backfill().written, backfill().written] == [3, 5]
     stored = rows_of(store.partitioned(layouts.PART_STOCK_DAILY).read(), "stock_date", "stock")
-    assert [(day.day, stock) for day, stock in stored] == [(28, 9), (29, 8), (1, 50), (2, 49), (3, 49), (20, 49)]
+    assert [(day.day, stock) for day, stock in stored] == [
+        (28, 9),
+        (29, 8),
+        (1, 50),
+        (2, 49),
+        (3, 49),
+        (20, 49),
+    ]
 
 
 def test_a_goods_backfill_counts_rejects_per_day_and_clears_days_without_rows(given, store):
     def backfill(tables):
-        return snapshots.backfill_goods_snapshots(tables, store, date(2024, 2, 27), date(2024, 3, 1), AT, COMPANY, SITES)
+        return snapshots.backfill_goods_snapshots(
+            tables, store, date(2024, 2, 27), date(2024, 3, 1), AT, COMPANY, SITES
+        )
 
     backfill(given(models=[product("M1")]))
     outcome = backfill(given(models=[product("M1")], assortments=[pallet("IN", "2024-02-28", None)]))
     assert outcome.rejected == {("20240228", "no_inventory"): 1, ("20240229", "no_inventory"): 1}
-    assert rows_of(store.partitioned(layouts.GOODS_STOCK_DAILY).read(), "ymd") == [("20240227",), ("20240301",)]
+    assert rows_of(store.partitioned(layouts.GOODS_STOCK_DAILY).read(), "ymd") == [
+        ("20240227",),
+        ("20240301",),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -137,21 +164,31 @@ def test_a_goods_backfill_counts_rejects_per_day_and_clears_days_without_rows(gi
 )
 def test_a_launch_runs_only_the_first_job_that_is_switched_on(given, store, caplog, switches, tables_written):
     with caplog.at_level(logging.WARNING):
-        launch_selected_job(switches, given(part_openings=[opening(1)], models=[product("M1")]), store, STANDARD_RUN)
+        launch_selected_job(
+            switches, given(part_openings=[opening(1)], models=[product("M1")]), store, STANDARD_RUN
+        )
     assert store.folder.names() == tables_written
     assert ("no job is selected" in caplog.text) == (not tables_written)
 
 
 def test_landing_trims_good_rows_keeps_bad_ones_and_knows_an_extract_again(given, store):
     good = move("ISSUE ", " 20240305", 1, "P  ", cm=" ")
-    extract = [good, good, move("ISSUE", None, None, "  "), move("ISSUE", "20240230 ", None), move("ISSUE", "x", 1, cm=None)]
+    extract = [
+        good,
+        good,
+        move("ISSUE", None, None, "  "),
+        move("ISSUE", "20240230 ", None),
+        move("ISSUE", "x", 1, cm=None),
+    ]
     outcome = land_part_ledgers(given(part_movements=extract), store)
     assert outcome == land_part_ledgers(given(part_movements=extract[::-1]), store)
     assert (outcome.written, sum(outcome.rejected.values())) == (2, 3)
     land_part_ledgers(given(part_movements=[good]), store)
 
-    ledger, quarantine = (store.partitioned(layout).read() for layout in (layouts.PART_LEDGER, layouts.PART_LEDGER_QUARANTINE))
-    assert rows_of(ledger, "ledger", "part_no", "cm", "move_date") == [("ISSUE", "P", "", date(2024, 3, 5))] * 3
+    ledger, quarantine = (
+        store.partitioned(layout).read() for layout in (layouts.PART_LEDGER, layouts.PART_LEDGER_QUARANTINE)
+    )
+    assert rows_of(ledger, "ledger", "part_no", "cm", "move_ymd") == [("ISSUE", "P", "", "20240305")] * 3
     assert rows_of(quarantine, "reason", "part_no", "move_ymd") == [
         ("bad_date", "P", "20240230 "),
         ("no_cm", "P", "x"),
@@ -159,6 +196,14 @@ def test_landing_trims_good_rows_keeps_bad_ones_and_knows_an_extract_again(given
     ]
 
 
+def test_the_landed_ledger_serves_as_a_source(spark, store, tmp_path):
+    moves = [move("ISSUE", day, 1) for day in ("20240229", "20240305", "20240306 ")]
+    land_part_ledgers(tables_of(spark, tmp_path, part_openings=[opening(10)], part_movements=moves), store)
+    landed = FileSource((store.folder / "part_ledger").path, extra_columns=["extract_id"])
+    refresh_current_stock(Tables.in_folder(spark, str(tmp_path), part_movements=landed), store, DAY, AT)
+    assert rows_of(store.keyed(layouts.PART_STOCK_CURRENT).read(), "inventory") == [(8,)]
+
+
 def test_totals_count_no_row_twice_and_take_late_rows_into_their_month(given, store):
     march, april = datetime(2024, 3, 1), datetime(2024, 4, 1)
     tables = given(
@@ -174,13 +219,17 @@ def test_totals_count_no_row_twice_and_take_late_rows_into_their_month(given, st
         advance_ledger_totals(tables, store, april)
     for posted_before in (april, april, march, None, None):
         advance_ledger_totals(tables, store, posted_before)
-    totals = rows_of(store.keyed(layouts.LEDGER_TOTALS).read(), "ym", "received_qty", "row_count", "last_load")
+    totals = rows_of(
+        store.keyed(layouts.LEDGER_TOTALS).read(), "ym", "received_qty", "row_count", "last_load"
+    )
     assert totals == [("202401", 1, 1, 1), ("202402", 6, 2, 2), ("202404", 8, 1, 3)]
 
 
 def test_closing_again_replaces_only_that_month(given, store):
     close_month(given(part_openings=[opening(1, ym="202312")]), store, date(2023, 12, 31))
     close_month(given(part_openings=[opening(2), opening(2, "gone")]), store, DAY)
-    close_month(given(part_openings=[opening(3)], part_movements=[move("ISSUE", "20240331", 1, "new")]), store, DAY)
+    close_month(
+        given(part_openings=[opening(3)], part_movements=[move("ISSUE", "20240331", 1, "new")]), store, DAY
+    )
     stored = rows_of(store.partitioned(layouts.CLOSED_OPENINGS).read(), "ym", "part_no", "opening_qty")
     assert stored == [("202401", "P", 1), ("202404", "P", 3), ("202404", "new", -1)]

@@ -38,7 +38,13 @@ def test_month_to_date_compares_trimmed_text(spark):
 
 
 def test_time_filters_take_whole_days(spark):
-    moments = ["2024-02-29 23:59:59.999999", "2024-03-01", "2024-03-20 23:59:59.999999", "2024-03-21", "2024-04-01"]
+    moments = [
+        "2024-02-29 23:59:59.999999",
+        "2024-03-01",
+        "2024-03-20 23:59:59.999999",
+        "2024-03-21",
+        "2024-04-01",
+    ]
     times = [datetime.fromisoformat(moment) for moment in moments]
     rows = frame(spark, "at timestamp_ntz", [(time,) for time in [*times, None]])
     assert kept(filters.in_month(rows, "at", DAY)) == set(times[1:4])
@@ -46,7 +52,11 @@ def test_time_filters_take_whole_days(spark):
 
 
 def test_key_patterns(spark):
-    rows = frame(spark, "part_no string, cm string", [("A\\7-😀", "B"), ("A%", " "), (" ", "B"), (None, "B"), ("A", None)])
+    rows = frame(
+        spark,
+        "part_no string, cm string",
+        [("A\\7-😀", "B"), ("A%", " "), (" ", "B"), (None, "B"), ("A", None)],
+    )
     assert kept(filters.match_keys(rows, {"part_no": "%", "cm": "%"})) == {"A\\7-😀", "A%"}
     assert kept(filters.match_keys(rows, {"part_no": "A\\7-_", "cm": "_"})) == {"A\\7-😀"}
 
@@ -78,7 +88,9 @@ def test_the_goods_inventory_pushes_its_scope_down(spark):
 
 
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
-    facts = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "xxhash64(id) AS value")
+    facts = spark.range(300_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, -1, id % 500) AS key", "xxhash64(id) AS value"
+    )
     totals = facts.groupBy("key").count()
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -94,12 +106,16 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
 
 
 def test_split_by_existence_never_multiplies(spark):
-    known, new = joins.split_by_existence(texts(spark, "a", "b", "b", None), texts(spark, "a", "a", None), ["code"])
+    known, new = joins.split_by_existence(
+        texts(spark, "a", "b", "b", None), texts(spark, "a", "a", None), ["code"]
+    )
     assert (rows_of(known), rows_of(new)) == ([("a",)], [(None,), ("b",), ("b",)])
 
 
 def test_upsert_updates_inserts_and_keeps(spark):
-    current = frame(spark, "key string, qty int, area string, note string", [("a", 1, "old", None), ("b", 2, None, "x")])
+    current = frame(
+        spark, "key string, qty int, area string, note string", [("a", 1, "old", None), ("b", 2, None, "x")]
+    )
     updates = frame(spark, "key string, qty int", [("b", None), ("c", 3)])
     rules = {"on_update": {"note": F.lit("changed")}, "on_insert": {"area": F.lit("new")}}
     changed = [("b", None, None, "changed"), ("c", 3, "new", None)]
@@ -108,13 +124,17 @@ def test_upsert_updates_inserts_and_keeps(spark):
 
 
 def test_subtotals_tell_a_null_key_from_a_rolled_up_one(spark):
-    totals = aggregates.subtotals(texts(spark, "a", None, None), {"code": ["code"], "all": []}, rows=F.count("*"))
+    totals = aggregates.subtotals(
+        texts(spark, "a", None, None), {"code": ["code"], "all": []}, rows=F.count("*")
+    )
     assert rows_of(totals) == [("all", None, 3), ("code", None, 2), ("code", "a", 1)]
 
 
 def test_ordered_sorts_by_code_point_with_nulls_first(spark):
     values = [None, "", "B", "a", "ｚ", "𝒜"]
-    assert [row.code for row in aggregates.ordered(texts(spark, *reversed(values)), ["code"]).collect()] == values
+    assert [
+        row.code for row in aggregates.ordered(texts(spark, *reversed(values)), ["code"]).collect()
+    ] == values
 
 
 def test_ordered_spreads_copies_of_one_row(spark):
@@ -139,4 +159,6 @@ def test_parameters_are_values_and_never_sql(spark):
     # A made-up injection attempt.
     hostile = "a' OR '1'='1"
     tables = {"codes": texts(spark, "a", "b", hostile)}
-    assert kept(bound_query("SELECT * FROM {codes} WHERE code = :wanted", {"wanted": hostile}, tables)) == {hostile}
+    assert kept(
+        bound_query("SELECT * FROM {codes} WHERE code = :wanted", {"wanted": hostile}, tables)
+    ) == {hostile}

@@ -42,7 +42,9 @@ def test_append_keeps_copies(spark, daily):
 
 def test_append_ignores_what_a_killed_append_left_behind(spark, store):
     table, rows = store.partitioned(DAILY), frame(spark, DAILY.columns, STORED)
-    rows.write.partitionBy("day").parquet(f"{table.folder.path}/_temporary/0/task_20240320060000_0001_m_000000")
+    rows.write.partitionBy("day").parquet(
+        f"{table.folder.path}/_temporary/0/task_20240320060000_0001_m_000000"
+    )
     append_rows(rows, table)
     assert rows_of(table.read()) == STORED
 

@@ -13,7 +13,9 @@ from tests.support import arrow_table, assert_same, load, product, rows_of
 
 
 def test_every_mismatch_is_named(spark, tmp_path):
-    pq.write_table(pa.table({"INVOICE_NO": ["I"], "order_no": [1], "extra": ["x"]}), tmp_path / "delivery_loads.parquet")
+    pq.write_table(
+        pa.table({"INVOICE_NO": ["I"], "order_no": [1], "extra": ["x"]}), tmp_path / "delivery_loads.parquet"
+    )
     # Made-up corruption.
     (tmp_path / "transfers.parquet").write_text("not parquet")
     with pytest.raises(SourceError) as error:
@@ -24,7 +26,10 @@ def test_every_mismatch_is_named(spark, tmp_path):
         "delivery_loads: column extra is not declared",
         "delivery_loads: column order_no is bigint, not string",
     ]
-    assert [problem.split(": ")[:2] for problem in problems[3:]] == [["models", "cannot be read"], ["transfers", "cannot be read"]]
+    assert [problem.split(": ")[:2] for problem in problems[3:]] == [
+        ["models", "cannot be read"],
+        ["transfers", "cannot be read"],
+    ]
 
 
 def test_an_unknown_name_is_an_error(spark):
@@ -36,7 +41,9 @@ def test_an_unknown_name_is_an_error(spark):
 
 @pytest.mark.parametrize("kind", ["csv", "json", "orc"])
 def test_other_file_formats(spark, given, tmp_path, kind):
-    loads = given(delivery_loads=[load("2024-03-10 02:30:00.125", "it's, \"quoted\""), load(None, None)])["delivery_loads"]
+    loads = given(
+        delivery_loads=[load("2024-03-10 02:30:00.125", "it's, \"quoted\""), load(None, None)]
+    )["delivery_loads"]
     loads.write.option("header", True).save(str(tmp_path / "loads"), kind)
     tables = Tables(spark, {"delivery_loads": FileSource(str(tmp_path / "loads"), kind)})
     tables.verify("delivery_loads")
@@ -46,7 +53,9 @@ def test_other_file_formats(spark, given, tmp_path, kind):
 def test_a_text_file_with_other_columns_fails_instead_of_giving_nulls(spark, tmp_path):
     (tmp_path / "loads.csv").write_text("order_no,invoice_no,loaded_at\nO,I,2024-03-01T00:00:00\n")
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
-        Tables(spark, {"delivery_loads": FileSource(str(tmp_path / "loads.csv"), "csv")})["delivery_loads"].collect()
+        Tables(
+            spark, {"delivery_loads": FileSource(str(tmp_path / "loads.csv"), "csv")}
+        )["delivery_loads"].collect()
 
 
 def test_a_table_in_several_places_is_all_their_rows(spark, tmp_path):
@@ -72,6 +81,8 @@ def test_a_block_discards_its_own_scratch_tables_only(spark):
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_path(cluster, "step")

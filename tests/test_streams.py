@@ -94,19 +94,29 @@ def keyed_movements(folder: str) -> list[dict]:
 def test_current_stock_ends_as_one_refresh_would(spark, awkward_folder, store, replay):
     replay(parts.stream_current_stock, ["part_movements"], DAY, AT)
     stored = store.keyed(PART_STOCK_CURRENT).read()
-    assert_same(stored.drop("area", "updated_at"), current_stock(Tables.in_folder(spark, awkward_folder), DAY, True))
+    assert_same(
+        stored.drop("area", "updated_at"), current_stock(Tables.in_folder(spark, awkward_folder), DAY, True)
+    )
     assert rows_of(stored.select("area").distinct()) == [("PART SUPPLY",)]
 
 
 def test_without_zeros_current_stock_equals_a_refresh_after_every_batch(spark, tmp_path, store):
-    inboxes = Inboxes(spark, write_tables(tmp_path, part_openings=[opening(5), opening(1, "idle")]), tmp_path, "part_movements")
+    inboxes = Inboxes(
+        spark,
+        write_tables(tmp_path, part_openings=[opening(5), opening(1, "idle")]),
+        tmp_path,
+        "part_movements",
+    )
     refreshed = Store(spark, str(tmp_path / "refreshed"))
     for qty, expected in [(2, 3), (3, 3), (1, -1)]:
         inboxes.deliver("part_movements", [move("ISSUE", "20240305", qty)])
         parts.stream_current_stock(inboxes.tables, store, DAY, AT, include_zero=False).awaitTermination()
         refresh_current_stock(inboxes.tables, refreshed, DAY, AT)
         for target in (store, refreshed):
-            assert rows_of(target.keyed(PART_STOCK_CURRENT).read(), "part_no", "inventory") == [("P", expected), ("idle", 1)]
+            assert rows_of(target.keyed(PART_STOCK_CURRENT).read(), "part_no", "inventory") == [
+                ("P", expected),
+                ("idle", 1),
+            ]
 
 
 def test_goods_inventory_subtracts_each_delivery_once(spark, awkward_folder, store, replay):
@@ -137,7 +147,9 @@ def test_each_posting_is_stored_once(awkward_folder, store, replay):
     replay(parts.stream_distinct_postings, ["part_movements"])
     sent = [tuple(row.values()) for row in trimmed_rows(awkward_folder, "part_movements")]
     assert len(set(sent)) < len(sent)
-    assert rows_of(store.partitioned(parts.DISTINCT_POSTINGS).read().drop("posted_date")) == sorted_rows(set(sent))
+    assert rows_of(
+        store.partitioned(parts.DISTINCT_POSTINGS).read().drop("posted_date")
+    ) == sorted_rows(set(sent))
 
 
 def test_alerts_follow_posting_order_and_not_arrival_order(awkward_folder, store, replay):
@@ -167,7 +179,9 @@ def test_overdue_deliveries_are_withdrawn_by_a_timely_load(awkward_folder, store
     due_by = date(2024, 3, 10)
     replay(goods.stream_overdue_deliveries, ["delivery_headers", "delivery_loads"], due_by, COMPANY)
     loads, overdue = by_delivery(awkward_folder, "delivery_loads", "loaded_at"), []
-    for delivery, times in by_delivery(awkward_folder, "delivery_headers", "delivery_at", company=COMPANY).items():
+    for delivery, times in by_delivery(
+        awkward_folder, "delivery_headers", "delivery_at", company=COMPANY
+    ).items():
         due, first = times[0].date(), loads.get(delivery, [None])[0]
         if due <= due_by and first is None:
             overdue.append((*delivery, due, "not_loaded", None, None))
@@ -189,7 +203,10 @@ def test_sessions_equal_those_of_the_sorted_loads(awkward_folder, store, replay)
 
 def test_a_late_load_joins_two_stored_sessions(spark, empty_folder, tmp_path, store):
     inboxes = Inboxes(spark, empty_folder, tmp_path, "delivery_loads")
-    for times, counts in [(["08:00", "10:00", "11:00:00.000001"], [(1,), (1,), (1,)]), (["09:00"], [(1,), (3,)])]:
+    for times, counts in [
+        (["08:00", "10:00", "11:00:00.000001"], [(1,), (1,), (1,)]),
+        (["09:00"], [(1,), (3,)]),
+    ]:
         inboxes.deliver("delivery_loads", [load(f"2024-03-05 {time}") for time in times])
         goods.stream_loading_sessions(inboxes.tables, store).awaitTermination()
         assert rows_of(store.keyed(goods.LOADING_SESSIONS).read(), "load_count") == counts

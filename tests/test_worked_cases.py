@@ -53,19 +53,32 @@ def test_a_unit_must_cover_the_whole_month_to_date(given):
         "skipped": ("20240101", "99999999", "2"),
         "unflagged": ("20240101", "99999999", None),
     }
-    units = [dict(zip(["start_ymd", "end_ymd", "version_flag"], row), part_no="P", unit=unit) for unit, row in versions.items()]
+    units = [
+        dict(zip(["start_ymd", "end_ymd", "version_flag"], row), part_no="P", unit=unit)
+        for unit, row in versions.items()
+    ]
     position = part_stock_position(given(part_openings=[opening(1), opening(1, "Q")], part_units=units), DAY)
     assert rows_of(position, "part_no", "unit") == [("P", "also"), ("P", "just"), ("Q", None)]
 
 
 def test_equal_shares_go_to_the_lowest_code_as_text(given):
-    shares = [share("204", 40), share("1017", 40), share("9", 30), share("9", 30), share("1", 90, end_ymd="20240320")]
-    position = part_stock_position(given(part_openings=[opening(1, division="D")], supplier_shares=shares), DAY)
+    shares = [
+        share("204", 40),
+        share("1017", 40),
+        share("9", 30),
+        share("9", 30),
+        share("1", 90, end_ymd="20240320"),
+    ]
+    position = part_stock_position(
+        given(part_openings=[opening(1, division="D")], supplier_shares=shares), DAY
+    )
     assert rows_of(position, "vendor_code") == [("1017",)]
 
 
 def test_an_exact_third_is_not_rounded_up(given):
-    tables = given(part_openings=[opening(-9, division="D")], supplier_shares=[share("1", 33.3333), share("2", 66.6666)])
+    tables = given(
+        part_openings=[opening(-9, division="D")], supplier_shares=[share("1", 33.3333), share("2", 66.6666)]
+    )
     assert rows_of(vendor_order_proposals(tables, DAY), "vendor_code", "order_qty") == [("1", 3), ("2", 6)]
 
 
@@ -73,16 +86,23 @@ def test_class_limits_apply_to_exact_values(given):
     # These weeks have a mean of 0.4 and a standard deviation of exactly 0.2.
     weekly = [0.1, 0.7, 0.2, 0.6] * 2 + [0.4] * 5
     mondays = [f"{day:%Y%m%d}" for day in STANDARD_RUN.quarter.days[::7]]
-    moves = [move("ISSUE", day, qty / 4) for day, qty in zip(mondays, weekly)] * 4 + [move("ISSUE", "20240102", 1, "Q")] * 13
+    moves = [move("ISSUE", day, qty / 4) for day, qty in zip(mondays, weekly)] * 4 + [
+        move("ISSUE", "20240102", 1, "Q")
+    ] * 13
     classes = abc_xyz_classes(given(part_movements=moves), STANDARD_RUN.quarter)
-    assert rows_of(classes, "part_no", "share_above", "abc", "xyz") == [("P", 0.0, "A", "X"), ("Q", 0.8, "B", "Z")]
+    assert rows_of(classes, "part_no", "share_above", "abc", "xyz") == [
+        ("P", 0.0, "A", "X"),
+        ("Q", 0.8, "B", "Z"),
+    ]
 
 
 def test_inventory_of_one_model(given):
     book = {"company": COMPANY, "ym": "202403", "model": "M1"}
     tables = given(
         models=[product("M1"), product("M1", model_code="second"), product("idle"), product("unknown")],
-        stock_balance=[book | {"site": site, "opening_qty": qty} for site, qty in [("HQ", 100), ("DC", 20), ("XX", 999)]],
+        stock_balance=[
+            book | {"site": site, "opening_qty": qty} for site, qty in [("HQ", 100), ("DC", 20), ("XX", 999)]
+        ],
         assortments=[
             pallet("IN", "2024-03-20 23:00", 30),
             pallet("IN", "2024-03-20 23:00", None),
@@ -110,4 +130,10 @@ def test_transfers_come_in_order_of_receipt_time(given):
         for hour, lines in [(9, [{"qty": 1}, None]), (7, []), (11, [{"qty": 2}]), (8, [{"qty": 3}])]
     ]
     lines = site_transfers(given(transfers=transfers), DAY, "HQ").collect()
-    assert [(row.transfer_no, row.qty) for row in lines] == [(None, None), ("8", 3), ("9", 1), ("9", None), ("11", 2)]
+    assert [(row.transfer_no, row.qty) for row in lines] == [
+        (None, None),
+        ("8", 3),
+        ("9", 1),
+        ("9", None),
+        ("11", 2),
+    ]
