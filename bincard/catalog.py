@@ -33,16 +33,14 @@ def reports() -> dict[str, Report]:
     }
 
 
-def definition(report: Report) -> str | None:
+def definition(report: Report, name: str | None = None) -> str | None:
     """What the report returns for the standard run, as DuckDB SQL over the source tables, if SQL can say it.
 
-    The definitions are written for plainness and not for speed, independently of the Spark plans.
+    This is the file in the ``sql`` folder beside the report that has its name, or the given one,
+    preceded by the shared views. The definitions are written for plainness and not for speed.
     """
-    text = files(report.__module__.rpartition(".")[0]) / "sql" / f"{report.__name__}.sql"
-    return with_shared_views(text.read_text(encoding="utf-8")) if text.is_file() else None
-
-
-def with_shared_views(select: str) -> str:
-    """A complete statement from a ``select`` that may use the views in ``plans/shared_views.sql``."""
-    views = (files("bincard.plans") / "shared_views.sql").read_text(encoding="utf-8")
-    return f"{views}\nSELECT * FROM (\n{select})"
+    select = files(report.__module__.rpartition(".")[0]) / "sql" / f"{name or report.__name__}.sql"
+    if not select.is_file():
+        return None
+    views = files("bincard.plans") / "shared_views.sql"
+    return f"{views.read_text('utf-8')}\nSELECT * FROM (\n{select.read_text('utf-8')})"

@@ -20,9 +20,9 @@ class Folder:
         return type(self)(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        return self._system.exists(self._location)
+        return self._system.isDirectory(self._location)
 
-    def __contains__(self, name: str) -> bool:
+    def holds(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
     def last_name(self, pattern: str) -> str | None:
@@ -52,7 +52,7 @@ class Folder:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self._system.exists(self._entry(name)) or not self._system.rename(draft, self._entry(name)):
+        if self.holds(name) or not self._system.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
     def _entry(self, name: str):

@@ -11,7 +11,7 @@ from bincard.functions.dates import is_real_day, local_time
 from bincard.functions.quantities import total
 from bincard.jobs.layouts import CLOSED_OPENINGS, LEDGER_TOTALS, PART_LEDGER, PART_LEDGER_QUARANTINE
 from bincard.jobs.outcome import Outcome
-from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.cleaning import REASON, first_reason, normalize_keys, split_rejects, stamp_rows
 from bincard.periods import Period, ym
 from bincard.plans import part_ledger
@@ -40,9 +40,8 @@ def land_part_ledgers(tables: Tables, store: Store, extract_id: str | None = Non
     }
     # The hash skips nulls, so it is told separately where they are.
     checksum = F.sum(F.xxhash64(*extract.columns, *map(F.isnull, extract.columns)).cast("decimal(28,0)"))
-    census = aggregate(
-        extract, [first_reason(rules).alias(REASON)], rows=F.count("*"), checksum=checksum
-    ).collect()
+    reason = first_reason(rules).alias(REASON)
+    census = aggregate(extract, [reason], rows=F.count("*"), checksum=checksum).collect()
     extract_id = extract_id or f"x{sum(int(group.checksum) for group in census) % 2**64:016x}"
 
     good, bad = split_rejects(stamp_rows(extract, {"extract_id": extract_id}), rules)
@@ -58,6 +57,7 @@ def advance_ledger_totals(tables: Tables, store: Store, posted_before: datetime
 
     Without a limit, everything posted so far is taken. A back-dated movement changes the month that
     it is booked in. The limit is stored in the same step as the totals, so a repeated load is a no-op.
+    This relies on ``posted_at`` being the time of arrival: no row may turn up with an earlier one.
     """
     tables.verify("part_movements")
     table, posted = store.keyed(LEDGER_TOTALS), tables["part_movements"]
@@ -75,15 +75,14 @@ def advance_ledger_totals(tables: Tables, store: Store, posted_before: datetime
     fresh = _monthly_totals(posted.where(F.col("posted_at") < local_time(posted_before)))
     sums = [name for name in fresh.columns if name not in LEDGER_TOTALS.keys]
     merged = aggregate(
-        combine_ledgers(table.read(), stamp_rows(fresh, {"last_load": load})),
+        union_all(table.read(), stamp_rows(fresh, {"last_load": load})),
         LEDGER_TOTALS.keys,
         **{name: F.sum(name) for name in sums},
         last_load=F.max("last_load"),
     )
     progress = {"load": load, "posted_before": posted_before.isoformat()}
-    return Outcome(
-        LEDGER_TOTALS.name, table.put(merged.where(F.col("last_load") == load), progress=progress)
-    ).logged()
+    written = table.put(merged.where(F.col("last_load") == load), progress=progress)
+    return Outcome(LEDGER_TOTALS.name, written).logged()
 
 
 def _monthly_totals(movements: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bincard.functions.dates import date_named
 from bincard.functions.quantities import total
 from bincard.jobs import current, layouts, ledgers, snapshots
-from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.cleaning import normalize_keys
 from bincard.run import STANDARD_RUN, Run
 from bincard.scratch import scratch_path
@@ -69,7 +69,7 @@ def land_part_ledgers(spark: SparkSession, source: str | Tables, run: Run = STAN
     """What landing the extract stores: rows and quantity per ledger, outcome and booking day."""
     store = trial_store(spark)
     ledgers.land_part_ledgers(open_tables(spark, source), store)
-    stored = combine_ledgers(
+    stored = union_all(
         store.partitioned(layouts.PART_LEDGER).read(),
         store.partitioned(layouts.PART_LEDGER_QUARANTINE).read(),
     )

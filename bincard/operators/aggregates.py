@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bincard.codes import PART_KEY, WAREHOUSE_COLUMNS
+from bincard.codes import EXTRA, ISSUE, PART_KEY, WAREHOUSE_COLUMNS
 from bincard.functions.dates import day_of, ymd_text
 from bincard.functions.quantities import amount, total_or_null
 
@@ -45,11 +45,10 @@ def subtotals(rows: DataFrame, levels: Mapping[str, Sequence[str]], /, **measure
     Column ``level`` tells a rolled-up null from a group whose key is null.
     """
     keys = list(dict.fromkeys(name for kept in levels.values() for name in kept))
-    names = [
-        F.when(F.grouping_id() == _rolled_up_bits(keys, kept), level) for level, kept in levels.items()
-    ]
+    names = [F.when(F.grouping_id() == _rolled_up_bits(keys, kept), name) for name, kept in levels.items()]
+    columns = {"level": F.coalesce(*names), **measures}
     grouped = rows.groupingSets([list(kept) for kept in levels.values()], *keys)
-    totals = grouped.agg(F.coalesce(*names).alias("level"), *(m.alias(name) for name, m in measures.items()))
+    totals = grouped.agg(*(column.alias(name) for name, column in columns.items()))
     return totals.select("level", *keys, *measures)
 
 
@@ -71,6 +70,12 @@ def ordered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*columns, "_origin").drop("_origin")
 
 
-def combine_ledgers(*ledgers: DataFrame) -> DataFrame:
-    """All rows of all ledgers, copies included. Columns match by name; a missing one is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), ledgers)
+def union_all(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, copies included. Columns match by name; a missing one is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def combine_ledgers(issues: DataFrame, issues_extra: DataFrame) -> DataFrame:
+    """The two issue ledgers as one, with each row's ``ledger`` saying which it came from."""
+    ledgers = {ISSUE: issues, EXTRA: issues_extra}
+    return union_all(*(rows.withColumn("ledger", F.lit(name)) for name, rows in ledgers.items()))

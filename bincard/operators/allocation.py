@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bincard.functions.quantities import amount, or_zero
-from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.joins import lookup
 from bincard.operators.running import running
 from bincard.scratch import materialize, materialize_counting
@@ -36,11 +36,10 @@ def reserve_in_order(
         decided, unfinished = materialize_counting(_decide_next(trailing, key, one_by_one), F.col("_more"))
         served += [leading.select("_turn"), decided.select(F.explode("_served").alias("_turn"))]
         resumed = decided.where("_more").select(key, "stock_qty", "_last")
-        waiting = (
-            lookup(trailing.drop("stock_qty"), resumed, [key], "inner").where("_turn > _last").drop("_last")
-        )
+        waiting = lookup(trailing.drop("stock_qty"), resumed, [key], "inner")
+        waiting = waiting.where("_turn > _last").drop("_last")
 
-    marked = queue.join(combine_ledgers(*served).withColumn("reserved", F.lit(True)), "_turn", "left")
+    marked = queue.join(union_all(*served).withColumn("reserved", F.lit(True)), "_turn", "left")
     taken = F.when(F.col("reserved"), F.col("demand_qty"))
     return running(marked, [key], ["_block"], ["_turn"], _taken=(F.sum, taken)).select(
         *demands.columns,

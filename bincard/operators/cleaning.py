@@ -42,9 +42,8 @@ def date_keys(rows: DataFrame, ymd_column: str, date_column: str = "move_date")
 def month_bounds(rows: DataFrame, ym_column: str) -> DataFrame:
     """Add ``month_start``, ``month_end`` and ``days_in_month``; all null if the month is not real."""
     end = F.last_day("month_start")
-    return rows.withColumn("month_start", real_date(F.concat(ym_column, F.lit("01")))).withColumns(
-        {"month_end": end, "days_in_month": F.dayofmonth(end)}
-    )
+    started = rows.withColumn("month_start", real_date(F.concat(ym_column, F.lit("01"))))
+    return started.withColumns({"month_end": end, "days_in_month": F.dayofmonth(end)})
 
 
 def stamp_rows(rows: DataFrame, constants: Mapping[str, object]) -> DataFrame:

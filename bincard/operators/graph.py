@@ -48,9 +48,8 @@ def connected_components(edges: DataFrame, hops_per_pass: int = HOPS_PER_PASS) -
     """
     merges = []
     for seed in count():
-        steps, open_edges = materialize_counting(
-            _with_loops(edges, both_ways=True), F.expr("source <> target")
-        )
+        steps = _with_loops(edges, both_ways=True)
+        steps, open_edges = materialize_counting(steps, F.expr("source <> target"))
         if merges and not open_edges:
             break
         merges.append(materialize(_nearby_leaders(steps, seed, hops_per_pass)))

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.joins import lookup, salted_lookup
 from bincard.operators.running import running
 from bincard.operators.skew import hot_keys
@@ -30,9 +30,7 @@ def overlap_links(
     wide = materialize(aggregate(members, ["basket"], width=F.count("*")).where(F.col("width") > narrow))
     members = salted_lookup(members, wide, ["basket"], hot_keys(wide, ["basket"], "width"))
 
-    share = F.expr(
-        f"(baskets * {min_share.numerator} + {min_share.denominator - 1}) DIV {min_share.denominator}"
-    )
+    share = F.expr(f"(baskets * {min_share.numerator} - 1) DIV {min_share.denominator} + 1")
     items = aggregate(members, ["item"], baskets=F.count("*"), wide_baskets=F.count("width"))
     items = materialize(items.withColumn("needed", F.greatest(share, F.lit(min_shared))))
     frequent = items.where("baskets >= needed")
@@ -40,11 +38,11 @@ def overlap_links(
 
     in_wide = materialize(members.where("width IS NOT NULL"))
     twins, rivals = _wide_candidates(in_wide)
-    candidates = combine_ledgers(_narrow_candidates(members.where("width IS NULL")), rivals)
+    candidates = union_all(_narrow_candidates(members.where("width IS NULL")), rivals)
     candidates = materialize(aggregate(candidates, ["source", "target"], lacking=F.min("lacking")))
 
     links = [twins, candidates.where("lacking <= 0"), _completed_by(in_wide, candidates.where("lacking > 0"))]
-    return items.select("item", "baskets"), combine_ledgers(*links).select("source", "target")
+    return items.select("item", "baskets"), union_all(*links).select("source", "target")
 
 
 def _narrow_candidates(members: DataFrame) -> DataFrame:

@@ -1,177 +1,123 @@
 """The most plausible explanation of each stock difference.
 
 A difference is a booked opening minus the computed close of the month before (``carry_over``), or a
-physical count minus the booked opening (``count``). Every doubtful posting of that earlier month
-has an effect: the difference that it alone would cause. An explanation takes all postings of some
-causes, plus at most one single posting of a further cause. Exact explanations beat partial ones,
-and short ones beat long ones. Arbitrary subsets of postings are deliberately not tried: among a
-few dozen quantities some subset adds up to anything, which explains nothing.
+physical count minus the booked opening (``count``). An explanation takes all doubtful postings of
+that earlier month for some causes, plus at most one single posting of a further cause. Exact
+explanations beat partial ones, and short ones beat long ones. Arbitrary subsets of postings are
+deliberately not tried: among a few dozen quantities some subset adds up to anything.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bincard.codes import LOCATION_KEY, PART_KEY
-from bincard.functions.dates import day_of, is_real_day, month_named, month_of, real_date, ym_text
-from bincard.functions.quantities import amount, or_zero, total_or_null
-from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.functions.dates import month_named, ym_text
+from bincard.functions.quantities import amount, or_zero, total
+from bincard.operators.aggregates import aggregate, union_all
+from bincard.operators.cleaning import stamp_rows
 from bincard.operators.filters import in_months
-from bincard.operators.joins import lookup, salted_lookup
-from bincard.operators.skew import hot_keys
+from bincard.operators.joins import lookup
 from bincard.periods import Period
-from bincard.plans import part_ledger as ledger
 from bincard.plans.audits.books import counted_openings, opening_continuity
-from bincard.plans.audits.postings import SLIP_LINE
+from bincard.plans.audits.doubts import CARRY_OVER, CAUSES, COUNT, doubts
+from bincard.plans.part_ledger import HAS_KEY
 from bincard.scratch import materialize
 from bincard.sources.tables import TableMap
 
-CARRY_OVER, COUNT = "carry_over", "count"
 CASE = ("kind", *LOCATION_KEY, "month")
 
-# A quantity this many times the part's usual one is taken to have surplus zeros.
-INFLATION = 20
-
-# Per cause: SQL for which slip lines it applies to, and for their effect as a multiple of their stock change.
-CAUSES = {
-    # Posted after the month was closed: the next opening lacks it, but the shelf does not.
-    "late": ("posted_date > last_day(move_date) AND cm IS NOT NULL", f"if(kind = '{COUNT}', 1, -1)"),
-    "doubled": ("copies > 1 AND move_date IS NOT NULL AND cm IS NOT NULL", "1 - copies"),
-    # Mis-keyed: the goods moved, but the day or the key keeps the line out of the balance.
-    "misdated": ("move_date IS NULL", "1"),
-    "unkeyed": ("cm IS NULL AND move_date IS NOT NULL", "1"),
-    "inflated": (f"oversize >= {INFLATION}", "CAST(pow(0.1, round(log10(oversize))) AS decimal(10, 9)) - 1"),
-    # Booked to no warehouse or a misspelt one, or on the ledger that the part's total ignores.
-    "misplaced": (f"if(kind = '{COUNT}', warehouse IS NULL, {ledger.IS_EXTRA})", "1"),
-}
+# The one cause that is not a posting: count and opening agree but for a mis-keyed sign.
+WRONG_SIGN = "sign"
+# Roughly from common to rare, which settles ties between explanations.
+ALL_CAUSES = (*CAUSES, WRONG_SIGN)
 
 
 def explain_stock_discrepancies(tables: TableMap, months: Period) -> DataFrame:
-    """Each difference that arose in the months, with its ``causes``, the share of each and the rest."""
-    months = months.whole_months()
+    """Each difference that arose in the months, with its ``causes``, the share of each and the rest.
+
+    The ``verdict`` is ``explained``, ``partly`` or ``unexplained``. Where a single posting closes the
+    gap, ``closing_slip_no`` names its slip.
+    """
     cases = materialize(_differences(tables, months))
-    evidence = materialize(_evidence(materialize(_doubtful_lines(tables, months)), cases))
-    figures = {}
-    for place, name in enumerate(CAUSES):
-        figures[f"{name}_qty"] = total_or_null("effect * lines", f"cause = {place}")
-        figures[f"{name}_lines"] = F.expr(f"sum(lines) FILTER (WHERE cause = {place})")
-    totals = aggregate(evidence, CASE, present=F.expr("bit_or(shiftleft(1, cause))"), **figures)
-
-    # A set of causes is a number whose bits follow the order of CAUSES.
-    sets = (
-        cases.join(totals, list(CASE), "left")
-        .withColumn("chosen", F.explode(F.sequence(F.lit(0), or_zero("present"))))
-        .where("chosen & coalesce(present, 0) = chosen")
-        .withColumns(
-            {column: F.when(_is_chosen(place // 2), F.col(column)) for place, column in enumerate(figures)}
-        )
-        .withColumn("effect", amount(F.col("difference") - sum(or_zero(f"{name}_qty") for name in CAUSES)))
-    )
-    options = lookup(sets, evidence, [*CASE, "effect"]).withColumn(
-        "cause", F.expr("if(bit_get(chosen, cause) = 0, cause, NULL)")
-    )
-    return _best_per_case(options)
+    evidence = materialize(_evidence(cases, doubts(tables, months.whole_months())))
 
+    # In a partial explanation, every further cause has to halve what is left.
+    cost = "abs(residual) * pow(2, size(causes)) AS cost, size(causes) AS length"
+    rarity = f"aggregate(causes.cause, 0L, (sum, name) -> sum + array_position(array{ALL_CAUSES}, name))"
+    cheapest = F.expr(f"min(struct({cost}, {rarity} AS rarity, closing_slip_no, causes, residual))")
+    best = aggregate(_explanations(cases, evidence), [*CASE, "difference"], best=cheapest)
 
-def _is_chosen(place: int) -> Column:
-    return F.expr(f"bit_get(chosen, {place}) = 1")
+    verdict = F.when(F.col("residual") == 0, "explained").when(F.col("length") > 0, "partly")
+    shares = F.map_from_arrays("causes.cause", "causes.qty")
+    return best.select("*", "best.*").select(
+        "kind",
+        ym_text("month").alias("ym"),
+        *PART_KEY,
+        F.when(F.col("kind") == COUNT, F.col("warehouse")).alias("warehouse"),
+        "difference",
+        verdict.otherwise("unexplained").alias("verdict"),
+        F.array_join("causes.cause", " + ").alias("causes"),
+        F.expr("aggregate(causes.lines, 0L, (so_far, lines) -> so_far + lines)").alias("slip_lines"),
+        "closing_slip_no",
+        *(or_zero(shares[name]).alias(f"{name}_qty") for name in ALL_CAUSES),
+        amount("residual").alias("residual_qty"),
+    )
 
 
 def _differences(tables: TableMap, months: Period) -> DataFrame:
-    carried = opening_continuity(tables, months).where("difference IS NOT NULL")
+    """The cases to explain. A carry-over has a blank warehouse here, since a null one would not join."""
+    carried = opening_continuity(tables, months).withColumn("month", month_named("ym"))
     counts = in_months(counted_openings(tables), months.months_after())
-    counts = counts.where(f"{ledger.HAS_KEY} AND warehouse IS NOT NULL AND variance IS NOT NULL")
-    # Of several counts of one place, the one nearest to the book stands.
-    nearest = F.expr("min(struct(abs(variance), variance)).variance")
-    cases = combine_ledgers(
-        carried.withColumns({"kind": F.lit(CARRY_OVER), "warehouse": F.lit(""), "month": month_named("ym")}),
-        aggregate(counts, [*LOCATION_KEY, "ym"], difference=nearest).withColumns(
-            {"kind": F.lit(COUNT), "month": F.add_months(month_named("ym"), -1)}
-        ),
+    counted = aggregate(
+        counts.where(f"{HAS_KEY} AND warehouse IS NOT NULL AND variance IS NOT NULL"),
+        [*LOCATION_KEY, F.add_months(month_named("ym"), -1).alias("month")],
+        # Of several counts of one place, the one nearest to the book stands.
+        nearest=F.expr("min(struct(abs(variance) AS size, variance AS difference, opening_qty))"),
     )
-    return cases.where("difference <> 0").select(*CASE, "difference")
+    cases = union_all(
+        stamp_rows(carried, {"kind": CARRY_OVER, "warehouse": ""}),
+        stamp_rows(counted.select("*", "nearest.*"), {"kind": COUNT}),
+    )
+    return cases.where("difference <> 0").select(*CASE, "difference", "opening_qty")
 
 
-def _doubtful_lines(tables: TableMap, months: Period) -> DataFrame:
-    """The months' slip lines that any cause applies to. Without a real day, the posting day counts."""
-    moves = ledger.movements(tables).where("part_no <> '' AND qty <> 0")
-    posted = day_of("posted_at").between(months.first, months.last)
-    moves = moves.where(
-        F.when(is_real_day("move_ymd"), F.expr(ledger.booked_within(months))).otherwise(posted)
+def _evidence(cases: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The doubts that bear on each case. A line without a cm or warehouse bears on all of its part's."""
+    suspects = suspects.withColumnsRenamed({"cm": "line_cm", "warehouse": "line_warehouse"})
+    relevant = (
+        lookup(suspects, cases, ["kind", "part_no", "month"], "inner")
+        .where("coalesce(line_cm, cm) = cm")
+        .where(f"kind = '{CARRY_OVER}' OR coalesce(line_warehouse, warehouse) = warehouse")
     )
-
-    flow, size = [*PART_KEY, "ledger"], F.abs("qty").cast("double")
-    sizes = aggregate(
-        moves, flow, usual_qty=F.exp(F.avg(F.log(size))), largest=F.max(size), postings=F.count("*")
+    flipped = cases.where("difference = -2 * opening_qty").withColumn("effect", F.col("difference"))
+    return aggregate(
+        union_all(relevant, stamp_rows(flipped, {"cause": WRONG_SIGN, "lines": 0})),
+        [*CASE, "cause", "effect"],
+        lines=F.sum("lines"),
+        slip_no=F.min("slip_no"),
+        qty=total("effect * greatest(lines, 1)"),
     )
-    erratic = materialize(sizes.where(f"largest >= {INFLATION} * usual_qty"))
-    lines = aggregate(moves, SLIP_LINE, copies=F.count("*"), posted_date=day_of(F.min("posted_at")))
-    lines = salted_lookup(lines, erratic, flow, hot_keys(erratic, flow, "postings")).select(
-        "slip_no",
-        *flow,
-        "copies",
-        "posted_date",
-        real_date("move_ymd").alias("move_date"),
-        F.expr("if(warehouse <> '' AND warehouse = upper(warehouse), warehouse, NULL) AS warehouse"),
-        (size / F.col("usual_qty")).alias("oversize"),
-        F.expr(f"{ledger.WAREHOUSE_CHANGE} AS change"),
+
+
+def _explanations(cases: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Every set of a case's few causes with its ``residual``, closed by a single line where one fits."""
+    per_cause = aggregate(evidence, [*CASE, "cause"], qty=total("qty"), lines=F.sum("lines"))
+    present = aggregate(
+        per_cause, CASE, present=F.expr("sort_array(collect_list(struct(cause, qty, lines)))")
     )
-    doubtful = " OR ".join(f"({applies})" for applies, _ in CAUSES.values())
-    return lines.withColumn("kind", F.explode(F.lit([CARRY_OVER, COUNT]))).where(doubtful)
-
-
-def _evidence(lines: DataFrame, cases: DataFrame) -> DataFrame:
-    """Per case, ``cause`` and ``effect``: how many slip ``lines`` have it, and the lowest of their slips."""
-    # A misplaced line is not in the balance at all, so nothing else about it matters.
-    misplaced = CAUSES["misplaced"][0]
-    effects = [
-        amount(
-            F.expr(f"if(({applies}) AND {misplaced} = {name == 'misplaced'}, change * ({multiple}), NULL)")
-        )
-        for name, (applies, multiple) in CAUSES.items()
-    ]
-    suspects = lines.select(
-        "kind",
-        "part_no",
-        month_of(F.ifnull("move_date", "posted_date")).alias("month"),
-        F.col("cm").alias("line_cm"),
-        F.col("warehouse").alias("line_warehouse"),
-        "slip_no",
-        F.posexplode(F.array(*effects)).alias("cause", "effect"),
-    ).where("effect <> 0")
-    # A line without a cm or a warehouse could belong to any of the part's.
-    relevant = lookup(suspects, cases, ["kind", "part_no", "month"], "inner").where(
-        "coalesce(line_cm, cm) = cm"
-        f" AND (kind = '{CARRY_OVER}' OR coalesce(line_warehouse, warehouse) = warehouse)"
+    sets = (
+        cases.join(present, list(CASE), "left")
+        .withColumn("present", F.expr("coalesce(present, array())"))
+        .withColumn("bits", F.expr("explode(sequence(0, shiftleft(1, size(present)) - 1))"))
+        .withColumn("causes", F.expr("filter(present, (cause, place) -> bit_get(bits, place) = 1)"))
+        .withColumn("effect", F.aggregate("causes.qty", "difference", lambda gap, qty: amount(gap - qty)))
     )
-    return aggregate(relevant, [*CASE, "cause", "effect"], lines=F.count("*"), slip_no=F.min("slip_no"))
-
-
-def _best_per_case(options: DataFrame) -> DataFrame:
-    """An option is a ``chosen`` set of causes and, unless ``cause`` is null, one line that closes the gap."""
-    single = F.isnotnull("cause")
-    shares = {
-        name: F.when(F.col("cause") == place, F.col("effect")).otherwise(F.col(f"{name}_qty"))
-        for place, name in enumerate(CAUSES)
-    }
-    residual = F.when(single, 0).otherwise(F.col("effect"))
-    length = F.bit_count("chosen") + single.cast("int")
-    explanation = F.struct(
-        # In a partial explanation, every further cause has to halve what is left.
-        F.struct(F.abs(residual) * F.pow(2.0, length), length, single, "chosen", "cause").alias("cost"),
-        F.when(residual == 0, "explained")
-        .when(length > 0, "partly")
-        .otherwise("unexplained")
-        .alias("verdict"),
-        F.concat_ws(
-            " + ", *(F.when(share.isNotNull(), name) for name, share in shares.items())
-        ).alias("causes"),
-        (sum(or_zero(f"{name}_lines") for name in CAUSES) + single.cast("int")).alias("slip_lines"),
-        F.when(single, F.col("slip_no")).alias("closing_slip_no"),
-        *(amount(or_zero(share)).alias(f"{name}_qty") for name, share in shares.items()),
-        amount(residual).alias("residual_qty"),
+    closes = "NOT array_contains(causes.cause, cause)"
+    single = "struct(cause, effect AS qty, least(lines, 1) AS lines)"
+    return lookup(sets, evidence, [*CASE, "effect"]).selectExpr(
+        *CASE,
+        "difference",
+        f"if({closes}, array_append(causes, {single}), causes) AS causes",
+        f"if({closes}, 0, effect) AS residual",
+        f"if({closes}, slip_no, NULL) AS closing_slip_no",
     )
-    best = aggregate(options, [*CASE, "difference"], best=F.min(explanation))
-    warehouse = F.expr(f"if(kind = '{COUNT}', warehouse, NULL)").alias("warehouse")
-    return best.select(
-        "kind", ym_text("month").alias("ym"), *PART_KEY, warehouse, "difference", "best.*"
-    ).drop("cost")

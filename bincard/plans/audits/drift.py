@@ -25,9 +25,8 @@ def current_stock_drift(tables: TableMap, run_date: date) -> DataFrame:
     zero, when its balance was exactly the opposite of that change.
     """
     month = Period.month_to_date(run_date)
-    daily = aggregate(
-        ledger.counted_movements(tables, month), [*PART_KEY, "day"], change=total(ledger.STOCK_CHANGE)
-    )
+    moves = ledger.counted_movements(tables, month)
+    daily = aggregate(moves, [*PART_KEY, "day"], change=total(ledger.STOCK_CHANGE))
     moved = aggregate(
         daily.where("change <> 0"),
         PART_KEY,
@@ -35,9 +34,8 @@ def current_stock_drift(tables: TableMap, run_date: date) -> DataFrame:
         eve=F.date_sub(F.max("day"), 1),
         eve_balance=-F.max_by("change", "day"),
     )
-    balances = lookup(ledger.listed_parts(tables, month), moved, PART_KEY).withColumn(
-        "balance", amount(F.col("opening_qty") + or_zero("change"))
-    )
+    listed = lookup(ledger.listed_parts(tables, month), moved, PART_KEY)
+    balances = listed.withColumn("balance", amount(F.col("opening_qty") + or_zero("change")))
     parts = aggregate(
         balances.where("balance IS NOT NULL"),
         [or_blank("part_no").alias("part_no"), "cm", "eve", "eve_balance"],

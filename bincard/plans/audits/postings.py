@@ -9,7 +9,7 @@ from bincard import codes
 from bincard.codes import LOCATION_KEY, PART_KEY
 from bincard.functions.dates import day_of
 from bincard.functions.quantities import amount, total
-from bincard.operators.aggregates import aggregate, combine_ledgers, distinct_rows
+from bincard.operators.aggregates import aggregate, distinct_rows, union_all
 from bincard.operators.cleaning import first_reason, normalize_keys
 from bincard.operators.joins import attach_lookups, lookup, salted_lookup
 from bincard.operators.running import lower_median
@@ -65,16 +65,13 @@ def late_posting_restatements(tables: TableMap, days: Period) -> DataFrame:
     A late movement opens a gap on its booking day and closes it on its posting day, so the gap of
     any day is a running sum. No movement is ever paired with the days that it spans.
     """
-    moves = ledger.dated_movements(tables, days.from_month_start(), codes.STOCK_LEDGERS).withColumns(
-        {"posted_date": day_of("posted_at"), "signed": F.expr(ledger.STOCK_CHANGE)}
-    )
+    moves = ledger.dated_movements(tables, days.from_month_start(), codes.STOCK_LEDGERS)
+    moves = moves.withColumns({"posted_date": day_of("posted_at"), "signed": F.expr(ledger.STOCK_CHANGE)})
     booked = "struct(move_date, signed AS change, int(posted_date > move_date) AS pending)"
     posted = "struct(posted_date AS move_date, NULL AS change, -1 AS pending)"
     closes_in_month = "posted_date > move_date AND posted_date <= last_day(move_date)"
     events = f"inline(if({closes_in_month}, array({booked}, {posted}), array({booked})))"
-    entries = combine_ledgers(
-        moves.selectExpr(*PART_KEY, "signed", events), ledger.opening_entries(tables, days)
-    )
+    entries = union_all(moves.selectExpr(*PART_KEY, "signed", events), ledger.opening_entries(tables, days))
     measures = {
         "opening_qty": amount(F.max("opening_qty")),
         "change": total("change"),
@@ -118,9 +115,8 @@ def movements_after_stop(tables: TableMap) -> DataFrame:
         row_count=F.count("*"),
         qty=total("qty"),
     )
-    forbidden = daily.join(retired_parts(tables), list(PART_KEY)).where(
-        "stop_ymd IS NULL OR move_ymd >= stop_ymd"
-    )
+    retired = daily.join(retired_parts(tables), list(PART_KEY))
+    forbidden = retired.where("stop_ymd IS NULL OR move_ymd >= stop_ymd")
     return aggregate(
         forbidden,
         [*PART_KEY, "ledger", "state", "stop_ymd"],

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bincard.codes import DELIVERY_KEY, PART_KEY, TOTAL
 from bincard.functions.quantities import or_zero
-from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.cleaning import date_keys, month_bounds
 from bincard.operators.filters import in_scope
 from bincard.plans.part_ledger import movements
@@ -26,14 +26,13 @@ EXPECTED_KEYS = {
 
 def check_sources(tables: TableMap) -> DataFrame:
     """Per table, how many rows have a null key, which joins drop, or a repeated one, which joins multiply."""
-    keys = combine_ledgers(*(_keys_of(tables, name) for name in EXPECTED_KEYS))
+    keys = union_all(*(_keys_of(tables, name) for name in EXPECTED_KEYS))
     counted = aggregate(keys, ["source_table", "key"], copies=F.count("*"))
     # A row that counts nothing keeps an empty table in the result.
     names = F.explode(F.lit(list(EXPECTED_KEYS))).alias("source_table")
+    blanks = keys.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("copies"))
     return aggregate(
-        combine_ledgers(
-            counted, keys.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("copies"))
-        ),
+        union_all(counted, blanks),
         ["source_table"],
         row_count=F.sum("copies"),
         null_key_rows=F.expr("sum(copies) FILTER (WHERE key IS NULL)"),

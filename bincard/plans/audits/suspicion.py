@@ -50,9 +50,8 @@ def suspicious_posting_scores(tables: TableMap) -> DataFrame:
         }
     )
     sizes = _size_profiles(postings)
-    profiles = sizes.join(_habit_profiles(postings), list(PROFILE_KEY)).join(
-        retired_parts(tables), list(PART_KEY), "left"
-    )
+    profiles = sizes.join(_habit_profiles(postings), list(PROFILE_KEY))
+    profiles = profiles.join(retired_parts(tables), list(PART_KEY), "left")
     habit = {name: F.col("habits")[_habit(name)] for name in HABITS}
     retired = F.expr("state IS NOT NULL AND (stop_ymd IS NULL OR move_ymd >= stop_ymd)")
     surprises = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bincard.codes import DELIVERY_KEY, DETAIL, PART_KEY
 from bincard.functions.dates import day_of, weeks_since
-from bincard.functions.quantities import AMOUNT, amount, ratio, total
+from bincard.functions.quantities import AMOUNT, ratio, total
 from bincard.functions.statistics import scatter_with_zeros
 from bincard.operators.aggregates import aggregate, sum_by
 from bincard.operators.filters import during
@@ -39,9 +39,8 @@ def part_demand_forecast(tables: TableMap, history: Period) -> DataFrame:
     weeks = history.whole_weeks()
     known = weeks.length // 7
     rehearsed = [known - HORIZON_WEEKS - back for back in range(REHEARSALS)]
-    views = materialize(
-        _usage_around(tables, weeks.first, [known, *(origin for origin in rehearsed if origin > 0)])
-    )
+    origins = [known, *(origin for origin in rehearsed if origin > 0)]
+    views = materialize(_usage_around(tables, weeks.first, origins))
 
     features = {
         "last_week": F.log1p("last_week_qty"),
@@ -109,9 +108,7 @@ def model_shipment_trends(tables: TableMap, period: Period) -> DataFrame:
     )
 
     def line_at(week: int) -> Column:
-        exact = amount(F.col("shipped_qty") * (count**2 - 1)) + amount(
-            F.col("moment") * (3 * (2 * week - count + 1))
-        )
+        exact = F.expr(f"shipped_qty * {count**2 - 1} + moment * {3 * (2 * week - count + 1)}")
         return ratio(exact, F.lit(count * (count**2 - 1)))
 
     slope = ratio(F.col("moment") * 6, F.lit(count * (count**2 - 1)))

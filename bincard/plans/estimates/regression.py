@@ -20,9 +20,8 @@ def fit_linear(
     """The least-squares estimate of ``target``; ``otherwise`` if there are too few examples to learn from."""
     if examples.limit(len(features) + 1).count() <= len(features):
         return otherwise
-    model = LinearRegression(regParam=SHRINKAGE, solver="normal").fit(
-        _training_rows(examples, features, target)
-    )
+    learner = LinearRegression(regParam=SHRINKAGE, solver="normal")
+    model = learner.fit(_training_rows(examples, features, target))
     return _weighted_sum(features, model)
 
 

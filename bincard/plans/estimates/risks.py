@@ -52,17 +52,15 @@ def stockout_risk(tables: TableMap, history: Period) -> DataFrame:
 
 def _levels_around(tables: TableMap, history: Period, cutoffs: list[date]) -> DataFrame:
     """Per part in stock on a ``cutoff``: its balance, its days below zero so far, and whether more follow."""
-    stretches = part_ledger.balance_stretches(
-        tables, Period(history.first, history.last + timedelta(HORIZON_DAYS))
-    )
+    with_horizon = Period(history.first, history.last + timedelta(HORIZON_DAYS))
+    stretches = part_ledger.balance_stretches(tables, with_horizon)
+    days_so_far = "greatest(datediff(least(valid_to, cutoff + 1), valid_from), 0)"
     ahead = f"valid_to > cutoff + 1 AND valid_from <= cutoff + {HORIZON_DAYS}"
     levels = aggregate(
         stretches.withColumn("cutoff", F.explode(F.lit(cutoffs))),
         [*PART_KEY, "cutoff"],
         went_short=F.expr(f"bool_or(balance < 0 AND {ahead})"),
-        short_days=F.expr(
-            "sum(if(balance < 0, greatest(datediff(least(valid_to, cutoff + 1), valid_from), 0), 0))"
-        ),
+        short_days=F.expr(f"sum(if(balance < 0, {days_so_far}, 0))"),
         balance=total("balance", "valid_from <= cutoff AND cutoff < valid_to"),
     )
     return levels.where("balance > 0")

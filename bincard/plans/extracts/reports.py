@@ -86,9 +86,8 @@ def attach_lookups(spark: SparkSession, source: str | Tables, run: Run = STANDAR
     tables = open_tables(spark, source)
     listed = part_ledger.listed_parts(tables, Period.month_of(run.day)).select(*PART_KEY)
     master = cleaning.normalize_keys(tables["part_master"].select(*PART_KEY, "loc1", "description"))
-    return joins.attach_lookups(
-        listed, [(balances.reject_openings(tables, run.day), PART_KEY), (master, PART_KEY)]
-    )
+    rejects = balances.reject_openings(tables, run.day)
+    return joins.attach_lookups(listed, [(rejects, PART_KEY), (master, PART_KEY)])
 
 
 def attach_delivery_header(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
@@ -117,16 +116,14 @@ def upsert(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -
     tables = open_tables(spark, source)
     first = run.day.replace(day=1)
     stored = current.current_stock(tables, first).withColumn("updated_at", local_time(first))
-    return merge.upsert(
-        stored, current.current_stock(tables, run.day), PART_KEY, {"updated_at": local_time(run.at)}
-    )
+    updates = current.current_stock(tables, run.day)
+    return merge.upsert(stored, updates, PART_KEY, on_update={"updated_at": local_time(run.at)})
 
 
 def sum_by(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """The quantity booked per ledger and warehouse."""
-    return aggregates.sum_by(
-        part_ledger.movements(open_tables(spark, source)), ["ledger", "warehouse"], ["qty"]
-    )
+    moves = part_ledger.movements(open_tables(spark, source))
+    return aggregates.sum_by(moves, ["ledger", "warehouse"], ["qty"])
 
 
 def sum_by_day(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:

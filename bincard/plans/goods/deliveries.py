@@ -55,9 +55,8 @@ def goods_shortage_warnings(
     """
     due = ledger.due_deliveries(tables, company).where(F.col("due_at") >= local_time(run_date.replace(day=1)))
     begun = as_of(ledger.first_loads(tables), "first_loaded_at", run_date)
-    wanted = lookup(
-        ledger.demands(tables), due.join(begun, list(DELIVERY_KEY), "left_anti"), DELIVERY_KEY, "inner"
-    )
+    still_open = due.join(begun, list(DELIVERY_KEY), "left_anti")
+    wanted = lookup(ledger.demands(tables), still_open, DELIVERY_KEY, "inner")
     daily = aggregate(wanted, ["model", day_of("due_at").alias("due_date")], demand_qty=total("demand_qty"))
 
     so_far = F.sum("demand_qty").over(Window.partitionBy("model").orderBy("due_date"))
@@ -68,10 +67,8 @@ def goods_shortage_warnings(
         open_qty=total("demand_qty"),
         first_short_date=F.expr("min(due_date) FILTER (WHERE demand_so_far > inventory)"),
     )
-    short_qty = amount(F.expr("open_qty - inventory")).alias("short_qty")
-    return models.where("open_qty > inventory").select(
-        "model", "inventory", "open_qty", short_qty, "first_short_date"
-    )
+    short = models.withColumn("short_qty", amount(F.expr("open_qty - inventory"))).where("short_qty > 0")
+    return short.select("model", "inventory", "open_qty", "short_qty", "first_short_date")
 
 
 def allocate_stock_to_orders(

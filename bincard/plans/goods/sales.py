@@ -27,9 +27,8 @@ def first_load_dates(loads: DataFrame, run_date: date) -> DataFrame:
 
 def shipped_sales(tables: TableMap, run_date: date) -> DataFrame:
     """Units picked per model for every delivery loaded in the month, of whatever company."""
-    return expand_lines(
-        first_load_dates(tables["delivery_loads"], run_date), ledger.picks(tables), DELIVERY_KEY
-    )
+    loaded = first_load_dates(tables["delivery_loads"], run_date)
+    return expand_lines(loaded, ledger.picks(tables), DELIVERY_KEY)
 
 
 def export_sales(tables: TableMap, run_date: date, company: str) -> DataFrame:
@@ -54,9 +53,8 @@ def _per_header(
     items: DataFrame, headers: DataFrame, keys: list[str], measures: list[str], company: str, run_date: date
 ) -> DataFrame:
     """The lines' totals per delivery and ``keys``, counted once for each header that is due in the month."""
-    paired = attach_delivery_header(
-        sum_by(items, [*DELIVERY_KEY, *keys], measures), headers, company, run_date
-    )
+    totals = sum_by(items, [*DELIVERY_KEY, *keys], measures)
+    paired = attach_delivery_header(totals, headers, company, run_date)
     return paired.withColumns({name: F.expr(f"{name} * headers") for name in measures})
 
 

@@ -34,9 +34,8 @@ def merge_sessions(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     """Join pieces, or whole sessions, that overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy(*DELIVERY_KEY).orderBy("started_at")
     busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = pieces.withColumn(
-        "session", F.when(F.col("started_at") - busy_until <= F.lit(gap), 0).otherwise(1)
-    )
+    continues = F.col("started_at") - busy_until <= F.lit(gap)
+    starts = pieces.withColumn("session", F.when(continues, 0).otherwise(1))
     sessions = aggregate(
         starts.withColumn("session", F.sum("session").over(in_order)),
         [*DELIVERY_KEY, "session"],

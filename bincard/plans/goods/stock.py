@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from bincard.functions.dates import day_of, iso_text, month_named
 from bincard.functions.labels import factory_code, or_blank
-from bincard.functions.quantities import amount, or_zero, total, total_or_null
-from bincard.operators.aggregates import aggregate, combine_ledgers, ordered, subtotals, sum_by
+from bincard.functions.quantities import amount, or_zero, total
+from bincard.operators.aggregates import aggregate, ordered, subtotals, sum_by, union_all
 from bincard.operators.joins import lookup, sum_per_model
 from bincard.operators.timeline import each_day, month_to_date_levels, or_whole_month
 from bincard.periods import Period
@@ -25,10 +25,8 @@ PALLET_GROUP = ("moved_at", "direction", "model", "pallet_type")
 
 def active_models(tables: TableMap) -> DataFrame:
     """The active products with their factory, ordered by model; one row per code and type of a model."""
-    rows = ledger.product_rows(tables).select(
-        "model_code", "model", factory_code("model_type").alias("factory")
-    )
-    return ordered(rows, ["model"])
+    factory = factory_code("model_type").alias("factory")
+    return ordered(ledger.product_rows(tables).select("model_code", "model", factory), ["model"])
 
 
 def monthly_model_stock(tables: TableMap, run_date: date, company: str, sites: Collection[str]) -> DataFrame:
@@ -62,7 +60,7 @@ def stock_entries(
         pallets.select("model", day_of("moved_at"), F.expr(ledger.PALLET_CHANGE)),
         ledger.monthly_shipments(tables, days).selectExpr("model", "load_date", "-picked_qty"),
     ]
-    return combine_ledgers(*(rows.toDF("model", "day", "change") for rows in entries))
+    return union_all(*(rows.toDF("model", "day", "change") for rows in entries))
 
 
 def goods_inventory(tables: TableMap, run_date: date, company: str, sites: Collection[str]) -> DataFrame:
@@ -71,9 +69,7 @@ def goods_inventory(tables: TableMap, run_date: date, company: str, sites: Colle
     A model with two codes or types appears twice, each time with its full inventory.
     """
     entries = stock_entries(tables, Period(run_date, run_date), company, sites)
-    totals = aggregate(
-        entries, ["model"], change=total_or_null("change"), unknown=F.count_if(F.isnull("change"))
-    )
+    totals = aggregate(entries, ["model"], change=total("change"), unknown=F.count_if(F.isnull("change")))
     return _inventory_columns(lookup(ledger.product_rows(tables), totals, ["model"]))
 
 
@@ -84,7 +80,7 @@ def daily_goods_inventory(tables: TableMap, days: Period, company: str, sites: C
     # An entry of 0 on the first makes every month of every product start with a stretch.
     starts = listed.selectExpr("model", "month AS day", "0 AS change")
     daily = aggregate(
-        combine_ledgers(stock_entries(tables, days, company, sites), starts),
+        union_all(stock_entries(tables, days, company, sites), starts),
         ["model", "day"],
         change=total("change"),
         unknown=F.count_if(F.isnull("change")),

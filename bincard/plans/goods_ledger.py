@@ -34,23 +34,19 @@ def product_rows(tables: TableMap) -> DataFrame:
 def products(tables: TableMap) -> DataFrame:
     """Each active, named model once, with its lowest ``model_type`` and that type's ``factory``."""
     named = _active_products(tables).where("model IS NOT NULL")
-    return aggregate(named, ["model"], model_type=F.min("model_type")).withColumn(
-        "factory", factory_code("model_type")
-    )
+    once = aggregate(named, ["model"], model_type=F.min("model_type"))
+    return once.withColumn("factory", factory_code("model_type"))
 
 
 def _active_products(tables: TableMap) -> DataFrame:
-    rows = in_scope(
-        tables["models"], {"status": [codes.ACTIVE]}, exclude={"model_type": codes.NON_PRODUCT_TYPES}
-    )
+    rows = in_scope(tables["models"], {"status": [codes.ACTIVE]}, {"model_type": codes.NON_PRODUCT_TYPES})
     return normalize_keys(rows.where(factory_code("model_type").isNotNull()))
 
 
 def book_rows(tables: TableMap, months: Period, company: str, sites: Collection[str]) -> DataFrame:
     """The warehouse system's monthly book for the company's stock sites."""
-    return normalize_keys(
-        in_months(in_scope(tables["stock_balance"], {"company": [company], "site": sites}), months)
-    )
+    rows = in_scope(tables["stock_balance"], {"company": [company], "site": sites})
+    return normalize_keys(in_months(rows, months))
 
 
 def pallet_moves(tables: TableMap, days: Period, company: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bincard.codes import PART_KEY
 from bincard.functions.dates import hour_number
 from bincard.functions.quantities import amount, total
-from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.joins import lookup, salted_lookup
 from bincard.operators.running import running
 from bincard.operators.skew import hot_keys
@@ -26,15 +26,13 @@ def revised_alerts(
     and of the alerts before it only one that is still open then needs a new recovery time.
     """
     changed = aggregate(arrived, PART_KEY, since=F.min("posted_at"))
-    doubted = lookup(alerts, changed, PART_KEY, "inner").where(
-        "recovered_at IS NULL OR recovered_at >= since"
-    )
+    doubted = lookup(alerts, changed, PART_KEY, "inner").where("(recovered_at < since) IS NOT TRUE")
 
     hour, hot = hour_number("posted_at"), materialize(hot_keys(steps, PART_KEY))
     history = salted_lookup(steps, changed, PART_KEY, hot, "inner")
     # The opening and the settled steps form one entry without a posting time, which sorts first.
     entries = aggregate(
-        combine_ledgers(history, openings),
+        union_all(history, openings),
         [*PART_KEY, F.expr("if(posted_at >= since, posted_at, NULL)").alias("posted_at")],
         opening_qty=F.max("opening_qty"),
         change=total("change"),
@@ -55,9 +53,8 @@ def revised_alerts(
         amount(F.expr("opening_qty + so_far")).alias("balance_after"),
     ).where("posted_at IS NOT NULL AND (balance_before < 0) <> (balance_after < 0)")
 
-    crossings = materialize(
-        crossings.unionByName(doubted.where("posted_at < since").select(*crossings.columns))
-    )
+    still_open = doubted.where("posted_at < since").select(*crossings.columns)
+    crossings = materialize(crossings.unionByName(still_open))
     recovery = F.expr("if(balance_after >= 0, posted_at, NULL)")
     backwards = running(
         crossings, PART_KEY, [-hour], [F.desc("posted_at")], hot=hot, recovered_at=(F.min, recovery)

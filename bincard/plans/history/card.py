@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bincard.codes import PART_KEY, STOCK_LEDGERS
 from bincard.functions.dates import hour_number, month_of
 from bincard.functions.quantities import amount, total
-from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.running import running
 from bincard.operators.skew import hot_keys
 from bincard.plans import part_ledger as ledger
@@ -20,9 +20,7 @@ def part_stock_card(tables: TableMap) -> DataFrame:
     first. That way the rows of a busy part are never joined, and are sorted an hour at a time.
     """
     entries = aggregate(
-        combine_ledgers(
-            ledger.dated_movements(tables, ledgers=STOCK_LEDGERS), ledger.opening_entries(tables)
-        ),
+        union_all(ledger.dated_movements(tables, ledgers=STOCK_LEDGERS), ledger.opening_entries(tables)),
         [*PART_KEY, "move_date", "posted_at"],
         opening_qty=F.max("opening_qty"),
         received_qty=total("qty", ledger.IS_RECEIPT),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bincard.codes import PART_KEY, RECEIPT, STOCK_LEDGERS
 from bincard.functions.quantities import amount, or_zero, total
-from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.periods import Period
 from bincard.plans import part_ledger as ledger
 from bincard.sources.tables import TableMap
@@ -48,7 +48,7 @@ def fifo_issue_matching(tables: TableMap, days: Period) -> DataFrame:
     """
     days = days.from_month_start()
     carried_over = ledger.opening_entries(tables, Period.month_of(days.first)).where("opening_qty > 0")
-    entries = combine_ledgers(
+    entries = union_all(
         ledger.dated_movements(tables, days, STOCK_LEDGERS).where("qty > 0"),
         carried_over.withColumns({"ledger": F.lit(RECEIPT), "move_date": F.lit(days.first - timedelta(1))}),
     )
@@ -58,7 +58,8 @@ def fifo_issue_matching(tables: TableMap, days: Period) -> DataFrame:
 
     end = F.sum("qty").over(Window.partitionBy(*PART_KEY, "ledger").orderBy("move_date"))
     downwards = Window.partitionBy(*PART_KEY).orderBy(F.desc("end"))
-    pieces = daily.repartition(*PART_KEY).withColumn("end", amount(end)).select(
+    ends = daily.repartition(*PART_KEY).withColumn("end", amount(end))
+    pieces = ends.select(
         *PART_KEY,
         F.expr(f"min(if({ledger.IS_ISSUE}, move_date, NULL))").over(downwards).alias("issue_date"),
         F.expr(f"min(if({ledger.IS_RECEIPT}, move_date, NULL))").over(downwards).alias("receipt_date"),

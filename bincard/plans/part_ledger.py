@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bincard.codes import EXTRA, ISSUE, PART_KEY, RECEIPT, REJECT_FLAG, STOCK_LEDGERS, TOTAL
 from bincard.functions.dates import date_named, first_day_counted, is_real_day, month_named
 from bincard.functions.quantities import amount, or_zero, total
-from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.cleaning import normalize_keys
 from bincard.operators.filters import booked_in, in_months, in_scope
 from bincard.operators.timeline import clipped_to, month_to_date_levels
@@ -119,13 +119,9 @@ def balance_stretches(tables: TableMap, period: Period) -> DataFrame:
         "change": total(STOCK_CHANGE),
         "issued_qty": total("qty", IS_ISSUE),
     }
-    daily = aggregate(
-        combine_ledgers(moves, opening_entries(tables, period)), [*PART_KEY, "move_date"], **measures
-    )
-    levels = month_to_date_levels(daily, PART_KEY, "move_date", list(measures)).where(
-        "opening_qty IS NOT NULL"
-    )
+    entries = union_all(moves, opening_entries(tables, period))
+    daily = aggregate(entries, [*PART_KEY, "move_date"], **measures)
+    levels = month_to_date_levels(daily, PART_KEY, "move_date", list(measures))
+    known = clipped_to(levels, period).where("opening_qty IS NOT NULL")
     balance = amount(F.expr("opening_qty + change")).alias("balance")
-    return clipped_to(levels, period).select(
-        *PART_KEY, "month", "valid_from", "valid_to", balance, "issued_qty"
-    )
+    return known.select(*PART_KEY, "month", "valid_from", "valid_to", balance, "issued_qty")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bincard.codes import ISSUE, LOCATION_KEY, PART_KEY, RECEIPT, REJECT, STOCK_LEDGERS, WAREHOUSE
 from bincard.functions.quantities import amount, or_zero, reject_balance, roll_forward, total, total_or_null
-from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.joins import attach_lookups, attach_movements
 from bincard.periods import Period
 from bincard.plans import part_ledger as ledger
@@ -60,9 +60,8 @@ def with_balance(openings: DataFrame, totals: DataFrame, keys: Sequence[str] = P
 
 def part_balances(tables: TableMap, run_date: date, carrying: Sequence[str] = ()) -> DataFrame:
     """Each listed part's receipts, issues and balance; ``carrying`` names further opening columns to keep."""
-    listed = ledger.listed_parts(tables, Period.month_of(run_date)).select(
-        *PART_KEY, *carrying, "opening_qty"
-    )
+    listed = ledger.listed_parts(tables, Period.month_of(run_date))
+    listed = listed.select(*PART_KEY, *carrying, "opening_qty")
     return with_balance(listed, ledger_totals(tables, run_date, ["received_qty", "issued_qty"]))
 
 
@@ -104,7 +103,7 @@ def location_totals(tables: TableMap, run_date: date, measures: Sequence[str] =
     moves = ledger.movements(tables, Period.month_to_date(run_date)).where(ledger.HAS_KEY)
     balance = total_or_null("opening_qty") + F.count("opening_qty") * total(ledger.WAREHOUSE_CHANGE)
     return aggregate(
-        combine_ledgers(moves, warehouse_openings(tables, run_date)),
+        union_all(moves, warehouse_openings(tables, run_date)),
         LOCATION_KEY,
         balance=amount(balance),
         **{name: total(*TOTALS[name]) for name in measures},

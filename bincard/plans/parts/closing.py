@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bincard.codes import LOCATION_KEY, PART_KEY, REJECT, TOTAL, WAREHOUSE
 from bincard.functions.quantities import amount, or_zero, total, total_or_null
-from bincard.operators.aggregates import aggregate, combine_ledgers
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.cleaning import normalize_keys
 from bincard.operators.filters import in_period, in_scope
 from bincard.periods import Period, ym
@@ -24,19 +24,17 @@ def next_openings(tables: TableMap, day_in_month: date) -> DataFrame:
     New parts start from 0, and where an opening repeats, the largest counts.
     """
     month = Period.month_of(day_in_month)
-    changes = {book: total_or_null(change) for book, change in BOOK_CHANGES.items()}
+    changes = {f"{book}_change": total_or_null(change) for book, change in BOOK_CHANGES.items()}
+    per_book = [F.col(f"{book}_change").alias(book) for book in BOOK_CHANGES]
     moved = (
-        aggregate(
-            ledger.dated_movements(tables, month), LOCATION_KEY, **{f"to_{b}": c for b, c in changes.items()}
-        )
-        .unpivot(list(LOCATION_KEY), [F.col(f"to_{book}").alias(book) for book in changes], "book", "change")
+        aggregate(ledger.dated_movements(tables, month), LOCATION_KEY, **changes)
+        .unpivot(list(LOCATION_KEY), per_book, "book", "change")
         .where("change IS NOT NULL")
     )
-    opened = normalize_keys(
-        in_period(in_scope(tables["part_openings"], {"book": list(changes)}), day_in_month)
-    )
+    books = in_scope(tables["part_openings"], {"book": list(BOOK_CHANGES)})
+    opened = normalize_keys(in_period(books, day_in_month))
     entries = (
-        combine_ledgers(moved, opened.where(ledger.HAS_KEY))
+        union_all(moved, opened.where(ledger.HAS_KEY))
         .where(f"book <> '{WAREHOUSE}' OR warehouse IS NOT NULL")
         .withColumn("warehouse", F.expr(f"if(book = '{WAREHOUSE}', warehouse, NULL)"))
     )

@@ -53,9 +53,8 @@ def warehouse_pivot(spark: SparkSession, source: str | Tables, run: Run = STANDA
 def part_status(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """Whether each master row is obsolete, dead stock, stopped or in use."""
     master = normalize_keys(open_tables(spark, source)["part_master"])
-    return master.select(
-        *PART_KEY, labels.part_status("status_code", "stop_ymd", run.day).alias("part_status")
-    )
+    status = labels.part_status("status_code", "stop_ymd", run.day)
+    return master.select(*PART_KEY, status.alias("part_status"))
 
 
 def attach_valid_version(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:

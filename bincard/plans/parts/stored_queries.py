@@ -5,22 +5,29 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bincard.operators.aggregates import combine_ledgers
-from bincard.operators.cleaning import normalize_keys
+from bincard.operators.aggregates import union_all
 from bincard.periods import Period, ym, ymd
 from bincard.sources.statements import bound_query
 from bincard.sources.tables import TableMap
 
+# The tests on bare columns are implied by those on trimmed ones; they are there to reach the scan.
 PERIOD_BALANCES = """
     WITH moved AS (
-        SELECT part_no, cm, sum(if(ledger = 'RECEIPT', qty, -qty)) AS change
+        SELECT trim(part_no) AS part_no, trim(cm) AS cm,
+               sum(CASE trim(ledger) WHEN 'RECEIPT' THEN qty WHEN 'ISSUE' THEN -qty END) AS change
         FROM {part_movements}
-        WHERE ledger IN ('RECEIPT', 'ISSUE') AND part_no <> '' AND move_ymd BETWEEN :start_ymd AND :run_ymd
-        GROUP BY part_no, cm
+        WHERE (move_ymd < '0' OR move_ymd BETWEEN :start_ymd AND :run_ymd || '0')
+          AND trim(move_ymd) BETWEEN :start_ymd AND :run_ymd AND trim(part_no) <> ''
+        GROUP BY ALL
+    ),
+    listed AS (
+        SELECT trim(part_no) AS part_no, trim(cm) AS cm, opening_qty
+        FROM {part_openings}
+        WHERE (ym < '0' OR ym BETWEEN :ym AND :ym || '0')
+          AND trim(ym) = :ym AND trim(book) = 'TOTAL' AND cm IS NOT NULL
     )
     SELECT part_no, cm, CAST(opening_qty + coalesce(change, 0) AS decimal(28, 4)) AS balance
-    FROM {part_openings} LEFT JOIN moved USING (part_no, cm)
-    WHERE book = 'TOTAL' AND ym = :ym AND cm IS NOT NULL
+    FROM listed LEFT JOIN moved USING (part_no, cm)
 """
 
 
@@ -30,10 +37,8 @@ def period_parameters(period: Period) -> dict[str, str]:
 
 def period_balances(tables: TableMap, parameter_sets: Sequence[Mapping[str, str]]) -> DataFrame:
     """Each listed part's balance for every set of ``ym``, ``start_ymd`` and ``run_ymd``, numbered from 1."""
-    trimmed = {name: normalize_keys(tables[name]) for name in ("part_openings", "part_movements")}
-    return combine_ledgers(
-        *(
-            bound_query(PERIOD_BALANCES, parameters, trimmed).select(F.lit(number).alias("set_no"), "*")
-            for number, parameters in enumerate(parameter_sets, start=1)
-        )
-    )
+    results = [
+        bound_query(PERIOD_BALANCES, parameters, tables).select(F.lit(number).alias("set_no"), "*")
+        for number, parameters in enumerate(parameter_sets, start=1)
+    ]
+    return union_all(*results)

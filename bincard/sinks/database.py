@@ -98,9 +98,8 @@ class DatabaseTable:
         # For either case, the staged column that fills each column of the table.
         given = {name: name for name in updates.columns}
         inserted = given | {name: f"new_{name}" for name in on_insert}
-        updated = {name: name for name in given if name not in keys} | {
-            name: f"set_{name}" for name in on_update
-        }
+        updated = {name: name for name in given if name not in keys}
+        updated |= {name: f"set_{name}" for name in on_update}
         rows = updates.withColumns(
             {updated[name]: value for name, value in on_update.items()}
             | {inserted[name]: value for name, value in on_insert.items()}

@@ -35,9 +35,7 @@ class Layout:
         return rows.selectExpr(*typed, *extra)
 
     def no_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.sql(
-            f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{self.columns}>) AS blank) LIMIT 0"
-        )
+        return spark.sql(f"SELECT CAST(NULL AS struct<{self.columns}>) AS blank").select("blank.*").limit(0)
 
     def reject_rules(self, given: Collection[str]) -> dict[str, Column]:
         """By reason, the conditions under which a row with the ``given`` columns cannot be written."""

@@ -45,21 +45,16 @@ class PartitionedTable:
         written = Observation()
         partitions = F.collect_set(self.layout.keys[0]).cast("array<string>").alias("partitions")
         rows = self.layout.conform(rows).observe(written, partitions, F.count("*").alias("rows"))
-        self._writer(rows).mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).save(self.folder.path)
+        self._writer(rows).save(self.folder.path, mode="overwrite", partitionOverwriteMode="dynamic")
         self.clear(set(map(str, clearing)) - set(written.get["partitions"]))
         return written.get["rows"]
 
     def clear(self, values: Collection) -> None:
         """Overwrite the partitions with these values of the first key with no rows."""
         key, *inner_keys = self.layout.keys
-        for name in (f"{key}={value}" for value in values):
-            if name in self.folder:
-                writer = self.layout.no_rows(self.folder.spark).drop(key).write.partitionBy(*inner_keys)
-                writer.option("partitionOverwriteMode", "static").parquet(
-                    (self.folder / name).path, "overwrite"
-                )
+        for name in filter(self.folder.holds, (f"{key}={value}" for value in values)):
+            writer = self.layout.no_rows(self.folder.spark).drop(key).write.partitionBy(*inner_keys)
+            writer.save((self.folder / name).path, "parquet", "overwrite", partitionOverwriteMode="static")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").partitionBy(*self.layout.keys)

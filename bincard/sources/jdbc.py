@@ -130,9 +130,8 @@ class JdbcSource:
     splits: int = 8
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return jdbc_scan(
-            spark, self.database, self.table, self.query, self.split_on, self.splits
-        ).select(*schema.names)
+        rows = jdbc_scan(spark, self.database, self.table, self.query, self.split_on, self.splits)
+        return rows.select(*schema.names)
 
     def stored_schema(self, spark: SparkSession, schema: StructType) -> StructType:
         return jdbc_scan(spark, self.database, self.table, self.query).schema

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bincard.files import Folder
 from bincard.sources.schemas import SCHEMAS, schema_differences
 
 TableMap = Mapping[str, DataFrame]
@@ -105,7 +106,7 @@ class Tables(Mapping[str, DataFrame]):
         return len(self._sources)
 
     def streams(self, *names: str) -> dict[str, DataFrame]:
-        """The named tables as streams of the files that arrive in their folders."""
+        """The named tables as streams of arriving files. Files that are already there are verified."""
         return {name: self._stream(name) for name in names}
 
     def verify(self, *names: str) -> None:
@@ -124,8 +125,11 @@ class Tables(Mapping[str, DataFrame]):
 
     def _stream(self, name: str) -> DataFrame:
         sources = self._held_in(name)
-        if not all(isinstance(source, FileSource) for source in sources):
-            raise SourceError(f"{name}: only files can be read as a stream")
+        inboxes = [Folder(self.spark, source.path) for source in sources if isinstance(source, FileSource)]
+        if len(inboxes) < len(sources) or not all(inbox.exists() for inbox in inboxes):
+            raise SourceError(f"{name}: only a folder that files arrive in can be read as a stream")
+        if all(inbox.last_name("[^._]*") for inbox in inboxes):
+            self.verify(name)
         parts = [source.read_stream(self.spark, _declared(name)) for source in sources]
         return reduce(DataFrame.unionByName, parts)
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bincard.codes import DELIVERY_KEY
 from bincard.functions.dates import day_of
 from bincard.functions.quantities import roll_forward, total
-from bincard.operators.aggregates import aggregate, combine_ledgers, distinct_rows
+from bincard.operators.aggregates import aggregate, distinct_rows, union_all
 from bincard.operators.joins import lookup, sum_per_model
 from bincard.periods import Period, ymd
 from bincard.plans import goods_ledger as ledger
@@ -63,12 +63,13 @@ def stream_goods_inventory(
             else:
                 table.exchange(table.read(), stock)
 
-    shipped = distinct_rows(ledger.loads(arriving, month), DELIVERY_KEY).join(
-        ledger.picks(tables), list(DELIVERY_KEY)
-    )
-    moves = combine_ledgers(ledger.pallet_moves(arriving, month, company), shipped)
+    first_loads = distinct_rows(ledger.loads(arriving, month), DELIVERY_KEY)
+    shipped = first_loads.join(ledger.picks(tables), list(DELIVERY_KEY))
     totals = aggregate(
-        moves, ["model"], net_in_qty=total(ledger.PALLET_CHANGE), shipped_qty=total("picked_qty")
+        union_all(ledger.pallet_moves(arriving, month, company), shipped),
+        ["model"],
+        net_in_qty=total(ledger.PALLET_CHANGE),
+        shipped_qty=total("picked_qty"),
     )
     return start(totals, update, store, f"{GOODS_INVENTORY.name}_{ymd(run_date)}", every)
 
@@ -83,7 +84,7 @@ def stream_overdue_deliveries(
     """
     arriving, table = tables.streams("delivery_headers", "delivery_loads"), store.keyed(OVERDUE_DELIVERIES)
     deliveries = aggregate(
-        combine_ledgers(ledger.due_times(arriving, company), ledger.loads(arriving)),
+        union_all(ledger.due_times(arriving, company), ledger.loads(arriving)),
         DELIVERY_KEY,
         due_date=day_of(F.min("due_at")),
         first_loaded_at=F.min("loaded_at"),
@@ -115,7 +116,7 @@ def stream_loading_sessions(
     def extend(batch: DataFrame, number: int) -> None:
         if number > table.progress.get("batch", -1):
             old = lookup(table.read(), distinct_rows(batch, DELIVERY_KEY), DELIVERY_KEY, "left_semi")
-            pieces = combine_ledgers(old, session_pieces(batch, gap))
+            pieces = union_all(old, session_pieces(batch, gap))
             table.exchange(old, merge_sessions(pieces, gap), progress={"batch": number})
 
     return start(ledger.loads(tables.streams("delivery_loads")), extend, store, LOADING_SESSIONS.name, every)

@@ -74,7 +74,7 @@ def stream_current_stock(
         with computed_once(batch) as moved:
             parts = lookup(listed, moved, PART_KEY, "inner" if number else "left")
             balances = parts.withColumn("balance", roll_forward("opening_qty", "received_qty", "issued_qty"))
-            store_inventories(inventories(balances, include_zero), store, run_date, run_ts or datetime.now())
+            store_inventories(inventories(balances, include_zero), store, run_ts or datetime.now())
 
     totals = ledger_totals(tables.streams("part_movements"), run_date, ["received_qty", "issued_qty"])
     return start(totals, refresh, store, f"current_stock_{ymd(run_date)}", every)
@@ -98,20 +98,21 @@ def stream_distinct_postings(tables: Tables, store: Store, every: str | None = N
     """Append each posting to ``distinct_postings`` once, however often and however late it is sent again.
 
     Remembering every posting as streaming state would hold the whole ledger a second time. But all
-    copies share their posting day, so a batch only has to be compared with the stored days that it
-    touches. That comparison also makes a repeated batch add nothing.
+    copies share their posting time, so a batch only has to be compared with the stored rows of its
+    own days and times. That comparison also makes a repeated batch add nothing.
     """
     table = store.partitioned(DISTINCT_POSTINGS)
 
     def land(batch: DataFrame, _: int) -> None:
         (days,) = batch.agg(F.collect_set("posted_date")).first()
-        stored = table.read().where(F.col("posted_date").isin(days))
-        append_rows(batch.distinct().subtract(stored).hint("rebalance", "posted_date"), table)
+        same_days = table.read().where(F.col("posted_date").isin(days))
+        stored = lookup(same_days, batch.select("posted_at").distinct(), ["posted_at"], "left_semi")
+        new = batch.distinct().subtract(stored.select(*batch.columns))
+        append_rows(new.hint("rebalance", "posted_date"), table)
 
-    postings = ledger.movements(tables.streams("part_movements")).withColumn(
-        "posted_date", day_of("posted_at")
-    )
-    return start(DISTINCT_POSTINGS.conform(postings), land, store, DISTINCT_POSTINGS.name, every)
+    postings = ledger.movements(tables.streams("part_movements"))
+    dated = postings.withColumn("posted_date", day_of("posted_at"))
+    return start(dated, land, store, DISTINCT_POSTINGS.name, every)
 
 
 def stream_shortage_alerts(
@@ -134,9 +135,8 @@ def stream_shortage_alerts(
         arrived = aggregate(batch, [*PART_KEY, "posted_at"], change=total(ledger.STOCK_CHANGE))
         if steps.replace(stamp_rows(arrived, {"batch": number})):
             known = steps.read()
-            alerts.exchange(
-                *revised_alerts(alerts.read(), known, known.where(F.col("batch") == number), openings)
-            )
+            old, new = revised_alerts(alerts.read(), known, known.where(F.col("batch") == number), openings)
+            alerts.exchange(old, new)
 
     postings = ledger.dated_movements(tables.streams("part_movements"), month, STOCK_LEDGERS)
     return start(postings, revise, store, alerts.layout.name, every)

@@ -17,7 +17,7 @@ from bincard.operators.graph import connected_components, shortest_hops
 from bincard.operators.overlap import overlap_links
 from bincard.operators.running import lower_median, running, weight_above
 from bincard.operators.sampling import stratified_sample
-from tests.support import assert_same, frame, rows_of
+from tests.support import assert_same, configured, frame, rows_of
 
 EDGES = "source string, target string"
 
@@ -167,7 +167,9 @@ def test_allocation_equals_serving_one_by_one(spark, one_by_one):
             rows.append((model, turn, demand, Decimal(stock)))
             expected.append((model, turn, reserved, left))
     demands = frame(spark, "model string, turn int, demand_qty decimal(28,4), stock_qty decimal(28,4)", rows)
-    served = reserve_in_order(demands, "model", ["turn"], one_by_one)
+    # Without coalescing, each model's demands span several blocks.
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        served = reserve_in_order(demands, "model", ["turn"], one_by_one)
     assert rows_of(served, "model", "turn", "reserved", "left_qty") == sorted(expected)
 
 

@@ -119,5 +119,5 @@ def test_an_existing_table_keeps_its_names_and_refuses_only_the_rows_that_do_not
         ("P", "A", 7, "LINE 1", AT, "top"),
         ("Q", "A", 8, "PART SUPPLY", None, None),
     ]
-    assert (outcome.written, outcome.rejected) == (2, {("2024-03-20", "long_part_no"): 1})
+    assert (outcome.written, outcome.rejected) == (2, {("20240320T060000", "long_part_no"): 1})
     assert rows_of(store.partitioned(PART_STOCK_CURRENT_REJECTED).read(), "part_no") == [("too long",)]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bincard.catalog import with_shared_views
+from bincard.catalog import definition
 from bincard.plans.estimates import reports
 from bincard.plans.estimates.sketches import approx_active_parts, approx_busiest_parts
 from bincard.plans.planning.reports import cycle_count_sample
@@ -114,24 +114,10 @@ def test_the_count_sample_takes_a_twentieth_of_each_warehouse(spark, folder):
 
 
 KNOWN_COLUMNS = {
-    reports.part_demand_forecast: """
-        SELECT part_no, cm,
-               coalesce(sum(qty) FILTER (move_ymd BETWEEN '20240304' AND '20240317'), 0) AS naive_qty,
-               coalesce(sum(qty) FILTER (move_ymd > '20240317'), 0) AS actual_qty
-        FROM usage GROUP BY ALL HAVING min(move_ymd) <= '20240317'""",
-    reports.stockout_risk: """
-        SELECT part_no, cm, max(balance) FILTER (day = DATE '2024-03-17') AS balance,
-               bool_or(balance < 0) AS went_short
-        FROM daily_balances WHERE day >= DATE '2024-03-17' GROUP BY part_no, cm
-        HAVING max(daily_balances.balance) FILTER (day = DATE '2024-03-17') > 0""",
-    reports.late_loading_risk: """
-        SELECT invoice_no, order_no, due_date, coalesce(first_loaded_at::DATE > due_date, true) AS was_late
-        FROM deliveries LEFT JOIN first_loads USING (invoice_no, order_no)
-        WHERE strftime(due_date, '%Y%m') = '202403'""",
-    reports.part_usage_segments: """
-        SELECT part_no, cm, ln(sum(qty)) AS log_qty, ln(count(DISTINCT move_date)) AS log_days,
-               sum(qty::DOUBLE * (move_date - DATE '2024-01-01')) / sum(qty) AS mean_day
-        FROM usage GROUP BY ALL""",
+    reports.part_demand_forecast: "usage_around_forecast",
+    reports.stockout_risk: "stockout_outcomes",
+    reports.late_loading_risk: "late_loading_outcomes",
+    reports.part_usage_segments: "usage_features",
 }
 
 
@@ -139,7 +125,7 @@ KNOWN_COLUMNS = {
 def test_models_score_the_right_rows(spark, awkward_folder, report):
     scored = report(spark, awkward_folder)
     learned = scored.columns[-1]
-    assert_same(scored.drop(learned), run_sql(awkward_folder, with_shared_views(KNOWN_COLUMNS[report])))
+    assert_same(scored.drop(learned), run_sql(awkward_folder, definition(report, KNOWN_COLUMNS[report])))
     highest = {"risk": 1, "segment": 5, "forecast_qty": 1e300}[learned]
     assert all(0 <= value <= highest for (value,) in rows_of(scored, learned))
 

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 
 from bincard.periods import Period
 from bincard.plans.audits import reports
-from bincard.plans.audits.discrepancies import CAUSES, explain_stock_discrepancies
+from bincard.plans.audits.discrepancies import ALL_CAUSES, explain_stock_discrepancies
 from bincard.plans.audits.suspicion import suspicious_posting_scores
 from tests.support import move, opening, rows_of, trimmed_rows
 
@@ -94,7 +94,7 @@ def test_carry_over_differences_are_traced_to_their_postings(given):
     assert {row[0]: row[1:] for row in found} == {
         "late": ("explained", "late", 0, None),
         "doubled": ("explained", "doubled", 0, None),
-        "both": ("explained", "late + doubled", 0, None),
+        "both": ("explained", "doubled + late", 0, None),
         "one of two": ("explained", "late", 0, 7),
         "misdated": ("explained", "misdated", 0, None),
         "unkeyed": ("explained", "unkeyed", 0, None),
@@ -106,10 +106,8 @@ def test_carry_over_differences_are_traced_to_their_postings(given):
 
 
 def test_count_differences_are_traced_within_their_warehouse(given):
-    counted = [
-        opening(50, book="WAREHOUSE", warehouse=place, count_text=count)
-        for place, count in [("W1", "40"), ("W2", "43"), ("W3", "?")]
-    ]
+    counts = {"W1": "40", "W2": "43", "W3": "?", "W4": "-50"}
+    counted = [opening(50, book="WAREHOUSE", warehouse=at, count_text=text) for at, text in counts.items()]
     moves = [
         move("ISSUE", "20240210", 3, warehouse="w1", slip_no=1, posted_at="2024-02-10"),
         move("EXTRA", "20240229", 7, warehouse="W1", slip_no=2, posted_at="2024-03-01"),
@@ -118,6 +116,7 @@ def test_count_differences_are_traced_within_their_warehouse(given):
     assert rows_of(found, "kind", "ym", "warehouse", "verdict", "causes") == [
         ("count", "202402", "W1", "explained", "late + misplaced"),
         ("count", "202402", "W2", "unexplained", ""),
+        ("count", "202402", "W4", "explained", "sign"),
     ]
 
 
@@ -125,7 +124,9 @@ def test_every_difference_is_accounted_for_once(spark, awkward_folder):
     found = reports.explain_stock_discrepancies(spark, awkward_folder)
     rows = found.collect()
     assert len({row[:5] for row in rows}) == len(rows)
-    assert all(row.difference == sum(row[f"{name}_qty"] for name in [*CAUSES, "residual"]) for row in rows)
+    assert all(
+        row.difference == sum(row[f"{name}_qty"] for name in [*ALL_CAUSES, "residual"]) for row in rows
+    )
     assert all(abs(row.residual_qty) <= abs(row.difference) for row in rows)
     carried = reports.opening_continuity(spark, awkward_folder).where("finding = 'differs'")
     columns = ["ym", "part_no", "cm", "difference"]

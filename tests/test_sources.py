@@ -76,7 +76,7 @@ def test_a_block_discards_its_own_scratch_tables_only(spark):
     earlier = materialize(spark.range(3))
     with discarding_scratch():
         (file, *_) = materialize(spark.range(3)).inputFiles()
-    assert not Folder(spark, file).exists()
+    assert not Folder(spark, file.rpartition("/")[0]).exists()
     assert earlier.count() == 3
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bincard.jobs.current import refresh_current_stock
 from bincard.jobs.layouts import PART_STOCK_CURRENT
+from bincard.operators import skew
 from bincard.plans.goods.stock import with_known_stock
 from bincard.plans.goods_ledger import products
 from bincard.plans.parts.current import current_stock
@@ -152,7 +153,8 @@ def test_each_posting_is_stored_once(awkward_folder, store, replay):
     ) == sorted_rows(set(sent))
 
 
-def test_alerts_follow_posting_order_and_not_arrival_order(awkward_folder, store, replay):
+def test_alerts_follow_posting_order_and_not_arrival_order(awkward_folder, store, replay, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 10)
     replay(parts.stream_shortage_alerts, ["part_movements"], DAY)
     openings, steps = defaultdict(list), defaultdict(lambda: defaultdict(Decimal))
     for row in trimmed_rows(awkward_folder, "part_openings"):
