@@ -26,6 +26,9 @@ WAREHOUSE_COLUMNS = {
     "WE": "whe",
 }
 
+# Stock here awaits inspection and cannot be used.
+INSPECTION_WAREHOUSE = "QC"
+
 # Status codes of part_master, their labels, and the flag of a unit version that no job uses.
 OBSOLETE, DEAD_STOCK, STOPPED = "1", "2", "3"
 STATUS_LABELS = {OBSOLETE: "OBSOLETE", DEAD_STOCK: "DEAD STOCK", STOPPED: "NOT USE"}

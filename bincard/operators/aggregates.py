@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bincard.codes import EXTRA, ISSUE, PART_KEY, WAREHOUSE_COLUMNS
 from bincard.functions.dates import day_of, ymd_text
-from bincard.functions.quantities import amount, total_or_null
+from bincard.functions.quantities import total_or_null
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str | Column], /, **measures: Column) -> DataFrame:
@@ -30,8 +30,7 @@ def sum_by_day(
 
 def warehouse_columns(codes: Mapping[str, str] = WAREHOUSE_COLUMNS) -> dict[str, Column]:
     """Aggregates that add up ``balance`` for one warehouse each; null where it has no balance."""
-    warehouse, balance = F.col("warehouse"), F.col("balance")
-    return {name: amount(F.sum(F.when(warehouse == code, balance))) for code, name in codes.items()}
+    return {name: total_or_null("balance", f"warehouse = {code!r}") for code, name in codes.items()}
 
 
 def warehouse_pivot(balances: DataFrame, codes: Mapping[str, str] = WAREHOUSE_COLUMNS) -> DataFrame:

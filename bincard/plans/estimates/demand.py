@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bincard.codes import DELIVERY_KEY, DETAIL, PART_KEY
@@ -15,7 +15,7 @@ from bincard.operators.joins import lookup
 from bincard.periods import Period
 from bincard.plans import goods_ledger
 from bincard.plans.estimates.regression import fit_linear
-from bincard.plans.part_ledger import usage
+from bincard.plans.planning.usage import weekly_usage
 from bincard.scratch import materialize
 from bincard.sources.tables import TableMap
 
@@ -63,8 +63,7 @@ def _usage_around(tables: TableMap, first_day: date, origins: list[int]) -> Data
     Every sum is taken in decimals, so it does not depend on the order of the rows.
     """
     days = Period(first_day, first_day + timedelta(weeks=max(origins) + HORIZON_WEEKS, days=-1))
-    week = weeks_since(first_day, "move_date").alias("week")
-    weekly = aggregate(usage(tables, days), [*PART_KEY, week], qty=total("qty"))
+    weekly = weekly_usage(tables, days)
     past = "week < origin"
     weight = f"(1 - {FADING}) * pow({FADING}, origin - 1 - week) / (1 - pow({FADING}, origin))"
     views = aggregate(
@@ -82,6 +81,36 @@ def _usage_around(tables: TableMap, first_day: date, origins: list[int]) -> Data
     return views.where("active_weeks > 0")
 
 
+def usage_level_shifts(
+    tables: TableMap, history: Period, min_weeks: int = 3, min_explained: float = 0.75
+) -> DataFrame:
+    """Parts whose weekly usage stepped up or down, so that averages over the whole history mislead.
+
+    Every Monday with ``min_weeks`` whole weeks on either side is tried as the step. The best one is
+    reported if the two levels explain at least ``min_explained`` of the variance of log usage.
+    """
+    weeks = history.whole_weeks()
+    count = weeks.length // 7
+    if count < 2 * min_weeks:
+        raise ValueError(f"{count} weeks leave no {min_weeks} on either side of a step")
+    weekly = weekly_usage(tables, weeks).repartition(*PART_KEY).withColumn("level", F.log1p("qty"))
+    splits = aggregate(
+        weekly.withColumn("cut", F.expr(f"explode(sequence({min_weeks}, {count - min_weeks}))")),
+        [*PART_KEY, "cut"],
+        week_qty_before=ratio(total("qty", "week < cut"), "cut"),
+        week_qty_after=ratio(total("qty", "week >= cut"), count - F.col("cut")),
+        step=F.expr(f"sum(if(week < cut, -level / cut, level / ({count} - cut)))"),
+        scatter=scatter_with_zeros("level", count),
+    )
+    explained = ratio(F.expr(f"step * step * cut * ({count} - cut) / {count}"), "scatter")
+    # Rounding keeps floating noise from deciding between equally good steps.
+    clear = splits.withColumn("explained", explained).where(F.round("explained", 9) >= min_explained)
+    best_first = Window.partitionBy(*PART_KEY).orderBy(F.round("explained", 9).desc(), "cut")
+    best = clear.withColumn("place", F.row_number().over(best_first)).where("place = 1")
+    shift_date = F.date_add(F.lit(weeks.first), F.col("cut") * 7).alias("shift_date")
+    return best.select(*PART_KEY, shift_date, "week_qty_before", "week_qty_after", "explained")
+
+
 def model_shipment_trends(tables: TableMap, period: Period) -> DataFrame:
     """The least-squares line through each model's shipments in the period's whole weeks, and its next value.
 

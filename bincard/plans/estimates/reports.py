@@ -34,6 +34,11 @@ def part_demand_forecast(spark: SparkSession, source: str | Tables, run: Run = S
     return demand.part_demand_forecast(open_tables(spark, source), _history(run))
 
 
+def usage_level_shifts(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Parts whose weekly usage has stepped up or down, with the week of the step."""
+    return demand.usage_level_shifts(open_tables(spark, source), _history(run))
+
+
 def model_shipment_trends(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """The trend of each model's weekly shipments over the quarter."""
     return demand.model_shipment_trends(open_tables(spark, source), run.quarter)

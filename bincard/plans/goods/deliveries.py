@@ -12,7 +12,7 @@ from bincard.functions.quantities import amount, ratio, total
 from bincard.operators.aggregates import aggregate
 from bincard.operators.allocation import reserve_in_order
 from bincard.operators.filters import as_of, in_month
-from bincard.operators.joins import lookup, sum_per_model
+from bincard.operators.joins import attach_movements, lookup, sum_per_model
 from bincard.periods import Period
 from bincard.plans import goods_ledger as ledger
 from bincard.plans.goods.stock import with_known_stock
@@ -46,10 +46,8 @@ def delivery_service_levels(tables: TableMap, company: str) -> DataFrame:
     return weeks.withColumn("fill_rate", ratio("picked_qty", "ordered_qty"))
 
 
-def goods_shortage_warnings(
-    tables: TableMap, run_date: date, company: str, sites: Collection[str]
-) -> DataFrame:
-    """Models whose stock cannot cover their open deliveries, with the first due day that falls short.
+def _open_demand(tables: TableMap, run_date: date, company: str) -> DataFrame:
+    """``demand_qty`` of the open deliveries per model and ``due_date``.
 
     A delivery is open if it is due in the run month or later and has no load up to the run day.
     """
@@ -57,8 +55,27 @@ def goods_shortage_warnings(
     begun = as_of(ledger.first_loads(tables), "first_loaded_at", run_date)
     still_open = due.join(begun, list(DELIVERY_KEY), "left_anti")
     wanted = lookup(ledger.demands(tables), still_open, DELIVERY_KEY, "inner")
-    daily = aggregate(wanted, ["model", day_of("due_at").alias("due_date")], demand_qty=total("demand_qty"))
+    return aggregate(wanted, ["model", day_of("due_at").alias("due_date")], demand_qty=total("demand_qty"))
+
+
+def available_to_promise(tables: TableMap, run_date: date, company: str, sites: Collection[str]) -> DataFrame:
+    """The units of each active model that sales can promise at once without shorting an open delivery."""
+    committed = aggregate(
+        _open_demand(tables, run_date, company),
+        ["model"],
+        due_qty=total("demand_qty", f"due_date <= DATE '{run_date}'"),
+        upcoming_qty=total("demand_qty", f"due_date > DATE '{run_date}'"),
+    )
+    in_stock = with_known_stock(ledger.products(tables).select("model"), tables, run_date, company, sites)
+    available = amount(F.expr("greatest(inventory - due_qty - upcoming_qty, 0)"))
+    return attach_movements(in_stock, committed, ["model"]).withColumn("available_qty", available)
+
 
+def goods_shortage_warnings(
+    tables: TableMap, run_date: date, company: str, sites: Collection[str]
+) -> DataFrame:
+    """Models whose stock cannot cover their open deliveries, with the first due day that falls short."""
+    daily = _open_demand(tables, run_date, company)
     so_far = F.sum("demand_qty").over(Window.partitionBy("model").orderBy("due_date"))
     covered = with_known_stock(daily, tables, run_date, company, sites).withColumn("demand_so_far", so_far)
     models = aggregate(

@@ -67,6 +67,11 @@ def goods_shortage_warnings(spark: SparkSession, source: str | Tables, run: Run
     return deliveries.goods_shortage_warnings(open_tables(spark, source), run.day, run.company, run.sites)
 
 
+def available_to_promise(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """The units of each model that are still free to promise after all open deliveries."""
+    return deliveries.available_to_promise(open_tables(spark, source), run.day, run.company, run.sites)
+
+
 def allocate_stock_to_orders(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """Which of the month's deliveries the opening stock serves, in due order."""
     return deliveries.allocate_stock_to_orders(open_tables(spark, source), run.day, run.company, run.sites)

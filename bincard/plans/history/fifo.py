@@ -2,12 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bincard.codes import PART_KEY, RECEIPT, STOCK_LEDGERS
 from bincard.functions.quantities import amount, or_zero, total
 from bincard.operators.aggregates import aggregate, union_all
+from bincard.operators.matching import match_in_order
 from bincard.periods import Period
 from bincard.plans import part_ledger as ledger
 from bincard.sources.tables import TableMap
@@ -42,9 +43,7 @@ def fifo_stock_aging(tables: TableMap, run_date: date) -> DataFrame:
 def fifo_issue_matching(tables: TableMap, days: Period) -> DataFrame:
     """Which day's receipts each day's issues consumed; ``receipt_date`` is null where supply runs out.
 
-    The first month's opening is the oldest supply, dated the day before that month. Supply and
-    issues are each laid end to end on one scale of quantity. Every piece between two neighbouring
-    ends belongs to exactly one receipt day and one issue day, so sorting the ends replaces a join.
+    The first month's opening is the oldest supply, dated the day before that month.
     """
     days = days.from_month_start()
     carried_over = ledger.opening_entries(tables, Period.month_of(days.first)).where("opening_qty > 0")
@@ -55,14 +54,5 @@ def fifo_issue_matching(tables: TableMap, days: Period) -> DataFrame:
     daily = aggregate(
         entries, [*PART_KEY, "ledger", "move_date"], qty=F.ifnull(F.max("opening_qty"), total("qty"))
     )
-
-    end = F.sum("qty").over(Window.partitionBy(*PART_KEY, "ledger").orderBy("move_date"))
-    downwards = Window.partitionBy(*PART_KEY).orderBy(F.desc("end"))
-    ends = daily.repartition(*PART_KEY).withColumn("end", amount(end))
-    pieces = ends.select(
-        *PART_KEY,
-        F.expr(f"min(if({ledger.IS_ISSUE}, move_date, NULL))").over(downwards).alias("issue_date"),
-        F.expr(f"min(if({ledger.IS_RECEIPT}, move_date, NULL))").over(downwards).alias("receipt_date"),
-        amount(F.col("end") - or_zero(F.lead("end").over(downwards))).alias("qty"),
-    )
-    return pieces.where("issue_date IS NOT NULL AND qty > 0")
+    matches = match_in_order(daily, PART_KEY, is_demand=F.expr(ledger.IS_ISSUE), turn=F.col("move_date"))
+    return matches.withColumnsRenamed({"demand": "issue_date", "supply": "receipt_date"})

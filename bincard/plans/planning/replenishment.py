@@ -61,9 +61,7 @@ def vendor_order_proposals(tables: TableMap, run_date: date, cover_days: int = 1
     remainder, since a third of 9 must be 3 and not the ceiling of 3.0000001.
     """
     needs = _stock_and_issues(tables, run_date, cover_days).where("issued > balance")
-    in_force = shares_on(tables["supplier_shares"], run_date).where("ratio > 0")
-    vendors = sum_by(in_force, [*BUYING_KEY, "vendor_code"], ["ratio"])
-    shares = lookup(vendors, aggregate(vendors, BUYING_KEY, all_ratios=total("ratio")), BUYING_KEY)
+    shares = _vendor_shares(tables, run_date)
     orders = lookup(needs.withColumn("need_qty", amount(F.expr("issued - balance"))), shares, BUYING_KEY)
 
     portion = F.col("need_qty") * F.ifnull(smallest_units("ratio"), F.lit(1))
@@ -71,3 +69,29 @@ def vendor_order_proposals(tables: TableMap, run_date: date, cover_days: int = 1
     remainder = portion % whole
     order_qty = amount((portion - remainder) / whole + (remainder > 0).cast("int")).alias("order_qty")
     return orders.select(*PART_KEY, "vendor_code", "need_qty", order_qty)
+
+
+def vendor_exposure(tables: TableMap, run_date: date, outage_days: int = 14) -> DataFrame:
+    """What would happen if a vendor stopped delivering on the run day.
+
+    Of the parts in use that it supplies: how many have no other vendor, how many of those would run
+    out within ``outage_days``, and after how many days the first would.
+    """
+    in_use = _stock_and_issues(tables, run_date, RATE_DAYS).where("issued > 0")
+    sole_source = "ratio = all_ratios"
+    cover_days = F.greatest(ratio(F.col("balance") * RATE_DAYS, "issued"), F.lit(0.0))
+    return aggregate(
+        lookup(in_use, _vendor_shares(tables, run_date), BUYING_KEY, "inner"),
+        ["vendor_code"],
+        used_keys=F.count("*"),
+        sole_source_keys=F.expr(f"count_if({sole_source})"),
+        critical_keys=F.expr(f"count_if({sole_source} AND balance * {RATE_DAYS} < issued * {outage_days})"),
+        days_to_first_stop=F.min(F.when(F.expr(sole_source), cover_days)),
+    )
+
+
+def _vendor_shares(tables: TableMap, run_date: date) -> DataFrame:
+    """Each vendor's positive ``ratio`` of a division's part, and the sum of them in ``all_ratios``."""
+    in_force = shares_on(tables["supplier_shares"], run_date).where("ratio > 0")
+    vendors = sum_by(in_force, [*BUYING_KEY, "vendor_code"], ["ratio"])
+    return lookup(vendors, aggregate(vendors, BUYING_KEY, all_ratios=total("ratio")), BUYING_KEY)

@@ -34,13 +34,18 @@ def daily_usage(tables: TableMap, days: Period) -> DataFrame:
     return aggregate(usage(tables, days), [*PART_KEY, day], qty=total("qty"))
 
 
+def weekly_usage(tables: TableMap, weeks: Period) -> DataFrame:
+    """``qty`` used and ``picks`` made per part and ``week``, which counts from 0."""
+    week = weeks_since(weeks.first, "move_date").alias("week")
+    return aggregate(usage(tables, weeks), [*PART_KEY, week], picks=F.count("*"), qty=total("qty"))
+
+
 def abc_xyz_classes(tables: TableMap, period: Period) -> DataFrame:
     """Class parts by how often they are picked (ABC) and how steady their usage is over whole weeks (XYZ)."""
     weeks = period.whole_weeks()
     count = weeks.length // 7
-    week = weeks_since(weeks.first, "move_date").alias("week")
     parts = aggregate(
-        aggregate(usage(tables, weeks), [*PART_KEY, week], picks=F.count("*"), qty=total("qty")),
+        weekly_usage(tables, weeks),
         PART_KEY,
         picks=F.sum("picks"),
         variation=F.sqrt(scatter_with_zeros("qty", count) * count) / F.sum("qty"),

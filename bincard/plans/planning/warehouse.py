@@ -1,4 +1,4 @@
-"""Planning the work in the warehouses: what to store together, and what to count."""
+"""Planning the work in the warehouses: what to store together, what to move and what to count."""
 
 from datetime import date
 from fractions import Fraction
@@ -6,15 +6,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bincard.codes import ISSUE, PART_KEY
-from bincard.functions.quantities import ratio
-from bincard.operators.aggregates import aggregate, distinct_rows
+from bincard.codes import INSPECTION_WAREHOUSE, ISSUE, LOCATION_KEY, PART_KEY
+from bincard.functions.quantities import ratio, total
+from bincard.operators.aggregates import aggregate, distinct_rows, union_all
+from bincard.operators.filters import nonzero_balances
 from bincard.operators.graph import connected_components
 from bincard.operators.joins import lookup
+from bincard.operators.matching import match_in_order
 from bincard.operators.overlap import overlap_links
 from bincard.operators.sampling import stratified_sample
-from bincard.periods import ym
-from bincard.plans.part_ledger import movements
+from bincard.periods import Period, ym
+from bincard.plans import part_ledger as ledger
 from bincard.plans.parts.balances import warehouse_openings
 from bincard.scratch import materialize
 from bincard.sources.tables import TableMap
@@ -28,7 +30,8 @@ def co_issue_families(
     Two parts are linked if they share ``min_slips`` slips and ``min_share`` of the slips of each.
     A family is all parts that a chain of links joins.
     """
-    issues = movements(tables, ledgers=[ISSUE]).where("qty > 0 AND slip_no IS NOT NULL AND part_no <> ''")
+    issues = ledger.movements(tables, ledgers=[ISSUE])
+    issues = issues.where("qty > 0 AND slip_no IS NOT NULL AND part_no <> ''")
     on_slips = issues.selectExpr("slip_no AS basket", "part_no AS item").distinct()
     parts, links = overlap_links(on_slips, min_slips, min_share)
     members = materialize(connected_components(links).withColumnRenamed("node", "item"))
@@ -41,6 +44,29 @@ def co_issue_families(
     )
 
 
+def warehouse_rebalancing(tables: TableMap, run_date: date) -> DataFrame:
+    """Moves that clear a part's negative warehouse balances out of its other warehouses.
+
+    The deepest shortfall is served first and from the fullest warehouse, which keeps the moves few.
+    ``from_warehouse`` is null for what the part's stock cannot cover. Stock under inspection stays put.
+    """
+    moves = ledger.dated_movements(tables, Period.month_to_date(run_date))
+    entries = union_all(moves, warehouse_openings(tables, run_date))
+    places = aggregate(
+        entries.where(~F.col("warehouse").isin("", INSPECTION_WAREHOUSE)),
+        LOCATION_KEY,
+        balance=F.max("opening_qty") + total(ledger.WAREHOUSE_CHANGE),
+    )
+    matches = match_in_order(
+        nonzero_balances(places).withColumn("qty", F.abs("balance")),
+        PART_KEY,
+        is_demand=F.col("balance") < 0,
+        turn=F.expr("struct(-qty AS smallness, warehouse)"),
+    )
+    route = ["supply.warehouse AS from_warehouse", "demand.warehouse AS to_warehouse"]
+    return matches.selectExpr(*PART_KEY, *route, "qty")
+
+
 def cycle_count_sample(
     tables: TableMap, run_date: date, one_in: int = 20, seed: int | None = None
 ) -> DataFrame:

@@ -88,5 +88,5 @@ class KeyedTable:
         return reader.parquet(*(f"{self._data.path}/{name}" for name in self._folders))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.layout.keys).orderBy(F.desc("_version")))
-        return changes.withColumn("_age", age).where("_age = 1 AND NOT _removed").drop("_age")
+        dated = changes.withColumn("_newest", F.max("_version").over(Window.partitionBy(*self.layout.keys)))
+        return dated.where("_version = _newest AND NOT _removed").drop("_newest")

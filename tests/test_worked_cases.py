@@ -1,12 +1,17 @@
 """Stock figures worked out by hand."""
 
+from datetime import date
+
 import pytest
 
+from bincard.plans.estimates.demand import usage_level_shifts
 from bincard.plans.goods.stock import active_models, goods_inventory
 from bincard.plans.goods.transfers import site_transfers
+from bincard.plans.history.fifo import fifo_issue_matching
 from bincard.plans.parts.position import part_stock_position
 from bincard.plans.planning.replenishment import vendor_order_proposals
 from bincard.plans.planning.usage import abc_xyz_classes
+from bincard.plans.planning.warehouse import warehouse_rebalancing
 from bincard.run import STANDARD_RUN
 from tests.support import COMPANY, DAY, SITES, load, move, opening, pallet, pick, product, rows_of, share
 
@@ -96,6 +101,37 @@ def test_class_limits_apply_to_exact_values(given):
     ]
 
 
+def test_issues_consume_the_oldest_supply_even_if_it_comes_later(given):
+    moves = [move("ISSUE", "20240102", 5), move("ISSUE", "20240103", 4), move("RECEIPT", "20240110", 3)]
+    tables = given(part_openings=[opening(5, ym="202401")], part_movements=moves)
+    matches = rows_of(fifo_issue_matching(tables, STANDARD_RUN.quarter), "issue_date", "receipt_date", "qty")
+    assert matches == [
+        (date(2024, 1, 2), date(2023, 12, 31), 5),
+        (date(2024, 1, 3), None, 1),
+        (date(2024, 1, 3), date(2024, 1, 10), 3),
+    ]
+
+
+def test_rebalancing_serves_the_deepest_shortfall_first_and_spares_inspection_stock(given):
+    balances = {"W1": -8, "W2": -3, "W3": 6, "WA": 4, "QC": 100}
+    tables = given(
+        part_openings=[opening(qty, book="WAREHOUSE", warehouse=at) for at, qty in balances.items()]
+    )
+    moves = rows_of(warehouse_rebalancing(tables, DAY), "to_warehouse", "from_warehouse", "qty")
+    assert moves == [("W1", "W3", 6), ("W1", "WA", 2), ("W2", None, 1), ("W2", "WA", 2)]
+
+
+def test_a_step_in_usage_is_found_and_steady_or_erratic_usage_is_not(given):
+    weeks = {"up": [10] * 8 + [40] * 5, "ended": [7] * 4, "steady": [5] * 13, "erratic": [1, 30] * 6}
+    mondays = [f"{day:%Y%m%d}" for day in STANDARD_RUN.quarter.days[::7]]
+    moves = [move("ISSUE", day, qty, part) for part in weeks for day, qty in zip(mondays, weeks[part])]
+    shifts = usage_level_shifts(given(part_movements=moves), STANDARD_RUN.quarter)
+    assert rows_of(shifts, "part_no", "shift_date", "week_qty_before", "week_qty_after") == [
+        ("ended", date(2024, 1, 29), 7, 0),
+        ("up", date(2024, 2, 26), 10, 40),
+    ]
+
+
 def test_inventory_of_one_model(given):
     book = {"company": COMPANY, "ym": "202403", "model": "M1"}
     tables = given(
