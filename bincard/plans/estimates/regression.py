@@ -18,7 +18,7 @@ def fit_linear(
     examples: DataFrame, features: Mapping[str, Column], target: Column, otherwise: Column
 ) -> Column:
     """The least-squares estimate of ``target``; ``otherwise`` if there are too few examples to learn from."""
-    if examples.limit(len(features) + 1).count() <= len(features):
+    if examples.count() <= len(features):
         return otherwise
     learner = LinearRegression(regParam=SHRINKAGE, solver="normal")
     model = learner.fit(_training_rows(examples, features, target))

@@ -105,11 +105,17 @@ def safety_stock_levels(
     levels = aggregate(
         ranked,
         PART_KEY,
-        mean_week_qty=ratio(F.expr("sum(qty * windows)"), F.lit(count)),
+        all_windows=total("qty * windows"),
         peak_week_qty=F.max("qty"),
         reorder_level=or_zero(F.expr(f"max(qty) FILTER (WHERE from_top > {uncovered})")),
     )
-    return levels.withColumn("safety_qty", F.expr("greatest(reorder_level - mean_week_qty, 0)"))
+    return levels.selectExpr(
+        *PART_KEY,
+        f"double(all_windows) / {count} AS mean_week_qty",
+        "peak_week_qty",
+        "reorder_level",
+        f"double(greatest(reorder_level * {count} - all_windows, 0)) / {count} AS safety_qty",
+    )
 
 
 def intermittent_demand_rates(tables: TableMap, days: Period, weight: float = 0.1) -> DataFrame:
