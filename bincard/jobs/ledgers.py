@@ -61,18 +61,19 @@ def advance_ledger_totals(tables: Tables, store: Store, posted_before: datetime
     """
     tables.verify("part_movements")
     table, posted = store.keyed(LEDGER_TOTALS), tables["part_movements"]
-    taken = datetime.fromisoformat(table.progress.get("posted_before", datetime.min.isoformat()))
-    if table.progress:
-        posted = posted.where(F.col("posted_at") >= local_time(taken))
-    if posted_before is None:
-        (newest,) = posted.agg(F.max("posted_at")).first()
-        posted_before = newest + timedelta(microseconds=1) if newest else taken
-    if posted_before <= taken:
-        log.info("%s: postings before %s are already taken", LEDGER_TOTALS.name, posted_before)
+    taken = datetime.fromisoformat(table.progress["posted_through"]) if table.progress else None
+    if taken:
+        posted = posted.where(F.col("posted_at") > local_time(taken))
+    if posted_before:
+        through = posted_before - timedelta(microseconds=1)
+    else:
+        (through,) = posted.agg(F.max("posted_at")).first()
+    if through is None or (taken and through <= taken):
+        log.info("%s: there are no new postings to take", LEDGER_TOTALS.name)
         return Outcome(LEDGER_TOTALS.name)
 
     load = table.progress.get("load", 0) + 1
-    fresh = _monthly_totals(posted.where(F.col("posted_at") < local_time(posted_before)))
+    fresh = _monthly_totals(posted.where(F.col("posted_at") <= local_time(through)))
     sums = [name for name in fresh.columns if name not in LEDGER_TOTALS.keys]
     merged = aggregate(
         union_all(table.read(), stamp_rows(fresh, {"last_load": load})),
@@ -80,7 +81,7 @@ def advance_ledger_totals(tables: Tables, store: Store, posted_before: datetime
         **{name: F.sum(name) for name in sums},
         last_load=F.max("last_load"),
     )
-    progress = {"load": load, "posted_before": posted_before.isoformat()}
+    progress = {"load": load, "posted_through": through.isoformat()}
     written = table.put(merged.where(F.col("last_load") == load), progress=progress)
     return Outcome(LEDGER_TOTALS.name, written).logged()
 

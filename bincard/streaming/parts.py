@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bincard.codes import PART_KEY, STOCK_LEDGERS
-from bincard.functions.dates import day_of
+from bincard.functions.dates import day_of, iso_text
 from bincard.functions.quantities import roll_forward, total
 from bincard.jobs.current import store_inventories
 from bincard.operators.aggregates import aggregate
@@ -104,8 +104,8 @@ def stream_distinct_postings(tables: Tables, store: Store, every: str | None = N
     table = store.partitioned(DISTINCT_POSTINGS)
 
     def land(batch: DataFrame, _: int) -> None:
-        (days,) = batch.agg(F.collect_set("posted_date")).first()
-        same_days = table.read().where(F.col("posted_date").isin(days))
+        (days,) = batch.agg(F.collect_set("posted_date").cast("array<string>")).first()
+        same_days = table.read().where(iso_text("posted_date").isin(days))
         stored = lookup(same_days, batch.select("posted_at").distinct(), ["posted_at"], "left_semi")
         new = batch.distinct().subtract(stored.select(*batch.columns))
         append_rows(new.hint("rebalance", "posted_date"), table)

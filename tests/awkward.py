@@ -90,6 +90,7 @@ PALLETS = [
 ]
 SITES = ["HQ", "HQ", "DC", "R1", "R2", "hq", ""] + [f"D{number}" for number in range(25)]
 HOURS = [0, 0, 1, 2, 2.5, 3, 3 + 1e-9, 12, 24 - 1e-9]
+ODD_TIMES = [datetime(1, 1, 8), datetime(1582, 10, 10), datetime.max]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -118,6 +119,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
         return near_boundary + timedelta(dice.randint(-1, 1)) if dice.random() < 0.5 else anywhere
 
     def moment() -> datetime:
+        if dice.random() < 0.004:
+            return dice.choice(ODD_TIMES)
         return day() + timedelta(hours=dice.choice(HOURS))
 
     def booking_day() -> str:
