@@ -28,15 +28,14 @@ PRIOR_POSTINGS = 4
 # Quantities follow a Student t on the log scale, which forgives a longer tail than a normal curve.
 DEGREES_OF_FREEDOM = 10
 MIN_LOG_VARIANCE = 0.05
-# A posting on a part that is out of use counts as a one-in-twenty event.
-RETIRED_SURPRISE = 3.0
+# A posting without a quantity, or on a part that is out of use, counts as a one-in-twenty event.
+FIXED_SURPRISE = 3.0
 
 # The traits that take few values: SQL for the class that a posting falls in. Null is a class too.
 HABITS = {
     "warehouse": "warehouse",
     "timing": "weekday(posted_at) < 5, hour(posted_at) DIV 3",
     "delay": "sign(delay_days) * ceil(log2(1 + abs(delay_days)))",
-    "blank": "qty = 0",
 }
 
 
@@ -52,14 +51,11 @@ def suspicious_posting_scores(tables: TableMap) -> DataFrame:
     sizes = _size_profiles(postings)
     profiles = sizes.join(_habit_profiles(postings), list(PROFILE_KEY))
     profiles = profiles.join(retired_parts(tables), list(PART_KEY), "left")
-    habit = {name: F.col("habits")[_habit(name)] for name in HABITS}
     retired = F.expr("state IS NOT NULL AND (stop_ymd IS NULL OR move_ymd >= stop_ymd)")
     surprises = {
-        "quantity": _size_surprise() + habit["blank"],
-        "warehouse": habit["warehouse"],
-        "timing": habit["timing"],
-        "delay": habit["delay"],
-        "status": F.when(retired, RETIRED_SURPRISE).otherwise(0.0),
+        "quantity": _size_surprise(),
+        **{name: F.col("habits")[_habit(name)] for name in HABITS},
+        "status": F.when(retired, FIXED_SURPRISE).otherwise(0.0),
     }
     hot = hot_keys(sizes, PROFILE_KEY, "postings")
     rated = salted_lookup(postings, profiles, PROFILE_KEY, hot, "inner").select(
@@ -133,4 +129,4 @@ def _size_surprise() -> Column:
     variance = (scatter + PRIOR_POSTINGS * F.col("variance")) / (others - 1 + PRIOR_POSTINGS)
     spread = F.greatest(variance, F.lit(MIN_LOG_VARIANCE)) * (1 + 1 / others)
     surprise = (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance * distance / spread / DEGREES_OF_FREEDOM)
-    return F.when((others > 0) & F.isnotnull("log_qty"), surprise).otherwise(0.0)
+    return F.when(F.isnull("log_qty"), FIXED_SURPRISE).when(others > 0, surprise).otherwise(0.0)

@@ -40,8 +40,8 @@ def stockout_risk(tables: TableMap, history: Period) -> DataFrame:
         "log_strain": F.log(strain + 0.01),
         "shock": or_zero("peak_qty") / (or_zero("peak_qty") + F.col("balance")),
         "resupply": F.ifnull(F.try_divide(supply, supply + demand), F.lit(0.5)),
-        "issue_days": F.log1p(or_zero("issue_days") * per_horizon),
-        "receipt_days": F.log1p(or_zero("receipt_days") * per_horizon),
+        "issue_weeks": F.log1p(or_zero("issue_weeks") * per_horizon),
+        "receipt_weeks": F.log1p(or_zero("receipt_weeks") * per_horizon),
         "short_days": F.log1p(F.col("short_days") * per_horizon),
         "ever_short": (F.col("short_days") > 0).cast("double"),
     }
@@ -67,17 +67,19 @@ def _levels_around(tables: TableMap, history: Period, cutoffs: list[date]) -> Da
 
 
 def _flows_before(tables: TableMap, history: Period, cutoffs: list[date]) -> DataFrame:
-    """Per part and ``cutoff``: how much and on how many days it was received and issued until then."""
+    """Per part and ``cutoff``: how much and in how many weeks it was received and issued until then."""
     moves = part_ledger.dated_movements(tables, history, STOCK_LEDGERS).where("qty > 0")
-    daily = aggregate(moves, [*PART_KEY, "ledger", "move_date"], qty=total("qty")).repartition(*PART_KEY)
+    # The cutoffs lie whole weeks apart, so weeks that end on their weekday never straddle one.
+    week_end = F.expr(f"move_date + datediff(DATE '{history.last}', move_date) % 7").alias("week_end")
+    weekly = aggregate(moves, [*PART_KEY, "ledger", week_end], qty=total("qty")).repartition(*PART_KEY)
     return aggregate(
-        daily.withColumn("cutoff", F.explode(F.lit(cutoffs))).where("move_date <= cutoff"),
+        weekly.withColumn("cutoff", F.explode(F.lit(cutoffs))).where("week_end <= cutoff"),
         [*PART_KEY, "cutoff"],
         issued_qty=total("qty", part_ledger.IS_ISSUE),
         received_qty=total("qty", part_ledger.IS_RECEIPT),
         peak_qty=F.expr(f"max(qty) FILTER (WHERE {part_ledger.IS_ISSUE})"),
-        issue_days=F.expr(f"count_if({part_ledger.IS_ISSUE})"),
-        receipt_days=F.expr(f"count_if({part_ledger.IS_RECEIPT})"),
+        issue_weeks=F.expr(f"count_if({part_ledger.IS_ISSUE})"),
+        receipt_weeks=F.expr(f"count_if({part_ledger.IS_RECEIPT})"),
     )
 
 

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The tables that materialize() has made inside the innermost discarding_scratch() block.
+# The new folders that scratch_path() has named inside the innermost discarding_scratch() block.
 _made: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, in a folder named after this application."""
-    return f"{_shared_root(spark)}/bincard-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    path = f"{_shared_root(spark)}/bincard-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    _made.get([]).append((spark, path))
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,7 +31,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
-    _made.get([]).append((rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

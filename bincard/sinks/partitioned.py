@@ -19,10 +19,9 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The stored rows; a table that was never written is empty."""
-        spark, schema = self.folder.spark, self.layout.schema
         if not self.folder.exists():
-            return self.layout.no_rows(spark)
-        return spark.read.schema(schema).parquet(self.folder.path).select(*schema.names)
+            return self.layout.no_rows(self.folder.spark)
+        return self._files().select(*self.layout.schema.names)
 
     def reject_rules(self, given: Collection[str]) -> dict[str, Column]:
         return self.layout.reject_rules(given)
@@ -50,11 +49,19 @@ class PartitionedTable:
         return written.get["rows"]
 
     def clear(self, values: Collection) -> None:
-        """Overwrite the partitions with these values of the first key with no rows."""
-        key, *inner_keys = self.layout.keys
-        for name in filter(self.folder.holds, (f"{key}={value}" for value in values)):
-            writer = self.layout.no_rows(self.folder.spark).drop(key).write.partitionBy(*inner_keys)
-            writer.save((self.folder / name).path, "parquet", "overwrite", partitionOverwriteMode="static")
+        """Overwrite the partitions that have these values of the first key with no rows."""
+        key, spark = self.layout.keys[0], self.folder.spark
+        for value in map(str, values):
+            if self.folder.holds(f"{key}={value}"):
+                spark.sql(
+                    f"INSERT OVERWRITE {{table}} PARTITION ({key} = :value) SELECT * FROM {{nothing}}",
+                    args={"value": value},
+                    table=self._files(partitionOverwriteMode="static"),
+                    nothing=self.layout.no_rows(spark).drop(key),
+                )
+
+    def _files(self, **options: str) -> DataFrame:
+        return self.folder.spark.read.load(self.folder.path, "parquet", self.layout.schema, **options)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").partitionBy(*self.layout.keys)

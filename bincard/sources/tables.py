@@ -13,7 +13,6 @@ from functools import cache, reduce
 from typing import Protocol
 
 from py4j.protocol import Py4JError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +112,7 @@ class Tables(Mapping[str, DataFrame]):
         """Raise one :class:`SourceError` that names everything wrong with the given tables."""
         # Each check is a small Spark job over file footers, so they run side by side.
         with ThreadPoolExecutor() as pool:
-            found = pool.map(inheritable_thread_target(self.spark)(self._problems), names)
+            found = pool.map(self._problems, names)
         problems = [f"{name}: {problem}" for name, of_table in zip(names, found) for problem in of_table]
         if problems:
             raise SourceError("\n".join(problems))

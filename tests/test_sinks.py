@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bincard.sinks.keyed import KeyedTable
 from bincard.sinks.layout import Layout
 from bincard.sinks.store import InDatabase, Store, append_rows, replace_day, replace_day_if_rows, target_scan
-from tests.support import failing_halfway, frame, new_database, rows_of
+from tests.support import configured, failing_halfway, frame, new_database, rows_of
 
 DAILY = Layout("daily", "day date, code string, qty int", keys=("day",))
 KEYED = Layout("keyed", "code string, qty int", keys=("code",))
@@ -62,6 +62,12 @@ def test_empty_input_keeps_or_clears_the_day_by_policy(spark, daily):
     assert rows_of(daily.read()) == STORED[:1]
 
 
+def test_a_day_is_cleared_whatever_overwrite_mode_the_session_has(spark, daily):
+    with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        daily.clear([D19, date(2024, 3, 21)])
+    assert rows_of(daily.read()) == STORED[1:]
+
+
 def test_a_failed_replacement_leaves_the_old_day(spark, daily):
     with pytest.raises(Exception, match="stopped"):
         replace_day(failing_halfway(spark), daily, D20)
