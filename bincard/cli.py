@@ -17,6 +17,7 @@ from bincard.run import Run
 from bincard.scratch import discarding_scratch
 from bincard.session import open_session
 from bincard.settings import Settings, SettingsError
+from bincard.sinks.keyed import unused_folders
 from bincard.sinks.store import Store
 from bincard.sources.tables import SourceError, Tables
 from bincard.streaming import goods, parts
@@ -57,6 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 @discarding_scratch()
 def _execute(spark: SparkSession, args: argparse.Namespace, settings: Settings, run: Run) -> int:
+    if args.command == "unused":
+        for path in unused_folders(settings.store(spark).folder / args.table):
+            print(path)
+        return DONE
     tables = settings.tables(spark)
     if args.command == "report":
         rows = catalog.reports()[args.name](spark, tables, run)
@@ -149,5 +154,6 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=catalog.reports(), metavar="NAME")
     report.add_argument("--output", metavar="FOLDER", help="a new folder to save all rows in")
     report.add_argument("--format", default="parquet")
+    command("unused", "list the old folders of a keyed table").add_argument("table")
     commands.add_parser("reports", help="list the reports")
     return parser

@@ -1,7 +1,5 @@
 """Groups of parts that are used alike, so that each group can get its own stocking policy."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,6 +15,7 @@ from bincard.sources.tables import TableMap
 
 FEATURES = ("log_qty", "log_days", "mean_day")
 POINTS_PER_TASK = 250_000
+MIN_TASKS = 8
 # Partial sums arrive in no fixed order. Rounding removes that noise from the scaling.
 SCALE_DIGITS = 9
 
@@ -48,7 +47,7 @@ def part_usage_segments(tables: TableMap, days: Period, segments: int = 6, seed:
 
     points = (
         aggregate(parts, FEATURES, weight=F.count("*"))
-        .repartition(math.ceil(spread.parts / POINTS_PER_TASK), *FEATURES)
+        .repartition(max(MIN_TASKS, spread.parts // POINTS_PER_TASK), *FEATURES)
         .sortWithinPartitions(*FEATURES)
     )
     learner = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=30, tol=0.01)

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from bincard.files import Folder, Journal
+from bincard.operators.joins import lookup
 from bincard.operators.merge import upsert
 from bincard.sinks.layout import Layout
 
-# A write stores only the rows that it changes, until there are this many folders to fold into one.
+# A write stores only the rows that it changes. It folds the table into one folder instead when there
+# are this many, or when the changes outnumber the first folder's rows, so reading stays cheap.
 MAX_FOLDERS = 16
 
 
@@ -31,16 +33,24 @@ class KeyedTable:
         self._journal = Journal(folder / "journal")
         self._max_folders = max_folders
         self.version, entry = self._journal.latest()
-        self._folders: list[str] = entry.get("folders", [])
+        # The folders in order of writing, each with its number of rows.
+        self._folders: dict[str, int] = entry.get("folders", {})
         self.progress: dict = entry.get("progress", {})
 
-    def read(self) -> DataFrame:
-        """The stored rows; a table that was never written is empty."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The stored rows, or those that agree with a row of ``matching`` in the key columns that it has.
+
+        A table that was never written is empty. Matching comes before the search for each key's
+        newest row, so asking for a few keys does not shuffle the table.
+        """
         if not self._folders:
             return self.layout.no_rows(self._data.spark)
         changes = self._changes()
+        if matching is not None:
+            keys = [name for name in self.layout.keys if name in matching.columns]
+            changes = lookup(changes, matching, keys, "left_semi")
         rows = self._newest(changes) if len(self._folders) > 1 else changes.where("NOT _removed")
-        return rows.drop("_version", "_removed")
+        return rows.select(*self.layout.schema.names)
 
     def reject_rules(self, given: Collection[str]) -> dict[str, Column]:
         return self.layout.reject_rules(given)
@@ -54,13 +64,13 @@ class KeyedTable:
         """
         version, name = self.version + 1, uuid.uuid4().hex
         changes = self.layout.conform(rows, f"{version}L AS _version", f"({remove_if}) IS TRUE AS _removed")
-        kept = self._folders
-        if len(kept) >= self._max_folders:
-            changes, kept = self._newest(self._changes().unionByName(changes)), []
+        kept, sizes = self._folders, list(self._folders.values())
+        if sizes and (len(sizes) >= self._max_folders or sum(sizes[1:]) > sizes[0]):
+            changes, kept = self._newest(self._changes().unionByName(changes)), {}
 
         written = Observation()
         changes.observe(written, F.count("*").alias("rows")).write.parquet((self._data / name).path)
-        folders = [*kept, name] if written.get["rows"] else kept
+        folders = kept | {name: written.get["rows"]} if written.get["rows"] else kept
         if folders != self._folders or progress is not None:
             progress = self.progress if progress is None else progress
             self._journal.add(version, {"folders": folders, "progress": progress})
@@ -71,7 +81,8 @@ class KeyedTable:
         self, updates: DataFrame, on_update: Mapping[str, Column], on_insert: Mapping[str, Column]
     ) -> None:
         """Merge in ``updates`` by the rules of :func:`bincard.operators.merge.upsert`."""
-        self.put(upsert(self.read(), updates, self.layout.keys, on_update, on_insert, changed_only=True))
+        stored = self.read(matching=updates)
+        self.put(upsert(stored, updates, self.layout.keys, on_update, on_insert, changed_only=True))
 
     def exchange(self, old: DataFrame, new: DataFrame, progress: dict | None = None) -> None:
         """Put the ``new`` rows in place of the stored rows ``old``, whose keys are not null."""
@@ -79,10 +90,6 @@ class KeyedTable:
         both = new.withColumn("_new", F.lit(True)).join(old.select(*keys), keys, "full")
         self.put(both, remove_if="_new IS NULL", progress=progress)
 
-    def unused_folders(self) -> list[str]:
-        """Paths that this version does not use. They can go once no other reader or writer is active."""
-        return [(self._data / name).path for name in self._data.names() if name not in self._folders]
-
     def _changes(self) -> DataFrame:
         reader = self._data.spark.read.schema(f"{self.layout.columns}, _version bigint, _removed boolean")
         return reader.parquet(*(f"{self._data.path}/{name}" for name in self._folders))
@@ -90,3 +97,12 @@ class KeyedTable:
     def _newest(self, changes: DataFrame) -> DataFrame:
         dated = changes.withColumn("_newest", F.max("_version").over(Window.partitionBy(*self.layout.keys)))
         return dated.where("_version = _newest AND NOT _removed").drop("_newest")
+
+
+def unused_folders(table: Folder) -> list[str]:
+    """Paths that a keyed table no longer uses. They can go once no reader or writer is active."""
+    data = table / "data"
+    # Listing comes first: whatever is committed in the meantime is then either not listed or seen in use.
+    names = data.names()
+    _, entry = Journal(table / "journal").latest()
+    return [f"{data.path}/{name}" for name in names if entry and name not in entry["folders"]]

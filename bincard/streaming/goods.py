@@ -11,7 +11,7 @@ from bincard.codes import DELIVERY_KEY
 from bincard.functions.dates import day_of
 from bincard.functions.quantities import roll_forward, total
 from bincard.operators.aggregates import aggregate, distinct_rows, union_all
-from bincard.operators.joins import lookup, sum_per_model
+from bincard.operators.joins import sum_per_model
 from bincard.periods import Period, ymd
 from bincard.plans import goods_ledger as ledger
 from bincard.plans.goods.sessions import SESSION_GAP, merge_sessions, session_pieces
@@ -115,7 +115,7 @@ def stream_loading_sessions(
 
     def extend(batch: DataFrame, number: int) -> None:
         if number > table.progress.get("batch", -1):
-            old = lookup(table.read(), distinct_rows(batch, DELIVERY_KEY), DELIVERY_KEY, "left_semi")
+            old = table.read(matching=distinct_rows(batch, DELIVERY_KEY))
             pieces = union_all(old, session_pieces(batch, gap))
             table.exchange(old, merge_sessions(pieces, gap), progress={"batch": number})
 

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from bincard.sinks.keyed import KeyedTable
+from bincard.sinks.keyed import KeyedTable, unused_folders
 from bincard.sinks.layout import Layout
 from bincard.sinks.store import InDatabase, Store, append_rows, replace_day, replace_day_if_rows, target_scan
 from tests.support import configured, failing_halfway, frame, new_database, rows_of
@@ -86,13 +86,30 @@ def test_upsert_is_all_or_nothing(spark, any_store):
 
 
 def test_changes_and_removals_survive_folding(spark, store):
-    table, expected = KeyedTable(store.folder / "keyed", KEYED, max_folders=3), {}
+    table = KeyedTable(store.folder / "keyed", KEYED, max_folders=3)
+    expected = {f"old{number}": number for number in range(100)}
+    table.put(frame(spark, KEYED.columns, list(expected.items())))
     for step in range(8):
         changes = {None: step, f"k{step % 3}": step, f"k{(step + 1) % 3}": -1}
         table.put(frame(spark, KEYED.columns, list(changes.items())), remove_if="qty < 0")
         expected = {code: qty for code, qty in (expected | changes).items() if qty >= 0}
         assert dict(rows_of(store.keyed(KEYED).read())) == expected
-    assert len(table.unused_folders()) == 6
+    assert len(unused_folders(store.folder / "keyed")) == 6
+
+
+def test_rewriting_every_key_does_not_pile_up_copies(spark, store):
+    table = store.keyed(KEYED)
+    for qty in range(7):
+        table.put(frame(spark, KEYED.columns, [("a", qty), ("b", qty)]))
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+    assert rows_of(table.read()) == [("a", 6), ("b", 6)]
+
+
+def test_reading_some_keys_gives_their_newest_rows(spark, store):
+    table = store.keyed(KEYED)
+    table.put(frame(spark, KEYED.columns, [("a", 1), ("b", 1), ("c", 1)]))
+    table.put(frame(spark, KEYED.columns, [("a", 2), ("b", -1)]), remove_if="qty < 0")
+    assert rows_of(table.read(matching=frame(spark, KEYED.columns, [("a", 1), ("b", 1)]))) == [("a", 2)]
 
 
 def test_progress_is_stored_with_the_rows_or_not_at_all(spark, store):
