@@ -159,7 +159,8 @@ class DatabaseTable:
                 transaction.execute(f"DROP TABLE {staging}")
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        return rows.write.format("jdbc").options(**self._database.spark_options(table))
+        writer = rows.write.format("jdbc").options(**self._database.properties)
+        return writer.options(url=self._database.url, dbtable=table)
 
     def _insert(self, transaction: Transaction, staging: str) -> int:
         names = ", ".join(map(self._quoted, self._columns))

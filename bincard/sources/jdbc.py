@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from itertools import pairwise
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +66,9 @@ class Database:
         """The kind of database, as its address names it: ``oracle``, ``sqlserver`` and so on."""
         return self.url.removeprefix("jdbc:").partition(":")[0]
 
-    def spark_options(self, table: str) -> dict[str, str]:
-        return {**DEFAULT_OPTIONS, **self.options, "url": self.url, "dbtable": table}
+    @property
+    def properties(self) -> dict[str, str]:
+        return {**DEFAULT_OPTIONS, **self.options}
 
     def quote(self, column: str) -> str:
         mark = "`" if self.product in ("mysql", "mariadb") else '"'
@@ -92,31 +96,56 @@ def jdbc_scan(
     table: str | None = None,
     query: str | None = None,
     split_on: str | None = None,
-    splits: int = 8,
+    splits: int | Sequence = 8,
 ) -> DataFrame:
     """Read a table or the result of a query. A failed read raises; it never looks like an empty table.
 
-    Filters and column choices on the result are passed on to the database. With ``split_on``, a
-    whole-number column, ``splits`` connections each read one range of its values. The outer ranges
-    are open and the first takes the nulls, so every row is read exactly once.
+    Filters and column choices on the result are passed on to the database. With ``split_on``, each
+    range of that column is read over a connection of its own. ``splits`` is the number of equal
+    ranges, for a number, date or time; or the ascending values to cut at, for text or lopsided data.
+    The outer ranges are open and the first takes the nulls, so every row is read exactly once.
     """
     if (table is None) == (query is None):
         raise ValueError("give either a table or a query")
     relation = table or f"({query}) selected"
 
-    def load(name: str, **options: object) -> DataFrame:
-        return spark.read.format("jdbc").options(**database.spark_options(name) | options).load()
+    def load(name: str, predicates: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(database.url, name, predicates=predicates, properties=database.properties)
 
     whole = load(relation)
     if split_on is None:
         return whole
     column = database.quote({name.lower(): name for name in whole.columns}[split_on.lower()])
-    low, high = load(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}) bounds").first()
-    if low is None:
-        return whole
-    return load(
-        relation, partitionColumn=column, lowerBound=int(low), upperBound=int(high), numPartitions=splits
-    )
+    if isinstance(splits, int):
+        bounds = load(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}) bounds").first()
+        splits = _even_cuts(*bounds, splits)
+    return load(relation, _ranges(column, splits)) if splits else whole
+
+
+def _even_cuts(low: Any, high: Any, ranges: int) -> list:
+    if isinstance(low, str):
+        raise ValueError("a text column can only be split at given values")
+    if low == high:
+        return []
+    return sorted({low + (high - low) // ranges * step for step in range(1, ranges)})
+
+
+def _ranges(column: str, cuts: Sequence) -> list[str]:
+    values = [_literal(cut) for cut in cuts]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(values)]
+    return [f"{column} < {values[0]} OR {column} IS NULL", *inner, f"{column} >= {values[-1]}"]
+
+
+def _literal(value: Any) -> str:
+    """The value in SQL. Dates and times use JDBC's escapes, which every database understands."""
+    match value:
+        case datetime():
+            return f"{{ts '{value}'}}"
+        case date():
+            return f"{{d '{value}'}}"
+        case str():
+            return "'" + value.replace("'", "''") + "'"
+    return str(value)
 
 
 @dataclass(frozen=True)
@@ -127,7 +156,7 @@ class JdbcSource:
     table: str | None = None
     query: str | None = None
     split_on: str | None = None
-    splits: int = 8
+    splits: int | Sequence = 8
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         rows = jdbc_scan(spark, self.database, self.table, self.query, self.split_on, self.splits)

@@ -48,7 +48,15 @@ def database(spark):
 
 @pytest.mark.parametrize("relation", [{"table": "issues"}, {"query": "SELECT * FROM issues"}])
 @pytest.mark.parametrize(
-    "division", [{}, {"split_on": "slip_no", "splits": 1}, {"split_on": "slip_no", "splits": 5}]
+    "division",
+    [
+        {},
+        {"split_on": "slip_no", "splits": 1},
+        {"split_on": "slip_no", "splits": 5},
+        {"split_on": "posted_at", "splits": 3},
+        {"split_on": "qty", "splits": 3},
+        {"split_on": "part_no", "splits": ["O'R", "P", "Q"]},
+    ],
 )
 def test_rows_come_back_unchanged_however_the_read_is_divided(spark, given, database, relation, division):
     tables = Tables(spark, {"part_movements": JdbcSource(database, **relation, **division)})
