@@ -81,11 +81,12 @@ def _slip_lines(tables: TableMap, months: Period) -> DataFrame:
 
     flow, size = [*PART_KEY, "ledger"], F.abs("qty").cast("double")
     sizes = aggregate(moves, flow, usual=F.exp(F.avg(F.log(size))), largest=F.max(size), rows=F.count("*"))
-    erratic = materialize(sizes.where(f"largest >= {INFLATION} * usual"))
+    sizes = materialize(sizes)
+    erratic = sizes.where(f"largest >= {INFLATION} * usual")
 
     lines = aggregate(moves, SLIP_LINE, copies=F.count("*"), posted_date=day_of(F.min("posted_at")))
     lines = lines.withColumn("move_date", real_date("move_ymd"))
-    return salted_lookup(lines, erratic, flow, hot_keys(erratic, flow, "rows")).withColumns(
+    return salted_lookup(lines, erratic, flow, hot_keys(sizes, flow, "rows")).withColumns(
         {
             "month": month_of(F.ifnull("move_date", "posted_date")),
             "warehouse": F.expr("if(warehouse <> '' AND warehouse = upper(warehouse), warehouse, NULL)"),

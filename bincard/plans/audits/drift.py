@@ -34,7 +34,7 @@ def current_stock_drift(tables: TableMap, run_date: date) -> DataFrame:
         eve=F.date_sub(F.max("day"), 1),
         eve_balance=-F.max_by("change", "day"),
     )
-    listed = lookup(ledger.listed_parts(tables, month), moved, PART_KEY)
+    listed = lookup(ledger.distinct_openings(tables, run_date), moved, PART_KEY)
     balances = listed.withColumn("balance", amount(F.col("opening_qty") + or_zero("change")))
     parts = aggregate(
         balances.where("balance IS NOT NULL"),

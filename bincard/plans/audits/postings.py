@@ -147,6 +147,6 @@ def issue_quantity_outliers(
     limits = lower_median(deviations, [*PART_KEY, "median_qty"], "deviation", "issues", "spread_qty")
 
     limit = F.greatest(F.col("median_qty") * factor, F.col("median_qty") + F.col("spread_qty") * spreads)
-    assessed = salted_lookup(issues, limits, PART_KEY, hot_keys(deviations, PART_KEY, "issues"), "inner")
+    assessed = salted_lookup(issues, limits, PART_KEY, hot_keys(sizes, PART_KEY, "issues"), "inner")
     figures = [amount(name).alias(name) for name in ("median_qty", "spread_qty")]
     return assessed.where(F.col("qty") > limit).select("slip_no", *PART_KEY, "move_ymd", "qty", *figures)

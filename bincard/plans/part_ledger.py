@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bincard.codes import EXTRA, ISSUE, PART_KEY, RECEIPT, REJECT_FLAG, STOCK_LEDGERS, TOTAL
 from bincard.functions.dates import date_named, first_day_counted, is_real_day, month_named
 from bincard.functions.quantities import amount, or_zero, total
-from bincard.operators.aggregates import aggregate, union_all
+from bincard.operators.aggregates import aggregate, distinct_rows, union_all
 from bincard.operators.cleaning import normalize_keys
 from bincard.operators.filters import booked_in, in_months, in_scope
 from bincard.operators.timeline import clipped_to, month_to_date_levels
@@ -75,6 +75,11 @@ def listed_parts(tables: TableMap, months: Period) -> DataFrame:
     return openings(tables, TOTAL, months).where("cm IS NOT NULL")
 
 
+def distinct_openings(tables: TableMap, run_date: date) -> DataFrame:
+    """:func:`listed_parts` of the run month without copies, for results that hold a part only once."""
+    return distinct_rows(listed_parts(tables, Period.month_of(run_date)), [*PART_KEY, "opening_qty"])
+
+
 def monthly_divisions(tables: TableMap) -> DataFrame:
     """The ``division`` that buys each key in each real ``month``; of several, the lowest."""
     rows = openings(tables, TOTAL).where(HAS_KEY).where(is_real_day(F.expr("ym || '01'")))

@@ -1,13 +1,17 @@
-"""Starting a stream that hands each micro-batch to a function."""
+"""What the streams share: starting them, and handling their micro-batches."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bincard.sinks.store import Store
 
+# Over how many tasks the repeats of one key are spread.
+REPEAT_SLICES = 64
+
 
 def start(
     stream: DataFrame, write: Callable[[DataFrame, int], None], store: Store, name: str, every: str | None
@@ -35,3 +39,12 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of the stream once, in the batch in which it first arrives.
+
+    A streaming ``distinct`` combines nothing before its shuffle, so a salted one goes first.
+    """
+    salted = stream.select(*keys, (F.spark_partition_id() % REPEAT_SLICES).alias("_slice"))
+    return salted.distinct().drop("_slice").distinct()

@@ -19,7 +19,7 @@ from bincard.scratch import materialize
 from bincard.sinks.layout import Layout
 from bincard.sinks.store import Store
 from bincard.sources.tables import Tables
-from bincard.streaming.batches import computed_once, start
+from bincard.streaming.batches import computed_once, first_seen, start
 
 GOODS_INVENTORY = Layout("goods_inventory", "model string, inventory decimal(28,4)", keys=("model",))
 OVERDUE_DELIVERIES = Layout(
@@ -63,7 +63,7 @@ def stream_goods_inventory(
             else:
                 table.exchange(table.read(), stock)
 
-    first_loads = distinct_rows(ledger.loads(arriving, month), DELIVERY_KEY)
+    first_loads = first_seen(ledger.loads(arriving, month), DELIVERY_KEY)
     shipped = first_loads.join(ledger.picks(tables), list(DELIVERY_KEY))
     totals = aggregate(
         union_all(ledger.pallet_moves(arriving, month, company), shipped),

@@ -68,7 +68,7 @@ def stream_current_stock(
     a repeated batch does no harm. Updates are stamped with ``run_ts``, by default the batch's own time.
     """
     tables.verify("part_openings")
-    listed = ledger.listed_parts(tables, Period.month_of(run_date))
+    listed = ledger.distinct_openings(tables, run_date)
 
     def refresh(batch: DataFrame, number: int) -> None:
         with computed_once(batch) as moved:
