@@ -5,6 +5,7 @@ the executors therefore fill a staging table in parallel, and the database then
 into the published table in a single transaction.
 """
 
+import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +18,11 @@ from pyspark.sql import functions as F
 from bincard.sinks.layout import Layout
 from bincard.sources.jdbc import Database, StoredColumn, Transaction, jdbc_scan
 
+log = logging.getLogger(__name__)
+
+# How often the staging table is filled before a job gives up on tasks that keep sending rows twice.
+STAGING_ATTEMPTS = 4
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -138,7 +144,7 @@ class DatabaseTable:
         self, rows: DataFrame, typed_like: Mapping[str, str] | None = None
     ) -> Iterator[tuple[str, Transaction]]:
         """A new table that holds each of ``rows`` exactly once, and a transaction in which to use it."""
-        staging, sent = f"bincard_{uuid.uuid4().hex[:20]}", Observation()
+        staging = f"bincard_{uuid.uuid4().hex[:20]}"
         typed_like = typed_like or {name: name for name in rows.columns}
         columns = ", ".join(
             f"{self._quoted(typed_like[name])} AS {self._database.quote(name)}" for name in rows.columns
@@ -148,16 +154,31 @@ class DatabaseTable:
                 self._dialect.empty_copy.format(new=staging, columns=columns, old=self._table)
             )
         try:
-            self._writer(rows.observe(sent, F.count("*").alias("rows")), staging).mode("append").save()
+            sent = self._fill(staging, rows)
             with self._database.transaction(self._spark) as transaction:
-                # A task that is lost right after its commit is run again and sends its rows twice.
-                if transaction.count(staging) != sent.get["rows"]:
-                    raise RuntimeError(f"rows for {self._table} were staged twice; nothing was published")
                 yield staging, transaction
+                if transaction.count(staging) != sent:
+                    raise RuntimeError(f"a stray task sent more rows for {self._table}; nothing was published")
         finally:
             with self._database.transaction(self._spark) as transaction:
                 transaction.execute(f"DROP TABLE {staging}")
 
+    def _fill(self, staging: str, rows: DataFrame) -> int:
+        """Write ``rows`` to the staging table and return their number.
+
+        A task whose executor is lost right after its commit is run again and sends its rows twice.
+        The counts then disagree, and the table is filled anew.
+        """
+        for _ in range(STAGING_ATTEMPTS):
+            sent = Observation()
+            self._writer(rows.observe(sent, F.count("*").alias("rows")), staging).mode("append").save()
+            with self._database.transaction(self._spark) as transaction:
+                if transaction.count(staging) == sent.get["rows"]:
+                    return sent.get["rows"]
+                log.warning("%s: some rows were staged twice, so all are staged again", self._table)
+                transaction.execute(f"DELETE FROM {staging}")
+        raise RuntimeError(f"rows for {self._table} keep being staged twice; nothing was published")
+
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         writer = rows.write.format("jdbc").options(**self._database.properties)
         return writer.options(url=self._database.url, dbtable=table)

@@ -9,6 +9,7 @@ from bincard.jobs.layouts import PART_STOCK_CURRENT, PART_STOCK_CURRENT_REJECTED
 from bincard.jobs.snapshots import publish_part_snapshot
 from bincard.operators.filters import month_to_date
 from bincard.plans.parts.balances import part_balances
+from bincard.sinks.database import STAGING_ATTEMPTS, DatabaseTable
 from bincard.sinks.store import InDatabase, Store
 from bincard.sources.jdbc import Database, JdbcSource, jdbc_scan
 from bincard.sources.tables import FileSource, SourceError, Tables
@@ -129,3 +130,24 @@ def test_an_existing_table_keeps_its_names_and_refuses_only_the_rows_that_do_not
     ]
     assert (outcome.written, outcome.rejected) == (2, {("20240320T060000", "long_part_no"): 1})
     assert rows_of(store.partitioned(PART_STOCK_CURRENT_REJECTED).read(), "part_no") == [("too long",)]
+
+
+def test_rows_that_a_repeated_task_sends_twice_are_published_once(spark, given, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path), {PART_STOCK_DAILY.name: InDatabase(new_database(), "snapshots")})
+    writer = DatabaseTable._writer
+
+    def publish(qty: int, repeats: int) -> None:
+        pending = [True] * repeats
+
+        def repeating(table, rows, name):
+            sent_twice = name != "snapshots" and pending and pending.pop()
+            copies = rows.selectExpr("*", f"explode(sequence(1, {2 if sent_twice else 1})) AS attempt")
+            return writer(table, copies.drop("attempt"), name)
+
+        monkeypatch.setattr(DatabaseTable, "_writer", repeating)
+        publish_part_snapshot(given(part_openings=[opening(qty)] * 2), store, DAY, AT)
+
+    publish(1, repeats=1)
+    with pytest.raises(RuntimeError, match="nothing was published"):
+        publish(2, repeats=STAGING_ATTEMPTS)
+    assert rows_of(store.partitioned(PART_STOCK_DAILY).read(), "stock") == [(1.0,), (1.0,)]
