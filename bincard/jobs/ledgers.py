@@ -10,13 +10,14 @@ from bincard.codes import PART_KEY
 from bincard.functions.dates import is_real_day, local_time
 from bincard.functions.quantities import total
 from bincard.jobs.layouts import CLOSED_OPENINGS, LEDGER_TOTALS, PART_LEDGER, PART_LEDGER_QUARANTINE
-from bincard.jobs.outcome import Outcome
-from bincard.operators.aggregates import aggregate, union_all
-from bincard.operators.cleaning import REASON, first_reason, normalize_keys, split_rejects, stamp_rows
+from bincard.jobs.outcome import Outcome, count_reasons
+from bincard.operators.aggregates import aggregate
+from bincard.operators.cleaning import normalize_keys, split_rejects, stamp_rows
 from bincard.periods import Period, ym
 from bincard.plans import part_ledger
 from bincard.plans.parts.balances import TOTALS
 from bincard.plans.parts.closing import next_openings
+from bincard.scratch import discarding_scratch, materialize_counting
 from bincard.sinks.store import Store, replace_day
 from bincard.sources.tables import Tables
 
@@ -38,20 +39,25 @@ def land_part_ledgers(tables: Tables, store: Store, extract_id: str | None = Non
         "bad_date": F.isnull("move_ymd") | ~is_real_day(F.trim("move_ymd")),
         "no_qty": F.isnull("qty"),
     }
-    # The hash skips nulls, so it is told separately where they are.
-    checksum = F.sum(F.xxhash64(*extract.columns, *map(F.isnull, extract.columns)).cast("decimal(28,0)"))
-    reason = first_reason(rules).alias(REASON)
-    census = aggregate(extract, [reason], rows=F.count("*"), checksum=checksum).collect()
-    extract_id = extract_id or f"x{sum(int(group.checksum) for group in census) % 2**64:016x}"
-
+    extract_id = extract_id or _checksum(extract)
     good, bad = split_rejects(stamp_rows(extract, {"extract_id": extract_id}), rules)
-    store.partitioned(PART_LEDGER_QUARANTINE).replace(bad, clearing=[extract_id])
+
+    quarantine = store.partitioned(PART_LEDGER_QUARANTINE)
+    quarantine.replace(bad, clearing=[extract_id])
     # Rebalancing gives each day a few full-sized files, and splits a day that is too large for one task.
     written = store.partitioned(PART_LEDGER).replace(normalize_keys(good).hint("rebalance", "move_ymd"))
-    rejected = {(extract_id, group.reason): group.rows for group in census if group.reason}
+    rejected = count_reasons(quarantine.read().where(F.col("extract_id") == extract_id), "extract_id")
     return Outcome(PART_LEDGER.name, written, rejected).logged()
 
 
+def _checksum(rows: DataFrame) -> str:
+    # The hash skips nulls, so it is told separately where they are.
+    hashes = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    (checksum,) = rows.agg(F.sum(hashes.cast("decimal(28,0)"))).first()
+    return f"x{int(checksum or 0) % 2**64:016x}"
+
+
+@discarding_scratch()
 def advance_ledger_totals(tables: Tables, store: Store, posted_before: datetime | None = None) -> Outcome:
     """Merge the movements posted since the last load, and before ``posted_before``, into ``ledger_totals``.
 
@@ -74,15 +80,10 @@ def advance_ledger_totals(tables: Tables, store: Store, posted_before: datetime
 
     load = table.progress.get("load", 0) + 1
     fresh = _monthly_totals(posted.where(F.col("posted_at") <= local_time(through)))
+    fresh, written = materialize_counting(fresh, F.lit(True))
     sums = [name for name in fresh.columns if name not in LEDGER_TOTALS.keys]
-    merged = aggregate(
-        union_all(table.read(), stamp_rows(fresh, {"last_load": load})),
-        LEDGER_TOTALS.keys,
-        **{name: F.sum(name) for name in sums},
-        last_load=F.max("last_load"),
-    )
     progress = {"load": load, "posted_through": through.isoformat()}
-    written = table.put(merged.where(F.col("last_load") == load), progress=progress)
+    table.accumulate(stamp_rows(fresh, {"last_load": load}), sums, progress)
     return Outcome(LEDGER_TOTALS.name, written).logged()
 
 

@@ -27,6 +27,9 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
 
     Use a plain join where both sides have been reduced to a few rows per key.
     """
+    ours, theirs = dict(rows.dtypes), dict(other.dtypes)
+    if unlike := [key for key in keys if ours[key] != theirs[key]]:
+        raise TypeError(f"{', '.join(unlike)} must have one type on both sides, or equal values hash apart")
     route = F.xxhash64(*keys)
     left, right = rows.withColumn(_ROUTE, route), other.withColumn(_ROUTE, route)
     return left.join(right, [*keys, _ROUTE], how).drop(_ROUTE)

@@ -8,55 +8,45 @@ from bincard.functions.dates import hour_number
 from bincard.functions.quantities import amount, total
 from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.joins import lookup, salted_lookup
-from bincard.operators.running import running
+from bincard.operators.running import Fold, running
 from bincard.operators.skew import hot_keys
 from bincard.scratch import materialize
 
 
-def revised_alerts(
-    alerts: DataFrame, steps: DataFrame, arrived: DataFrame, openings: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The stored ``alerts`` that the newly ``arrived`` steps put in doubt, and the alerts that replace them.
+def revised_alerts(alerts: DataFrame, steps: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored ``alerts`` that new steps put in doubt, and the alerts that replace them.
 
     An alert is a posting time that took a balance below zero, with the next one that brought it
-    back. ``steps``, which include the arrived ones, hold a ``change`` per part and ``posted_at``.
-    A part starts from its largest ``opening_qty``, and has no alerts without one.
+    back. ``steps`` hold a ``change`` per part and ``posted_at``. ``changed`` names the parts with
+    new steps, the earliest of those as ``since``, and the ``latest_balance`` after all known steps.
 
-    Nothing changes before a part's earliest new step. So the steps before it are only added up,
-    and of the alerts before it only one that is still open then needs a new recovery time.
+    Balances are worked out backwards from the latest, so no step before ``since`` is needed. Of the
+    alerts before it, only one that is still open then can get a new recovery time.
     """
-    changed = aggregate(arrived, PART_KEY, since=F.min("posted_at"))
-    doubted = lookup(alerts, changed, PART_KEY, "inner").where("(recovered_at < since) IS NOT TRUE")
-
-    hour, hot = hour_number("posted_at"), materialize(hot_keys(steps, PART_KEY))
-    history = salted_lookup(steps, changed, PART_KEY, hot, "inner")
-    # The opening and the settled steps form one entry without a posting time, which sorts first.
-    entries = aggregate(
-        union_all(history, openings),
-        [*PART_KEY, F.expr("if(posted_at >= since, posted_at, NULL)").alias("posted_at")],
-        opening_qty=F.max("opening_qty"),
-        change=total("change"),
-    )
-    levels = running(
-        entries,
-        PART_KEY,
-        [hour],
-        ["posted_at"],
-        hot=hot,
-        opening_qty=(F.max, "opening_qty"),
-        so_far=(F.sum, "change"),
+    starts = changed.select(*PART_KEY, "since")
+    doubted = lookup(alerts, starts, PART_KEY, "inner").where("(recovered_at < since) IS NOT TRUE")
+    hot = materialize(hot_keys(steps, PART_KEY))
+    redone = salted_lookup(steps, starts, PART_KEY, hot, "inner").where("posted_at >= since")
+
+    entries = union_all(
+        changed.select(*PART_KEY, "latest_balance"),
+        aggregate(redone, [*PART_KEY, "posted_at"], change=total("change")),
     )
+    levels = _backwards(entries, hot, latest_balance=(F.max, "latest_balance"), undone=(F.sum, "change"))
     crossings = levels.select(
         *PART_KEY,
         "posted_at",
-        amount(F.expr("opening_qty + so_far - change")).alias("balance_before"),
-        amount(F.expr("opening_qty + so_far")).alias("balance_after"),
-    ).where("posted_at IS NOT NULL AND (balance_before < 0) <> (balance_after < 0)")
+        amount(F.expr("latest_balance - undone")).alias("balance_before"),
+        amount(F.expr("latest_balance - undone + change")).alias("balance_after"),
+    ).where("(balance_before < 0) <> (balance_after < 0)")
 
     still_open = doubted.where("posted_at < since").select(*crossings.columns)
     crossings = materialize(crossings.unionByName(still_open))
     recovery = F.expr("if(balance_after >= 0, posted_at, NULL)")
-    backwards = running(
-        crossings, PART_KEY, [-hour], [F.desc("posted_at")], hot=hot, recovered_at=(F.min, recovery)
-    )
-    return doubted, backwards.where("balance_after < 0")
+    return doubted, _backwards(crossings, hot, recovered_at=(F.min, recovery)).where("balance_after < 0")
+
+
+def _backwards(rows: DataFrame, hot: DataFrame, **folds: Fold) -> DataFrame:
+    """Running aggregates from each part's last posting to its first. A row without a time comes first."""
+    latest_first = [F.desc_nulls_first("posted_at")]
+    return running(rows, PART_KEY, [-hour_number("posted_at")], latest_first, hot=hot, **folds)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from bincard.files import Folder, Journal
+from bincard.functions.quantities import or_zero
 from bincard.operators.joins import lookup
 from bincard.operators.merge import upsert
 from bincard.sinks.layout import Layout
@@ -84,6 +85,16 @@ class KeyedTable:
         stored = self.read(matching=updates)
         self.put(upsert(stored, updates, self.layout.keys, on_update, on_insert, changed_only=True))
 
+    def accumulate(self, increments: DataFrame, sums: Collection[str], progress: dict) -> None:
+        """Put one row per key, after adding what is stored for that key to its ``sums`` columns.
+
+        Unlike the other writes, this one must not be repeated, so it always records its ``progress``.
+        """
+        keys = list(self.layout.keys)
+        stored = self.read(matching=increments).select(*keys, F.struct(*sums).alias("_stored"))
+        added = {name: F.col(name) + or_zero(f"_stored.{name}") for name in sums}
+        self.put(stored.join(increments, keys, "right").withColumns(added), progress=progress)
+
     def exchange(self, old: DataFrame, new: DataFrame, progress: dict | None = None) -> None:
         """Put the ``new`` rows in place of the stored rows ``old``, whose keys are not null."""
         keys = list(self.layout.keys)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bincard.sinks.keyed import KeyedTable
 from bincard.sinks.store import Store
 
 # Over how many tasks the repeats of one key are spread.
@@ -26,6 +27,11 @@ def start(
     return writer.trigger(**trigger).foreachBatch(write).start()
 
 
+def is_new(number: int, table: KeyedTable) -> bool:
+    """Whether a table that records the ``batch`` of each write has yet to take in this one."""
+    return number > table.progress.get("batch", -1)
+
+
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache a batch while the block runs.

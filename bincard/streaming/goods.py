@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bincard.codes import DELIVERY_KEY
+from bincard.codes import DELIVERY_KEY, DETAIL
 from bincard.functions.dates import day_of
-from bincard.functions.quantities import roll_forward, total
+from bincard.functions.quantities import total
 from bincard.operators.aggregates import aggregate, distinct_rows, union_all
-from bincard.operators.joins import sum_per_model
+from bincard.operators.joins import lookup, sum_per_model
 from bincard.periods import Period, ymd
 from bincard.plans import goods_ledger as ledger
 from bincard.plans.goods.sessions import SESSION_GAP, merge_sessions, session_pieces
-from bincard.scratch import materialize
+from bincard.scratch import discarding_scratch, materialize
 from bincard.sinks.layout import Layout
 from bincard.sinks.store import Store
 from bincard.sources.tables import Tables
-from bincard.streaming.batches import computed_once, first_seen, start
+from bincard.streaming.batches import computed_once, first_seen, is_new, start
 
 GOODS_INVENTORY = Layout("goods_inventory", "model string, inventory decimal(28,4)", keys=("model",))
 OVERDUE_DELIVERIES = Layout(
@@ -46,32 +46,47 @@ def stream_goods_inventory(
     """Keep each active model's stock as of ``run_date`` current, as pallet movements and loads arrive.
 
     A delivery's picks leave the stock with its first load; the state remembers the month's loaded
-    deliveries so that further loads subtract nothing. Unknown quantities count as 0.
+    deliveries so that further loads subtract nothing. Unknown quantities count as 0. The first
+    batch replaces the table with the openings plus its changes, and later ones add theirs.
+
+    The picks are looked up inside each batch, where the new deliveries have a measured size. A
+    join on the stream itself would shuffle all picking records again for every batch.
     """
     tables.verify("models", "stock_balance", "delivery_lines")
     month, arriving = Period.month_to_date(run_date), tables.streams("assortments", "delivery_loads")
-    book = ledger.book_rows(tables, month, company, sites)
-    opened = materialize(sum_per_model(ledger.products(tables).select("model"), book, "opening_qty"))
     table = store.keyed(GOODS_INVENTORY)
 
+    @discarding_scratch()
     def update(batch: DataFrame, number: int) -> None:
-        with computed_once(batch) as moved:
-            models = opened.join(moved, "model", "inner" if number else "left")
-            stock = models.withColumn("inventory", roll_forward("opening_qty", "net_in_qty", "shipped_qty"))
-            if number:
-                table.put(stock)
-            else:
-                table.exchange(table.read(), stock)
-
-    first_loads = first_seen(ledger.loads(arriving, month), DELIVERY_KEY)
-    shipped = first_loads.join(ledger.picks(tables), list(DELIVERY_KEY))
-    totals = aggregate(
-        union_all(ledger.pallet_moves(arriving, month, company), shipped),
-        ["model"],
-        net_in_qty=total(ledger.PALLET_CHANGE),
-        shipped_qty=total("picked_qty"),
+        progress = {"day": ymd(run_date), "batch": number}
+        if number and table.progress.get("day") != progress["day"]:
+            raise RuntimeError(f"{GOODS_INVENTORY.name} no longer holds the stock as of {run_date}")
+        with computed_once(batch) as events:
+            changes = _stock_changes(tables, events)
+            if number == 0:
+                book = ledger.book_rows(tables, month, company, sites)
+                entries = union_all(book.selectExpr("model", "opening_qty AS inventory"), changes)
+                stock = sum_per_model(ledger.products(tables).select("model"), entries, "inventory")
+                table.exchange(table.read(), stock, progress)
+            elif is_new(number, table):
+                moved = materialize(aggregate(changes, ["model"], inventory=total("inventory")))
+                active = moved.join(table.read(matching=moved), "model", "left_semi")
+                table.accumulate(active, ["inventory"], progress)
+
+    pallets = ledger.pallet_moves(arriving, month, company)
+    stream = union_all(
+        pallets.selectExpr("model", f"{ledger.PALLET_CHANGE} AS inventory"),
+        first_seen(ledger.loads(arriving, month), DELIVERY_KEY),
     )
-    return start(totals, update, store, f"{GOODS_INVENTORY.name}_{ymd(run_date)}", every)
+    return start(stream, update, store, f"{GOODS_INVENTORY.name}_{ymd(run_date)}", every)
+
+
+def _stock_changes(tables: Tables, events: DataFrame) -> DataFrame:
+    """What each pallet movement, and each pick of a newly loaded delivery, adds to an ``inventory``."""
+    loaded = events.where(ledger.IS_DELIVERY).select(*DELIVERY_KEY)
+    shipped = lookup(ledger.delivery_lines(tables, DETAIL), loaded, DELIVERY_KEY, "left_semi")
+    pallets = events.where("model IS NOT NULL").select("model", "inventory")
+    return union_all(shipped.selectExpr("model", "-picked_qty AS inventory"), pallets)
 
 
 def stream_overdue_deliveries(
@@ -114,7 +129,7 @@ def stream_loading_sessions(
     table = store.keyed(LOADING_SESSIONS)
 
     def extend(batch: DataFrame, number: int) -> None:
-        if number > table.progress.get("batch", -1):
+        if is_new(number, table):
             old = table.read(matching=distinct_rows(batch, DELIVERY_KEY))
             pieces = union_all(old, session_pieces(batch, gap))
             table.exchange(old, merge_sessions(pieces, gap), progress={"batch": number})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bincard.codes import PART_KEY, STOCK_LEDGERS
-from bincard.functions.dates import day_of, iso_text
+from bincard.functions.dates import day_of, hour_number, iso_text
 from bincard.functions.quantities import roll_forward, total
 from bincard.jobs.current import store_inventories
 from bincard.operators.aggregates import aggregate
@@ -19,12 +19,12 @@ from bincard.plans import part_ledger as ledger
 from bincard.plans.history.alerts import revised_alerts
 from bincard.plans.parts.balances import ledger_totals
 from bincard.plans.parts.current import inventories
-from bincard.scratch import discarding_scratch
+from bincard.scratch import discarding_scratch, materialize
 from bincard.sinks.layout import Layout
 from bincard.sinks.store import Store, append_rows
 from bincard.sources.schemas import SCHEMAS
 from bincard.sources.tables import Tables
-from bincard.streaming.batches import computed_once, start
+from bincard.streaming.batches import computed_once, is_new, start
 
 WAREHOUSE_TOTALS = Layout(
     "daily_warehouse_totals",
@@ -41,11 +41,13 @@ SHORTAGE_ALERTS = Layout(
     balance_after decimal(28,4), recovered_at timestamp_ntz""",
     keys=(*PART_KEY, "posted_at"),
 )
+# The hour is stored as a number because Parquet can skip files by that, but not by a zoneless time.
 SHORTAGE_STEPS = Layout(
     "shortage_steps",
-    "part_no string, cm string, posted_at timestamp_ntz, change decimal(28,4), batch bigint",
+    "part_no string, cm string, posted_at timestamp_ntz, hour int, change decimal(28,4), batch bigint",
     keys=("batch",),
 )
+SHORTAGE_TOTALS = Layout("shortage_totals", "part_no string, cm string, change decimal(28,4)", keys=PART_KEY)
 
 
 def of_month(layout: Layout, run_date: date) -> Layout:
@@ -122,21 +124,39 @@ def stream_shortage_alerts(
 
     A late posting shifts every later balance of its part, so alerts can appear, move or vanish.
     The month's steps are therefore kept in a table, where a busy part's can be spread over many
-    tasks, and each batch works out the alerts anew for the parts and times that it touches.
+    tasks, and their sum per part in another. A batch reads the steps only as far back as its
+    earliest posting, and revises the alerts only of the parts and times that it touches.
     """
     tables.verify("part_openings")
     month = Period.month_of(run_date)
     openings = ledger.opening_entries(tables, month)
     steps = store.partitioned(of_month(SHORTAGE_STEPS, run_date))
+    totals = store.keyed(of_month(SHORTAGE_TOTALS, run_date))
     alerts = store.keyed(of_month(SHORTAGE_ALERTS, run_date))
 
     @discarding_scratch()
     def revise(batch: DataFrame, number: int) -> None:
-        arrived = aggregate(batch, [*PART_KEY, "posted_at"], change=total(ledger.STOCK_CHANGE))
-        if steps.replace(stamp_rows(arrived, {"batch": number})):
-            known = steps.read()
-            old, new = revised_alerts(alerts.read(), known, known.where(F.col("batch") == number), openings)
-            alerts.exchange(old, new)
+        moments = [*PART_KEY, "posted_at", hour_number("posted_at").alias("hour")]
+        summed = aggregate(batch, moments, change=total(ledger.STOCK_CHANGE))
+        if not steps.replace(stamp_rows(summed, {"batch": number})):
+            return
+        known = steps.read()
+        arrived = known.where(F.col("batch") == number)
+        moved = materialize(aggregate(arrived, PART_KEY, change=total("change"), since=F.min("posted_at")))
+        if is_new(number, totals):
+            totals.accumulate(moved, ["change"], {"batch": number})
+
+        (first_hour,) = arrived.agg(F.min("hour")).first()
+        changed = materialize(_latest_balances(moved, openings, totals.read(matching=moved)))
+        recent = known.where(F.col("hour") >= first_hour)
+        alerts.exchange(*revised_alerts(alerts.read(matching=changed), recent, changed))
 
     postings = ledger.dated_movements(tables.streams("part_movements"), month, STOCK_LEDGERS)
     return start(postings, revise, store, alerts.layout.name, every)
+
+
+def _latest_balances(moved: DataFrame, openings: DataFrame, totals: DataFrame) -> DataFrame:
+    """The moved parts that have an opening, with ``latest_balance``: the largest one plus all changes."""
+    opened = lookup(openings, moved, PART_KEY, "inner")
+    largest = aggregate(opened, [*PART_KEY, "since"], opening_qty=F.max("opening_qty"))
+    return largest.join(totals, list(PART_KEY)).withColumn("latest_balance", F.expr("opening_qty + change"))

@@ -162,3 +162,8 @@ def test_parameters_are_values_and_never_sql(spark):
     assert kept(
         bound_query("SELECT * FROM {codes} WHERE code = :wanted", {"wanted": hostile}, tables)
     ) == {hostile}
+
+
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="slip_no"):
+        joins.lookup(frame(spark, "slip_no int", [(1,)]), frame(spark, "slip_no bigint", [(1,)]), ["slip_no"])

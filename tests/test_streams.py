@@ -1,7 +1,7 @@
 """The streams against brute-force versions, with rows in random order, a restart and a repeated batch."""
 
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -30,6 +30,8 @@ from tests.support import (
     load,
     move,
     opening,
+    pallet,
+    product,
     rows_of,
     sorted_rows,
     trimmed_rows,
@@ -127,6 +129,23 @@ def test_goods_inventory_subtracts_each_delivery_once(spark, awkward_folder, sto
     assert_same(store.keyed(goods.GOODS_INVENTORY).read(), expected)
 
 
+def test_goods_inventory_does_not_mix_two_run_days(spark, tmp_path, store):
+    folder = write_tables(tmp_path, models=[product("M1")])
+    inboxes = Inboxes(spark, folder, tmp_path, "assortments", "delivery_loads")
+
+    def stock_as_of(day: date) -> list[tuple]:
+        goods.stream_goods_inventory(inboxes.tables, store, day, COMPANY, SITES).awaitTermination()
+        return rows_of(store.keyed(goods.GOODS_INVENTORY).read())
+
+    inboxes.deliver("assortments", [pallet("IN", "2024-03-19", 5), pallet("OUT", "2024-03-20", 1)])
+    assert stock_as_of(date(2024, 3, 19)) == [("M1", 5)]
+    assert stock_as_of(date(2024, 3, 20)) == [("M1", 4)]
+    inboxes.deliver("assortments", [pallet("IN", "2024-03-01", 2)])
+    with pytest.raises(StreamingQueryException, match="no longer holds"):
+        stock_as_of(date(2024, 3, 19))
+    assert stock_as_of(date(2024, 3, 20)) == [("M1", 6)]
+
+
 def test_warehouse_totals_correct_past_days(awkward_folder, store, replay):
     replay(parts.stream_daily_warehouse_totals, ["part_movements"])
     groups = defaultdict(list)
@@ -177,6 +196,20 @@ def test_alerts_follow_posting_order_and_not_arrival_order(awkward_folder, store
     assert rows_of(stored) == sorted_rows(map(tuple, alerts)) != []
 
 
+def test_an_alert_is_raised_closed_and_withdrawn_as_postings_arrive(spark, tmp_path, store):
+    inboxes = Inboxes(spark, write_tables(tmp_path, part_openings=[opening(5)]), tmp_path, "part_movements")
+
+    def alerts_after(*postings: tuple[str, int, int]) -> list[tuple]:
+        rows = [move(book, "20240301", qty, posted_at=datetime(2024, 3, day)) for book, qty, day in postings]
+        inboxes.deliver("part_movements", rows)
+        parts.stream_shortage_alerts(inboxes.tables, store, DAY).awaitTermination()
+        return rows_of(store.keyed(parts.of_month(parts.SHORTAGE_ALERTS, DAY)).read().drop("part_no", "cm"))
+
+    assert alerts_after(("ISSUE", 2, 3), ("ISSUE", 4, 5)) == [(datetime(2024, 3, 5), 3, -1, None)]
+    assert alerts_after(("RECEIPT", 1, 9)) == [(datetime(2024, 3, 5), 3, -1, datetime(2024, 3, 9))]
+    assert alerts_after(("RECEIPT", 1, 5)) == []
+
+
 def test_overdue_deliveries_are_withdrawn_by_a_timely_load(awkward_folder, store, replay):
     due_by = date(2024, 3, 10)
     replay(goods.stream_overdue_deliveries, ["delivery_headers", "delivery_loads"], due_by, COMPANY)
