@@ -158,7 +158,7 @@ class DatabaseTable:
             with self._database.transaction(self._spark) as transaction:
                 yield staging, transaction
                 if transaction.count(staging) != sent:
-                    raise RuntimeError(f"a stray task sent more rows for {self._table}; nothing was published")
+                    raise RuntimeError(f"a stray task sent rows for {self._table}; nothing was published")
         finally:
             with self._database.transaction(self._spark) as transaction:
                 transaction.execute(f"DROP TABLE {staging}")

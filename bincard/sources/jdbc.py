@@ -158,9 +158,12 @@ class JdbcSource:
     split_on: str | None = None
     splits: int | Sequence = 8
 
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """The rows with whatever columns they are stored with."""
+        return jdbc_scan(spark, self.database, self.table, self.query, self.split_on, self.splits)
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        rows = jdbc_scan(spark, self.database, self.table, self.query, self.split_on, self.splits)
-        return rows.select(*schema.names)
+        return self.scan(spark).select(*schema.names)
 
     def stored_schema(self, spark: SparkSession, schema: StructType) -> StructType:
         return jdbc_scan(spark, self.database, self.table, self.query).schema

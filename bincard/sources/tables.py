@@ -55,6 +55,10 @@ class FileSource:
     options: Mapping[str, str] = field(default_factory=dict)
     extra_columns: Sequence[str] = ()
 
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """The rows with whatever columns they are stored with."""
+        return spark.read.load(self.path, self.format, **self._options())
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return spark.read.load(self.path, self.format, schema, **self._options())
 
