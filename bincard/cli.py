@@ -99,6 +99,8 @@ def _run_job(
             return snapshots.backfill_goods_snapshots(
                 tables, store, args.first, args.last, run.at, run.company, run.sites, args.days_per_step
             )
+        case "restate-parts":
+            return snapshots.restate_part_snapshots(tables, store, args.first, args.last, run.at)
         case "land":
             return ledgers.land_part_ledgers(tables, store, args.extract_id)
         case "advance-totals":
@@ -140,6 +142,9 @@ def _parser() -> argparse.ArgumentParser:
         backfill.add_argument("first", type=date.fromisoformat)
         backfill.add_argument("last", type=date.fromisoformat)
         backfill.add_argument("--days-per-step", type=int, default=snapshots.DAYS_PER_STEP)
+    restate = command("restate-parts", "publish anew the part snapshots that late postings have changed")
+    restate.add_argument("first", type=date.fromisoformat)
+    restate.add_argument("last", type=date.fromisoformat)
     land = command("land", "load a ledger extract by booking day, quarantining unusable rows")
     land.add_argument("--extract-id", help="a name for the extract; by default a checksum of its rows")
     totals = command("advance-totals", "merge newly posted movements into the monthly totals")

@@ -11,6 +11,7 @@ from bincard.plans.audits import (
     discrepancies,
     drift,
     masters,
+    omissions,
     postings,
     sources,
     suspicion,
@@ -122,3 +123,18 @@ def cross_month_deliveries(spark: SparkSession, source: str | Tables, run: Run =
 def delivery_pick_mismatches(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """Loaded deliveries whose order lines and picking records disagree."""
     return deliveries.delivery_pick_mismatches(open_tables(spark, source))
+
+
+def orphan_key_repairs(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """How to repair each part key whose movements the stock jobs miss."""
+    return omissions.orphan_key_repairs(open_tables(spark, source), run.day)
+
+
+def unlisted_goods(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Models that hold stock but are missing from the goods snapshot, and why."""
+    return omissions.unlisted_goods(open_tables(spark, source), run.day, run.company, run.sites)
+
+
+def goods_book_continuity(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Goods accounts of the last two months that do not add up, or are not carried over as they closed."""
+    return books.goods_book_continuity(open_tables(spark, source), _two_closed_months(run), run.company)

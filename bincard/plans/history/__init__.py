@@ -1 +1 @@
-"""Component stock over time: the stock card, daily levels, and first-in, first-out tracing."""
+"""Stock over time: the stock card, daily levels, and first-in, first-out tracing."""

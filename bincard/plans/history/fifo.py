@@ -1,16 +1,20 @@
 """Stock traced on the assumption that the oldest leaves first."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bincard.codes import PART_KEY, RECEIPT, STOCK_LEDGERS
 from bincard.functions.quantities import amount, or_zero, total
 from bincard.operators.aggregates import aggregate, union_all
+from bincard.operators.joins import lookup
 from bincard.operators.matching import match_in_order
 from bincard.periods import Period
+from bincard.plans import goods_ledger
 from bincard.plans import part_ledger as ledger
+from bincard.plans.goods.stock import with_known_stock
 from bincard.sources.tables import TableMap
 
 # Each age band, with the greatest age in days that it takes; the last one takes all the rest.
@@ -18,26 +22,47 @@ AGE_BANDS = {"age_0_7": 7, "age_8_30": 30, "age_31_60": 60, "age_over_60": None}
 
 
 def fifo_stock_aging(tables: TableMap, run_date: date) -> DataFrame:
-    """Each part's positive balance split into age bands, and the rest that no receipt covers.
+    """Each part's positive balance split into age bands, and the rest that no receipt covers."""
+    received = {
+        band: total("qty", f"{ledger.IS_RECEIPT} AND qty > 0 AND {ledger.booked_within(span)}")
+        for band, span in _spans(run_date).items()
+    }
+    in_stock = ledger.stock_on(tables, run_date, since=date.min, **received).where("balance > 0")
+    return in_stock.select(*PART_KEY, "balance", *_by_age("balance"))
 
-    What is left is the newest receipts. So the stock up to some age is simply the receipts up to
-    that age, or the balance if that is less, and no receipts need sorting.
-    """
-    spans = {
+
+def goods_stock_aging(tables: TableMap, run_date: date, company: str, sites: Collection[str]) -> DataFrame:
+    """Each active model's positive inventory split into age bands, by when its pallets came in."""
+    pallets = goods_ledger.pallet_moves(tables, Period.through(run_date), company)
+    received = aggregate(
+        pallets.where(f"{goods_ledger.IS_INBOUND} AND qty > 0"),
+        ["model"],
+        **{band: total("qty", f"moved_at >= DATE '{span.first}'") for band, span in _spans(run_date).items()},
+    )
+    models = with_known_stock(goods_ledger.products(tables), tables, run_date, company, sites)
+    in_stock = lookup(models.where("inventory > 0"), received, ["model"])
+    return in_stock.select("model", "factory", "inventory", *_by_age("inventory"))
+
+
+def _spans(run_date: date) -> dict[str, Period]:
+    """For each age band, the days of that age or less."""
+    return {
         band: Period.through(run_date) if oldest is None else Period.ending(run_date, oldest + 1)
         for band, oldest in AGE_BANDS.items()
     }
-    received = {
-        band: total("qty", f"{ledger.IS_RECEIPT} AND qty > 0 AND {ledger.booked_within(span)}")
-        for band, span in spans.items()
-    }
-    covered = [F.lit(0), *(F.least("balance", or_zero(band)) for band in AGE_BANDS), F.col("balance")]
-    bands = [
+
+
+def _by_age(stock: str) -> list[Column]:
+    """Split column ``stock``, given a column per age band with the receipts of its span.
+
+    What is left is the newest receipts. So the stock up to some age is simply the receipts up to
+    that age, or the whole stock if that is less, and no receipts need sorting.
+    """
+    covered = [F.lit(0), *(F.least(stock, or_zero(band)) for band in AGE_BANDS), F.col(stock)]
+    return [
         amount(older - younger).alias(name)
         for name, younger, older in zip([*AGE_BANDS, "untraced_qty"], covered, covered[1:])
     ]
-    in_stock = ledger.stock_on(tables, run_date, since=date.min, **received).where("balance > 0")
-    return in_stock.select(*PART_KEY, "balance", *bands)
 
 
 def fifo_issue_matching(tables: TableMap, days: Period) -> DataFrame:

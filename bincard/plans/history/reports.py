@@ -1,4 +1,4 @@
-"""Reports on component stock over the run day's quarter."""
+"""Reports on stock over time, mostly over the run day's quarter."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +35,8 @@ def fifo_stock_aging(spark: SparkSession, source: str | Tables, run: Run = STAND
 def fifo_issue_matching(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """Which day's receipts each day's issues consumed."""
     return fifo.fifo_issue_matching(open_tables(spark, source), run.quarter)
+
+
+def goods_stock_aging(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Each model's stock on the run day in age bands."""
+    return fifo.goods_stock_aging(open_tables(spark, source), run.day, run.company, run.sites)

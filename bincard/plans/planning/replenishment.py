@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bincard.codes import DEAD_STOCK, OBSOLETE, PART_KEY
+from bincard.codes import DEAD_STOCK, OBSOLETE, PART_KEY, RECEIPT
 from bincard.functions.quantities import amount, or_zero, ratio, smallest_units, total
 from bincard.operators.aggregates import aggregate, distinct_rows, sum_by
 from bincard.operators.cleaning import normalize_keys
@@ -27,6 +27,13 @@ def _stock_and_issues(tables: TableMap, run_date: date, days: int) -> DataFrame:
     return stock.withColumn("issued", or_zero("issued"))
 
 
+def _parts_in_use(tables: TableMap, run_date: date) -> DataFrame:
+    """The parts with net issues in the last four weeks, and the ``cover_days`` that they have left."""
+    in_use = _stock_and_issues(tables, run_date, RATE_DAYS).where("issued > 0")
+    cover = ratio(F.col("balance") * RATE_DAYS, "issued")
+    return in_use.withColumn("cover_days", F.greatest(cover, F.lit(0.0)))
+
+
 def days_of_cover(tables: TableMap, run_date: date, low_days: int = 7) -> DataFrame:
     """How long each part's stock lasts at the rate of the last four weeks: ``out``, ``low`` or ``ok``."""
     balance, issued = F.col("balance"), F.col("issued")
@@ -54,6 +61,30 @@ def idle_stock(tables: TableMap, run_date: date, min_idle_days: int = 60) -> Dat
     return idle.drop("division").join(written_off, list(PART_KEY), "left").fillna({"written_off": False})
 
 
+def overdue_receipts(
+    tables: TableMap, run_date: date, history_days: int = 91, min_gaps: int = 3
+) -> DataFrame:
+    """Parts in use that have waited longer for a receipt than ever in the last ``history_days``.
+
+    The ledgers hold no purchase orders, so a part's own rhythm stands in for them, once ``min_gaps``
+    gaps between receipt days show it. ``cover_days`` says how long the stock lasts meanwhile.
+    """
+    receipts = ledger.dated_movements(tables, Period.ending(run_date, history_days), [RECEIPT])
+    days = distinct_rows(receipts.where("qty > 0"), [*PART_KEY, "move_date"])
+    previous = F.lag("move_date").over(Window.partitionBy(*PART_KEY).orderBy("move_date"))
+    rhythms = aggregate(
+        days.withColumn("gap", F.datediff("move_date", previous)),
+        PART_KEY,
+        gaps=F.count("gap"),
+        last_receipt_date=F.max("move_date"),
+        waiting_days=F.datediff(F.lit(run_date), F.max("move_date")),
+        longest_gap_days=F.max("gap"),
+    )
+    overdue = rhythms.where(f"gaps >= {min_gaps} AND waiting_days > longest_gap_days").drop("gaps")
+    in_use = _parts_in_use(tables, run_date).select(*PART_KEY, "balance", "cover_days")
+    return overdue.join(in_use, list(PART_KEY))
+
+
 def vendor_order_proposals(tables: TableMap, run_date: date, cover_days: int = 14) -> DataFrame:
     """Orders that bring each part up to what it used in the last ``cover_days``, split by vendor share.
 
@@ -77,16 +108,14 @@ def vendor_exposure(tables: TableMap, run_date: date, outage_days: int = 14) ->
     Of the parts in use that it supplies: how many have no other vendor, how many of those would run
     out within ``outage_days``, and after how many days the first would.
     """
-    in_use = _stock_and_issues(tables, run_date, RATE_DAYS).where("issued > 0")
     sole_source = "ratio = all_ratios"
-    cover_days = F.greatest(ratio(F.col("balance") * RATE_DAYS, "issued"), F.lit(0.0))
     return aggregate(
-        lookup(in_use, _vendor_shares(tables, run_date), BUYING_KEY, "inner"),
+        lookup(_parts_in_use(tables, run_date), _vendor_shares(tables, run_date), BUYING_KEY, "inner"),
         ["vendor_code"],
         used_keys=F.count("*"),
         sole_source_keys=F.expr(f"count_if({sole_source})"),
         critical_keys=F.expr(f"count_if({sole_source} AND balance * {RATE_DAYS} < issued * {outage_days})"),
-        days_to_first_stop=F.min(F.when(F.expr(sole_source), cover_days)),
+        days_to_first_stop=F.expr(f"min(cover_days) FILTER (WHERE {sole_source})"),
     )
 
 

@@ -42,6 +42,32 @@ def test_the_morning_job_replaces_its_day_and_keeps_it_without_rows(given, store
     assert str(outcome) == "part_stock_daily: 2 rows written, 0 rejected"
 
 
+def test_only_the_days_that_a_late_posting_changes_are_restated(given, store):
+    first, last = date(2024, 2, 27), date(2024, 3, 2)
+    published, restated = datetime(2024, 3, 3), datetime(2024, 3, 9)
+    book = [opening(10, ym="202402"), opening(20)]
+    known = [move("ISSUE", "20240301", 1, posted_at=published)]
+    late = [
+        move("ISSUE", "20240228", 4, posted_at="2024-03-08"),
+        move("EXTRA", "20240301", 5, posted_at="2024-03-08"),
+        move("ISSUE", "20240303", 6, posted_at="2024-03-08"),
+    ]
+    before = given(part_openings=book, part_movements=known)
+    snapshots.backfill_part_snapshots(before, store, first, last, published)
+
+    after = given(part_openings=book, part_movements=known + late)
+    assert snapshots.restate_part_snapshots(after, store, first, DAY, restated).written == 2
+    assert snapshots.restate_part_snapshots(after, store, first, DAY, AT).written == 0
+    stored = store.partitioned(layouts.PART_STOCK_DAILY).read()
+    assert rows_of(stored, "stock_date", "stock", "inserted_at") == [
+        (date(2024, 2, 27), 10.0, published),
+        (date(2024, 2, 28), 6.0, restated),
+        (date(2024, 2, 29), 6.0, restated),
+        (date(2024, 3, 1), 19.0, published),
+        (date(2024, 3, 2), 19.0, published),
+    ]
+
+
 def test_the_goods_job_sets_models_aside_and_clears_its_day_without_rows(given, store):
     def stored(layout):
         return rows_of(store.partitioned(layout).read(), "ymd", "model")
