@@ -23,6 +23,8 @@ from bincard.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+LEDGER_SUMS = ("received_qty", "issued_qty", "extra_qty")
+
 
 def land_part_ledgers(tables: Tables, store: Store, extract_id: str | None = None) -> Outcome:
     """Add an extract's usable movements to ``part_ledger``, trimmed, and quarantine the rest unchanged.
@@ -78,12 +80,11 @@ def advance_ledger_totals(tables: Tables, store: Store, posted_before: datetime
         log.info("%s: there are no new postings to take", LEDGER_TOTALS.name)
         return Outcome(LEDGER_TOTALS.name)
 
-    load = table.progress.get("load", 0) + 1
     fresh = _monthly_totals(posted.where(F.col("posted_at") <= local_time(through)))
     fresh, written = materialize_counting(fresh, F.lit(True))
-    sums = [name for name in fresh.columns if name not in LEDGER_TOTALS.keys]
+    load = table.progress.get("load", 0) + 1
     progress = {"load": load, "posted_through": through.isoformat()}
-    table.accumulate(stamp_rows(fresh, {"last_load": load}), sums, progress)
+    table.accumulate(stamp_rows(fresh, {"last_load": load}), [*LEDGER_SUMS, "row_count"], progress)
     return Outcome(LEDGER_TOTALS.name, written).logged()
 
 
@@ -91,7 +92,7 @@ def _monthly_totals(movements: DataFrame) -> DataFrame:
     return aggregate(
         part_ledger.dated_movements({"part_movements": movements}),
         [*PART_KEY, F.substring("move_ymd", 1, 6).alias("ym")],
-        **{name: total(*TOTALS[name]) for name in ("received_qty", "issued_qty", "extra_qty")},
+        **{name: total(*TOTALS[name]) for name in LEDGER_SUMS},
         row_count=F.count("*"),
     )
 

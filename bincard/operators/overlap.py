@@ -86,11 +86,12 @@ def _wide_candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     trail = materialize(trail.where("depth >= needed"))
     same_trail = ["basket", "print1", "print2"]
-    heads = aggregate(trail, same_trail, head=F.min(F.struct("needed", "item")))
+    heads = aggregate(trail, same_trail, head=F.min(F.struct("needed", "item", "depth")))
 
     twins = lookup(trail, heads, same_trail, "inner").selectExpr("head.item AS source", "item AS target")
     ones, others = heads.selectExpr("basket", "head AS one"), heads.selectExpr("basket", "head AS other")
-    rivals = lookup(ones, others, ["basket"], "inner").selectExpr(
+    deep_enough = "one.depth >= other.needed AND other.depth >= one.needed"
+    rivals = lookup(ones, others, ["basket"], "inner").where(deep_enough).selectExpr(
         "one.item AS source", "other.item AS target", "greatest(one.needed, other.needed) AS lacking"
     )
     return twins.where("source <> target"), rivals.where("source < target")

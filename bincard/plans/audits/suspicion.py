@@ -54,7 +54,7 @@ def suspicious_posting_scores(tables: TableMap) -> DataFrame:
     retired = F.expr("state IS NOT NULL AND (stop_ymd IS NULL OR move_ymd >= stop_ymd)")
     surprises = {
         "quantity": _size_surprise(),
-        **{name: F.col("habits")[_habit(name)] for name in HABITS},
+        **{name: _habit_surprise(name) for name in HABITS},
         "status": F.when(retired, FIXED_SURPRISE).otherwise(0.0),
     }
     hot = hot_keys(sizes, PROFILE_KEY, "postings")
@@ -88,7 +88,7 @@ def _habit(name: str) -> Column:
 
 
 def _habit_profiles(postings: DataFrame) -> DataFrame:
-    """Per part and flow, ``habits``: the surprise of each class that one of its postings falls in."""
+    """Per part and flow, ``habits``: how many other postings, real or prior, fall in each class."""
     habits = F.posexplode(F.array(*map(_habit, HABITS))).alias("trait", "habit")
     classes = postings.select(*PROFILE_KEY, habits)
     counts = materialize(aggregate(classes, classes.columns, seen=F.count("*")))
@@ -97,12 +97,14 @@ def _habit_profiles(postings: DataFrame) -> DataFrame:
     share = F.col("seen") / F.sum("seen").over(Window.partitionBy("flow", "trait"))
     usual = in_flow.select("flow", "habit", share.alias("share"))
 
-    others = F.sum("seen").over(Window.partitionBy(*PROFILE_KEY)) / len(HABITS) - 1
-    chance = (F.col("seen") - 1 + PRIOR_POSTINGS * F.col("share")) / (others + PRIOR_POSTINGS)
-    rated = lookup(counts, usual, ["flow", "habit"]).withColumn("surprise", F.abs(F.log(chance)))
-    return aggregate(
-        rated, PROFILE_KEY, habits=F.expr("map_from_entries(collect_list(struct(habit, surprise)))")
-    )
+    weighted = lookup(counts, usual, ["flow", "habit"])
+    entry = f"struct(habit, seen - 1 + {PRIOR_POSTINGS} * share)"
+    return aggregate(weighted, PROFILE_KEY, habits=F.expr(f"map_from_entries(collect_list({entry}))"))
+
+
+def _habit_surprise(name: str) -> Column:
+    chance = F.col("habits")[_habit(name)] / (F.col("postings") - 1 + PRIOR_POSTINGS)
+    return F.abs(F.log(chance))
 
 
 def _size_profiles(postings: DataFrame) -> DataFrame:

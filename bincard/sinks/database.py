@@ -14,6 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bincard.sinks.layout import Layout
 from bincard.sources.jdbc import Database, StoredColumn, Transaction, jdbc_scan
@@ -69,13 +70,13 @@ class DatabaseTable:
         columns = [F.col(f"`{stored.name}`").alias(name) for name, stored in self._columns.items()]
         return self.layout.conform(jdbc_scan(self._spark, self._database, self._table).select(*columns))
 
-    def reject_rules(self, given: Collection[str]) -> dict[str, Column]:
+    def reject_rules(self, given: StructType) -> dict[str, Column]:
         """The layout's rules, and one for every null or long text that the database would refuse."""
         rules = self.layout.reject_rules(given)
         for name, stored in self._columns.items():
-            if name in given and not stored.nullable:
+            if name in given.names and not stored.nullable:
                 rules[f"no_{name}"] = F.isnull(name)
-            if name in given and name in self._texts:
+            if name in given.names and name in self._texts:
                 rules[f"long_{name}"] = F.length(name) > stored.width
         return rules
 

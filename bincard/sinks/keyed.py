@@ -10,6 +10,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bincard.files import Folder, Journal
 from bincard.functions.quantities import or_zero
@@ -53,7 +54,7 @@ class KeyedTable:
         rows = self._newest(changes) if len(self._folders) > 1 else changes.where("NOT _removed")
         return rows.select(*self.layout.schema.names)
 
-    def reject_rules(self, given: Collection[str]) -> dict[str, Column]:
+    def reject_rules(self, given: StructType) -> dict[str, Column]:
         return self.layout.reject_rules(given)
 
     def put(self, rows: DataFrame, remove_if: str = "false", progress: dict | None = None) -> int:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,9 +36,10 @@ class Layout:
     def no_rows(self, spark: SparkSession) -> DataFrame:
         return spark.sql(f"SELECT CAST(NULL AS struct<{self.columns}>) AS blank").select("blank.*").limit(0)
 
-    def reject_rules(self, given: Collection[str]) -> dict[str, Column]:
+    def reject_rules(self, given: StructType) -> dict[str, Column]:
         """By reason, the conditions under which a row with the ``given`` columns cannot be written."""
-        return {f"no_{name}": F.isnull(name) for name in self.required if name in given}
+        nullable = [column.name for column in given if column.nullable]
+        return {f"no_{name}": F.isnull(name) for name in self.required if name in nullable}
 
     def rejects(self) -> Layout:
         """The companion table that takes the rows that cannot be written, each with its reason."""

@@ -5,6 +5,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bincard.files import Folder
 from bincard.sinks.layout import Layout
@@ -23,7 +24,7 @@ class PartitionedTable:
             return self.layout.no_rows(self.folder.spark)
         return self._files().select(*self.layout.schema.names)
 
-    def reject_rules(self, given: Collection[str]) -> dict[str, Column]:
+    def reject_rules(self, given: StructType) -> dict[str, Column]:
         return self.layout.reject_rules(given)
 
     def append(self, rows: DataFrame) -> None:

@@ -11,7 +11,7 @@ from bincard.codes import PART_KEY, STOCK_LEDGERS
 from bincard.functions.dates import day_of, hour_number, iso_text
 from bincard.functions.quantities import roll_forward, total
 from bincard.jobs.current import store_inventories
-from bincard.operators.aggregates import aggregate
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.cleaning import stamp_rows
 from bincard.operators.joins import lookup
 from bincard.periods import Period, ym, ymd
@@ -109,7 +109,8 @@ def stream_distinct_postings(tables: Tables, store: Store, every: str | None = N
         (days,) = batch.agg(F.collect_set("posted_date").cast("array<string>")).first()
         same_days = table.read().where(iso_text("posted_date").isin(days))
         stored = lookup(same_days, batch.select("posted_at").distinct(), ["posted_at"], "left_semi")
-        new = batch.distinct().subtract(stored.select(*batch.columns))
+        both = union_all(batch, stamp_rows(stored, {"is_stored": True}))
+        new = aggregate(both, batch.columns, stored=F.count("is_stored")).where("stored = 0")
         append_rows(new.hint("rebalance", "posted_date"), table)
 
     postings = ledger.movements(tables.streams("part_movements"))
