@@ -1,4 +1,4 @@
-"""Joins. None forces a broadcast: Spark decides that from sizes, and shuffles otherwise."""
+"""Joins. Only the bounded list of hot keys is broadcast by force; for all else Spark decides by size."""
 
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -11,10 +11,10 @@ from bincard.functions.quantities import or_zero
 from bincard.operators.aggregates import sum_by
 from bincard.operators.cleaning import normalize_keys
 from bincard.operators.filters import in_month, in_scope
-from bincard.operators.skew import SLICES, with_slices
+from bincard.operators.skew import SLICES, hot_keys, with_slices
 from bincard.periods import ymd
 
-_ROUTE = "_route"
+_ROUTE, _SLICE, _IS_LINE = "_route", "_slice", "_is_line"
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,7 +25,8 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     turns the protection off and sends all rows of the hot key through one task. Joining on a hash
     of the keys as well changes no result, but gives the join shuffles of its own.
 
-    Use a plain join where both sides have been reduced to a few rows per key.
+    Use a plain join where both sides have been reduced to a few rows per key, and
+    :func:`expand_lines` for a left join to a table that may repeat a key without limit.
     """
     ours, theirs = dict(rows.dtypes), dict(other.dtypes)
     if unlike := [key for key in keys if ours[key] != theirs[key]]:
@@ -42,10 +43,20 @@ def salted_lookup(
 
     The rows of a hot key are dealt over its slices, and its rows of ``other`` are copied to each.
     """
-    slices = F.ifnull(SLICES, F.lit(1))
-    dealt = with_slices(rows, hot).withColumn(SLICES, F.spark_partition_id() % slices)
-    copied = with_slices(other, hot).withColumn(SLICES, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return lookup(dealt, copied, [*keys, SLICES], how).drop(SLICES)
+    joined = lookup(_dealt(rows, hot), _copied(other, hot), [*keys, _SLICE], how)
+    return joined.drop(_SLICE, SLICES)
+
+
+def _dealt(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Each row in one slice of its key."""
+    chosen = F.spark_partition_id() % F.ifnull(SLICES, F.lit(1))
+    return with_slices(rows, hot).withColumn(_SLICE, chosen).drop(SLICES)
+
+
+def _copied(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Each row in every slice of its key, with their number if the key is hot."""
+    every = F.sequence(F.lit(0), F.ifnull(SLICES, F.lit(1)) - 1)
+    return with_slices(rows, hot).withColumn(_SLICE, F.explode(every))
 
 
 def attach_movements(openings: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,7 +71,7 @@ def attach_movements(openings: DataFrame, totals: DataFrame, keys: Sequence[str]
 def attach_lookups(rows: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Left-join each ``(table, keys)`` in turn. A key that a table repeats repeats the row."""
     for table, keys in lookups:
-        rows = lookup(rows, table, keys)
+        rows = expand_lines(rows, table, keys)
     return rows
 
 
@@ -75,7 +86,7 @@ def attach_valid_version(rows: DataFrame, units: DataFrame, run_date: date) -> D
     A unit that changes in mid-period matches in neither version; overlapping versions repeat the row.
     """
     covers = (F.col("start_ymd") <= ymd(run_date.replace(day=1))) & (F.col("end_ymd") > ymd(run_date))
-    return lookup(rows, usable_versions(units).where(covers).drop("version_flag"), ["part_no"])
+    return expand_lines(rows, usable_versions(units).where(covers).drop("version_flag"), ["part_no"])
 
 
 def attach_delivery_header(items: DataFrame, headers: DataFrame, company: str, run_date: date) -> DataFrame:
@@ -91,12 +102,19 @@ def attach_delivery_header(items: DataFrame, headers: DataFrame, company: str, r
     return lookup(items, counted, DELIVERY_KEY, "inner")
 
 
-def expand_lines(headers: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def expand_lines(
+    headers: DataFrame, lines: DataFrame, keys: Sequence[str], hot: DataFrame | None = None
+) -> DataFrame:
     """One row per header and line; a header without lines stays, with nulls.
 
-    Only the left side of a left join can be split, so add up the lines per key and model first.
+    Adaptive execution can split only the left side of a left join. So the lines of a hot key are
+    dealt over slices here, and its headers copied to each. A copy that meets no line is dropped.
+    Pass the ``hot`` keys if there is a cheaper place to count them; each must have a line.
     """
-    return lookup(headers, lines, keys)
+    hot = hot_keys(lines, keys) if hot is None else hot
+    marked = _dealt(lines, hot).withColumn(_IS_LINE, F.lit(True))
+    joined = lookup(_copied(headers, hot), marked, [*keys, _SLICE])
+    return joined.where(F.isnull(SLICES) | F.col(_IS_LINE)).drop(_SLICE, SLICES, _IS_LINE)
 
 
 def sum_per_model(models: DataFrame, facts: DataFrame, measure: str) -> DataFrame:

@@ -11,7 +11,7 @@ from bincard.functions.dates import day_of
 from bincard.functions.quantities import amount, total
 from bincard.operators.aggregates import aggregate, distinct_rows, union_all
 from bincard.operators.cleaning import first_reason, normalize_keys
-from bincard.operators.joins import attach_lookups, lookup, salted_lookup
+from bincard.operators.joins import lookup, salted_lookup
 from bincard.operators.running import lower_median
 from bincard.operators.skew import hot_keys
 from bincard.operators.timeline import each_day, month_to_date_levels
@@ -31,10 +31,8 @@ def orphan_movements(tables: TableMap, run_date: date) -> DataFrame:
     moved = aggregate(moves, ["ledger", *LOCATION_KEY], row_count=F.count("*"), qty=total("qty"))
     listed = distinct_rows(ledger.openings(tables, codes.TOTAL, month), PART_KEY)
     placed = distinct_rows(ledger.openings(tables, codes.WAREHOUSE, month), LOCATION_KEY)
-    books = [
-        (listed.withColumn("listed", F.lit(True)), PART_KEY),
-        (placed.withColumn("placed", F.lit(True)), LOCATION_KEY),
-    ]
+    moved = lookup(moved, listed.withColumn("listed", F.lit(True)), PART_KEY)
+    moved = lookup(moved, placed.withColumn("placed", F.lit(True)), LOCATION_KEY)
     reason = first_reason(
         {
             "no_key": F.expr(f"({ledger.HAS_KEY}) IS NOT TRUE"),
@@ -42,7 +40,7 @@ def orphan_movements(tables: TableMap, run_date: date) -> DataFrame:
             "no_warehouse_opening": F.isnull("placed"),
         }
     )
-    orphans = attach_lookups(moved, books).withColumn("reason", reason).where("reason IS NOT NULL")
+    orphans = moved.withColumn("reason", reason).where("reason IS NOT NULL")
     return orphans.select("ledger", *LOCATION_KEY, "reason", "row_count", "qty")
 
 

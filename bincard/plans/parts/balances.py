@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bincard.codes import ISSUE, LOCATION_KEY, PART_KEY, RECEIPT, REJECT, STOCK_LEDGERS, WAREHOUSE
 from bincard.functions.quantities import amount, or_zero, reject_balance, roll_forward, total, total_or_null
 from bincard.operators.aggregates import aggregate, union_all
-from bincard.operators.joins import attach_lookups, attach_movements
+from bincard.operators.joins import attach_movements, expand_lines
 from bincard.periods import Period
 from bincard.plans import part_ledger as ledger
 from bincard.sources.tables import TableMap
@@ -73,7 +73,7 @@ def reject_openings(tables: TableMap, run_date: date) -> DataFrame:
 def reject_balances(tables: TableMap, run_date: date) -> DataFrame:
     """Each listed part's rejected stock: opening, plus rejects from the line, minus rejects sent back."""
     listed = ledger.listed_parts(tables, Period.month_of(run_date)).select(*PART_KEY)
-    opened = attach_lookups(listed, [(reject_openings(tables, run_date), PART_KEY)])
+    opened = expand_lines(listed, reject_openings(tables, run_date), PART_KEY)
     moved = attach_movements(opened, ledger_totals(tables, run_date, ["reject_in", "reject_out"]), PART_KEY)
     return moved.withColumns(
         {

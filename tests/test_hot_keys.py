@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bincard import catalog
 from bincard.operators import skew
-from bincard.operators.joins import salted_lookup
+from bincard.operators.joins import expand_lines, salted_lookup
 from bincard.operators.running import running
 from tests.support import assert_same, configured, run_sql
 
@@ -43,6 +43,14 @@ def test_a_salted_lookup_spreads_the_hot_key(facts, monkeypatch):
     assert busiest_task(salted) < ROWS / 8 < ROWS / 3 < busiest_task(plain)
 
 
+def test_the_lines_of_a_hot_header_are_spread_and_its_spare_copies_dropped(spark, facts, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 1000)
+    headers = spark.range(2100).selectExpr("nullif(id DIV 2 - 2, 5) AS key", "id AS header")
+    spread, plain = expand_lines(headers, facts, ["key"]), headers.join(facts, "key", "left")
+    assert checksum(spread) == checksum(plain)
+    assert busiest_task(spread) < ROWS / 4 < ROWS * 2 / 3 < busiest_task(plain)
+
+
 def test_a_running_total_spreads_the_hot_key(facts):
     hot = skew.hot_keys(facts, ["key"])
     cut = running(facts, ["key"], [F.expr("id DIV 1000")], ["id"], hot=hot, total=(F.sum, "id"))
@@ -59,7 +67,16 @@ def test_the_list_of_hot_keys_is_bounded_and_holds_the_heaviest(facts, monkeypat
 
 
 @pytest.mark.parametrize(
-    "name", ["part_stock_card", "pallet_dwell_times", "issue_quantity_outliers", "co_issue_families"]
+    "name",
+    [
+        "part_stock_position",
+        "backfill_part_snapshots",
+        "shipped_sales",
+        "part_stock_card",
+        "pallet_dwell_times",
+        "issue_quantity_outliers",
+        "co_issue_families",
+    ],
 )
 def test_reports_give_the_same_rows_when_some_keys_count_as_hot(spark, awkward_folder, monkeypatch, name):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
