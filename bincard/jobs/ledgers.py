@@ -30,8 +30,9 @@ def land_part_ledgers(tables: Tables, store: Store, extract_id: str | None = Non
     """Add an extract's usable movements to ``part_ledger``, trimmed, and quarantine the rest unchanged.
 
     The ledger can then serve as the source ``part_movements``, and plans read only the days they need.
-    Each extract fills partitions of its own, so loading it again replaces them and adds nothing.
-    An extract without an ``extract_id`` is recognised by a checksum of its rows, in whatever order.
+    Each extract fills partitions of its own. So loading it again adds nothing, and a corrected one
+    with the same ``extract_id`` takes its place. Without an id, an extract is recognised by a
+    checksum of its rows, in whatever order.
     """
     tables.verify("part_movements")
     extract = tables["part_movements"]
@@ -44,11 +45,14 @@ def land_part_ledgers(tables: Tables, store: Store, extract_id: str | None = Non
     extract_id = extract_id or _checksum(extract)
     good, bad = split_rejects(stamp_rows(extract, {"extract_id": extract_id}), rules)
 
-    quarantine = store.partitioned(PART_LEDGER_QUARANTINE)
+    ledger, quarantine = store.partitioned(PART_LEDGER), store.partitioned(PART_LEDGER_QUARANTINE)
+    is_this_extract = F.col("extract_id") == extract_id
+    (earlier_days,) = ledger.read().where(is_this_extract).agg(F.collect_set("move_ymd")).first()
     quarantine.replace(bad, clearing=[extract_id])
     # Rebalancing gives each day a few full-sized files, and splits a day that is too large for one task.
-    written = store.partitioned(PART_LEDGER).replace(normalize_keys(good).hint("rebalance", "move_ymd"))
-    rejected = count_reasons(quarantine.read().where(F.col("extract_id") == extract_id), "extract_id")
+    by_day = normalize_keys(good).hint("rebalance", "move_ymd")
+    written = ledger.replace(by_day, clearing=earlier_days, extract_id=extract_id)
+    rejected = count_reasons(quarantine.read().where(is_this_extract), "extract_id")
     return Outcome(PART_LEDGER.name, written, rejected).logged()
 
 

@@ -36,7 +36,7 @@ class PartitionedTable:
         writer = self._writer(self.layout.conform(rows)).mode("append")
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(self.folder.path)
 
-    def replace(self, rows: DataFrame, clearing: Collection = ()) -> int:
+    def replace(self, rows: DataFrame, clearing: Collection = (), **within: str) -> int:
         """Replace the partitions that ``rows`` fall in, and empty those of ``clearing`` that get no rows.
 
         Spark stages the new files and swaps them in only when all are written, so a run that fails
@@ -46,19 +46,23 @@ class PartitionedTable:
         partitions = F.collect_set(self.layout.keys[0]).cast("array<string>").alias("partitions")
         rows = self.layout.conform(rows).observe(written, partitions, F.count("*").alias("rows"))
         self._writer(rows).save(self.folder.path, mode="overwrite", partitionOverwriteMode="dynamic")
-        self.clear(set(map(str, clearing)) - set(written.get["partitions"]))
+        self.clear(set(map(str, clearing)) - set(written.get["partitions"]), **within)
         return written.get["rows"]
 
-    def clear(self, values: Collection) -> None:
-        """Overwrite the partitions that have these values of the first key with no rows."""
+    def clear(self, values: Collection, **within: str) -> None:
+        """Overwrite the partitions that have these values of the first key with no rows.
+
+        ``within`` narrows that to one value of each further key.
+        """
         key, spark = self.layout.keys[0], self.folder.spark
+        partition = ", ".join(f"{name} = :{name}" for name in (key, *within))
         for value in map(str, values):
             if self.folder.holds(f"{key}={value}"):
                 spark.sql(
-                    f"INSERT OVERWRITE {{table}} PARTITION ({key} = :value) SELECT * FROM {{nothing}}",
-                    args={"value": value},
+                    f"INSERT OVERWRITE {{table}} PARTITION ({partition}) SELECT * FROM {{nothing}}",
+                    args={key: value, **within},
                     table=self._files(partitionOverwriteMode="static"),
-                    nothing=self.layout.no_rows(spark).drop(key),
+                    nothing=self.layout.no_rows(spark).drop(key, *within),
                 )
 
     def _files(self, **options: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the streams share: starting them, and handling their micro-batches."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from bincard.sinks.keyed import KeyedTable
 from bincard.sinks.store import Store
 
+log = logging.getLogger(__name__)
+
 # Over how many tasks the repeats of one key are spread.
 REPEAT_SLICES = 64
 
@@ -22,9 +26,15 @@ def start(
     With ``every``, such as ``"1 minute"``, the stream runs until it is stopped. Without, it works
     off what has arrived and ends.
     """
+
+    def write_and_log(batch: DataFrame, number: int) -> None:
+        started = time.monotonic()
+        write(batch, number)
+        log.info("%s: batch %d stored in %.1f s", name, number, time.monotonic() - started)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", store.checkpoint(name))
-    return writer.trigger(**trigger).foreachBatch(write).start()
+    return writer.trigger(**trigger).foreachBatch(write_and_log).start()
 
 
 def is_new(number: int, table: KeyedTable) -> bool:

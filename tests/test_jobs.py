@@ -259,3 +259,15 @@ def test_closing_again_replaces_only_that_month(given, store):
     )
     stored = rows_of(store.partitioned(layouts.CLOSED_OPENINGS).read(), "ym", "part_no", "opening_qty")
     assert stored == [("202401", "P", 1), ("202404", "P", 3), ("202404", "new", -1)]
+
+
+def test_a_corrected_extract_takes_the_place_of_the_first_and_leaves_others_alone(given, store):
+    land_part_ledgers(given(part_movements=[move("ISSUE", "20240301", 1)]), store, "other")
+    wrong = [move("ISSUE", "20240301", 2), move("ISSUE", "20240230", 3)]
+    land_part_ledgers(given(part_movements=wrong), store, "week 9")
+    outcome = land_part_ledgers(given(part_movements=[move("ISSUE", "20240302", 5)]), store, "week 9")
+
+    stored = rows_of(store.partitioned(layouts.PART_LEDGER).read(), "extract_id", "move_ymd", "qty")
+    assert stored == [("other", "20240301", 1), ("week 9", "20240302", 5)]
+    assert store.partitioned(layouts.PART_LEDGER_QUARANTINE).read().isEmpty()
+    assert (outcome.written, outcome.rejected) == (1, {})
