@@ -2,9 +2,10 @@
 
 A difference is a booked opening minus the computed close of the month before (``carry_over``), or a
 physical count minus the booked opening (``count``). An explanation takes all doubtful postings of
-that earlier month for some causes, plus at most one single posting of a further cause. Exact
-explanations beat partial ones, and short ones beat long ones. Arbitrary subsets of postings are
-deliberately not tried: among a few dozen quantities some subset adds up to anything.
+that earlier month for some causes, plus at most one single posting of a further cause. Errors in
+the opening book itself compete on the same terms. Exact explanations beat partial ones, and short
+ones beat long ones. Arbitrary subsets of postings are deliberately not tried: among a few dozen
+quantities some subset adds up to anything.
 """
 
 from pyspark.sql import DataFrame
@@ -20,16 +21,17 @@ from bincard.operators.joins import lookup
 from bincard.periods import Period
 from bincard.plans.audits.books import counted_openings, opening_continuity
 from bincard.plans.audits.doubts import CARRY_OVER, CAUSES, COUNT, doubts
-from bincard.plans.part_ledger import HAS_KEY
+from bincard.plans.part_ledger import HAS_KEY, opening_entries
 from bincard.scratch import materialize
 from bincard.sources.tables import TableMap
 
 CASE = ("kind", *LOCATION_KEY, "month")
 
-# The one cause that is not a posting: count and opening agree but for a mis-keyed sign.
-WRONG_SIGN = "sign"
+# The causes that are not postings: an opening that is booked twice with different quantities, one
+# that a neighbouring month's difference exactly undoes, and a count that is right but for its sign.
+REPEATED, UNDONE, WRONG_SIGN = "repeated", "undone", "sign"
 # Roughly from common to rare, which settles ties between explanations.
-ALL_CAUSES = (*CAUSES, WRONG_SIGN)
+ALL_CAUSES = (*CAUSES, REPEATED, UNDONE, WRONG_SIGN)
 
 
 def explain_stock_discrepancies(tables: TableMap, months: Period) -> DataFrame:
@@ -39,7 +41,19 @@ def explain_stock_discrepancies(tables: TableMap, months: Period) -> DataFrame:
     gap, ``closing_slip_no`` names its slip.
     """
     cases = materialize(_differences(tables, months))
-    evidence = materialize(_evidence(cases, doubts(tables, months.whole_months())))
+    suspects = union_all(
+        _posting_errors(cases, doubts(tables, months.whole_months())),
+        _book_errors(cases, opening_entries(tables, Period(months.first, months.months_after().last))),
+    )
+    evidence = materialize(
+        aggregate(
+            suspects,
+            [*CASE, "cause", "effect"],
+            lines=F.sum("lines"),
+            slip_no=F.min("slip_no"),
+            qty=total("effect * greatest(lines, 1)"),
+        )
+    )
 
     # In a partial explanation, every further cause has to halve what is left.
     cost = "abs(residual) * pow(2, size(causes)) AS cost, size(causes) AS length"
@@ -81,22 +95,33 @@ def _differences(tables: TableMap, months: Period) -> DataFrame:
     return cases.where("difference <> 0").select(*CASE, "difference", "opening_qty")
 
 
-def _evidence(cases: DataFrame, suspects: DataFrame) -> DataFrame:
+def _posting_errors(cases: DataFrame, suspects: DataFrame) -> DataFrame:
     """The doubts that bear on each case. A line without a cm or warehouse bears on all of its part's."""
     suspects = suspects.withColumnsRenamed({"cm": "line_cm", "warehouse": "line_warehouse"})
-    relevant = (
+    return (
         lookup(suspects, cases, ["kind", "part_no", "month"], "inner")
         .where("coalesce(line_cm, cm) = cm")
         .where(f"kind = '{CARRY_OVER}' OR coalesce(line_warehouse, warehouse) = warehouse")
     )
-    flipped = cases.where("difference = -2 * opening_qty").withColumn("effect", F.col("difference"))
-    return aggregate(
-        union_all(relevant, stamp_rows(flipped, {"cause": WRONG_SIGN, "lines": 0})),
-        [*CASE, "cause", "effect"],
-        lines=F.sum("lines"),
-        slip_no=F.min("slip_no"),
-        qty=total("effect * greatest(lines, 1)"),
-    )
+
+
+def _book_errors(cases: DataFrame, openings: DataFrame) -> DataFrame:
+    """The ``effect`` on each case of the causes that are not postings."""
+    account, carried = [*PART_KEY, "month"], cases.where(F.col("kind") == CARRY_OVER)
+    surplus = amount(F.max("opening_qty") - F.min("opening_qty"))
+    # An opening that is too high raises the difference of the month before, and lowers its own month's.
+    both_sides = "stack(2, add_months(move_date, -1), surplus, move_date, -surplus) AS (month, effect)"
+    repeats = aggregate(openings, [*PART_KEY, "move_date"], surplus=surplus).where("surplus > 0")
+    neighbours = "explode(array(add_months(month, -1), add_months(month, 1))) AS month"
+    opposites = carried.selectExpr(*PART_KEY, neighbours, "-difference AS difference")
+
+    in_full = {"effect": F.col("difference")}
+    found = {
+        REPEATED: carried.join(repeats.selectExpr(*PART_KEY, both_sides), account),
+        UNDONE: carried.join(opposites, [*account, "difference"], "left_semi").withColumns(in_full),
+        WRONG_SIGN: cases.where("difference = -2 * opening_qty").withColumns(in_full),
+    }
+    return union_all(*(stamp_rows(rows, {"cause": cause, "lines": 0}) for cause, rows in found.items()))
 
 
 def _explanations(cases: DataFrame, evidence: DataFrame) -> DataFrame:

@@ -18,14 +18,15 @@ def revised_alerts(alerts: DataFrame, steps: DataFrame, changed: DataFrame) -> t
 
     An alert is a posting time that took a balance below zero, with the next one that brought it
     back. ``steps`` hold a ``change`` per part and ``posted_at``. ``changed`` names the parts with
-    new steps, the earliest of those as ``since``, and the ``latest_balance`` after all known steps.
+    new steps, the earliest of those as ``since``, the number of all their ``steps`` and the
+    ``latest_balance`` after them.
 
     Balances are worked out backwards from the latest, so no step before ``since`` is needed. Of the
     alerts before it, only one that is still open then can get a new recovery time.
     """
     starts = changed.select(*PART_KEY, "since")
     doubted = lookup(alerts, starts, PART_KEY, "inner").where("(recovered_at < since) IS NOT TRUE")
-    hot = materialize(hot_keys(steps, PART_KEY))
+    hot = materialize(hot_keys(changed, PART_KEY, "steps"))
     redone = salted_lookup(steps, starts, PART_KEY, hot, "inner").where("posted_at >= since")
 
     entries = union_all(

@@ -47,7 +47,9 @@ SHORTAGE_STEPS = Layout(
     "part_no string, cm string, posted_at timestamp_ntz, hour int, change decimal(28,4), batch bigint",
     keys=("batch",),
 )
-SHORTAGE_TOTALS = Layout("shortage_totals", "part_no string, cm string, change decimal(28,4)", keys=PART_KEY)
+SHORTAGE_TOTALS = Layout(
+    "shortage_totals", "part_no string, cm string, change decimal(28,4), steps bigint", keys=PART_KEY
+)
 
 
 def of_month(layout: Layout, run_date: date) -> Layout:
@@ -143,11 +145,12 @@ def stream_shortage_alerts(
             return
         known = steps.read()
         arrived = known.where(F.col("batch") == number)
-        moved = materialize(aggregate(arrived, PART_KEY, change=total("change"), since=F.min("posted_at")))
+        sums = {"change": total("change"), "steps": F.count("*")}
+        moved = materialize(aggregate(arrived, PART_KEY, since=F.min("posted_at"), **sums))
         if is_new(number, totals):
-            totals.accumulate(moved, ["change"], {"batch": number})
+            totals.accumulate(moved, sums, {"batch": number})
 
-        (first_hour,) = arrived.agg(F.min("hour")).first()
+        (first_hour,) = moved.agg(F.min(hour_number("since"))).first()
         changed = materialize(_latest_balances(moved, openings, totals.read(matching=moved)))
         recent = known.where(F.col("hour") >= first_hour)
         alerts.exchange(*revised_alerts(alerts.read(matching=changed), recent, changed))

@@ -105,6 +105,27 @@ def test_carry_over_differences_are_traced_to_their_postings(given):
     }
 
 
+def test_errors_in_the_opening_book_are_told_from_errors_in_postings(given):
+    books = {"twice": [[100], [100, 130], [100]], "slip": [[100], [700], [100]], "lost": [[100], [90], [90]]}
+    tables = given(
+        part_openings=[
+            opening(qty, part, ym=f"20240{month}")
+            for part, months in books.items()
+            for month, quantities in enumerate(months, start=1)
+            for qty in quantities
+        ],
+        part_movements=[move("ISSUE", "20240210", 4, "twice", posted_at="2024-03-02")],
+    )
+    found = explain_stock_discrepancies(tables, Period(date(2024, 1, 1), FEBRUARY.last))
+    assert rows_of(found, "part_no", "ym", "difference", "causes", "residual_qty") == [
+        ("lost", "202401", -10, "", -10),
+        ("slip", "202401", 600, "undone", 0),
+        ("slip", "202402", -600, "undone", 0),
+        ("twice", "202401", 30, "repeated", 0),
+        ("twice", "202402", -26, "late + repeated", 0),
+    ]
+
+
 def test_count_differences_are_traced_within_their_warehouse(given):
     counts = {"W1": "40", "W2": "43", "W3": "?", "W4": "-50"}
     counted = [opening(50, book="WAREHOUSE", warehouse=at, count_text=text) for at, text in counts.items()]

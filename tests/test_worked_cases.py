@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from bincard.plans.audits.omissions import orphan_key_repairs
 from bincard.plans.estimates.demand import usage_level_shifts
 from bincard.plans.goods.stock import active_models, goods_inventory
 from bincard.plans.goods.transfers import site_transfers
@@ -173,3 +174,20 @@ def test_transfers_come_in_order_of_receipt_time(given):
         ("9", None),
         ("11", 2),
     ]
+
+
+def test_each_orphaned_key_gets_the_repair_that_fits(given):
+    listed = [opening(1, "P1"), opening(1, "P2"), opening(1, "P2", cm="B")]
+    keys = [("P1", "A"), ("p1", "a"), ("P1", None), ("P2", None), ("P3", "A"), ("P4", "A")]
+    tables = given(
+        part_openings=listed * 2,
+        part_master=[{"part_no": "P3", "cm": "A"}] * 2,
+        part_movements=[move("ISSUE", "20240305", 2, *key) for key in keys],
+    )
+    assert rows_of(orphan_key_repairs(tables, DAY)) == [
+        ("P1", None, 1, -2, "rekey", "P1", "A"),
+        ("P2", None, 1, -2, "choose_key", None, None),
+        ("P3", "A", 1, -2, "add_opening", None, None),
+        ("P4", "A", 1, -2, "add_part", None, None),
+        ("p1", "a", 1, -2, "rekey", "P1", "A"),
+    ]
