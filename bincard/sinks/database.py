@@ -12,10 +12,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bincard.scratch import discarding_scratch, materialize_counting
 from bincard.sinks.layout import Layout
 from bincard.sources.jdbc import Database, StoredColumn, Transaction, jdbc_scan
 
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 
 # How often the staging table is filled before a job gives up on tasks that keep sending rows twice.
 STAGING_ATTEMPTS = 4
+# How many tasks write at once, unless the database's option numPartitions says otherwise.
+WRITE_CONNECTIONS = 32
 
 
 @dataclass(frozen=True)
@@ -164,25 +167,27 @@ class DatabaseTable:
             with self._database.transaction(self._spark) as transaction:
                 transaction.execute(f"DROP TABLE {staging}")
 
+    @discarding_scratch()
     def _fill(self, staging: str, rows: DataFrame) -> int:
         """Write ``rows`` to the staging table and return their number.
 
-        A task whose executor is lost right after its commit is run again and sends its rows twice.
-        The counts then disagree, and the table is filled anew.
+        They are computed first, on the whole cluster, and then sent over a few connections. A task
+        whose executor is lost right after its commit is run again and sends its rows twice. The
+        counts then disagree, and the table is filled anew.
         """
+        rows, count = materialize_counting(rows, F.lit(True))
         for _ in range(STAGING_ATTEMPTS):
-            sent = Observation()
-            self._writer(rows.observe(sent, F.count("*").alias("rows")), staging).mode("append").save()
+            self._writer(rows, staging).mode("append").save()
             with self._database.transaction(self._spark) as transaction:
-                if transaction.count(staging) == sent.get["rows"]:
-                    return sent.get["rows"]
+                if transaction.count(staging) == count:
+                    return count
                 log.warning("%s: some rows were staged twice, so all are staged again", self._table)
                 transaction.execute(f"DELETE FROM {staging}")
         raise RuntimeError(f"rows for {self._table} keep being staged twice; nothing was published")
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        writer = rows.write.format("jdbc").options(**self._database.properties)
-        return writer.options(url=self._database.url, dbtable=table)
+        writer = rows.write.format("jdbc").option("numPartitions", WRITE_CONNECTIONS)
+        return writer.options(**self._database.properties).options(url=self._database.url, dbtable=table)
 
     def _insert(self, transaction: Transaction, staging: str) -> int:
         names = ", ".join(map(self._quoted, self._columns))
