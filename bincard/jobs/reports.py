@@ -94,4 +94,4 @@ def month_end_close(spark: SparkSession, source: str | Tables, run: Run = STANDA
     """Next month's openings of the total, warehouse and reject books."""
     store = trial_store(spark)
     ledgers.close_month(open_tables(spark, source), store, run.day)
-    return store.partitioned(layouts.CLOSED_OPENINGS).read()
+    return store.partitioned(layouts.CLOSED_OPENINGS).read().drop("division")

@@ -21,7 +21,8 @@ def next_openings(tables: TableMap, day_in_month: date) -> DataFrame:
     """Next month's opening of every account that has an opening row or a movement in this month.
 
     An account is a part in the total or reject book, or a part and warehouse in the warehouse book.
-    New parts start from 0, and where an opening repeats, the largest counts.
+    New parts start from 0, and where an opening repeats, the largest counts. A part keeps its
+    buying division, so that next month's jobs still find its vendor.
     """
     month = Period.month_of(day_in_month)
     changes = {f"{book}_change": total_or_null(change) for book, change in BOOK_CHANGES.items()}
@@ -39,5 +40,6 @@ def next_openings(tables: TableMap, day_in_month: date) -> DataFrame:
         .withColumn("warehouse", F.expr(f"if(book = '{WAREHOUSE}', warehouse, NULL)"))
     )
     closing = amount(or_zero(F.max("opening_qty")) + total("change"))
-    accounts = aggregate(entries, ["book", *PART_KEY, "warehouse"], opening_qty=closing)
+    division = F.expr(f"min(division) FILTER (WHERE book = '{TOTAL}')")
+    accounts = aggregate(entries, ["book", *PART_KEY, "warehouse"], opening_qty=closing, division=division)
     return accounts.select(F.lit(ym(month.stop)).alias("ym"), "*")

@@ -136,9 +136,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
 
     part, cm, warehouse, model = one_of(*PARTS), one_of(*CMS), one_of(*WAREHOUSES), one_of(*MODELS)
     division, company = one_of("D1", "D1", "D2", ""), one_of("MAIN", "MAIN", "MAIN", "MAIN", "OTHER", "main")
-    start, end, pallet_type = one_of(*BOUNDS[:-1]), one_of(
-        *BOUNDS, *["99999999"] * 6
-    ), one_of("WOOD", "STEEL")
+    start, end = one_of(*BOUNDS[:-1]), one_of(*BOUNDS, *["99999999"] * 6)
+    pallet_type = one_of("WOOD", "STEEL")
     delivery = {
         "invoice_no": one_of(*(f"{kind}{n}" for kind in "ELe" for n in range(7)), ""),
         "order_no": one_of(*"1234", ""),

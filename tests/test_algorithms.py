@@ -123,9 +123,8 @@ def test_overlap_links_connect_what_all_pairs_would(spark, narrow):
     baskets = defaultdict(set)
     for basket in range(260):
         near = dice.randrange(200)
-        for item in dice.sample(
-            range(near, near + 8), dice.randint(1, 6)
-        ) if basket > 4 else dice.sample(range(260), 90):
+        pool, width = (range(near, near + 8), dice.randint(1, 6)) if basket > 4 else (range(260), 90)
+        for item in dice.sample(pool, width):
             baskets[f"i{item}"].add(basket)
     baskets["hot"] = set(range(0, 260, 2))
     linked = {

@@ -52,10 +52,9 @@ def test_other_file_formats(spark, given, tmp_path, kind):
 
 def test_a_text_file_with_other_columns_fails_instead_of_giving_nulls(spark, tmp_path):
     (tmp_path / "loads.csv").write_text("order_no,invoice_no,loaded_at\nO,I,2024-03-01T00:00:00\n")
+    tables = Tables(spark, {"delivery_loads": FileSource(str(tmp_path / "loads.csv"), "csv")})
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
-        Tables(
-            spark, {"delivery_loads": FileSource(str(tmp_path / "loads.csv"), "csv")}
-        )["delivery_loads"].collect()
+        tables["delivery_loads"].collect()
 
 
 def test_a_table_in_several_places_is_all_their_rows(spark, tmp_path):
