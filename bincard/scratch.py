@@ -3,14 +3,16 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The new folders that scratch_path() has named inside the innermost discarding_scratch() block.
 _made: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made")
@@ -29,9 +31,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint does. Unlike a checkpoint, a table has a measured
     size, so later joins choose between broadcast and shuffle on facts and not on an estimate.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, "step"))
 
 
 def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, *tuple[int, ...]]:
@@ -58,6 +58,37 @@ def discarding_scratch() -> Iterator[None]:
             location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(location, True)
 
 
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates a function of a DataFrame so that it leaves nothing on disk but its stored result.
+
+    The scratch tables that the step makes on the way go when it ends, and each job's shuffle files
+    as soon as the job has. A chain of such steps needs the disk of the largest, not of their sum.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "step")
+        with discarding_scratch(), _discarding_shuffles(rows.sparkSession):
+            return _stored(step(rows, *arguments, **options), path)
+
+    return run
+
+
+@contextmanager
+def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
