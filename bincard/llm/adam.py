@@ -6,8 +6,8 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-8
 
 
 class Adam:
-    def __init__(self, weights: np.ndarray, rate: float):
-        self.weights, self.rate = weights, rate
+    def __init__(self, weights: np.ndarray, rate: float, weight_decay: float = 0.0):
+        self.weights, self.rate, self._weight_decay = weights, rate, weight_decay
         self._mean, self._square, self._steps = np.zeros_like(weights), np.zeros_like(weights), 0
 
     def descend(self, gradient: np.ndarray) -> None:
@@ -16,4 +16,5 @@ class Adam:
         self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
         self._square += (1 - _SQUARE_DECAY) * (gradient * gradient - self._square)
         rate = self.rate * (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
+        self.weights *= 1 - self.rate * self._weight_decay
         self.weights -= rate * self._mean / (np.sqrt(self._square) + _EPSILON)

@@ -13,8 +13,7 @@ from bincard.llm.arrays import portions
 
 # A task works on this much text at a time, or on one longer text.
 BATCH_BYTES = 1 << 20
-# A list of document keys, 16 bytes each, is broadcast up to this length.
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_KEYS = 500_000
 
 _KNOWN_COLUMNS = ("doc_id", "text", "n_chars")
 
@@ -62,11 +61,9 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return docs.withColumn("text_key", text_key()).join(keyed, same, how).drop("found_id", "found_key")
 
 
-def filter_listed(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """The documents that a stored list names (``"semi"``) or does not name (``"anti"``).
+def join_listed(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """:func:`join_findings` for a stored list of documents that has a few numbers in each row.
 
     A list of at most ``MAX_BROADCAST_KEYS`` rows is broadcast, which spares the texts a shuffle.
     """
-    keys = listed.select("doc_id", "text_key")
-    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
-    return join_findings(docs, keys, how).drop("text_key")
+    return join_findings(docs, F.broadcast(listed) if listed.count() <= MAX_BROADCAST_KEYS else listed, how)

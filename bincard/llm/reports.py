@@ -9,12 +9,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bincard.llm import byte_bpe, quality_classifier
+from bincard.llm import byte_bpe, language_model, quality_classifier
 from bincard.llm.decontamination import find_contamination
+from bincard.llm.jaccard_join import near_duplicate_groups
 from bincard.llm.license_templates import FAMILY_NAMES, NOTICES
 from bincard.llm.licenses import scan_licenses
 from bincard.llm.quality_rules import apply_quality_rules
+from bincard.llm.suffix_dedup import find_repeats
 from bincard.llm.token_counts import count_tokens
+from bincard.llm.unigram import unigram_scores
 from bincard.llm.url_filters import ALLOW, BLOCK, UNWANTED_PATTERNS, Rule, judge_urls, rule_table, site_rule
 from bincard.scratch import materialize
 
@@ -62,12 +65,36 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group, where documents are linked by sharing 85% of their four-word shingles."""
+    groups = near_duplicate_groups(read_table(spark, source, "documents"), width=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context limit."""
     counts = count_tokens(read_table(spark, source, "documents"), tokenizer_path(COUNTING_TOKENIZER, tokenizers))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def text_likelihoods(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's log10 probability by word frequencies (``base_score``) and by the attention model.
+
+    Both learn from all documents but a seventh, which is held out to measure them.
+    """
+    docs, held_out = read_table(spark, source, "documents"), in_fold(7, 2)
+    base = unigram_scores(docs, docs.where(~held_out))
+    subwords = materialize(language_model.to_subwords(docs, tokenizer_path(MULTILINGUAL_RANKS, tokenizers)))
+    scores = language_model.score(subwords, language_model.train(subwords.where(~held_out)))
+    scores = scores.selectExpr("struct(doc_id, text_key) AS document", "score", "n_subwords")
+    return (
+        base.withColumn("document", F.struct("doc_id", "text_key"))
+        .join(scores.dropDuplicates(["document"]), "document")
+        .withColumn("held_out", held_out)
+        .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+    )
+
+
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each page's verdict: by the longest site ``rule`` that fits, else blocked by a ``pattern``, else allowed."""
     unwanted = [Rule(pattern, pattern, BLOCK) for pattern in UNWANTED_PATTERNS]
@@ -103,6 +130,17 @@ def license_mentions(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What each document loses, and keeps, when every 100-byte string that has occurred before is removed."""
+    return find_repeats(read_table(spark, source, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's chance of being good, learnt from the good labels outside the held-out third."""
     features = materialize(quality_classifier.extract_features(read_table(spark, source, "documents")))

@@ -32,7 +32,9 @@ class Rule(NamedTuple):
     priority: int = 0
 
 
-# Addresses that rarely lead to prose worth training on: accounts, shops, downloads, adverts, gambling.
+# Words that, as a part of a host's name, mark adverts, gambling, pornography and spam.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
+# Addresses that rarely lead to prose worth training on: accounts, shopping carts, downloads, and those hosts.
 UNWANTED_PATTERNS = (
     "/wp-admin/",
     "/wp-login.php^",
@@ -43,11 +45,7 @@ UNWANTED_PATTERNS = (
     ".exe^",
     ".apk^",
     ".torrent^",
-    "||ads.",
-    "/adserver/",
-    "||casino.",
-    "||casino-",
-    "/casino/",
+    *(form.format(word) for word in UNWANTED_HOST_WORDS for form in ("||{}.", "||{}-", "-{}.*/")),
 )
 
 _TOKEN_CHARACTER = "A-Za-z0-9"
