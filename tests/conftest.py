@@ -1,4 +1,7 @@
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bincard.sinks.store import Store
 from tests import awkward, support
@@ -6,7 +9,8 @@ from tests import awkward, support
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    return support.local_session(tmp_path_factory.mktemp("spark"))
+    with mock.patch.object(DataFrameWriter, "__init__", support.recording_writer):
+        yield support.local_session(tmp_path_factory.mktemp("spark"))
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -15,7 +16,8 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,6 +64,8 @@ def local_session(folder: Path, **settings: str) -> SparkSession:
 
 
 def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -206,6 +210,28 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+_written_plans: ContextVar[list[str]] = ContextVar("written_plans")
+_open_writer = DataFrameWriter.__init__
+
+
+def recording_writer(writer: DataFrameWriter, rows: DataFrame) -> None:
+    """Stands in for the constructor of ``DataFrameWriter`` while the tests run."""
+    if (plans := _written_plans.get(None)) is not None:
+        plans.append(plan_of(rows.select("*")))
+    _open_writer(writer, rows)
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plan of everything that this thread writes within the block, scratch tables included."""
+    plans: list[str] = []
+    outer = _written_plans.set(plans)
+    try:
+        yield plans
+    finally:
+        _written_plans.reset(outer)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
