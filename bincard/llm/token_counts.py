@@ -43,9 +43,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = MAX_COM
 @materialized
 def _with_pieces(pretokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     model = pretokens.sparkSession.sparkContext.broadcast(tokenizer.model)
+    added = {token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()}
+
+    def pieces(term: bytes) -> int:
+        return 1 if term in added else len(model.value.tokenize(term.decode("latin-1").translate(_SPELLING)))
 
     def work(batch: pa.RecordBatch) -> Sequence:
-        tokenize, terms = model.value.tokenize, batch["term"].to_numpy(zero_copy_only=False)
-        return *batch.columns, [len(tokenize(term.decode("latin-1").translate(_SPELLING))) for term in terms]
+        return *batch.columns, list(map(pieces, batch["term"].to_numpy(zero_copy_only=False)))
 
     return map_batches(pretokens, work, "term binary, occurrences long, value int", column="term")
