@@ -32,8 +32,8 @@ class Rule(NamedTuple):
     priority: int = 0
 
 
-# Words that, as a part of a host's name, mark adverts, gambling, pornography and spam.
-UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
+# Words that, at the start of a domain's name, mark adverts, gambling, pornography and spam.
+UNWANTED_HOST_WORDS = ("ads", "adult", "casino", "cheap-pills", "free-bets", "porn", "spam", "xxx")
 # Addresses that rarely lead to prose worth training on: accounts, shopping carts, downloads, and those hosts.
 UNWANTED_PATTERNS = (
     "/wp-admin/",
@@ -45,7 +45,7 @@ UNWANTED_PATTERNS = (
     ".exe^",
     ".apk^",
     ".torrent^",
-    *(form.format(word) for word in UNWANTED_HOST_WORDS for form in ("||{}.", "||{}-", "-{}.*/")),
+    *(form.format(word) for word in UNWANTED_HOST_WORDS for form in ("||{}.", "||{}-")),
 )
 
 _TOKEN_CHARACTER = "A-Za-z0-9"
@@ -121,8 +121,9 @@ def _compiled(rules: DataFrame) -> DataFrame:
 
 def _filed(rules: DataFrame, tokenized: DataFrame) -> DataFrame:
     """Each rule with the one of its tokens that the fewest URLs have."""
-    choices = materialize(rules.withColumn("token", F.explode(F.array_append("tokens", _ANY_URL))))
+    choices = materialize(rules.withColumn("token", F.explode_outer("tokens")))
     wanted = tokenized.join(choices.select("token"), "token", "semi")
     counted = choices.join(wanted.groupBy("token").count(), "token", "left")
     rarity = F.struct(F.ifnull("count", F.lit(0)), -F.length("token"), "token")
-    return counted.groupBy(*Rule._fields, "expression").agg(F.min(rarity)["token"].alias("token"))
+    rarest = F.ifnull(F.min(rarity)["token"], F.lit(_ANY_URL))
+    return counted.groupBy(*Rule._fields, "expression").agg(rarest.alias("token"))
