@@ -10,6 +10,8 @@ The prior is estimated first. A ranker learns to tell trusted documents from the
 top scores the corpus is all good, so its share there, over that of the trusted documents, is the
 prior (Garg et al., "Mixture proportion estimation and PU learning", 2021).
 
+Both steps assume that the trusted documents are a fair sample of the good ones.
+
 Weights are fitted on at most ``max_examples`` trusted and as many unlabelled rows. The shares
 behind the prior are counted over all documents. A score depends on nothing but the text.
 """
@@ -32,7 +34,7 @@ from bincard.scratch import discarding_scratch, materialize
 MAX_EXAMPLES = 20_000
 THRESHOLD = 0.5
 
-_STEPS, _RATE, _WEIGHT_DECAY = 400, 0.05, 2e-3
+_STEPS, _RATE = 400, 0.05
 _SCORE_BINS = 200
 # Features are shares; one that hardly varies among trusted documents is still measured in this unit.
 _LEAST_SCALE = 0.02
@@ -120,14 +122,14 @@ def estimate_prior(trusted: np.ndarray, everything: np.ndarray) -> float:
 
 
 def non_negative_risk_slopes(good: np.ndarray, mixed: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """The derivatives of the risk under logistic loss by the margins of trusted and of unlabelled rows.
+    """The derivatives of the risk by the margins of trusted and of unlabelled rows.
 
     Where the estimated risk on bad text is negative, they are those that lead it back up to zero.
+    The loss is the sigmoid. Being bounded, it lets a small error in the prior sway only a few documents.
     """
-    on_good, on_mixed = prior * _logistic(good) / len(good), _logistic(mixed) / len(mixed)
-    if np.logaddexp(0, mixed).mean() < prior * np.logaddexp(0, good).mean():
-        return on_good, -on_mixed
-    return -prior * _logistic(-good) / len(good) - on_good, on_mixed
+    good, mixed = _logistic(good), _logistic(mixed)
+    on_good, on_mixed = prior * good * (1 - good) / len(good), mixed * (1 - mixed) / len(mixed)
+    return (on_good, -on_mixed) if mixed.mean() < prior * good.mean() else (-2 * on_good, on_mixed)
 
 
 def _ranking_slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,11 +138,12 @@ def _ranking_slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np
 
 def _fit(good: np.ndarray, mixed: np.ndarray, slopes: Callable) -> np.ndarray:
     weights = np.zeros(good.shape[1])
-    optimiser = Adam(weights, _RATE)
+    # The fewer the trusted examples, the more the weights are held back; the last one is the intercept.
+    optimiser, penalty = Adam(weights, _RATE), 5e-5 + 0.08 / len(good)
     for step in range(_STEPS):
         on_good, on_mixed = slopes(good @ weights, mixed @ weights)
         optimiser.rate = _RATE * (1 - step / _STEPS)
-        optimiser.descend(on_good @ good + on_mixed @ mixed + _WEIGHT_DECAY * np.append(weights[:-1], 0))
+        optimiser.descend(on_good @ good + on_mixed @ mixed + penalty * np.append(weights[:-1], 0))
     return weights
 
 
