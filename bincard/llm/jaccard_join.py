@@ -4,7 +4,7 @@ Two documents are *linked* if the intersection of their shingle sets is at least
 of the union. Words are set apart by ASCII white space, with A to Z lower-cased.
 
 1. Documents with equal sets are folded into one, so copies cost nothing further.
-2. Linked sets share a shingle within a short prefix of the global order. Only the prefixes are
+2. Linked sets share several shingles within a short prefix of the global order. Only the prefixes are
    shuffled, to form *blocks* such that every linked pair meets in one. Most sets are in no block.
 3. The sets of a block are stored in a prefix tree and joined there (``prefix_tree``).
 4. A large block is dealt into chunks, and a task holds one or two of them, never the block.
@@ -35,6 +35,9 @@ PERCENT = 80
 CHUNK_SETS = 500
 
 _USUAL_SHINGLES = 1_000
+# A prefix is as long as the part that a linked set may lack, plus a number of *witnesses*. Linked sets
+# then share that many shingles in their prefixes, which unrelated texts hardly do by chance.
+_LEAST_WITNESSES, _SHINGLES_PER_WITNESS = 3, 50
 _TILE = ["block", "chunk", "other"]
 
 
@@ -129,8 +132,10 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> _Candidates:
     def profile(batch: pa.RecordBatch) -> Sequence:
         sets = shingle_sets(batch["text"], width, grades.value)
         fingerprints = [xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets]
-        prefixes = Packed.of_rows([shingles[: len(shingles) * (100 - percent) // 100 + 1] for shingles in sets])
-        return batch["doc_id"], batch["text_key"], list(map(len, sets)), fingerprints, prefixes.to_lists()
+        sizes = np.array(list(map(len, sets)))
+        lengths = sizes * (100 - percent) // 100 + sizes // _SHINGLES_PER_WITNESS + _LEAST_WITNESSES
+        prefixes = Packed.of_rows([shingles[:length] for shingles, length in zip(sets, lengths)])
+        return batch["doc_id"], batch["text_key"], sizes, fingerprints, prefixes.to_lists()
 
     def spell_out(batch: pa.RecordBatch) -> Sequence:
         sets = Packed.of_rows(shingle_sets(batch["text"], width, grades.value))
@@ -157,20 +162,30 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """``(block, set_id, n_shingles)``, such that any two linked sets are together in some block.
 
     A set is at home in the block of its most shared prefix shingle, which near copies agree on. It
-    also visits the homes of the sets that it shares a prefix shingle with, if they rank higher.
+    also visits higher-ranking homes whose sets, between them, have enough of its prefix shingles.
     """
-    # The first shingle that a linked pair shares lies in an even shorter prefix of the smaller set.
-    early = F.expr(f"place * {100 + percent} <= n_shingles * {100 - percent}")
+
+    def witnesses(size: str) -> str:
+        return f"least({size}, {size} DIV {_SHINGLES_PER_WITNESS} + {_LEAST_WITNESSES})"
+
+    # A pair has the witnesses of its smaller set, in which they come even earlier than the prefix ends.
+    early = F.expr(f"place < n_shingles * {100 - percent} DIV {100 + percent} + {witnesses('n_shingles')}")
+    needed = witnesses(f"(n_shingles * {percent} + 99) DIV 100")
+
     postings = sets.select("set_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
-    postings = postings.withColumn("place", F.col("place").cast("long"))
     counted = postings.groupBy("shingle").agg(F.count("*").alias("sharers"), F.bool_or(early).alias("early"))
     shared = materialize(counted.where("sharers > 1 AND early").drop("early"))
 
-    home = F.max(F.struct("sharers", "shingle")).over(Window.partitionBy("set_id")).alias("home")
-    homed = materialize(postings.join(shared, "shingle").select("set_id", "shingle", home))
+    own = Window.partitionBy("set_id")
+    home = {"home": F.max(F.struct("sharers", "shingle")).over(own), "count": F.count("*").over(own)}
+    homed = postings.join(shared, "shingle").withColumns(home).where(f"count >= {needed}")
+    homed = materialize(homed.select("set_id", "n_shingles", "shingle", "home"))
     hosts = materialize(homed.selectExpr("shingle", "home AS host").distinct())
-    visits = homed.join(hosts, "shingle").where("host >= home").selectExpr("host.shingle AS block", "set_id")
-    return visits.distinct().join(sets.select("set_id", "n_shingles"), "set_id")
+
+    visits = homed.join(hosts, "shingle").where("host >= home")
+    members = visits.groupBy(F.col("host.shingle").alias("block"), "set_id", "n_shingles").count()
+    members = materialize(members.where(f"count >= {needed}").drop("count"))
+    return lookup(members, members.groupBy("block").count().where("count > 1"), ["block"], "semi")
 
 
 def _components(found: _Candidates, percent: int, chunk_sets: int) -> DataFrame:
