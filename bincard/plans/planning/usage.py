@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from bincard.codes import PART_KEY
 from bincard.functions.dates import days_since, weeks_since
-from bincard.functions.quantities import amount, or_zero, ratio, smallest_units, total
+from bincard.functions.quantities import amount, or_zero, ratio, total
 from bincard.functions.statistics import scatter_with_zeros
+from bincard.functions.wide import at_most_zero, square_digits, two_digits
 from bincard.operators.aggregates import aggregate
 from bincard.operators.cleaning import first_reason
 from bincard.operators.running import weight_above
@@ -45,12 +46,13 @@ def abc_xyz_classes(tables: TableMap, period: Period) -> DataFrame:
     weeks = period.whole_weeks()
     count = weeks.length // 7
     parts = aggregate(
-        weekly_usage(tables, weeks),
+        weekly_usage(tables, weeks).withColumns(dict(zip(["low", "high"], two_digits("qty")))),
         PART_KEY,
         picks=F.sum("picks"),
         variation=F.sqrt(scatter_with_zeros("qty", count) * count) / F.sum("qty"),
-        units=smallest_units(total("qty")),
-        squares=F.try_sum(F.try_multiply(smallest_units("qty"), smallest_units("qty"))),
+        low=F.sum("low"),
+        high=F.sum("high"),
+        squares=F.array(*map(F.sum, square_digits(F.col("low"), F.col("high")))),
     )
     abc = {
         name: F.col("weight_above") * limit.denominator < F.col("weight_total") * limit.numerator
@@ -68,14 +70,14 @@ def abc_xyz_classes(tables: TableMap, period: Period) -> DataFrame:
 
 
 def _varies_at_most(limit: Fraction, count: int) -> Column:
-    """Decided in whole numbers, so that a part exactly on the limit is not at the mercy of rounding.
-
-    Only quantities whose squares exceed 38 digits fall back on the floating figure.
-    """
+    """Decided in whole numbers at any magnitude, so that no rounding moves a part that is on the limit."""
     bound = 1 + limit**2
-    spread = F.try_multiply("squares", F.lit(count * bound.denominator))
-    allowed = F.try_multiply(F.try_multiply("units", "units"), F.lit(bound.numerator))
-    return F.coalesce(spread <= allowed, F.col("variation") <= float(limit))
+    return at_most_zero(
+        [
+            F.col("squares")[place] * (count * bound.denominator) - of_total * bound.numerator
+            for place, of_total in enumerate(square_digits(F.col("low"), F.col("high")))
+        ]
+    )
 
 
 def safety_stock_levels(
