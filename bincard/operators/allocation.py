@@ -11,8 +11,10 @@ from bincard.operators.joins import lookup
 from bincard.operators.running import running
 from bincard.scratch import materialize, materialize_counting
 
-# How many demands of one key a task decides one by one in a pass.
-ONE_BY_ONE = 1024
+# How many demands of one key a task decides one by one in a pass. Spark trims a window's input
+# before the shuffle only for limits up to this setting, so a pass never takes more than that.
+ONE_BY_ONE = 1000
+_TRIM_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def reserve_in_order(
@@ -70,6 +72,7 @@ def _until_first_refusal(waiting: DataFrame, key: str) -> tuple[DataFrame, DataF
 
 def _decide_next(waiting: DataFrame, key: str, limit: int) -> DataFrame:
     """Per key, which of its next ``limit`` demands are served, the stock left, and whether more may fit."""
+    limit = min(limit, max(int(waiting.sparkSession.conf.get(_TRIM_SETTING)), 0) or limit)
     place = F.row_number().over(Window.partitionBy(key).orderBy("_turn"))
     # Spark applies this limit in every input partition before it shuffles.
     upcoming = waiting.withColumn("_place", place).where(F.col("_place") <= limit)

@@ -92,8 +92,8 @@ def lower_median(histogram: DataFrame, keys: Sequence[str], value: str, weight:
 def weight_above(rows: DataFrame, score: str, weight: ColumnOrName) -> DataFrame:
     """Add ``weight_above``, the weight of all rows with a strictly higher score, and ``weight_total``.
 
-    Only the distinct scores are put in order, in one task, and then broadcast. So their number must
-    be bounded, as for a rounded logarithm or a count (counts that add up to n take at most sqrt(2n) values).
+    Only the distinct scores are put in order, in one task. So their number should be small, as
+    for a rounded logarithm or a count (counts that add up to n take at most sqrt(2n) values).
     """
     scores = aggregate(rows, [score], _weight=F.sum(weight))
     standing = scores.select(
@@ -101,4 +101,4 @@ def weight_above(rows: DataFrame, score: str, weight: ColumnOrName) -> DataFrame
         (F.sum("_weight").over(Window.orderBy(F.desc(score))) - F.col("_weight")).alias("weight_above"),
         F.sum("_weight").over(Window.partitionBy()).alias("weight_total"),
     )
-    return rows.join(F.broadcast(standing), score, "left")
+    return rows.join(standing, score, "left")
