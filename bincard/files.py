@@ -45,7 +45,10 @@ class Folder:
             stream.close()
 
     def add_json(self, name: str, content: Any) -> None:
-        """Add a file that appears whole or not at all. An existing file is never replaced."""
+        """Add a file that appears whole or not at all, and fail if it is already there.
+
+        Where a rename overwrites, as in most object stores, two writers in the same instant can both succeed.
+        """
         draft = self._entry(f".{name}.{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:

@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
@@ -56,8 +57,10 @@ class PartitionedTable:
         """
         key, spark = self.layout.keys[0], self.folder.spark
         partition = ", ".join(f"{name} = :{name}" for name in (key, *within))
+        # Spark percent-escapes characters such as ":" and "/" in the names of partition folders.
+        stored = set(map(unquote, self.folder.names())) if values else set()
         for value in map(str, values):
-            if self.folder.holds(f"{key}={value}"):
+            if f"{key}={value}" in stored:
                 spark.sql(
                     f"INSERT OVERWRITE {{table}} PARTITION ({partition}) SELECT * FROM {{nothing}}",
                     args={key: value, **within},
