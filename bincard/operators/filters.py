@@ -48,10 +48,15 @@ def in_period(rows: DataFrame, run_date: date) -> DataFrame:
     return in_months(rows, Period.month_of(run_date))
 
 
+def may_be_booked_in(ymd_column: str, period: Period) -> Column:
+    """A test on the bare column that passes at least the rows of :func:`booked_in`."""
+    return _may_trim_to(ymd_column, [(ymd(period.first), ymd(period.last))])
+
+
 def booked_in(rows: DataFrame, ymd_column: str, period: Period) -> DataFrame:
     """Rows whose text day sorts inside the period. A malformed day that does so counts too."""
-    bounds = ymd(period.first), ymd(period.last)
-    return rows.where(_may_trim_to(ymd_column, [bounds]) & F.trim(ymd_column).between(*bounds))
+    inside = F.trim(ymd_column).between(ymd(period.first), ymd(period.last))
+    return rows.where(may_be_booked_in(ymd_column, period) & inside)
 
 
 def month_to_date(rows: DataFrame, ymd_column: str, run_date: date) -> DataFrame:
@@ -111,4 +116,13 @@ def _may_trim_to(name: str, ranges: Collection[tuple[str, str]]) -> Column:
     it below its own text followed by "0".
     """
     raw = F.col(name)
-    return reduce(operator.or_, [raw.between(low, high + "0") for low, high in ranges], raw < "0")
+    return reduce(operator.or_, [raw.between(_just_below(low), high + "0") for low, high in ranges], raw < "0")
+
+
+def _just_below(text: str) -> str:
+    """A bound below everything that starts with ``text``.
+
+    The text itself is not one: databases pad the shorter value with spaces when they compare, so
+    for them it sorts after itself followed by a tab.
+    """
+    return text and f"{text[:-1]}{chr(ord(text[-1]) - 1)}~"

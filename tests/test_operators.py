@@ -78,7 +78,7 @@ def scans_of(report, spark, table: str) -> list[str]:
 
 def test_the_position_scans_the_ledger_once_with_its_filter_pushed_down(spark):
     (scan,) = scans_of(parts.part_stock_position, spark, "part_movements")
-    assert "GreaterThanOrEqual(move_ymd,20240301)" in scan
+    assert "GreaterThanOrEqual(move_ymd,20240300~)" in scan
     assert "posted_at" not in scan and "slip_no" not in scan
 
 
