@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bincard.codes import DELIVERY_KEY, SKIPPED_VERSION
@@ -11,10 +13,10 @@ from bincard.functions.quantities import or_zero
 from bincard.operators.aggregates import sum_by
 from bincard.operators.cleaning import normalize_keys
 from bincard.operators.filters import in_month, in_scope
-from bincard.operators.skew import SLICES, hot_keys, with_slices
+from bincard.operators.skew import ROWS_PER_SLICE, SLICES, hot_grids, slice_of, with_slices
 from bincard.periods import ymd
 
-_ROUTE, _SLICE, _IS_LINE = "_route", "_slice", "_is_line"
+_ROUTE, _SLICE, _KEY = "_route", "_slice", "_key"
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,7 +28,7 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     of the keys as well changes no result, but gives the join shuffles of its own.
 
     Use a plain join where both sides have been reduced to a few rows per key, and
-    :func:`expand_lines` for a left join to a table that may repeat a key without limit.
+    :func:`join_all` for a left join to a table that may repeat a key without limit.
     """
     ours, theirs = dict(rows.dtypes), dict(other.dtypes)
     if unlike := [key for key in keys if ours[key] != theirs[key]]:
@@ -49,7 +51,7 @@ def salted_lookup(
 
 def _dealt(rows: DataFrame, hot: DataFrame) -> DataFrame:
     """Each row in one slice of its key."""
-    chosen = F.spark_partition_id() % F.ifnull(SLICES, F.lit(1))
+    chosen = slice_of(rows, F.ifnull(SLICES, F.lit(1)))
     return with_slices(rows, hot).withColumn(_SLICE, chosen).drop(SLICES)
 
 
@@ -59,6 +61,61 @@ def _copied(rows: DataFrame, hot: DataFrame) -> DataFrame:
     return with_slices(rows, hot).withColumn(_SLICE, F.explode(every))
 
 
+def join_all(
+    rows: DataFrame,
+    tables: Sequence[DataFrame],
+    keys: Sequence[str],
+    unique: Sequence[DataFrame] = (),
+    like_rows: DataFrame | None = None,
+) -> DataFrame:
+    """Left-join ``tables`` that may repeat a key without limit, and ``unique`` ones that hold it once.
+
+    All joins share one partitioning, so each input is shuffled at most once. The keys are counted
+    first; ``like_rows`` can stand in for ``rows`` there if it has the same keys and is cheaper.
+
+    A hot key gets a grid of tasks, with one axis for each input. A row goes to one slice of its own
+    axis and to every slice of the others, so each combination of rows meets in exactly one cell.
+    """
+    keys, tables = list(keys), [table.dropna(subset=keys) for table in tables]
+    hot = hot_grids([like_rows or rows, *tables], F.struct(*keys).alias(_KEY))
+    if hot is None:
+        return reduce(lambda left, right: left.join(right, keys, "left"), [*unique, *tables], rows)
+
+    joined = _in_cells(rows, keys, hot, 0)
+    for table in unique:
+        joined = joined.join(_in_cells(table, keys, hot, None).drop(SLICES), [*keys, _SLICE], "left")
+    for axis, table in enumerate(tables, start=1):
+        marked = _in_cells(table, keys, hot, axis).drop(SLICES).withColumn("_found", F.lit(True))
+        # If the axis has several slices the key has rows, so an empty cell is no reason for a row of nulls.
+        is_due = F.col("_found") | (F.ifnull(F.get(SLICES, axis), F.lit(1)) == 1)
+        joined = joined.join(marked, [*keys, _SLICE], "left").where(is_due).drop("_found")
+    return joined.drop(_SLICE, SLICES)
+
+
+def _in_cells(rows: DataFrame, keys: Sequence[str], hot: DataFrame, axis: int | None) -> DataFrame:
+    """Each row in its cells of the key's grid, or without an ``axis`` in all. An ordinary key has one cell."""
+
+    def product(sizes: Column) -> Column:
+        return F.ifnull(F.aggregate(sizes, F.lit(1).cast("long"), lambda one, other: one * other), F.lit(1))
+
+    own = F.lit(1) if axis is None else F.ifnull(F.get(SLICES, axis), F.lit(1))
+    stride, other = product(F.slice(SLICES, 1, axis or 0)), F.col(_SLICE)
+    return (
+        with_slices(rows.withColumn(_KEY, F.struct(*keys)), hot)
+        .withColumn(_SLICE, F.explode(F.sequence(F.lit(0), (product(F.col(SLICES)) / own).cast("long") - 1)))
+        .withColumn(_SLICE, (other - other % stride) * own + slice_of(rows, own) * stride + other % stride)
+        .drop(_KEY)
+    )
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive column ``times`` says. A long run is made in pieces, by many tasks."""
+    first = F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(ROWS_PER_SLICE)))
+    pieces = rows.withColumn("_first", first).hint("rebalance")
+    copies = F.explode(F.sequence(F.lit(1), F.least(F.col(times) - F.col("_first"), F.lit(ROWS_PER_SLICE))))
+    return pieces.withColumn("_copy", copies).drop(times, "_first", "_copy")
+
+
 def attach_movements(openings: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every opening row the totals of its key, 0 where nothing moved.
 
@@ -70,8 +127,8 @@ def attach_movements(openings: DataFrame, totals: DataFrame, keys: Sequence[str]
 
 def attach_lookups(rows: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Left-join each ``(table, keys)`` in turn. A key that a table repeats repeats the row."""
-    for table, keys in lookups:
-        rows = expand_lines(rows, table, keys)
+    for keys, alike in groupby(lookups, key=lambda entry: tuple(entry[1])):
+        rows = join_all(rows, [table for table, _ in alike], keys)
     return rows
 
 
@@ -80,13 +137,15 @@ def usable_versions(units: DataFrame) -> DataFrame:
     return normalize_keys(in_scope(units, {}, exclude={"version_flag": [SKIPPED_VERSION]}))
 
 
-def attach_valid_version(rows: DataFrame, units: DataFrame, run_date: date) -> DataFrame:
-    """Add each unit version of the part that covers the whole month to date, or nulls.
-
-    A unit that changes in mid-period matches in neither version; overlapping versions repeat the row.
-    """
+def valid_versions(units: DataFrame, run_date: date) -> DataFrame:
+    """The unit versions that cover the whole month to date. A unit that changes in between has none."""
     covers = (F.col("start_ymd") <= ymd(run_date.replace(day=1))) & (F.col("end_ymd") > ymd(run_date))
-    return expand_lines(rows, usable_versions(units).where(covers).drop("version_flag"), ["part_no"])
+    return usable_versions(units).where(covers).drop("version_flag")
+
+
+def attach_valid_version(rows: DataFrame, units: DataFrame, run_date: date) -> DataFrame:
+    """Add each of the part's :func:`valid_versions`, or nulls. Overlapping versions repeat the row."""
+    return expand_lines(rows, valid_versions(units, run_date), ["part_no"])
 
 
 def attach_delivery_header(items: DataFrame, headers: DataFrame, company: str, run_date: date) -> DataFrame:
@@ -102,19 +161,9 @@ def attach_delivery_header(items: DataFrame, headers: DataFrame, company: str, r
     return lookup(items, counted, DELIVERY_KEY, "inner")
 
 
-def expand_lines(
-    headers: DataFrame, lines: DataFrame, keys: Sequence[str], hot: DataFrame | None = None
-) -> DataFrame:
-    """One row per header and line; a header without lines stays, with nulls.
-
-    Adaptive execution can split only the left side of a left join. So the lines of a hot key are
-    dealt over slices here, and its headers copied to each. A copy that meets no line is dropped.
-    Pass the ``hot`` keys if there is a cheaper place to count them; each must have a line.
-    """
-    hot = hot_keys(lines, keys) if hot is None else hot
-    marked = _dealt(lines, hot).withColumn(_IS_LINE, F.lit(True))
-    joined = lookup(_copied(headers, hot), marked, [*keys, _SLICE])
-    return joined.where(F.isnull(SLICES) | F.col(_IS_LINE)).drop(_SLICE, SLICES, _IS_LINE)
+def expand_lines(headers: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per header and line; a header without lines stays, with nulls."""
+    return join_all(headers, [lines], keys)
 
 
 def sum_per_model(models: DataFrame, facts: DataFrame, measure: str) -> DataFrame:

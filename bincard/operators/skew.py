@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bincard.operators.aggregates import aggregate
+from bincard.operators.aggregates import aggregate, union_all
+from bincard.scratch import materialize
 
 SLICES = "_slices"
 
@@ -23,8 +24,32 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) ->
     The list only ever chooses how work is spread, never what is computed.
     """
     counted = aggregate(rows, keys, _rows=F.sum(weight) if weight else F.count("*"))
-    heaviest = counted.where(f"_rows > {ROWS_PER_SLICE}").orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
-    return heaviest.selectExpr(*keys, f"int(least(ceil(_rows / {ROWS_PER_SLICE}), {MAX_SLICES})) AS {SLICES}")
+    return _heaviest(counted, keys).select(*keys, _slices_for(F.col("_rows")).alias(SLICES))
+
+
+def hot_grids(tables: Sequence[DataFrame], key: Column) -> DataFrame | None:
+    """The keys that are hot in any of the tables, with a number of slices for each table; None if none is."""
+    tagged = union_all(*(rows.select(key, F.lit(axis).alias("_axis")) for axis, rows in enumerate(tables)))
+    sizes = F.array(*(F.count_if(F.col("_axis") == axis) for axis in range(len(tables))))
+    keys = tagged.columns[:1]
+    heaviest = _heaviest(aggregate(tagged, keys, _sizes=sizes, _rows=F.array_max(sizes)), keys)
+    if heaviest.isEmpty():
+        return None
+    return materialize(heaviest.select(*keys, F.transform("_sizes", _slices_for).alias(SLICES)))
+
+
+def slice_of(rows: DataFrame, slices: Column) -> Column:
+    """A slice for each row. The partition spreads exact copies; the content, rows that arrive in one partition."""
+    content = [rows[name] for name, kind in rows.dtypes if "map<" not in kind]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *content), slices).cast("int")
+
+
+def _heaviest(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return counted.where(f"_rows > {ROWS_PER_SLICE}").orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
+
+
+def _slices_for(rows: Column) -> Column:
+    return F.least(F.greatest(F.ceil(rows / ROWS_PER_SLICE), F.lit(1)), F.lit(MAX_SLICES)).cast("int")
 
 
 def with_slices(rows: DataFrame, hot: DataFrame) -> DataFrame:

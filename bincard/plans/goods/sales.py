@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bincard.codes import DELIVERY_KEY, DETAIL, DOMESTIC_SALE_FLAGS, EXPORT_SALE_FLAGS, ITEM
+from bincard.codes import DELIVERY_KEY, DOMESTIC_SALE_FLAGS, EXPORT_SALE_FLAGS, ITEM
 from bincard.functions.dates import ym_text, ymd_text
 from bincard.functions.quantities import ratio, total
-from bincard.operators.aggregates import aggregate, sum_by, sum_by_day
+from bincard.operators.aggregates import aggregate, distinct_rows, sum_by, sum_by_day, union_all
 from bincard.operators.cleaning import normalize_keys
 from bincard.operators.filters import export_invoices, in_month, in_scope
-from bincard.operators.joins import attach_delivery_header, expand_lines
-from bincard.operators.skew import hot_keys
+from bincard.operators.joins import attach_delivery_header, lookup
 from bincard.plans import goods_ledger as ledger
+from bincard.scratch import materialize
 from bincard.sources.tables import TableMap
 
 
@@ -29,8 +29,10 @@ def first_load_dates(loads: DataFrame, run_date: date) -> DataFrame:
 def shipped_sales(tables: TableMap, run_date: date) -> DataFrame:
     """Units picked per model for every delivery loaded in the month, of whatever company."""
     loaded = first_load_dates(tables["delivery_loads"], run_date)
-    giants = hot_keys(ledger.delivery_lines(tables, DETAIL), DELIVERY_KEY)
-    return expand_lines(loaded, ledger.picks(tables), DELIVERY_KEY, giants)
+    # Unlike a left join, an inner one lets Spark split a giant delivery's lines over many tasks.
+    shipped = materialize(lookup(loaded, ledger.picks(tables), DELIVERY_KEY, "inner"))
+    unpicked = loaded.join(distinct_rows(shipped, DELIVERY_KEY), list(DELIVERY_KEY), "left_anti")
+    return union_all(shipped, unpicked)
 
 
 def export_sales(tables: TableMap, run_date: date, company: str) -> DataFrame:

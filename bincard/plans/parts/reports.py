@@ -20,6 +20,11 @@ def part_stock_position(spark: SparkSession, source: str | Tables, run: Run = ST
     return position.part_stock_position(open_tables(spark, source), run.day)
 
 
+def part_descriptions(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
+    """Each part's descriptions, found by its part number alone, and whether it has a master row."""
+    return position.part_descriptions(open_tables(spark, source), run.day)
+
+
 def part_balances(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
     """Each part's month-to-date receipts, issues and balance."""
     return balances.part_balances(open_tables(spark, source), run.day)

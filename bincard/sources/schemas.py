@@ -36,8 +36,18 @@ SCHEMAS = {
         transfer_no string, from_site string, to_site string, transfer_status string,
         receive_status string, received_at timestamp_ntz,
         transfer_lines array<struct<model: string, pallet_type: string, qty: decimal(18,4)>>""",
+    "standard_costs": "part_no string, cm string, unit_cost decimal(18,4)",
+    "receipt_prices": """
+        slip_no bigint, part_no string, cm string, unit_price decimal(18,4), priced_at timestamp_ntz""",
+    "bill_of_materials": """
+        parent_kind string, parent string, parent_cm string, part_no string, cm string, qty decimal(18,4),
+        start_ymd string, end_ymd string""",
 }
 
+# Where a list of names is set up as a source, descriptions come from it and not from the part master.
+NAME_LIST = "part_names"
+OPTIONAL_SCHEMAS = {NAME_LIST: "part_no string, description string"}
+
 
 def schema_differences(declared: StructType, stored: StructType) -> list[str]:
     """One sentence for each column that is missing, surplus or of another type.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bincard.files import Folder
-from bincard.sources.schemas import SCHEMAS, schema_differences
+from bincard.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS, schema_differences
 
 TableMap = Mapping[str, DataFrame]
 
@@ -85,7 +85,7 @@ class Tables(Mapping[str, DataFrame]):
     """Resolves table names to sources. A table held in several sources is all their rows together."""
 
     def __init__(self, spark: SparkSession, sources: Mapping[str, Source | Sequence[Source]]):
-        undeclared = sorted(set(sources) - set(SCHEMAS))
+        undeclared = sorted(set(sources) - set(SCHEMAS | OPTIONAL_SCHEMAS))
         if undeclared:
             raise UnknownSource(f"no table is declared under the name {', '.join(undeclared)}")
         self.spark = spark
@@ -102,6 +102,9 @@ class Tables(Mapping[str, DataFrame]):
         parts = [source.read(self.spark, _declared(name)) for source in self._held_in(name)]
         return reduce(DataFrame.unionByName, parts)
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._sources
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._sources)
 
@@ -154,4 +157,4 @@ def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
 
 @cache
 def _declared(name: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS[name])
+    return StructType.fromDDL((SCHEMAS | OPTIONAL_SCHEMAS)[name])

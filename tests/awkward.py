@@ -134,6 +134,20 @@ def tables(seed: int) -> dict[str, list[dict]]:
         lines = rows(dice.randrange(4), model=one_of(*MODELS), pallet_type=pallet_type, qty=quantity)
         return [line if dice.random() < 0.9 else None for line in lines]
 
+    def bill_lines(count: int, kind: str, parent) -> list[dict]:
+        return rows(
+            count,
+            parent_kind=one_of(*[kind] * 20, kind.lower()),
+            parent=parent,
+            parent_cm=one_of("A", "A", ""),
+            part_no=part,
+            cm=one_of("A", "A", ""),
+            qty=one_of(-1, 0, 0.0001, 0.3333, 0.5, 1, 1, 1, 2, 3),
+            start_ymd=start,
+            end_ymd=one_of(*BOUNDS, *["99999999"] * 20),
+        )
+
+    price, priced_at = one_of(-1, 0, 0.0001, 1.5, 2.3333, 70), one_of(datetime(2024, 3, 1), datetime(2024, 5, 1))
     part, cm, warehouse, model = one_of(*PARTS), one_of(*CMS), one_of(*WAREHOUSES), one_of(*MODELS)
     division, company = one_of("D1", "D1", "D2", ""), one_of("MAIN", "MAIN", "MAIN", "MAIN", "OTHER", "main")
     start, end = one_of(*BOUNDS[:-1]), one_of(*BOUNDS, *["99999999"] * 6)
@@ -245,4 +259,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
             received_at=moment,
             transfer_lines=transfer_lines,
         ),
+        "standard_costs": rows(110, part_no=part, cm=cm, unit_cost=price),
+        "receipt_prices": rows(
+            6000, slip_no=lambda: dice.randrange(150), part_no=part, cm=cm, unit_price=price, priced_at=priced_at
+        ),
+        "bill_of_materials": bill_lines(70, "MODEL", model) + bill_lines(190, "PART", part),
     }

@@ -3,6 +3,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from bincard import catalog
 from bincard.sinks.store import Store
 from tests import awkward, support
 
@@ -29,6 +30,12 @@ def given(spark, tmp_path_factory):
     return lambda **rows: support.tables_of(spark, tmp_path_factory.mktemp("given"), **rows)
 
 
+@pytest.fixture
+def report(spark, given):
+    """The sorted rows of the named report on source tables that are given as lists of rows."""
+    return lambda name, **rows: support.rows_of(catalog.reports()[name](spark, given(**rows)))
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

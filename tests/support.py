@@ -82,7 +82,7 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 def _typed(row: dict | None) -> dict | None:
     def convert(column: str, value):
-        if column.endswith(("qty", "ratio")):
+        if column.endswith(("qty", "ratio", "cost", "price")):
             return Decimal(str(value))
         if column.endswith("_at") and isinstance(value, str):
             return datetime.fromisoformat(value)
@@ -144,6 +144,18 @@ def pick(qty, invoice_no: str = "I1") -> dict:
     return {"invoice_no": invoice_no, "order_no": "O", "book": "DETAIL", "model": "M1", "picked_qty": qty}
 
 
+def item(qty, invoice_no: str = "I1", **others) -> dict:
+    return {"invoice_no": invoice_no, "order_no": "O", "book": "ITEM", "model": "M1", "qty": qty, **others}
+
+
+def header(delivery_at: str | None, invoice_no: str = "I1", **others) -> dict:
+    return {"invoice_no": invoice_no, "order_no": "O", "company": COMPANY, "delivery_at": delivery_at, **others}
+
+
+def booked(opening_qty, **others) -> dict:
+    return {"company": COMPANY, "ym": "202403", "site": "HQ", "model": "M1", "opening_qty": opening_qty, **others}
+
+
 def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
     schema = StructType.fromDDL(columns)
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bincard import catalog
 from bincard.operators import skew
-from bincard.operators.joins import expand_lines, salted_lookup
+from bincard.operators.joins import expand_lines, join_all, salted_lookup
 from bincard.operators.running import running
 from tests.support import assert_same, configured, run_sql
 
@@ -51,6 +51,24 @@ def test_the_lines_of_a_hot_header_are_spread_and_its_spare_copies_dropped(spark
     assert busiest_task(spread) < ROWS / 4 < ROWS * 2 / 3 < busiest_task(plain)
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread_too(facts, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 1000)
+    totals = facts.groupBy("key").count()
+    salted = salted_lookup(facts.repartition(1), totals, ["key"], skew.hot_keys(totals, ["key"], "count"))
+    assert busiest_task(salted) < ROWS / 8
+
+
+def test_keys_that_are_hot_in_several_tables_or_null_meet_each_match_once(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 3)
+    rows, one, other = (
+        spark.range(size).selectExpr(f"nullif(pmod(hash(id, {size}), {keys}), 0) AS key", f"id AS {name}")
+        for name, size, keys in (("row", 40, 7), ("one", 25, 5), ("other", 20, 3))
+    )
+    unique = rows.where("key <> 2").groupBy("key").count()
+    plain = rows.join(unique, "key", "left").join(one, "key", "left").join(other, "key", "left")
+    assert_same(join_all(rows, [one, other], ["key"], [unique]), plain)
+
+
 def test_a_running_total_spreads_the_hot_key(facts):
     hot = skew.hot_keys(facts, ["key"])
     cut = running(facts, ["key"], [F.expr("id DIV 1000")], ["id"], hot=hot, total=(F.sum, "id"))
