@@ -11,6 +11,7 @@ from bincard.operators.filters import in_scope
 from bincard.operators.running import running
 from bincard.operators.skew import hot_keys
 from bincard.plans.goods_ledger import IS_INBOUND, IS_OUTBOUND
+from bincard.scratch import materialize
 from bincard.sources.tables import TableMap
 
 PALLET_KEY = ("pallet_no", "model")
@@ -30,12 +31,13 @@ def pallet_dwell_times(tables: TableMap, company: str) -> DataFrame:
         came_at=F.expr(f"max(moved_at) FILTER (WHERE {IS_INBOUND})"),
         left=F.expr(f"bool_or({IS_OUTBOUND})"),
     )
+    moments = materialize(moments)
     matched = running(
         moments,
         PALLET_KEY,
         blocks=[hour_number("moved_at")],
         order=["moved_at"],
-        hot=hot_keys(moves, PALLET_KEY),
+        hot=hot_keys(moments, PALLET_KEY),
         in_at=(F.max, "came_at"),
     )
     return matched.where(F.col("left")).select(

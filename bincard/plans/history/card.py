@@ -10,6 +10,7 @@ from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.running import running
 from bincard.operators.skew import hot_keys
 from bincard.plans import part_ledger as ledger
+from bincard.scratch import materialize
 from bincard.sources.tables import TableMap
 
 
@@ -26,12 +27,13 @@ def part_stock_card(tables: TableMap) -> DataFrame:
         received_qty=total("qty", ledger.IS_RECEIPT),
         issued_qty=total("qty", ledger.IS_ISSUE),
     )
+    entries = materialize(entries)
     card = running(
         entries.withColumn("month", month_of("move_date")),
         [*PART_KEY, "month"],
         blocks=["move_date", hour_number("posted_at")],
         order=["move_date", "posted_at"],
-        hot=hot_keys(ledger.movements(tables), PART_KEY),
+        hot=hot_keys(entries, PART_KEY),
         opening_qty=(F.max, "opening_qty"),
         entry_no=(F.sum, F.expr("int(posted_at IS NOT NULL)")),
         change=(F.sum, F.expr("received_qty - issued_qty")),
