@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bincard.codes import LOCATION_KEY, PART_KEY
-from bincard.functions.dates import month_named, ym_text
+from bincard.functions.dates import month_named, real_date, ym_text
 from bincard.functions.quantities import amount, or_zero, total
 from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.cleaning import stamp_rows
@@ -20,31 +20,31 @@ from bincard.operators.filters import in_months
 from bincard.operators.joins import lookup
 from bincard.periods import Period
 from bincard.plans.audits.books import counted_openings, opening_continuity
-from bincard.plans.audits.doubts import CARRY_OVER, CAUSES, COUNT, doubts
-from bincard.plans.part_ledger import HAS_KEY, opening_entries
+from bincard.plans.audits.doubts import CARRY_OVER, CAUSES, COUNT, doubts, slip_lines
+from bincard.plans.part_ledger import opening_entries
 from bincard.scratch import materialize
 from bincard.sources.tables import TableMap
 
 CASE = ("kind", *LOCATION_KEY, "month")
 
-# The causes that are not postings: an opening that is booked twice with different quantities, one
-# that a neighbouring month's difference exactly undoes, and a count that is right but for its sign.
-REPEATED, UNDONE, WRONG_SIGN = "repeated", "undone", "sign"
+# The causes that are not postings: an opening that is missing, one that is booked twice with different
+# quantities, one that a neighbouring month's difference exactly undoes, and a count with the wrong sign.
+UNOPENED, REPEATED, UNDONE, WRONG_SIGN = "unopened", "repeated", "undone", "sign"
 # Roughly from common to rare, which settles ties between explanations.
-ALL_CAUSES = (*CAUSES, REPEATED, UNDONE, WRONG_SIGN)
+ALL_CAUSES = (UNOPENED, *CAUSES, REPEATED, UNDONE, WRONG_SIGN)
 
 
-def explain_stock_discrepancies(tables: TableMap, months: Period) -> DataFrame:
-    """Each difference that arose in the months, with its ``causes``, the share of each and the rest.
+def explain_stock_discrepancies(tables: TableMap, months: Period | None = None) -> DataFrame:
+    """Each difference with its ``causes``, the share of each and the rest; or only those of some ``months``.
 
     The ``verdict`` is ``explained``, ``partly`` or ``unexplained``. Where a single posting closes the
-    gap, ``closing_slip_no`` names its slip.
+    gap, ``closing_slip_no`` names its slip. A missing opening counts as 0, and is named as the cause.
+    The ledger is read once, into its distinct slip lines.
     """
-    cases = materialize(_differences(tables, months))
-    suspects = union_all(
-        _posting_errors(cases, doubts(tables, months.whole_months())),
-        _book_errors(cases, opening_entries(tables, Period(months.first, months.months_after().last))),
-    )
+    lines = materialize(slip_lines(tables, months and months.whole_months()))
+    moved = lines.withColumn("qty", amount(F.expr("qty * copies")))
+    cases = materialize(_differences({"part_movements": moved, "part_openings": tables["part_openings"]}, months))
+    suspects = union_all(_posting_errors(cases, doubts(lines)), _book_errors(cases, opening_entries(tables)))
     evidence = materialize(
         aggregate(
             suspects,
@@ -78,21 +78,22 @@ def explain_stock_discrepancies(tables: TableMap, months: Period) -> DataFrame:
     )
 
 
-def _differences(tables: TableMap, months: Period) -> DataFrame:
+def _differences(tables: TableMap, months: Period | None) -> DataFrame:
     """The cases to explain. A carry-over has a blank warehouse here, since a null one would not join."""
-    carried = opening_continuity(tables, months).withColumn("month", month_named("ym"))
-    counts = in_months(counted_openings(tables), months.months_after())
+    gap = amount(or_zero("next_opening_qty") - or_zero("closing_qty"))
+    carried = opening_continuity(tables, months).withColumns({"month": month_named("ym"), "difference": gap})
+    counts = counted_openings(tables).where("variance IS NOT NULL")
     counted = aggregate(
-        counts.where(f"{HAS_KEY} AND warehouse IS NOT NULL AND variance IS NOT NULL"),
-        [*LOCATION_KEY, F.add_months(month_named("ym"), -1).alias("month")],
+        in_months(counts, months.months_after()) if months else counts,
+        [*LOCATION_KEY, F.add_months(real_date(F.expr("ym || '01'")), -1).alias("month")],
         # Of several counts of one place, the one nearest to the book stands.
         nearest=F.expr("min(struct(abs(variance) AS size, variance AS difference, opening_qty))"),
     )
     cases = union_all(
         stamp_rows(carried, {"kind": CARRY_OVER, "warehouse": ""}),
-        stamp_rows(counted.select("*", "nearest.*"), {"kind": COUNT}),
+        stamp_rows(counted.select("*", "nearest.*").where("difference <> 0"), {"kind": COUNT}),
     )
-    return cases.where("difference <> 0").select(*CASE, "difference", "opening_qty")
+    return cases.select(*CASE, "difference", "opening_qty", "finding")
 
 
 def _posting_errors(cases: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -117,6 +118,7 @@ def _book_errors(cases: DataFrame, openings: DataFrame) -> DataFrame:
 
     in_full = {"effect": F.col("difference")}
     found = {
+        UNOPENED: carried.where("finding <> 'differs'").withColumns(in_full),
         REPEATED: carried.join(repeats.selectExpr(*PART_KEY, both_sides), account),
         UNDONE: carried.join(opposites, [*account, "difference"], "left_semi").withColumns(in_full),
         WRONG_SIGN: cases.where("difference = -2 * opening_qty").withColumns(in_full),

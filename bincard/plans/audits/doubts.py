@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bincard.codes import LOCATION_KEY, PART_KEY
-from bincard.functions.dates import day_of, is_real_day, month_of, real_date
+from bincard.functions.dates import day_of, local_time, month_of, real_date
 from bincard.functions.quantities import amount
 from bincard.operators.aggregates import aggregate
+from bincard.operators.cleaning import normalize_keys
+from bincard.operators.filters import may_be_booked_in
 from bincard.operators.joins import salted_lookup
 from bincard.operators.skew import hot_keys
 from bincard.periods import Period
@@ -50,13 +52,23 @@ CAUSES = {
 }
 
 
-def doubts(tables: TableMap, months: Period) -> DataFrame:
+def slip_lines(tables: TableMap, months: Period | None) -> DataFrame:
+    """The distinct slip lines that move a part, of the months or of all, with their ``copies``."""
+    rows = tables["part_movements"]
+    if months:
+        posted = (F.col("posted_at") >= local_time(months.first)) & (F.col("posted_at") < local_time(months.stop))
+        rows = rows.where(may_be_booked_in("move_ymd", months) | posted)
+    moves = normalize_keys(rows).where("part_no <> '' AND qty <> 0")
+    return aggregate(moves, SLIP_LINE, copies=F.count("*"), posted_date=day_of(F.min("posted_at")))
+
+
+def doubts(lines: DataFrame) -> DataFrame:
     """How many ``lines`` of a place and ``month`` have each ``cause`` and ``effect``, and their lowest slip.
 
     The effect depends on the ``kind`` of difference. ``cm`` or ``warehouse`` is null where a line
     does not say it, and a line without a real booking day belongs to the month of its posting.
     """
-    lines = _slip_lines(tables, months).withColumn("kind", F.explode(F.lit([CARRY_OVER, COUNT])))
+    lines = _assessed(lines).withColumn("kind", F.explode(F.lit([CARRY_OVER, COUNT])))
     doubtful = materialize(lines.where(" OR ".join(cause.applies for cause in CAUSES.values())))
     place = ["kind", *LOCATION_KEY, "month"]
     effects = [_effect(cause).alias(name) for name, cause in CAUSES.items()]
@@ -72,19 +84,13 @@ def _effect(cause: Cause) -> Column:
     return F.when(F.expr(cause.applies), amount(F.expr(f"change * ({cause.multiple})")))
 
 
-def _slip_lines(tables: TableMap, months: Period) -> DataFrame:
-    """The months' distinct slip lines, with the columns that :data:`CAUSES` refer to."""
-    booked = F.expr(ledger.booked_within(months))
-    posted = day_of("posted_at").between(months.first, months.last)
-    moves = ledger.movements(tables).where("part_no <> '' AND qty <> 0")
-    moves = moves.where(F.when(is_real_day("move_ymd"), booked).otherwise(posted))
-
+def _assessed(lines: DataFrame) -> DataFrame:
+    """The stored :func:`slip_lines` with the columns that :data:`CAUSES` refer to."""
     flow, size = [*PART_KEY, "ledger"], F.abs("qty").cast("double")
-    sizes = aggregate(moves, flow, usual=F.exp(F.avg(F.log(size))), largest=F.max(size), rows=F.count("*"))
-    sizes = materialize(sizes)
+    usual = F.exp(F.sum(F.log(size) * F.col("copies")) / F.sum("copies"))
+    sizes = materialize(aggregate(lines, flow, usual=usual, largest=F.max(size), rows=F.count("*")))
     erratic = sizes.where(f"largest >= {INFLATION} * usual")
 
-    lines = aggregate(moves, SLIP_LINE, copies=F.count("*"), posted_date=day_of(F.min("posted_at")))
     lines = lines.withColumn("move_date", real_date("move_ymd"))
     return salted_lookup(lines, erratic, flow, hot_keys(sizes, flow, "rows")).withColumns(
         {

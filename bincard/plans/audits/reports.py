@@ -62,8 +62,8 @@ def goods_book_reconciliation(
 def explain_stock_discrepancies(
     spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN
 ) -> DataFrame:
-    """The postings that most plausibly caused each carry-over or count difference of the last two months."""
-    return discrepancies.explain_stock_discrepancies(open_tables(spark, source), _two_closed_months(run))
+    """The postings that most plausibly caused each carry-over or count difference in the books."""
+    return discrepancies.explain_stock_discrepancies(open_tables(spark, source))
 
 
 def orphan_movements(spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN) -> DataFrame:
@@ -96,7 +96,7 @@ def issue_quantity_outliers(spark: SparkSession, source: str | Tables, run: Run
 def suspicious_posting_scores(
     spark: SparkSession, source: str | Tables, run: Run = STANDARD_RUN
 ) -> DataFrame:
-    """All postings, ranked for audit by unusual quantity, warehouse, timing, delay and part status."""
+    """All postings, ranked for audit by unusual quantity, warehouse, timing, delay, part status and key."""
     return suspicion.suspicious_posting_scores(open_tables(spark, source))
 
 

@@ -4,15 +4,17 @@ Each trait of a posting gets a surprise: minus the logarithm of its probability
 profile for that flow. A flow is a ledger's ordinary or its negative postings, since rejects have
 sizes and warehouses of their own. The surprises add up to the score, so several mild oddities can
 outrank one strong one. A posting is left out of the profile that rates it, and a thin profile
-leans on the whole flow's, so neither rare parts nor gross errors hide behind themselves.
+leans on the whole flow's, so neither rare parts nor gross errors hide behind themselves. A posting
+without a part or cm is rated against the whole flow, and its missing key is a surprise of its own.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bincard.codes import LOCATION_KEY, PART_KEY
+from bincard.codes import PART_KEY
 from bincard.functions.dates import day_of, real_date
-from bincard.operators.aggregates import aggregate
+from bincard.operators.aggregates import aggregate, union_all
+from bincard.operators.cleaning import stamp_rows
 from bincard.operators.joins import lookup, salted_lookup
 from bincard.operators.running import weight_above
 from bincard.operators.skew import hot_keys
@@ -22,13 +24,15 @@ from bincard.scratch import materialize
 from bincard.sources.tables import TableMap
 
 PROFILE_KEY = (*PART_KEY, "flow")
+# No part has a blank number, so this key is free for the profile of a whole flow.
+WHOLE_FLOW = {"part_no": "", "cm": ""}
 
 # The flow's habits weigh as much as this many postings of the part itself.
 PRIOR_POSTINGS = 4
 # Quantities follow a Student t on the log scale, which forgives a longer tail than a normal curve.
 DEGREES_OF_FREEDOM = 10
 MIN_LOG_VARIANCE = 0.05
-# A posting without a quantity, or on a part that is out of use, counts as a one-in-twenty event.
+# A posting without a quantity or key, or on a part that is out of use, counts as a one-in-twenty event.
 FIXED_SURPRISE = 3.0
 
 # The traits that take few values: SQL for the class that a posting falls in. Null is a class too.
@@ -40,9 +44,12 @@ HABITS = {
 
 
 def suspicious_posting_scores(tables: TableMap) -> DataFrame:
-    """Every movement that has a key, with its surprises, their sum, the largest and its ``audit_rank``."""
-    postings = ledger.movements(tables).where(ledger.HAS_KEY).withColumns(
+    """Every movement with its surprises, their sum, the largest and its ``audit_rank``."""
+    keyed = F.expr(ledger.HAS_KEY)
+    postings = ledger.movements(tables).withColumns(
         {
+            "booked": F.struct(*PART_KEY),
+            **{name: F.when(keyed, F.col(name)).otherwise(blank) for name, blank in WHOLE_FLOW.items()},
             "flow": F.expr("if(qty < 0, '-', '+') || ledger"),
             "delay_days": F.datediff(day_of("posted_at"), real_date("move_ymd")),
             "log_qty": F.log(F.abs("qty")),
@@ -50,18 +57,20 @@ def suspicious_posting_scores(tables: TableMap) -> DataFrame:
     )
     sizes = _size_profiles(postings)
     profiles = sizes.join(_habit_profiles(postings), list(PROFILE_KEY))
-    profiles = profiles.join(retired_parts(tables), list(PART_KEY), "left")
+    profiles = profiles.join(retired_parts(tables).where(keyed), list(PART_KEY), "left")
     retired = F.expr("state IS NOT NULL AND (stop_ymd IS NULL OR move_ymd >= stop_ymd)")
     surprises = {
         "quantity": _size_surprise(),
         **{name: _habit_surprise(name) for name in HABITS},
         "status": F.when(retired, FIXED_SURPRISE).otherwise(0.0),
+        "key": F.when(keyed, 0.0).otherwise(FIXED_SURPRISE),
     }
     hot = hot_keys(sizes, PROFILE_KEY, "postings")
     rated = salted_lookup(postings, profiles, PROFILE_KEY, hot, "inner").select(
         "slip_no",
         "ledger",
-        *LOCATION_KEY,
+        "booked.*",
+        "warehouse",
         "move_ymd",
         "qty",
         "posted_at",
@@ -97,7 +106,7 @@ def _habit_profiles(postings: DataFrame) -> DataFrame:
     share = F.col("seen") / F.sum("seen").over(Window.partitionBy("flow", "trait"))
     usual = in_flow.select("flow", "habit", share.alias("share"))
 
-    weighted = lookup(counts, usual, ["flow", "habit"])
+    weighted = lookup(_with_whole_flows(counts, in_flow), usual, ["flow", "habit"])
     entry = f"struct(habit, seen - 1 + {PRIOR_POSTINGS} * share)"
     return aggregate(weighted, PROFILE_KEY, habits=F.expr(f"map_from_entries(collect_list({entry}))"))
 
@@ -119,8 +128,21 @@ def _size_profiles(postings: DataFrame) -> DataFrame:
             scatter=F.var_pop("log_qty") * F.count("log_qty"),
         )
     )
-    pooled = aggregate(sizes.where("sized > 1"), ["flow"], variance=F.expr("sum(scatter) / sum(sized - 1)"))
-    return lookup(sizes, pooled, ["flow"])
+    of_parts = sizes.where(f"sized > 1 AND {ledger.HAS_KEY}")
+    pooled = aggregate(of_parts, ["flow"], variance=F.expr("sum(scatter) / sum(sized - 1)"))
+    flows = aggregate(
+        sizes,
+        ["flow"],
+        postings=F.sum("postings"),
+        sized=F.sum("sized"),
+        mean=F.expr("try_divide(sum(sized * mean), sum(sized))"),
+        scatter=F.expr("sum(scatter + sized * mean * mean) - try_divide(pow(sum(sized * mean), 2), sum(sized))"),
+    )
+    return lookup(_with_whole_flows(sizes, flows), pooled, ["flow"])
+
+
+def _with_whole_flows(parts: DataFrame, flows: DataFrame) -> DataFrame:
+    return union_all(parts.where(ledger.HAS_KEY), stamp_rows(flows, WHOLE_FLOW))
 
 
 def _size_surprise() -> Column:

@@ -40,14 +40,9 @@ def test_planted_oddities_rank_first_for_the_right_reason(given):
     assert {row[1:] for row in ranked[1:6]} == {(row["slip_no"], reason) for reason, row in planted.items()}
 
 
-def test_every_keyed_posting_gets_a_score_and_its_rank(spark, awkward_folder):
+def test_every_posting_gets_a_score_and_its_rank(spark, awkward_folder):
     scored = rows_of(reports.suspicious_posting_scores(spark, awkward_folder), "score", "audit_rank")
-    keyed = [
-        row
-        for row in trimmed_rows(awkward_folder, "part_movements")
-        if row["part_no"] and row["cm"] is not None
-    ]
-    assert len(scored) == len(keyed)
+    assert len(scored) == len(trimmed_rows(awkward_folder, "part_movements"))
     descending = [score for score, _ in reversed(scored)]
     assert all(
         math.isfinite(score) and score >= 0 and rank == descending.index(score) + 1 for score, rank in scored
@@ -149,6 +144,32 @@ def test_every_difference_is_accounted_for_once(spark, awkward_folder):
         row.difference == sum(row[f"{name}_qty"] for name in [*ALL_CAUSES, "residual"]) for row in rows
     )
     assert all(abs(row.residual_qty) <= abs(row.difference) for row in rows)
-    carried = reports.opening_continuity(spark, awkward_folder).where("finding = 'differs'")
-    columns = ["ym", "part_no", "cm", "difference"]
-    assert rows_of(found.where("kind = 'carry_over'"), *columns) == rows_of(carried, *columns)
+    carried = {row[1:4]: row for row in rows if row.kind == "carry_over"}
+    for finding in reports.opening_continuity(spark, awkward_folder).collect():
+        row = carried[finding[:3]]
+        assert row.difference == (finding.next_opening_qty or 0) - (finding.closing_qty or 0)
+        assert (row.causes == "unopened") == (finding.finding != "differs")
+
+
+def test_the_first_months_counts_and_missing_openings_have_rows(report):
+    count = {"book": "WAREHOUSE", "warehouse": "W1", "count_text": "7"}
+    book = [opening(10, ym=month, **count) for month in ("202401", "202413")] + [opening(9, None, **count)]
+    book += [opening(5, "dropped", ym="202402"), opening(0, "empty", ym="202402"), opening(8, "new")]
+    late = move("ISSUE", "20231230", 3, warehouse="W1", posted_at="2024-01-02")
+    rows = report("explain_stock_discrepancies", part_openings=book, part_movements=[late])
+    assert [(*row[1:3], row[5], row[7]) for row in rows] == [
+        ("202402", "dropped", -5, "unopened"),
+        ("202402", "empty", 0, "unopened"),
+        ("202402", "new", 8, "unopened"),
+        (None, "P", -3, ""),
+        ("202312", "P", -3, "late"),
+        ("202402", None, -2, ""),
+    ]
+
+
+def test_a_posting_without_a_key_is_rated_against_its_whole_flow(given):
+    moves = [move("ISSUE", "20240301", 9 + number % 3, f"P{number % 5}") for number in range(100)]
+    moves += [move("ISSUE", "20240301", 10, None), move("ISSUE", "20240301", 9000, cm=None)]
+    scored = suspicious_posting_scores(given(part_movements=moves))
+    ranked = rows_of(scored, "audit_rank", "part_no", "cm", "main_reason")
+    assert ranked[:2] == [(1, "P", None, "quantity"), (2, None, "A", "key")]
