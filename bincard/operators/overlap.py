@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bincard.operators.aggregates import aggregate, union_all
+from bincard.operators.graph import connected_components
 from bincard.operators.joins import lookup, salted_lookup
 from bincard.operators.running import running
 from bincard.operators.skew import hot_keys
-from bincard.scratch import materialize
+from bincard.scratch import materialize, materialize_counting
 
 # Baskets up to this size are counted directly. The limit chooses a method and never changes a result.
 NARROW_BASKET = 32
+# The items of a wide basket are first compared in groups of about this size, which each pass multiplies.
+FIRST_GROUP, GROUP_GROWTH = 8, 16
 
 
 def overlap_links(
@@ -24,7 +27,7 @@ def overlap_links(
     ``min_share`` of the baskets of each. Every link returned meets that test, and the links connect
     exactly the same items as all such pairs would, but they are not all such pairs: a wide basket
     can hold far too many. Only narrow baskets are read pair by pair, and only for items frequent
-    enough to qualify. Wide baskets are searched by :func:`_wide_candidates` and otherwise just probed.
+    enough to qualify. Wide baskets are searched by :func:`_wide_links` and otherwise just probed.
     """
     members = materialize(members)
     wide = materialize(aggregate(members, ["basket"], width=F.count("*")).where(F.col("width") > narrow))
@@ -37,12 +40,10 @@ def overlap_links(
     members = salted_lookup(members, frequent, ["item"], hot_keys(items, ["item"], "baskets"), "inner")
 
     in_wide = materialize(members.where("width IS NOT NULL"))
-    twins, rivals = _wide_candidates(in_wide)
-    candidates = union_all(_narrow_candidates(members.where("width IS NULL")), rivals)
-    candidates = materialize(aggregate(candidates, ["source", "target"], lacking=F.min("lacking")))
-
+    twins, heads = _wide_candidates(in_wide)
+    candidates = materialize(_narrow_candidates(members.where("width IS NULL")))
     links = [twins, candidates.where("lacking <= 0"), _completed_by(in_wide, candidates.where("lacking > 0"))]
-    return items.select("item", "baskets"), union_all(*links).select("source", "target")
+    return items.select("item", "baskets"), _wide_links(in_wide, heads, union_all(*links))
 
 
 def _narrow_candidates(members: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def _narrow_candidates(members: DataFrame) -> DataFrame:
 
 
 def _wide_candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Certain links, and pairs to check, among items that could qualify on wide baskets alone.
+    """Certain links, and each basket's ``head`` items to compare, of those that could qualify on wide baskets alone.
 
     Rank the baskets from the widest down. Two items that qualify have a last basket in common, and
     by then each has been in as many as it needs; so an item is looked at only from that basket on,
@@ -89,12 +90,48 @@ def _wide_candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     heads = aggregate(trail, same_trail, head=F.min(F.struct("needed", "item", "depth")))
 
     twins = lookup(trail, heads, same_trail, "inner").selectExpr("head.item AS source", "item AS target")
-    ones, others = heads.selectExpr("basket", "head AS one"), heads.selectExpr("basket", "head AS other")
-    deep_enough = "one.depth >= other.needed AND other.depth >= one.needed"
-    rivals = lookup(ones, others, ["basket"], "inner").where(deep_enough).selectExpr(
-        "one.item AS source", "other.item AS target", "greatest(one.needed, other.needed) AS lacking"
-    )
-    return twins.where("source <> target"), rivals.where("source < target")
+    return twins.where("source <> target"), heads.select("basket", "head")
+
+
+def _wide_links(members: DataFrame, heads: DataFrame, links: DataFrame) -> DataFrame:
+    """``links``, and enough links among each basket's heads to connect all that its pairs would.
+
+    Heads are compared in small random groups first. Where links are plentiful, that already connects
+    nearly all of them. Later passes take larger groups, up to the whole basket, but only for the
+    heads that are still outside their basket's largest component.
+    """
+    sizes = aggregate(heads, ["basket"], heads=F.count("*")).where("heads > 1")
+    heads, unsettled = materialize_counting(lookup(heads, sizes, ["basket"], "inner"), F.lit(True))
+    labelled = outside = heads.withColumn("component", F.col("head.item"))
+    links, group = links.select("source", "target"), FIRST_GROUP
+    while unsettled:
+        found = _completed_by(members, _rivals(outside, labelled, group))
+        links = materialize(links.union(found.select("source", "target")))
+        unfinished = heads.where(F.col("heads") > group).withColumn("node", F.col("head.item"))
+        if unfinished.isEmpty():
+            break
+        labelled = lookup(unfinished, connected_components(links), ["node"])
+        labelled = materialize(labelled.withColumn("component", F.ifnull("component", "node")))
+        shares = aggregate(labelled, ["basket", "component"], share=F.count("*"))
+        largest = aggregate(shares, ["basket"], largest=F.expr("max(struct(share, component)).component"))
+        outside = lookup(labelled, largest, ["basket"]).where("component <> largest")
+        outside, unsettled = materialize_counting(outside, F.lit(True))
+        group *= GROUP_GROWTH
+    return links
+
+
+def _rivals(outside: DataFrame, heads: DataFrame, group: int) -> DataFrame:
+    """The pairs of an outside head and a head of another component in its group that could qualify."""
+    place = F.expr(f"pmod(xxhash64(basket, head.item), ceil(heads / {group}))").alias("place")
+    ones = outside.select("basket", place, F.struct("head.*", "component").alias("one"))
+    others = heads.select("basket", place, F.struct("head.*", "component").alias("other"))
+    hopeful = "one.component <> other.component AND one.depth >= other.needed AND other.depth >= one.needed"
+    pairs = lookup(ones, others, ["basket", "place"], "inner").where(hopeful)
+    return pairs.selectExpr(
+        "least(one.item, other.item) AS source",
+        "greatest(one.item, other.item) AS target",
+        "greatest(one.needed, other.needed) AS lacking",
+    ).distinct()
 
 
 def _completed_by(members: DataFrame, candidates: DataFrame) -> DataFrame:
