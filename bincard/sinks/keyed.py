@@ -3,12 +3,17 @@
 Parquet has no MERGE, and a folder cannot be overwritten by a job that reads it. So every write
 goes to a new folder, and then a journal entry names the folders that now make up the table. Until
 that entry appears, readers see the previous table; a stopped run leaves only an unlisted folder.
+
+Rows are stored by a hash bucket of their first key column. A batch reads only the buckets of its
+keys, and only buckets that have gathered many changes are rewritten.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,43 +21,49 @@ from bincard.files import Folder, Journal
 from bincard.functions.quantities import or_zero
 from bincard.operators.joins import lookup
 from bincard.operators.merge import upsert
+from bincard.sinks.buckets import BUCKET, MIN_BUCKETS, bucket_of, bucket_sizes, buckets_for, write_buckets
 from bincard.sinks.layout import Layout
 
-# A write stores only the rows that it changes. It folds the table into one folder instead when there
-# are this many, or when the changes outnumber the first folder's rows, so reading stays cheap.
+# A write stores only the rows that it changes. It also folds a bucket into one folder when that has
+# this many, or when its changes outnumber its first folder's rows, so reading stays cheap.
 MAX_FOLDERS = 16
+# Stored rows are sifted by a semi-join before a merge if they outnumber the new ones by this factor.
+SIFT_RATIO = 4
+
+
+class _Piece(NamedTuple):
+    """What one write has stored for one bucket."""
+
+    path: str
+    bucket: int
+    rows: int
 
 
 class KeyedTable:
     """One version of the table: the newest when it was opened, and then each one that it writes.
 
-    Writing fails if another run has written in the meantime, so no update is silently lost.
+    A table takes one writer at a time. Writing fails if another run has finished a write in the meantime.
     """
 
-    def __init__(self, folder: Folder, layout: Layout, max_folders: int = MAX_FOLDERS):
+    def __init__(
+        self, folder: Folder, layout: Layout, max_folders: int = MAX_FOLDERS, min_buckets: int = MIN_BUCKETS
+    ):
         self.layout = layout
         self._data = folder / "data"
         self._journal = Journal(folder / "journal")
-        self._max_folders = max_folders
+        self._max_folders, self._min_buckets = max_folders, min_buckets
         self.version, entry = self._journal.latest()
-        # The folders in order of writing, each with its number of rows.
-        self._folders: dict[str, int] = entry.get("folders", {})
+        self._buckets: int = entry.get("buckets", 1)
+        self._pieces = _pieces_of(entry)
         self.progress: dict = entry.get("progress", {})
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The stored rows, or those that agree with a row of ``matching`` in the key columns that it has.
+        """The stored rows, or those that agree with a row of ``matching`` in the leading key columns.
 
-        A table that was never written is empty. Matching comes before the search for each key's
-        newest row, so asking for a few keys does not shuffle the table.
+        A table that was never written is empty. Matching reads only the buckets concerned, and comes
+        before the search for each key's newest row, so asking for a few keys shuffles little.
         """
-        if not self._folders:
-            return self.layout.no_rows(self._data.spark)
-        changes = self._changes()
-        if matching is not None:
-            keys = [name for name in self.layout.keys if name in matching.columns]
-            changes = lookup(changes, matching, keys, "left_semi")
-        rows = self._newest(changes) if len(self._folders) > 1 else changes.where("NOT _removed")
-        return rows.select(*self.layout.schema.names)
+        return self._rows(self._pieces) if matching is None else self._around(matching, exactly=True)
 
     def reject_rules(self, given: StructType) -> dict[str, Column]:
         return self.layout.reject_rules(given)
@@ -66,24 +77,26 @@ class KeyedTable:
         """
         version, name = self.version + 1, uuid.uuid4().hex
         changes = self.layout.conform(rows, f"{version}L AS _version", f"({remove_if}) IS TRUE AS _removed")
-        kept, sizes = self._folders, list(self._folders.values())
-        if sizes and (len(sizes) >= self._max_folders or sum(sizes[1:]) > sizes[0]):
-            changes, kept = self._newest(self._changes().unionByName(changes)), {}
-
-        written = Observation()
-        changes.observe(written, F.count("*").alias("rows")).write.parquet((self._data / name).path)
-        folders = kept | {name: written.get["rows"]} if written.get["rows"] else kept
-        if folders != self._folders or progress is not None:
+        buckets = max(self._buckets, buckets_for(sum(piece.rows for piece in self._pieces), self._min_buckets))
+        due = self._crowded_buckets() if buckets == self._buckets else range(self._buckets)
+        if folded := [piece for piece in self._pieces if piece.bucket in due]:
+            is_spent = F.col("_removed") & bucket_of(self.layout.keys[0], self._buckets).isin(*due)
+            changes = self._newest(self._changes(folded).unionByName(changes)).where(~is_spent)
+
+        sizes = write_buckets(changes, self.layout.keys[0], buckets, (self._data / name).path)
+        pieces = [piece for piece in self._pieces if piece.bucket not in due]
+        pieces += [_Piece(f"{name}/{BUCKET}={bucket}", bucket, rows) for bucket, rows in sizes.items()]
+        if pieces != self._pieces or progress is not None:
             progress = self.progress if progress is None else progress
-            self._journal.add(version, {"folders": folders, "progress": progress})
-            self.version, self._folders, self.progress = version, folders, progress
-        return written.get["rows"]
+            self._journal.add(version, {"buckets": buckets, "pieces": pieces, "progress": progress})
+            self.version, self._buckets, self._pieces, self.progress = version, buckets, pieces, progress
+        return sum(sizes.values())
 
     def upsert(
         self, updates: DataFrame, on_update: Mapping[str, Column], on_insert: Mapping[str, Column]
     ) -> None:
         """Merge in ``updates`` by the rules of :func:`bincard.operators.merge.upsert`."""
-        stored = self.read(matching=updates)
+        stored = self._around(updates)
         self.put(upsert(stored, updates, self.layout.keys, on_update, on_insert, changed_only=True))
 
     def accumulate(self, increments: DataFrame, sums: Collection[str], progress: dict) -> None:
@@ -92,7 +105,7 @@ class KeyedTable:
         Unlike the other writes, this one must not be repeated, so it always records its ``progress``.
         """
         keys = list(self.layout.keys)
-        stored = self.read(matching=increments).select(*keys, F.struct(*sums).alias("_stored"))
+        stored = self._around(increments).select(*keys, F.struct(*sums).alias("_stored"))
         added = {name: F.col(name) + or_zero(f"_stored.{name}") for name in sums}
         self.put(stored.join(increments, keys, "right").withColumns(added), progress=progress)
 
@@ -102,19 +115,55 @@ class KeyedTable:
         both = new.withColumn("_new", F.lit(True)).join(old.select(*keys), keys, "full")
         self.put(both, remove_if="_new IS NULL", progress=progress)
 
-    def _changes(self) -> DataFrame:
+    def _around(self, rows: DataFrame, exactly: bool = False) -> DataFrame:
+        """The stored rows that match ``rows``; unless ``exactly``, others too where sifting would not pay."""
+        touched = bucket_sizes(rows, self.layout.keys[0], self._buckets) if self._pieces else {}
+        pieces = [piece for piece in self._pieces if piece.bucket in touched]
+        is_few = SIFT_RATIO * sum(touched.values()) < sum(piece.rows for piece in pieces)
+        return self._rows(pieces, rows if exactly or is_few else None)
+
+    def _rows(self, pieces: list[_Piece], matching: DataFrame | None = None) -> DataFrame:
+        if not pieces:
+            return self.layout.no_rows(self._data.spark)
+        changes = self._changes(pieces)
+        if matching is not None:
+            keys = [name for name in self.layout.keys if name in matching.columns]
+            changes = lookup(changes, matching, keys, "left_semi")
+        is_layered = len({piece.bucket for piece in pieces}) < len(pieces)
+        rows = self._newest(changes) if is_layered else changes
+        return rows.where("NOT _removed").select(*self.layout.schema.names)
+
+    def _changes(self, pieces: list[_Piece]) -> DataFrame:
         reader = self._data.spark.read.schema(f"{self.layout.columns}, _version bigint, _removed boolean")
-        return reader.parquet(*(f"{self._data.path}/{name}" for name in self._folders))
+        return reader.parquet(*(f"{self._data.path}/{piece.path}" for piece in pieces))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         dated = changes.withColumn("_newest", F.max("_version").over(Window.partitionBy(*self.layout.keys)))
-        return dated.where("_version = _newest AND NOT _removed").drop("_newest")
+        return dated.where("_version = _newest").drop("_newest")
+
+    def _crowded_buckets(self) -> set[int]:
+        layers = defaultdict(list)
+        for piece in self._pieces:
+            layers[piece.bucket].append(piece.rows)
+        return {
+            bucket for bucket, rows in layers.items() if len(rows) >= self._max_folders or sum(rows[1:]) > rows[0]
+        }
 
 
 def unused_folders(table: Folder) -> list[str]:
     """Paths that a keyed table no longer uses. They can go once no reader or writer is active."""
     data = table / "data"
     # Listing comes first: whatever is committed in the meantime is then either not listed or seen in use.
-    names = data.names()
+    writes = {name: [f"{name}/{sub}" for sub in (data / name).names()] for name in data.names()}
     _, entry = Journal(table / "journal").latest()
-    return [f"{data.path}/{name}" for name in names if entry and name not in entry["folders"]]
+    used, unused = {piece.path for piece in _pieces_of(entry)}, []
+    for name, parts in writes.items():
+        if entry and name not in used:
+            unused += [part for part in parts if part not in used] if used.intersection(parts) else [name]
+    return [f"{data.path}/{path}" for path in unused]
+
+
+def _pieces_of(entry: dict) -> list[_Piece]:
+    """The pieces in order of writing. An entry that lists whole ``folders`` describes a table of one bucket."""
+    whole = [(name, 0, rows) for name, rows in entry.get("folders", {}).items()]
+    return [_Piece(*piece) for piece in entry.get("pieces", whole)]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bincard.files import Folder
 from bincard.sinks.keyed import KeyedTable
 from bincard.sinks.store import Store
 
@@ -37,6 +38,11 @@ def start(
     return writer.trigger(**trigger).foreachBatch(write_and_log).start()
 
 
+def has_begun(store: Store, name: str) -> bool:
+    """Whether the named stream has ever planned a batch."""
+    return bool(Folder(store.folder.spark, f"{store.checkpoint(name)}/offsets").names())
+
+
 def is_new(number: int, table: KeyedTable) -> bool:
     """Whether a table that records the ``batch`` of each write has yet to take in this one."""
     return number > table.progress.get("batch", -1)

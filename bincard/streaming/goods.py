@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bincard.codes import DELIVERY_KEY, DETAIL
+from bincard.codes import DELIVERY_KEY
 from bincard.functions.dates import day_of
 from bincard.functions.quantities import total
 from bincard.operators.aggregates import aggregate, distinct_rows, union_all
@@ -16,6 +16,7 @@ from bincard.periods import Period, ymd
 from bincard.plans import goods_ledger as ledger
 from bincard.plans.goods.sessions import SESSION_GAP, merge_sessions, session_pieces
 from bincard.scratch import discarding_scratch, materialize
+from bincard.sinks.buckets import BucketedCopy
 from bincard.sinks.layout import Layout
 from bincard.sinks.store import Store
 from bincard.sources.tables import Tables
@@ -49,12 +50,12 @@ def stream_goods_inventory(
     deliveries so that further loads subtract nothing. Unknown quantities count as 0. The first
     batch replaces the table with the openings plus its changes, and later ones add theirs.
 
-    The picks are looked up inside each batch, where the new deliveries have a measured size. A
-    join on the stream itself would shuffle all picking records again for every batch.
+    The picks are stored by bucket when the stream starts, and a batch reads those of its deliveries.
+    A join on the stream itself would shuffle all picking records again for every batch.
     """
     tables.verify("models", "stock_balance", "delivery_lines")
     month, arriving = Period.month_to_date(run_date), tables.streams("assortments", "delivery_loads")
-    table = store.keyed(GOODS_INVENTORY)
+    table, picks = store.keyed(GOODS_INVENTORY), BucketedCopy(ledger.picks(tables), "invoice_no")
 
     @discarding_scratch()
     def update(batch: DataFrame, number: int) -> None:
@@ -62,7 +63,7 @@ def stream_goods_inventory(
         if number and table.progress.get("day") != progress["day"]:
             raise RuntimeError(f"{GOODS_INVENTORY.name} no longer holds the stock as of {run_date}")
         with computed_once(batch) as events:
-            changes = _stock_changes(tables, events)
+            changes = _stock_changes(picks, events)
             if number == 0:
                 book = ledger.book_rows(tables, month, company, sites)
                 entries = union_all(book.selectExpr("model", "opening_qty AS inventory"), changes)
@@ -81,10 +82,10 @@ def stream_goods_inventory(
     return start(stream, update, store, f"{GOODS_INVENTORY.name}_{ymd(run_date)}", every)
 
 
-def _stock_changes(tables: Tables, events: DataFrame) -> DataFrame:
+def _stock_changes(picks: BucketedCopy, events: DataFrame) -> DataFrame:
     """What each pallet movement, and each pick of a newly loaded delivery, adds to an ``inventory``."""
     loaded = events.where(ledger.IS_DELIVERY).select(*DELIVERY_KEY)
-    shipped = lookup(ledger.delivery_lines(tables, DETAIL), loaded, DELIVERY_KEY, "left_semi")
+    shipped = lookup(picks.near(loaded), loaded, DELIVERY_KEY, "left_semi")
     pallets = events.where("model IS NOT NULL").select("model", "inventory")
     return union_all(shipped.selectExpr("model", "-picked_qty AS inventory"), pallets)
 

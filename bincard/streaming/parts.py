@@ -20,11 +20,12 @@ from bincard.plans.history.alerts import revised_alerts
 from bincard.plans.parts.balances import ledger_totals
 from bincard.plans.parts.current import inventories
 from bincard.scratch import discarding_scratch, materialize
+from bincard.sinks.buckets import BucketedCopy
 from bincard.sinks.layout import Layout
 from bincard.sinks.store import Store, append_rows
 from bincard.sources.schemas import SCHEMAS
 from bincard.sources.tables import Tables
-from bincard.streaming.batches import computed_once, is_new, start
+from bincard.streaming.batches import computed_once, has_begun, is_new, start
 
 WAREHOUSE_TOTALS = Layout(
     "daily_warehouse_totals",
@@ -70,18 +71,23 @@ def stream_current_stock(
     The state is two sums per part. The first batch writes all parts, also those that never move;
     later ones write only the parts that moved. What is written is the balance and not a change, so
     a repeated batch does no harm. Updates are stamped with ``run_ts``, by default the batch's own time.
+    A stream that starts before any movement has arrived writes the openings at once.
     """
     tables.verify("part_openings")
-    listed = ledger.distinct_openings(tables, run_date)
+    totals = ledger_totals(tables.streams("part_movements"), run_date, ["received_qty", "issued_qty"])
+    name, listed = f"current_stock_{ymd(run_date)}", ledger.distinct_openings(tables, run_date)
+    if not has_begun(store, name) and tables["part_movements"].isEmpty():
+        unmoved = listed.withColumn("balance", F.col("opening_qty"))
+        store_inventories(inventories(unmoved, include_zero), store, run_ts or datetime.now())
+    openings = BucketedCopy(listed, "part_no")
 
     def refresh(batch: DataFrame, number: int) -> None:
         with computed_once(batch) as moved:
-            parts = lookup(listed, moved, PART_KEY, "inner" if number else "left")
+            parts = lookup(openings.near(moved) if number else listed, moved, PART_KEY, "inner" if number else "left")
             balances = parts.withColumn("balance", roll_forward("opening_qty", "received_qty", "issued_qty"))
             store_inventories(inventories(balances, include_zero), store, run_ts or datetime.now())
 
-    totals = ledger_totals(tables.streams("part_movements"), run_date, ["received_qty", "issued_qty"])
-    return start(totals, refresh, store, f"current_stock_{ymd(run_date)}", every)
+    return start(totals, refresh, store, name, every)
 
 
 def stream_daily_warehouse_totals(tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
@@ -132,7 +138,7 @@ def stream_shortage_alerts(
     """
     tables.verify("part_openings")
     month = Period.month_of(run_date)
-    openings = ledger.opening_entries(tables, month)
+    openings = BucketedCopy(ledger.opening_entries(tables, month), "part_no")
     steps = store.partitioned(of_month(SHORTAGE_STEPS, run_date))
     totals = store.keyed(of_month(SHORTAGE_TOTALS, run_date))
     alerts = store.keyed(of_month(SHORTAGE_ALERTS, run_date))
@@ -151,7 +157,7 @@ def stream_shortage_alerts(
             totals.accumulate(moved, sums, {"batch": number})
 
         (first_hour,) = moved.agg(F.min(hour_number("since"))).first()
-        changed = materialize(_latest_balances(moved, openings, totals.read(matching=moved)))
+        changed = materialize(_latest_balances(moved, openings.near(moved), totals.read(matching=moved)))
         recent = known.where(F.col("hour") >= first_hour)
         alerts.exchange(*revised_alerts(alerts.read(matching=changed), recent, changed))
 

@@ -85,8 +85,9 @@ def test_upsert_is_all_or_nothing(spark, any_store):
     assert rows_of(any_store.keyed(KEYED).read()) == [("1", 1), ("a", 2), ("b", 3)]
 
 
-def test_changes_and_removals_survive_folding(spark, store):
-    table = KeyedTable(store.folder / "keyed", KEYED, max_folders=3)
+@pytest.mark.parametrize("buckets", [1, 8])
+def test_changes_and_removals_survive_folding(spark, store, buckets):
+    table = KeyedTable(store.folder / "keyed", KEYED, max_folders=3, min_buckets=buckets)
     expected = {f"old{number}": number for number in range(100)}
     table.put(frame(spark, KEYED.columns, list(expected.items())))
     for step in range(8):
@@ -94,14 +95,33 @@ def test_changes_and_removals_survive_folding(spark, store):
         table.put(frame(spark, KEYED.columns, list(changes.items())), remove_if="qty < 0")
         expected = {code: qty for code, qty in (expected | changes).items() if qty >= 0}
         assert dict(rows_of(store.keyed(KEYED).read())) == expected
-    assert len(unused_folders(store.folder / "keyed")) == 6
+    unused = unused_folders(store.folder / "keyed")
+    assert len(unused) == 6 if buckets == 1 else len(unused) > 6
+    assert not [file for file in table.read().inputFiles() if any(f"{path}/" in file for path in unused)]
+
+
+def test_one_key_is_read_and_folded_in_its_own_bucket(spark, store):
+    table, one = KeyedTable(store.folder / "keyed", KEYED, max_folders=2), frame(spark, KEYED.columns, [("7", 0)])
+    table.put(spark.range(800).selectExpr("string(id) AS code", "1 AS qty"))
+    assert len(table.read(matching=one).inputFiles()) == 1 < len(table.read().inputFiles())
+    added, folded = table.put(one), table.put(one)
+    assert added == 1 and 50 < folded < 150
+
+
+def test_a_growing_table_gets_more_buckets(spark, store, monkeypatch):
+    monkeypatch.setattr("bincard.sinks.buckets.ROWS_PER_BUCKET", 30)
+    table = store.keyed(KEYED)
+    table.put(spark.range(400).selectExpr("string(id) AS code", "1 AS qty"))
+    table.put(frame(spark, KEYED.columns, [("7", 5), ("8", -1)]), remove_if="qty < 0")
+    assert len(table.read().inputFiles()) == 16 and table.read().count() == 399
+    assert rows_of(table.read(matching=frame(spark, KEYED.columns, [("7", 0), ("8", 0)]))) == [("7", 5)]
 
 
 def test_rewriting_every_key_does_not_pile_up_copies(spark, store):
     table = store.keyed(KEYED)
     for qty in range(7):
         table.put(frame(spark, KEYED.columns, [("a", qty), ("b", qty)]))
-        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+        assert len({file.rsplit("/", 2)[0] for file in table.read().inputFiles()}) <= 3
     assert rows_of(table.read()) == [("a", 6), ("b", 6)]
 
 

@@ -103,6 +103,25 @@ def test_current_stock_ends_as_one_refresh_would(spark, awkward_folder, store, r
     assert rows_of(stored.select("area").distinct()) == [("PART SUPPLY",)]
 
 
+def test_an_empty_inbox_yields_the_openings_and_one_key_reads_one_bucket(spark, tmp_path, store, monkeypatch):
+    book = [opening(5, f"P{number}") for number in range(80)]
+    inboxes = Inboxes(spark, write_tables(tmp_path, part_openings=book), tmp_path, "part_movements")
+    parts.stream_current_stock(inboxes.tables, store, DAY, AT).awaitTermination()
+    assert rows_of(store.keyed(PART_STOCK_CURRENT).read(), "inventory") == [(5,)] * 80
+
+    def recording(inventories, *arguments, store_inventories=parts.store_inventories):
+        read.append(inventories.inputFiles())
+        return store_inventories(inventories, *arguments)
+
+    read = []
+    monkeypatch.setattr(parts, "store_inventories", recording)
+    for _ in range(2):
+        inboxes.deliver("part_movements", [move("ISSUE", "20240305", 2, "P7")])
+    parts.stream_current_stock(inboxes.tables, store, DAY, AT).awaitTermination()
+    assert rows_of(store.keyed(PART_STOCK_CURRENT).read(), "inventory") == [(1,)] + [(5,)] * 79
+    assert len(read[-1]) == 1 and "key_bucket=" in read[-1][0]
+
+
 def test_without_zeros_current_stock_equals_a_refresh_after_every_batch(spark, tmp_path, store):
     inboxes = Inboxes(
         spark,
