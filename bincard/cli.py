@@ -104,7 +104,7 @@ def _run_job(
         case "land":
             return ledgers.land_part_ledgers(tables, store, args.extract_id)
         case "advance-totals":
-            return ledgers.advance_ledger_totals(tables, store, args.posted_before)
+            return ledgers.advance_ledger_totals(tables, store, args.posted_before, run.at)
         case "close-month":
             return ledgers.close_month(tables, store, run.day)
     launched = launch_selected_job(settings.switches, tables, store, run)

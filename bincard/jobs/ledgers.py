@@ -2,8 +2,9 @@
 
 import logging
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bincard.codes import PART_KEY
@@ -11,7 +12,7 @@ from bincard.functions.dates import is_real_day, local_time
 from bincard.functions.quantities import total
 from bincard.jobs.layouts import CLOSED_OPENINGS, LEDGER_TOTALS, PART_LEDGER, PART_LEDGER_QUARANTINE
 from bincard.jobs.outcome import Outcome, count_reasons
-from bincard.operators.aggregates import aggregate
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.cleaning import normalize_keys, split_rejects, stamp_rows
 from bincard.periods import Period, ym
 from bincard.plans import part_ledger
@@ -19,7 +20,7 @@ from bincard.plans.parts.balances import TOTALS
 from bincard.plans.parts.closing import next_openings
 from bincard.scratch import discarding_scratch, materialize_counting
 from bincard.sinks.store import Store, replace_day
-from bincard.sources.tables import Tables
+from bincard.sources.tables import SourceError, Tables
 
 log = logging.getLogger(__name__)
 
@@ -63,35 +64,78 @@ def _checksum(rows: DataFrame) -> str:
     return f"x{int(checksum or 0) % 2**64:016x}"
 
 
+class _Mark(NamedTuple):
+    """The postings that have been taken: all up to ``through``, and those post-dated to ``ahead`` or later."""
+
+    through: datetime | None
+    ahead: datetime | None
+
+    @classmethod
+    def stored_in(cls, progress: dict) -> "_Mark":
+        moments = progress.get("posted_through"), progress.get("posted_ahead")
+        return cls(*(moment and datetime.fromisoformat(moment) for moment in moments))
+
+    def as_progress(self) -> dict:
+        through, ahead = (moment and moment.isoformat() for moment in self)
+        return {"posted_through": through, "posted_ahead": ahead}
+
+    def covers(self) -> Column:
+        past = F.col("posted_at") <= local_time(self.through) if self.through else F.lit(False)
+        return past | (F.col("posted_at") >= local_time(self.ahead)) if self.ahead else past
+
+
 @discarding_scratch()
-def advance_ledger_totals(tables: Tables, store: Store, posted_before: datetime | None = None) -> Outcome:
+def advance_ledger_totals(
+    tables: Tables, store: Store, posted_before: datetime | None = None, run_ts: datetime | None = None
+) -> Outcome:
     """Merge the movements posted since the last load, and before ``posted_before``, into ``ledger_totals``.
 
-    Without a limit, everything posted so far is taken. A back-dated movement changes the month that
-    it is booked in. The limit is stored in the same step as the totals, so a repeated load is a no-op.
-    This relies on ``posted_at`` being the time of arrival: no row may turn up with an earlier one.
+    Without a limit, everything in the source is taken. A back-dated movement changes the month that
+    it is booked in. The mark is stored in the same step as the totals, so a repeated load is a no-op.
+
+    A posting time beyond the clock, ``run_ts``, does not move the mark past it. The rows behind the
+    mark are counted on every load: if more have turned up there, the totals are worked out anew.
     """
     tables.verify("part_movements")
     table, posted = store.keyed(LEDGER_TOTALS), tables["part_movements"]
-    taken = datetime.fromisoformat(table.progress["posted_through"]) if table.progress else None
-    if taken:
-        posted = posted.where(F.col("posted_at") > local_time(taken))
-    if posted_before:
-        through = posted_before - timedelta(microseconds=1)
-    else:
-        (through,) = posted.agg(F.max("posted_at")).first()
-    if through is None or (taken and through <= taken):
+    before, expected = _Mark.stored_in(table.progress), table.progress.get("postings", 0)
+    mark = _advanced(before, posted, posted_before, run_ts or datetime.now())
+    behind, taken = posted.agg(F.count_if(before.covers()), F.count_if(mark.covers())).first()
+    if behind < expected:
+        raise SourceError(f"part_movements: {expected - behind} postings that are in the totals have gone")
+    if (mark, taken) == (before, expected):
         log.info("%s: there are no new postings to take", LEDGER_TOTALS.name)
         return Outcome(LEDGER_TOTALS.name)
 
-    fresh = _monthly_totals(posted.where(F.col("posted_at") <= local_time(through)))
-    fresh, written = materialize_counting(fresh, F.lit(True))
     load = table.progress.get("load", 0) + 1
-    progress = {"load": load, "posted_through": through.isoformat()}
-    table.accumulate(stamp_rows(fresh, {"last_load": load}), [*LEDGER_SUMS, "row_count"], progress)
+    progress = {"load": load, "postings": taken, **mark.as_progress()}
+    if behind == expected:
+        changes = _monthly_totals(posted.where(mark.covers() & ~before.covers()))
+    else:
+        log.warning("%s: %d postings have turned up behind the mark", LEDGER_TOTALS.name, behind - expected)
+        changes = _beyond(_monthly_totals(posted.where(mark.covers())), table.read())
+    changes, written = materialize_counting(changes, F.lit(True))
+    table.accumulate(stamp_rows(changes, {"last_load": load}), [*LEDGER_SUMS, "row_count"], progress)
     return Outcome(LEDGER_TOTALS.name, written).logged()
 
 
+def _advanced(mark: _Mark, posted: DataFrame, posted_before: datetime | None, clock: datetime) -> _Mark:
+    if posted_before:
+        return mark._replace(through=max(posted_before - timedelta.resolution, mark.through or datetime.min))
+    moment = F.col("posted_at")
+    is_past = moment <= local_time(max(clock, mark.through or datetime.min))
+    latest, ahead = posted.agg(F.max(F.when(is_past, moment)), F.min(F.when(~is_past, moment))).first()
+    return _Mark(max(filter(None, (latest, mark.through)), default=None), ahead)
+
+
+def _beyond(totals: DataFrame, stored: DataFrame) -> DataFrame:
+    """What has to be added to the stored totals to arrive at the given ones."""
+    negated = stored.withColumns({name: -F.col(name) for name in (*LEDGER_SUMS, "row_count")})
+    sums = {name: total(name) for name in LEDGER_SUMS}
+    gaps = aggregate(union_all(totals, negated), LEDGER_TOTALS.keys, **sums, row_count=F.sum("row_count"))
+    return gaps.where(" OR ".join(f"{name} <> 0" for name in (*LEDGER_SUMS, "row_count")))
+
+
 def _monthly_totals(movements: DataFrame) -> DataFrame:
     return aggregate(
         part_ledger.dated_movements({"part_movements": movements}),
