@@ -3,22 +3,27 @@
 Spark's JDBC writer can only append, and commits once per task. To replace a day or merge by key,
 the executors therefore fill a staging table in parallel, and the database then moves those rows
 into the published table in a single transaction.
+
+If the database refuses that statement, it is repeated on ever smaller ranges of the staged rows,
+until the refusals are down to single rows. Those are set aside and the rest load, still in one
+transaction. Only row numbers pass through the process that runs the job.
 """
 
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
-from bincard.scratch import discarding_scratch, materialize_counting
+from bincard.operators.cleaning import REASON
+from bincard.scratch import discarding_scratch, materialize_counting, scratch_path
 from bincard.sinks.layout import Layout
-from bincard.sources.jdbc import Database, StoredColumn, Transaction, jdbc_scan
+from bincard.sinks.statements import DIALECTS, REFUSAL, ROW_NO, Dialect, Statements
+from bincard.sources.jdbc import Database, Refused, StoredColumn, Transaction, jdbc_scan
 
 log = logging.getLogger(__name__)
 
@@ -26,31 +31,16 @@ log = logging.getLogger(__name__)
 STAGING_ATTEMPTS = 4
 # How many tasks write at once, unless the database's option numPartitions says otherwise.
 WRITE_CONNECTIONS = 32
-
-
-@dataclass(frozen=True)
-class Dialect:
-    """The few points on which databases disagree here."""
-
-    empty_copy: str = "CREATE TABLE {new} AS SELECT {columns} FROM {old} WHERE 1 = 0"
-    merge_end: str = ""
-    # Where Spark would create text as CLOB, which cannot be compared.
-    text_type: str | None = None
-
-
-DIALECTS = {
-    "sqlserver": Dialect("SELECT {columns} INTO {new} FROM {old} WHERE 1 = 0", merge_end=";"),
-    "derby": Dialect(
-        "CREATE TABLE {new} AS SELECT {columns} FROM {old} WITH NO DATA", text_type="VARCHAR(255)"
-    ),
-}
+# A refused range of rows is cut into this many.
+RANGE_CUTS = 16
 
 
 class DatabaseTable:
     """A database table, created on first use if need be.
 
     ``renamed`` maps layout columns to their names in an existing table, where they differ. Further
-    columns of that table are left to their defaults.
+    columns of that table are left to their defaults. ``set_aside`` is given the rows that the database
+    refuses, with a ``reason``; without it, a refusal fails the whole write.
     """
 
     def __init__(
@@ -60,8 +50,10 @@ class DatabaseTable:
         table: str,
         layout: Layout,
         renamed: Mapping[str, str] | None = None,
+        set_aside: Callable[[DataFrame], None] | None = None,
     ):
         self.layout = layout
+        self._set_aside = set_aside
         self._spark = spark
         self._database = database
         self._dialect = DIALECTS.get(database.product, Dialect())
@@ -74,27 +66,31 @@ class DatabaseTable:
         return self.layout.conform(jdbc_scan(self._spark, self._database, self._table).select(*columns))
 
     def reject_rules(self, given: StructType) -> dict[str, Column]:
-        """The layout's rules, and one for every null or long text that the database would refuse."""
+        """The layout's rules, and one for every null, text or number that its column could not hold as it is."""
         rules = self.layout.reject_rules(given)
-        for name, stored in self._columns.items():
-            if name in given.names and not stored.nullable:
+        columns = {name: stored for name, stored in self._columns.items() if name in given.names}
+        types = jdbc_scan(self._spark, self._database, self._table).schema
+        for name, stored in columns.items():
+            if not stored.nullable:
                 rules[f"no_{name}"] = F.isnull(name)
-            if name in given.names and name in self._texts:
+            if name in self._texts:
                 rules[f"long_{name}"] = F.length(name) > stored.width
+            elif exact := _exact_number_type(stored, types[stored.name].dataType):
+                rules[f"unfit_{name}"] = ~F.col(name).try_cast(exact).eqNullSafe(F.col(name))
         return rules
 
     def append(self, rows: DataFrame) -> None:
-        with self._staged(self.layout.conform(rows)) as (staging, transaction):
-            self._insert(transaction, staging)
+        self._insert(rows, lambda *_: None)
 
     def replace(self, rows: DataFrame, clearing: Collection = ()) -> int:
         """Replace the days that ``rows`` fall in, and empty those of ``clearing`` that get no rows."""
         (day,) = self.layout.keys
-        with self._staged(self.layout.conform(rows)) as (staging, transaction):
+
+        def make_room(transaction: Transaction, sql: Statements) -> None:
             self._delete(transaction, clearing)
-            new_days = f"SELECT DISTINCT {self._database.quote(day)} FROM {staging}"
-            transaction.execute(f"DELETE FROM {self._table} WHERE {self._quoted(day)} IN ({new_days})")
-            return self._insert(transaction, staging)
+            transaction.execute(sql.delete_staged_days(self._columns[day].name, day))
+
+        return self._insert(rows, make_room)
 
     def clear(self, values: Collection) -> None:
         with self._database.transaction(self._spark) as transaction:
@@ -104,28 +100,18 @@ class DatabaseTable:
         self, updates: DataFrame, on_update: Mapping[str, Column], on_insert: Mapping[str, Column]
     ) -> None:
         """Merge in ``updates`` by the rules of :func:`bincard.operators.merge.upsert`."""
-        quote, keys = self._database.quote, self.layout.keys
         # For either case, the staged column that fills each column of the table.
         given = {name: name for name in updates.columns}
         inserted = given | {name: f"new_{name}" for name in on_insert}
-        updated = {name: name for name in given if name not in keys}
+        updated = {name: name for name in given if name not in self.layout.keys}
         updated |= {name: f"set_{name}" for name in on_update}
-        rows = updates.withColumns(
+        rows = updates.sortWithinPartitions(*self.layout.keys).withColumns(
             {updated[name]: value for name, value in on_update.items()}
             | {inserted[name]: value for name, value in on_insert.items()}
         )
-        typed_like = {staged: name for name, staged in [*inserted.items(), *updated.items()]}
-
-        matches = " AND ".join(f"t.{self._quoted(name)} = s.{quote(name)}" for name in keys)
-        changes = ", ".join(f"{self._quoted(name)} = s.{quote(staged)}" for name, staged in updated.items())
-        names = ", ".join(map(self._quoted, inserted))
-        values = ", ".join(f"s.{quote(staged)}" for staged in inserted.values())
-        with self._staged(rows, typed_like) as (staging, transaction):
-            transaction.execute(
-                f"MERGE INTO {self._table} t USING {staging} s ON ({matches}) "
-                f"WHEN MATCHED THEN UPDATE SET {changes} "
-                f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values}){self._dialect.merge_end}"
-            )
+        cases = [self._stored({name: name for name in self.layout.keys}), *map(self._stored, (updated, inserted))]
+        with self._staging(*cases) as sql:
+            self._publish(rows, sql, lambda *_: None, sql.merge(*cases), sql.merge_in_range(*cases))
 
     @cached_property
     def _columns(self) -> dict[str, StoredColumn]:
@@ -143,44 +129,83 @@ class DatabaseTable:
             raise ValueError(f"table {self._table} has no column {', '.join(missing)}")
         return {name: stored[stored_name.lower()] for name, stored_name in wanted.items()}
 
+    def _insert(self, rows: DataFrame, prepare: Callable[[Transaction, Statements], None]) -> int:
+        inserted = self._stored({name: name for name in self._columns})
+        with self._staging(inserted) as sql:
+            statements = sql.insert(inserted), sql.insert_in_range(inserted)
+            return self._publish(self.layout.conform(rows), sql, prepare, *statements)
+
     @contextmanager
-    def _staged(
-        self, rows: DataFrame, typed_like: Mapping[str, str] | None = None
-    ) -> Iterator[tuple[str, Transaction]]:
-        """A new table that holds each of ``rows`` exactly once, and a transaction in which to use it."""
-        staging = f"bincard_{uuid.uuid4().hex[:20]}"
-        typed_like = typed_like or {name: name for name in rows.columns}
-        columns = ", ".join(
-            f"{self._quoted(typed_like[name])} AS {self._database.quote(name)}" for name in rows.columns
-        )
-        with self._database.transaction(self._spark) as transaction:
-            transaction.execute(
-                self._dialect.empty_copy.format(new=staging, columns=columns, old=self._table)
-            )
+    def _staging(self, *uses: Mapping[str, str]) -> Iterator[Statements]:
+        """The statements for a new, empty staging table, which is dropped afterwards."""
+        sql = Statements(self._dialect, self._database.quote, self._table, f"bincard_{uuid.uuid4().hex[:20]}")
+        self._execute(sql.create_staging({staged: stored for use in uses for stored, staged in use.items()}))
         try:
-            sent = self._fill(staging, rows)
-            with self._database.transaction(self._spark) as transaction:
-                yield staging, transaction
-                if transaction.count(staging) != sent:
-                    raise RuntimeError(f"a stray task sent rows for {self._table}; nothing was published")
+            yield sql
         finally:
-            with self._database.transaction(self._spark) as transaction:
-                transaction.execute(f"DROP TABLE {staging}")
+            self._execute(f"DROP TABLE {sql.staging}")
 
-    @discarding_scratch()
-    def _fill(self, staging: str, rows: DataFrame) -> int:
-        """Write ``rows`` to the staging table and return their number.
+    def _publish(
+        self, rows: DataFrame, sql: Statements, prepare: Callable, whole: str, ranged: Sequence[str]
+    ) -> int:
+        """Stage ``rows``, move them by the ``whole`` statement or else the ``ranged`` ones, and count them."""
+
+        @contextmanager
+        def publishing() -> Iterator[Transaction]:
+            with self._database.transaction(self._spark) as transaction:
+                prepare(transaction, sql)
+                yield transaction
+                if transaction.count(sql.staging) != sent:
+                    raise RuntimeError(f"a stray task sent rows for {self._table}; nothing was published")
 
-        They are computed first, on the whole cluster, and then sent over a few connections. A task
-        whose executor is lost right after its commit is run again and sends its rows twice. The
-        counts then disagree, and the table is filled anew.
+        path = scratch_path(self._spark, "refused")
+        with discarding_scratch():
+            rows, sent = materialize_counting(rows.withColumn(ROW_NO, F.monotonically_increasing_id()), F.lit(True))
+            self._fill(sql.staging, rows, sent)
+            try:
+                with publishing() as transaction:
+                    return transaction.execute(whole)
+            except Refused as refusal:
+                if self._set_aside is None:
+                    raise
+                log.warning("%s: looking for the rows behind this refusal: %s", self._table, refusal)
+
+            self._execute(sql.index_staging())
+            # Row numbers are consecutive within a partition, whose number is in their high bits.
+            runs = rows.groupBy(F.shiftright(ROW_NO, 33)).agg(F.min(ROW_NO), F.max(ROW_NO)).collect()
+            with publishing() as transaction:
+                attempts = ((statement, range(first, last + 1)) for statement in ranged for _, first, last in runs)
+                written = sum(self._narrow_down(transaction, sql, *attempt) for attempt in attempts)
+            marked = rows.join(jdbc_scan(self._spark, self._database, query=sql.select_refused()), ROW_NO)
+            refused = marked.withColumn(REASON, F.concat(F.lit("refused_"), REFUSAL)).drop(ROW_NO, REFUSAL)
+            refused.write.parquet(path)
+        self._set_aside(self._spark.read.schema(refused.schema).parquet(path))
+        return written
+
+    def _narrow_down(self, transaction: Transaction, sql: Statements, statement: str, rows: range) -> int:
+        """Run a statement on all of the rows that it will take, and mark the others."""
+        try:
+            with transaction.savepoint() if self._dialect.needs_savepoints else nullcontext():
+                return transaction.execute(statement, *(rows[0], rows[-1]) * (statement.count("?") // 2))
+        except Refused as refusal:
+            if len(rows) == 1:
+                transaction.execute(sql.mark_refused(), refusal.state, rows[0])
+                return 0
+        step = -(-len(rows) // RANGE_CUTS)
+        parts = (rows[start : start + step] for start in range(0, len(rows), step))
+        return sum(self._narrow_down(transaction, sql, statement, part) for part in parts)
+
+    def _fill(self, staging: str, rows: DataFrame, count: int) -> None:
+        """Write ``count`` stored rows to the staging table, over a few connections.
+
+        A task whose executor is lost right after its commit is run again and sends its rows twice.
+        The counts then disagree, and the table is filled anew.
         """
-        rows, count = materialize_counting(rows, F.lit(True))
         for _ in range(STAGING_ATTEMPTS):
             self._writer(rows, staging).mode("append").save()
             with self._database.transaction(self._spark) as transaction:
                 if transaction.count(staging) == count:
-                    return count
+                    return
                 log.warning("%s: some rows were staged twice, so all are staged again", self._table)
                 transaction.execute(f"DELETE FROM {staging}")
         raise RuntimeError(f"rows for {self._table} keep being staged twice; nothing was published")
@@ -189,16 +214,24 @@ class DatabaseTable:
         writer = rows.write.format("jdbc").option("numPartitions", WRITE_CONNECTIONS)
         return writer.options(**self._database.properties).options(url=self._database.url, dbtable=table)
 
-    def _insert(self, transaction: Transaction, staging: str) -> int:
-        names = ", ".join(map(self._quoted, self._columns))
-        values = ", ".join(map(self._database.quote, self._columns))
-        return transaction.execute(f"INSERT INTO {self._table} ({names}) SELECT {values} FROM {staging}")
+    def _execute(self, statement: str) -> None:
+        with self._database.transaction(self._spark) as transaction:
+            transaction.execute(statement)
 
     def _delete(self, transaction: Transaction, days: Collection) -> None:
+        column = self._database.quote(self._columns[self.layout.keys[0]].name)
         for day in days:
-            transaction.execute(
-                f"DELETE FROM {self._table} WHERE {self._quoted(self.layout.keys[0])} = ?", day
-            )
+            transaction.execute(f"DELETE FROM {self._table} WHERE {column} = ?", day)
+
+    def _stored(self, staged: Mapping[str, str]) -> dict[str, str]:
+        """The same mapping, from the table's own names for the layout's columns."""
+        return {self._columns[name].name: column for name, column in staged.items()}
+
 
-    def _quoted(self, name: str) -> str:
-        return self._database.quote(self._columns[name].name)
+def _exact_number_type(stored: StoredColumn, read_as: DataType) -> str | None:
+    """The Spark type with the range and scale of an integer or decimal column. Spark reads some as wider."""
+    if isinstance(read_as, IntegralType):
+        return "smallint" if 0 < stored.width <= 5 else read_as.simpleString()
+    if isinstance(read_as, DecimalType) and 0 <= stored.scale <= stored.width and 0 < stored.width <= 38:
+        return f"decimal({stored.width}, {stored.scale})"
+    return None

@@ -1,6 +1,6 @@
 """Where a job's tables are, and the ways in which a day is written to them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -15,6 +15,8 @@ from bincard.sinks.partitioned import PartitionedTable
 from bincard.sources.jdbc import Database
 
 DailyTable = PartitionedTable | DatabaseTable
+# Takes the rows that a database refuses. Files refuse none.
+SetAside = Callable[[DataFrame], None] | None
 
 
 @dataclass(frozen=True)
@@ -33,11 +35,11 @@ class Store:
         self.folder = Folder(spark, root)
         self._in_database = dict(in_database or {})
 
-    def partitioned(self, layout: Layout) -> DailyTable:
-        return self._database_table(layout) or PartitionedTable(self.folder / layout.name, layout)
+    def partitioned(self, layout: Layout, set_aside: SetAside = None) -> DailyTable:
+        return self._database_table(layout, set_aside) or PartitionedTable(self.folder / layout.name, layout)
 
-    def keyed(self, layout: Layout) -> KeyedTable | DatabaseTable:
-        return self._database_table(layout) or KeyedTable(self.folder / layout.name, layout)
+    def keyed(self, layout: Layout, set_aside: SetAside = None) -> KeyedTable | DatabaseTable:
+        return self._database_table(layout, set_aside) or KeyedTable(self.folder / layout.name, layout)
 
     def journal(self, name: str) -> Journal:
         """Where a long job notes how far it has come."""
@@ -47,9 +49,9 @@ class Store:
         """Where a stream keeps its position and state."""
         return (self.folder / "checkpoints" / name).path
 
-    def _database_table(self, layout: Layout) -> DatabaseTable | None:
-        place = self._in_database.get(layout.name)
-        return place and DatabaseTable(self.folder.spark, place.database, place.table, layout, place.renamed)
+    def _database_table(self, layout: Layout, set_aside: SetAside) -> DatabaseTable | None:
+        spark, place = self.folder.spark, self._in_database.get(layout.name)
+        return place and DatabaseTable(spark, place.database, place.table, layout, place.renamed, set_aside)
 
 
 def target_scan(target: DailyTable | KeyedTable) -> DataFrame:

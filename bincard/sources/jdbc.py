@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -10,17 +11,32 @@ from itertools import pairwise
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Some databases fetch ten rows per trip unless told otherwise, and none of our timestamps has a zone.
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
+# A balanced read takes a further range for every so many rows. Its cuts come from a sample of each.
+ROWS_PER_RANGE, MAX_RANGES, SAMPLE_PER_RANGE = 2_000_000, 512, 500
+
+# The classes of SQL state that blame the connection, the login, the statement or the server, not a row.
+_OUTAGES = ("08", "25", "28", "3D", "3F", "40", "42", "53", "54", "55", "57", "58", "HY", "XJ", "XS", "XX")
+
+
+class Refused(Exception):
+    """The database would not take the rows that a statement gave it."""
+
+    def __init__(self, state: str, message: str):
+        super().__init__(message)
+        self.state = state
 
 
 @dataclass(frozen=True)
 class StoredColumn:
     name: str
     width: int
+    scale: int
     nullable: bool
 
 
@@ -29,13 +45,34 @@ class Transaction:
 
     def __init__(self, connection: JavaObject):
         self._connection = connection
+        self._prepared: dict[str, JavaObject] = {}
 
     def execute(self, sql: str, *parameters: object) -> int:
         """Run a statement with a value for each ``?``, and return the number of rows that it changed."""
-        with closing(self._connection.prepareStatement(sql)) as statement:
-            for place, value in enumerate(parameters, start=1):
-                statement.setObject(place, value)
+        statement = self._bound(sql, parameters)
+        try:
             return statement.executeUpdate()
+        except Py4JJavaError as error:
+            state = error.java_exception.getSQLState()
+            if not state or state.startswith(_OUTAGES):
+                raise
+            raise Refused(state, error.java_exception.getMessage()) from error
+
+    @contextmanager
+    def savepoint(self) -> Iterator[None]:
+        """Undo the block's statements if one is refused."""
+        point = self._connection.setSavepoint()
+        try:
+            yield
+        except Refused:
+            self._connection.rollback(point)
+            raise
+        self._connection.releaseSavepoint(point)
+
+    def first_column(self, sql: str, *parameters: object) -> list:
+        """The first value of each row of a short result."""
+        result = self._bound(sql, parameters).executeQuery()
+        return [result.getObject(1) for _ in iter(result.next, False)]
 
     def count(self, table: str) -> int:
         with closing(self._connection.createStatement()) as statement:
@@ -48,11 +85,21 @@ class Transaction:
             about = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
             return [
                 StoredColumn(
-                    about.getColumnName(place), about.getPrecision(place), about.isNullable(place) != 0
+                    about.getColumnName(place),
+                    about.getPrecision(place),
+                    about.getScale(place),
+                    about.isNullable(place) != 0,
                 )
                 for place in range(1, about.getColumnCount() + 1)
             ]
 
+    def _bound(self, sql: str, parameters: Sequence) -> JavaObject:
+        if sql not in self._prepared:
+            self._prepared[sql] = self._connection.prepareStatement(sql)
+        for place, value in enumerate(parameters, start=1):
+            self._prepared[sql].setObject(place, value)
+        return self._prepared[sql]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -97,6 +144,7 @@ def jdbc_scan(
     query: str | None = None,
     split_on: str | None = None,
     splits: int | Sequence = 8,
+    balanced_for: str | None = None,
 ) -> DataFrame:
     """Read a table or the result of a query. A failed read raises; it never looks like an empty table.
 
@@ -104,6 +152,10 @@ def jdbc_scan(
     range of that column is read over a connection of its own. ``splits`` is the number of equal
     ranges, for a number, date or time; or the ascending values to cut at, for text or lopsided data.
     The outer ranges are open and the first takes the nulls, so every row is read exactly once.
+
+    ``balanced_for`` is a Spark SQL condition for the rows that will be wanted, such as ``true``. The
+    ranges then hold equal numbers of those, in a column of any type, and grow in number with them.
+    That costs two passes over the split column, and filters nothing.
     """
     if (table is None) == (query is None):
         raise ValueError("give either a table or a query")
@@ -116,15 +168,30 @@ def jdbc_scan(
     if split_on is None:
         return whole
     column = database.quote({name.lower(): name for name in whole.columns}[split_on.lower()])
-    if isinstance(splits, int):
+    if isinstance(splits, int) and balanced_for:
+        splits = _balanced_cuts(whole.where(balanced_for).select(split_on).dropna(), splits)
+        if splits and isinstance(splits[0], str):
+            # Ranges must follow the database's own order of text, or they would overlap.
+            listed = f"SELECT DISTINCT {column} FROM {relation} WHERE {column} IN ({', '.join('?' * len(splits))})"
+            with database.transaction(spark) as transaction:
+                splits = transaction.first_column(f"{listed} ORDER BY {column}", *splits)
+    elif isinstance(splits, int):
         bounds = load(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}) bounds").first()
         splits = _even_cuts(*bounds, splits)
     return load(relation, _ranges(column, splits)) if splits else whole
 
 
+def _balanced_cuts(values: DataFrame, at_least: int) -> list:
+    rows = values.count()
+    ranges = max(at_least, min(math.ceil(rows / ROWS_PER_RANGE), MAX_RANGES))
+    share = min(SAMPLE_PER_RANGE * ranges / max(rows, 1), 1.0)
+    sample = sorted(value for (value,) in values.sample(share, seed=0).collect())
+    return sorted({sample[len(sample) * step // ranges] for step in range(1, ranges) if sample})
+
+
 def _even_cuts(low: Any, high: Any, ranges: int) -> list:
     if isinstance(low, str):
-        raise ValueError("a text column can only be split at given values")
+        raise ValueError("a text column can only be split at given values, or balanced")
     if low == high:
         return []
     return sorted({low + (high - low) // ranges * step for step in range(1, ranges)})
@@ -157,10 +224,12 @@ class JdbcSource:
     query: str | None = None
     split_on: str | None = None
     splits: int | Sequence = 8
+    balanced_for: str | None = None
 
     def scan(self, spark: SparkSession) -> DataFrame:
         """The rows with whatever columns they are stored with."""
-        return jdbc_scan(spark, self.database, self.table, self.query, self.split_on, self.splits)
+        division = self.split_on, self.splits, self.balanced_for
+        return jdbc_scan(spark, self.database, self.table, self.query, *division)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return self.scan(spark).select(*schema.names)

@@ -1,8 +1,11 @@
 """Reading from and publishing to a relational database, with an embedded one standing in."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from bincard.jobs.current import refresh_current_stock
 from bincard.jobs.layouts import PART_STOCK_CURRENT, PART_STOCK_CURRENT_REJECTED, PART_STOCK_DAILY
@@ -10,8 +13,9 @@ from bincard.jobs.snapshots import publish_part_snapshot
 from bincard.operators.filters import month_to_date
 from bincard.plans.parts.balances import part_balances
 from bincard.sinks.database import STAGING_ATTEMPTS, DatabaseTable
+from bincard.sinks.statements import DIALECTS, Dialect, Statements
 from bincard.sinks.store import InDatabase, Store
-from bincard.sources.jdbc import Database, JdbcSource, jdbc_scan
+from bincard.sources.jdbc import Database, JdbcSource, Refused, jdbc_scan
 from bincard.sources.tables import FileSource, SourceError, Tables
 from tests.support import AT, DAY, assert_same, move, new_database, opening, plan_of, rows_of, write_tables
 
@@ -57,13 +61,16 @@ def database(spark):
         {"split_on": "posted_at", "splits": 3},
         {"split_on": "qty", "splits": 3},
         {"split_on": "part_no", "splits": ["O'R", "P", "Q"]},
+        {"split_on": "part_no", "splits": 5, "balanced_for": "true"},
+        {"split_on": "posted_at", "splits": 3, "balanced_for": "qty < 3"},
+        {"split_on": "slip_no", "splits": 3, "balanced_for": "false"},
     ],
 )
 def test_rows_come_back_unchanged_however_the_read_is_divided(spark, given, database, relation, division):
     tables = Tables(spark, {"part_movements": JdbcSource(database, **relation, **division)})
     tables.verify("part_movements")
     extract = month_to_date(tables["part_movements"], "move_ymd", DAY)
-    assert "*Or(LessThan(MOVE_YMD,0),And(GreaterThanOrEqual(MOVE_YMD,20240301)" in plan_of(extract)
+    assert "*Or(LessThan(MOVE_YMD,0),And(GreaterThanOrEqual(MOVE_YMD,20240300~)" in plan_of(extract)
     assert_same(extract, given(part_movements=ISSUES[:5])["part_movements"])
 
 
@@ -151,3 +158,96 @@ def test_rows_that_a_repeated_task_sends_twice_are_published_once(spark, given,
     with pytest.raises(RuntimeError, match="nothing was published"):
         publish(2, repeats=STAGING_ATTEMPTS)
     assert rows_of(store.partitioned(PART_STOCK_DAILY).read(), "stock") == [(1.0,), (1.0,)]
+
+
+def test_a_day_followed_by_a_tab_counts_as_it_does_in_a_file(spark, given):
+    days, database = ["20240301", "20240301\t", "20240301\n", "20240320\t", "20240300"], new_database()
+    with database.transaction(spark) as transaction:
+        transaction.execute("CREATE TABLE days (move_ymd VARCHAR(12))")
+        for day in days:
+            transaction.execute("INSERT INTO days VALUES (?)", day)
+    in_file = given(part_movements=[move("ISSUE", day, 1) for day in days])["part_movements"]
+    for rows in (in_file, jdbc_scan(spark, database, "days", split_on="move_ymd", balanced_for="true")):
+        assert rows_of(month_to_date(rows, "move_ymd", DAY), "move_ymd") == [(day,) for day in days[:3]]
+
+
+def test_balanced_ranges_share_the_wanted_rows_and_grow_with_them(spark, monkeypatch):
+    monkeypatch.setattr("bincard.sources.jdbc.ROWS_PER_RANGE", 50)
+    database = new_database()
+    spark.range(1000).selectExpr("id * id * id AS n").write.jdbc(database.url, "cubes")
+    wanted = jdbc_scan(spark, database, "cubes", split_on="n", splits=4, balanced_for="n < 27e6").where("n < 27e6")
+    assert rows_of(wanted.groupBy(F.spark_partition_id()).count(), "count") == [(50,)] * 6
+
+
+@pytest.mark.parametrize("savepoints", [False, True])
+def test_refused_updates_and_inserts_are_set_aside_while_the_rest_load(spark, given, tmp_path, monkeypatch, savepoints):
+    monkeypatch.setitem(DIALECTS, "derby", replace(DIALECTS["derby"], needs_savepoints=savepoints))
+    database = new_database()
+    with database.transaction(spark) as transaction:
+        transaction.execute(
+            """CREATE TABLE supply (part_no VARCHAR(9), cm VARCHAR(1), inventory SMALLINT CHECK (inventory > 0),
+            area VARCHAR(20), updated_at TIMESTAMP)"""
+        )
+    store = Store(spark, str(tmp_path), {PART_STOCK_CURRENT.name: InDatabase(database, "supply")})
+
+    def refresh(**balances):
+        tables = given(part_openings=[opening(qty, part) for part, qty in balances.items()])
+        return refresh_current_stock(tables, store, DAY, AT)
+
+    refresh(a=1, b=2, c=3, d=-4)
+    outcome = refresh(a=32767, b=-2, c=70_000, d=4, e=-5)
+    stored = rows_of(store.keyed(PART_STOCK_CURRENT).read(), "part_no", "inventory", "updated_at")
+    assert stored == [("a", 32767, AT), ("b", 2, None), ("c", 3, None), ("d", 4, None)]
+    rejected = rows_of(store.partitioned(PART_STOCK_CURRENT_REJECTED).read(), "part_no", "inventory", "reason")
+    assert rejected == [("b", -2, "refused_23513"), ("c", 70_000, "unfit_inventory"), ("e", -5, "refused_23513")]
+    assert str(outcome) == "part_stock_current: 2 rows written, 3 rejected"
+
+
+def test_a_day_is_replaced_without_its_refused_rows_and_no_number_is_cut_to_fit(spark, given, tmp_path):
+    database = new_database()
+    with database.transaction(spark) as transaction:
+        transaction.execute(
+            """CREATE TABLE daily (stock_date DATE, part_no VARCHAR(9), cm VARCHAR(1), vendor_code VARCHAR(9),
+            stock DECIMAL(3, 1), revision VARCHAR(3), inserted_at TIMESTAMP, PRIMARY KEY (stock_date, part_no))"""
+        )
+    store = Store(spark, str(tmp_path), {PART_STOCK_DAILY.name: InDatabase(database, "daily")})
+    tables = given(part_openings=[opening(1.1, "O'R")] * 3 + [opening(1.25), opening(100, "Q")])
+    for day in (date(2024, 3, 19), DAY, DAY):
+        outcome = publish_part_snapshot(tables, store, day, AT)
+    table = store.partitioned(PART_STOCK_DAILY)
+    assert rows_of(table.read(), "part_no", "stock") == [("O'R", 1.1)] * 2
+    assert outcome.rejected == {("2024-03-20", "refused_23505"): 2, ("2024-03-20", "unfit_stock"): 2}
+    with pytest.raises(Refused):
+        table.append(table.read())
+
+
+def test_an_unreachable_database_is_an_error_and_refuses_no_row(spark, given, tmp_path):
+    place = InDatabase(Database("jdbc:derby:memory:nowhere"), "daily")
+    store = Store(spark, str(tmp_path / "store"), {PART_STOCK_DAILY.name: place})
+    with pytest.raises(Py4JJavaError, match="not found"):
+        publish_part_snapshot(given(part_openings=[opening(1)]), store, DAY, AT)
+    assert store.folder.names() == []
+
+
+@pytest.mark.parametrize(
+    ("url", "copy", "end"),
+    [
+        ("jdbc:oracle:thin:@//db.example.com/stock", "CREATE TABLE staged AS SELECT {} FROM supply WHERE 1 = 0", ""),
+        ("jdbc:sqlserver://db.example.com", "SELECT {} INTO staged FROM supply WHERE 1 = 0", ";"),
+    ],
+)
+def test_the_statements_for_oracle_and_sql_server(url, copy, end):
+    database = Database(url)
+    sql = Statements(DIALECTS.get(database.product, Dialect()), database.quote, "supply", "staged")
+    key, change = {"ITEM": "part_no"}, {"QTY": "inventory"}
+    assert sql.create_staging({"part_no": "ITEM"}) == copy.format(
+        '"ITEM" AS "part_no", CAST(NULL AS DECIMAL(19)) AS "bincard_row", '
+        'CAST(NULL AS VARCHAR(9)) AS "bincard_refusal"'
+    )
+    assert sql.insert(key) == 'INSERT INTO supply ("ITEM") SELECT s."part_no" FROM staged s'
+    assert sql.delete_staged_days("D", "d") == 'DELETE FROM supply WHERE "D" IN (SELECT DISTINCT "d" FROM staged)'
+    assert sql.merge(key, change, key | change) == (
+        'MERGE INTO supply t USING staged s ON (t."ITEM" = s."part_no") '
+        'WHEN MATCHED THEN UPDATE SET "QTY" = s."inventory" '
+        f'WHEN NOT MATCHED THEN INSERT ("ITEM", "QTY") VALUES (s."part_no", s."inventory"){end}'
+    )

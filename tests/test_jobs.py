@@ -68,6 +68,16 @@ def test_only_the_days_that_a_late_posting_changes_are_restated(given, store):
     ]
 
 
+def test_late_postings_that_change_no_stock_rewrite_no_day(given, store):
+    book = [opening(10), opening(None, "unknown")]
+    snapshots.backfill_part_snapshots(given(part_openings=book), store, EVE, DAY, AT)
+    postings = [("ISSUE", "orphan"), ("ISSUE", "unknown"), ("ISSUE", "P"), ("RECEIPT", "P")]
+    late = [move(ledger, "20240305", 4, part, posted_at="2024-03-25") for ledger, part in postings]
+    tables = given(part_openings=book, part_movements=late)
+    assert snapshots.restate_part_snapshots(tables, store, EVE, DAY, datetime(2024, 3, 26)).written == 0
+    assert set(rows_of(store.partitioned(layouts.PART_STOCK_DAILY).read(), "inserted_at")) == {(AT,)}
+
+
 def test_the_goods_job_sets_models_aside_and_clears_its_day_without_rows(given, store):
     def stored(layout):
         return rows_of(store.partitioned(layout).read(), "ymd", "model")
@@ -251,6 +261,22 @@ def test_totals_count_no_row_twice_and_take_late_rows_into_their_month(given, st
     assert totals == [("202401", 1, 1, 1), ("202402", 6, 2, 2), ("202404", 8, 1, 3)]
 
 
+@pytest.mark.parametrize(
+    ("first_at", "next_at", "is_behind"),
+    [("2024-03-05", "2024-03-05", True), ("2024-03-05", "2024-01-01", True), ("2204-03-05", "2024-03-06", False)],
+)
+def test_totals_lose_no_row_to_a_tie_or_a_mistyped_time(given, store, caplog, first_at, next_at, is_behind):
+    moves = [move("RECEIPT", "20240301", 1, part, posted_at=first_at) for part in ("P", "quiet")]
+    advance_ledger_totals(given(part_movements=moves), store, run_ts=AT)
+    tables = given(part_movements=[*moves, move("RECEIPT", "20240302", 10, posted_at=next_at)])
+    assert [advance_ledger_totals(tables, store, run_ts=AT).written for _ in range(2)] == [1, 0]
+    totals = rows_of(store.keyed(layouts.LEDGER_TOTALS).read(), "part_no", "received_qty", "row_count", "last_load")
+    assert totals == [("P", 11, 2, 2), ("quiet", 1, 1, 1)]
+    assert ("behind the mark" in caplog.text) == is_behind
+    with pytest.raises(SourceError, match="have gone"):
+        advance_ledger_totals(given(part_movements=moves), store, run_ts=AT)
+
+
 def test_closing_again_replaces_only_that_month(given, store):
     close_month(given(part_openings=[opening(1, ym="202312")]), store, date(2023, 12, 31))
     close_month(given(part_openings=[opening(2), opening(2, "gone")]), store, DAY)
@@ -261,13 +287,14 @@ def test_closing_again_replaces_only_that_month(given, store):
     assert stored == [("202401", "P", 1), ("202404", "P", 3), ("202404", "new", -1)]
 
 
-def test_a_corrected_extract_takes_the_place_of_the_first_and_leaves_others_alone(given, store):
+@pytest.mark.parametrize("name", ["week 9", "w2024-03-20T06:00", "week/9 100%="])
+def test_a_corrected_extract_takes_the_place_of_the_first_and_leaves_others_alone(given, store, name):
     land_part_ledgers(given(part_movements=[move("ISSUE", "20240301", 1)]), store, "other")
     wrong = [move("ISSUE", "20240301", 2), move("ISSUE", "20240230", 3)]
-    land_part_ledgers(given(part_movements=wrong), store, "week 9")
-    outcome = land_part_ledgers(given(part_movements=[move("ISSUE", "20240302", 5)]), store, "week 9")
+    land_part_ledgers(given(part_movements=wrong), store, name)
+    outcome = land_part_ledgers(given(part_movements=[move("ISSUE", "20240302", 5)]), store, name)
 
     stored = rows_of(store.partitioned(layouts.PART_LEDGER).read(), "extract_id", "move_ymd", "qty")
-    assert stored == [("other", "20240301", 1), ("week 9", "20240302", 5)]
+    assert stored == [("other", "20240301", 1), (name, "20240302", 5)]
     assert store.partitioned(layouts.PART_LEDGER_QUARANTINE).read().isEmpty()
     assert (outcome.written, outcome.rejected) == (1, {})
