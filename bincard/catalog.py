@@ -15,6 +15,7 @@ REPORT_PACKAGES = (
     "bincard.plans.audits",
     "bincard.plans.history",
     "bincard.plans.planning",
+    "bincard.plans.materials",
     "bincard.plans.estimates",
     "bincard.plans.extracts",
     "bincard.jobs",

@@ -50,3 +50,6 @@ EXPORT_PREFIX = "E"
 
 # Statuses of a transfer that was sent and has arrived, spelt as the warehouse system spells them.
 COMPLETED_TRANSFER = {"transfer_status": ("Transfered",), "receive_status": ("Received",)}
+
+# The kinds of parent in bill_of_materials: a finished model, or an assembly that is stocked as a part.
+MODEL_PARENT, PART_PARENT = "MODEL", "PART"

@@ -1,7 +1,7 @@
 """Iterative graph algorithms on a table of edges ``(source, target)``.
 
-Both algorithms take several hops per Spark job and then write their state to a scratch table, so
-the lineage stays short and a lost executor costs at most one pass.
+After each pass the state is written to a scratch table, so the lineage stays short and a lost
+executor costs at most that pass. None of the algorithms has a limit on depth.
 """
 
 from itertools import count
@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bincard.operators.aggregates import aggregate
+from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.joins import lookup
 from bincard.scratch import materialize, materialize_counting
 
@@ -61,6 +61,79 @@ def connected_components(edges: DataFrame, hops_per_pass: int = HOPS_PER_PASS) -
     return members.select("node", "component")
 
 
+def strong_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that lies on a cycle; a component is named by one of its nodes.
+
+    Every node learns the node of lowest hash among its ancestors, and among its descendants. Where
+    the two agree, it is in that node's component. An edge whose ends disagree in either lies on no
+    cycle, so each round also breaks up the rest of the graph. (Colouring: Orzan, 2004.)
+    """
+    edges = edges.select("source", "target").distinct()
+    found = [edges.selectExpr("source AS node", "source AS component").limit(0)]
+    for seed in count():
+        edges, remaining = _trimmed(edges)
+        if not remaining:
+            return union_all(*found)
+        colours = _colours(edges, seed)
+        found.append(colours.where("colour.above = colour.below").selectExpr("node", "colour.above.node AS component"))
+        unsettled = colours.where("colour.above <> colour.below")
+        edges = lookup(edges, unsettled.withColumnRenamed("node", "source"), ["source"], "inner")
+        edges = lookup(edges, unsettled.withColumnRenamed("node", "target"), ["target", "colour"], "left_semi")
+        edges = edges.select("source", "target")
+
+
+def path_sums(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Follow all paths from the ``(origin, node, weight)`` of ``starts`` along weighted edges without cycles.
+
+    Returns ``(origin, node, hops, weight)``: over the paths of one or more ``hops``, the sum of the
+    products of their weights. Paths that meet are added up at once, so they are never listed.
+    """
+    leaving = edges.selectExpr("source AS node", "target", "weight AS factor")
+    levels, frontier, reached = [], starts, True
+    while reached:
+        offers = lookup(frontier, leaving, ["node"], "inner")
+        onward = aggregate(offers, ["origin", F.col("target").alias("node")], weight=F.expr("sum(weight * factor)"))
+        frontier, reached = materialize_counting(onward, F.lit(True))
+        levels.append(frontier.withColumn("hops", F.lit(len(levels) + 1)))
+    return union_all(*levels)
+
+
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Peel off edges that nothing leads to or that lead nowhere, for as long as that takes a tenth of them."""
+    edges, remaining = materialize_counting(edges, F.lit(True))
+    before = 2 * remaining
+    while 0 < remaining <= 0.9 * before:
+        entered = lookup(edges, edges.selectExpr("target AS source").distinct(), ["source"], "left_semi")
+        left = lookup(entered, edges.selectExpr("source AS target").distinct(), ["target"], "left_semi")
+        before, (edges, remaining) = remaining, materialize_counting(left, F.lit(True))
+    return edges, remaining
+
+
+def _colours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``colour``: the hash and name of the lowest node ``above`` it, and ``below``, itself included.
+
+    Labels move along the edges in both directions. Each node also takes that of one distant node,
+    whose distance doubles every pass, so a long chain or cycle needs few passes.
+    """
+    steps = edges.selectExpr("stack(2, true, source, target, false, target, source) AS (down, node, target)")
+    own = F.struct(F.xxhash64("node", F.lit(seed)).alias("hash"), "node")
+    ends = steps.selectExpr("down", "stack(2, node, NULL, target, node) AS (node, distant)")
+    state = aggregate(ends, ["down", "node"], distant=F.min("distant")).withColumn("label", own)
+    state, changed = materialize(state), True
+    while changed:
+        jumps = state.selectExpr("down", "distant AS node", "node AS target", "true AS jumps")
+        offers = lookup(union_all(steps, jumps), state, ["down", "node"], "inner")
+        offers = offers.selectExpr("down", "target AS node", "label", "if(jumps, distant, NULL) AS distant")
+        state = aggregate(
+            union_all(offers, state.selectExpr("down", "node", "label", "label AS before")),
+            ["down", "node"],
+            **{name: F.min(name) for name in ("label", "distant", "before")},
+        )
+        state, changed = materialize_counting(state, F.expr("label <> before"))
+    colour = F.expr("struct(min(label) FILTER (WHERE down) AS above, min(label) FILTER (WHERE NOT down) AS below)")
+    return materialize(aggregate(state, ["node"], colour=colour))
+
+
 def _with_loops(edges: DataFrame, both_ways: bool = False) -> DataFrame:
     ends = [("source", "target"), ("source", "source"), ("target", "target")]
     ends += [("target", "source")] if both_ways else []

@@ -46,7 +46,7 @@ def delivery_service_levels(tables: TableMap, company: str) -> DataFrame:
     return weeks.withColumn("fill_rate", ratio("picked_qty", "ordered_qty"))
 
 
-def _open_demand(tables: TableMap, run_date: date, company: str) -> DataFrame:
+def open_demand(tables: TableMap, run_date: date, company: str) -> DataFrame:
     """``demand_qty`` of the open deliveries per model and ``due_date``.
 
     A delivery is open if it is due in the run month or later and has no load up to the run day.
@@ -61,7 +61,7 @@ def _open_demand(tables: TableMap, run_date: date, company: str) -> DataFrame:
 def available_to_promise(tables: TableMap, run_date: date, company: str, sites: Collection[str]) -> DataFrame:
     """The units of each active model that sales can promise at once without shorting an open delivery."""
     committed = aggregate(
-        _open_demand(tables, run_date, company),
+        open_demand(tables, run_date, company),
         ["model"],
         due_qty=total("demand_qty", f"due_date <= DATE '{run_date}'"),
         upcoming_qty=total("demand_qty", f"due_date > DATE '{run_date}'"),
@@ -75,7 +75,7 @@ def goods_shortage_warnings(
     tables: TableMap, run_date: date, company: str, sites: Collection[str]
 ) -> DataFrame:
     """Models whose stock cannot cover their open deliveries, with the first due day that falls short."""
-    daily = _open_demand(tables, run_date, company)
+    daily = open_demand(tables, run_date, company)
     so_far = F.sum("demand_qty").over(Window.partitionBy("model").orderBy("due_date"))
     covered = with_known_stock(daily, tables, run_date, company, sites).withColumn("demand_so_far", so_far)
     models = aggregate(

@@ -131,6 +131,49 @@ daily_balances AS (
 ),
 stock_today AS (SELECT * FROM daily_balances WHERE day = DATE '2024-03-20'),
 
+-- Costs, and the bill of materials. A model is an item without a cm.
+standards AS (
+    SELECT trim(part_no, ' ') AS part_no, trim(cm, ' ') AS cm, max(unit_cost) AS standard_cost
+    FROM standard_costs WHERE unit_cost >= 0 GROUP BY ALL
+),
+purchases AS (
+    SELECT * FROM dated_moves
+    LEFT JOIN (
+        SELECT slip_no, trim(part_no, ' ') AS part_no, trim(cm, ' ') AS cm,
+               first(unit_price ORDER BY priced_at DESC NULLS LAST, unit_price DESC) AS price
+        FROM receipt_prices WHERE unit_price >= 0 GROUP BY ALL
+    ) USING (slip_no, part_no, cm)
+    LEFT JOIN standards USING (part_no, cm)
+    WHERE ledger = 'RECEIPT' AND qty > 0
+),
+bill AS (
+    SELECT {'name': parent, 'cm': if(parent_kind = 'PART', parent_cm, NULL)} AS item,
+           {'name': part_no, 'cm': cm} AS component, qty, start_ymd, end_ymd
+    FROM (SELECT trim(COLUMNS(* EXCLUDE (qty)), ' '), qty FROM bill_of_materials)
+    WHERE (parent_kind = 'MODEL' OR parent_kind = 'PART' AND parent_cm IS NOT NULL)
+        AND parent <> '' AND part_no <> '' AND cm IS NOT NULL AND qty > 0
+),
+bill_today AS (SELECT * FROM bill WHERE start_ymd <= '20240320' AND '20240320' < end_ymd),
+contained AS (
+    WITH RECURSIVE chains AS (
+        SELECT item, component FROM bill_today
+        UNION SELECT c.item, b.component FROM chains c JOIN bill_today b ON b.item = c.component
+    )
+    FROM chains
+),
+sound_bill AS (
+    SELECT b.* FROM bill_today b ANTI JOIN contained c ON c.item = b.component AND c.component = b.item
+),
+bill_paths AS (
+    WITH RECURSIVE paths AS (
+        SELECT item, component, qty::DOUBLE AS qty, 1 AS level FROM sound_bill
+        UNION ALL
+        SELECT p.item, b.component, sum(p.qty * b.qty), level + 1
+        FROM paths p JOIN sound_bill b ON b.item = p.component GROUP BY ALL
+    )
+    SELECT *, NOT EXISTS (FROM sound_bill b WHERE b.item = paths.component) AS is_leaf FROM paths
+),
+
 -- Finished goods.
 product_rows AS (
     SELECT DISTINCT model_code, model, model_type FROM model_master

@@ -13,13 +13,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bincard.operators.allocation import reserve_in_order
-from bincard.operators.graph import connected_components, shortest_hops
+from bincard.operators.graph import connected_components, shortest_hops, strong_components
 from bincard.operators.overlap import overlap_links
 from bincard.operators.running import lower_median, running, weight_above
 from bincard.operators.sampling import stratified_sample
 from tests.support import assert_same, configured, frame, rows_of
 
 EDGES = "source string, target string"
+# Two nodes that lead to each other, and on to the next such pair.
+LINKED_LOOP = [("a", "b", 0), ("b", "a", 0), ("b", "a", 1)]
 
 
 def groups_joined_by(edges) -> set[frozenset]:
@@ -117,6 +119,22 @@ def test_connected_components_of_chains_stars_and_random_edges(spark):
     assert set(map(frozenset, found.values())) == groups_joined_by(edges)
 
 
+def test_strong_components_of_a_long_cycle_chained_loops_and_random_edges(spark):
+    dice = random.Random(7)
+    edges = [(f"c{n}", f"c{(n + 1) % 150}") for n in range(150)] + [("me", "me"), ("me", "c0"), ("c9", "r1")]
+    edges += [(f"{one}{n}", f"{other}{n + step}") for n in range(6) for one, other, step in LINKED_LOOP]
+    edges += [(f"r{dice.randrange(60)}", f"r{dice.randrange(60)}") for _ in range(90)]
+    below = defaultdict(set)
+    while any(not below[source] >= below[target] | {target} for source, target in edges):
+        for source, target in reversed(edges):
+            below[source] |= below[target] | {target}
+    found = defaultdict(set)
+    for node, component in strong_components(frame(spark, EDGES, edges)).collect():
+        found[component].add(node)
+    on_cycles = [(source, target) for source, target in edges if source in below[target]]
+    assert set(map(frozenset, found.values())) == groups_joined_by(on_cycles)
+
+
 @pytest.mark.parametrize("narrow", [1, 4, 1000])
 def test_overlap_links_connect_what_all_pairs_would(spark, narrow):
     dice = random.Random(5)
