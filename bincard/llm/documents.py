@@ -20,7 +20,7 @@ _KNOWN_COLUMNS = ("doc_id", "text", "n_chars")
 
 def text_key() -> Column:
     """Tells different texts under one ``doc_id`` apart. Unlike a row number, it survives a task's retry."""
-    return F.xxhash64("doc_id", F.ifnull("text", F.lit(""))).alias("text_key")
+    return F.xxhash64(F.col("doc_id").cast("long"), F.ifnull("text", F.lit(""))).alias("text_key")
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,6 @@ import string
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -61,7 +61,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     patterns = ["||rare.example.com/en/", "||example.com/unfinished", "*loose*"]
     rules = url_filters._compiled(rule_table(spark, [Rule(pattern, pattern, BLOCK) for pattern in patterns]))
     seen = frame(spark, "token string", [(token,) for token in "rare example example com com com en en".split()])
-    assert dict(rows_of(url_filters._filed(rules, seen), "name", "token")) == dict(zip(patterns, ["rare", "example", ""]))
+    filed = dict(rows_of(url_filters._filed(rules, seen), "name", "token"))
+    assert filed == dict(zip(patterns, ["rare", "example", ""]))
 
 
 def test_ties_nulls_and_repeats(spark):
