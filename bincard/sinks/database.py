@@ -10,6 +10,7 @@ transaction. Only row numbers pass through the process that runs the job.
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
@@ -31,8 +32,8 @@ log = logging.getLogger(__name__)
 STAGING_ATTEMPTS = 4
 # How many tasks write at once, unless the database's option numPartitions says otherwise.
 WRITE_CONNECTIONS = 32
-# A refused range of rows is cut into this many.
-RANGE_CUTS = 16
+# A refused range of rows is cut into at most this many.
+RANGE_CUTS = 32
 
 
 class DatabaseTable:
@@ -132,7 +133,7 @@ class DatabaseTable:
     def _insert(self, rows: DataFrame, prepare: Callable[[Transaction, Statements], None]) -> int:
         inserted = self._stored({name: name for name in self._columns})
         with self._staging(inserted) as sql:
-            statements = sql.insert(inserted), sql.insert_in_range(inserted)
+            statements = [sql.insert(inserted)], [sql.insert_in_range(inserted)]
             return self._publish(self.layout.conform(rows), sql, prepare, *statements)
 
     @contextmanager
@@ -146,9 +147,9 @@ class DatabaseTable:
             self._execute(f"DROP TABLE {sql.staging}")
 
     def _publish(
-        self, rows: DataFrame, sql: Statements, prepare: Callable, whole: str, ranged: Sequence[str]
+        self, rows: DataFrame, sql: Statements, prepare: Callable, whole: Sequence[str], ranged: Sequence[str]
     ) -> int:
-        """Stage ``rows``, move them by the ``whole`` statement or else the ``ranged`` ones, and count them."""
+        """Stage ``rows``, move them by the ``whole`` statements or else the ``ranged`` ones, and count them."""
 
         @contextmanager
         def publishing() -> Iterator[Transaction]:
@@ -164,7 +165,7 @@ class DatabaseTable:
             self._fill(sql.staging, rows, sent)
             try:
                 with publishing() as transaction:
-                    return transaction.execute(whole)
+                    return sum(map(transaction.execute, whole))
             except Refused as refusal:
                 if self._set_aside is None:
                     raise
@@ -191,7 +192,7 @@ class DatabaseTable:
             if len(rows) == 1:
                 transaction.execute(sql.mark_refused(), refusal.state, rows[0])
                 return 0
-        step = -(-len(rows) // RANGE_CUTS)
+        step = RANGE_CUTS ** int(math.log(len(rows) - 1, RANGE_CUTS))
         parts = (rows[start : start + step] for start in range(0, len(rows), step))
         return sum(self._narrow_down(transaction, sql, statement, part) for part in parts)
 

@@ -55,20 +55,22 @@ class Statements:
         return f"DELETE FROM {self.table} WHERE {self.quote(stored)} IN ({days})"
 
     def insert(self, inserted: Mapping[str, str]) -> str:
-        names, values = self._lists(inserted)
+        names = ", ".join(map(self.quote, inserted))
+        values = ", ".join(f"s.{self.quote(staged)}" for staged in inserted.values())
         return f"INSERT INTO {self.table} ({names}) SELECT {values} FROM {self.staging} s"
 
-    def merge(self, keys: Mapping[str, str], updated: Mapping[str, str], inserted: Mapping[str, str]) -> str:
-        changes = ", ".join(self._pairs("", updated))
-        names, values = self._lists(inserted)
-        return (
-            f"MERGE INTO {self.table} t USING {self.staging} s ON ({' AND '.join(self._pairs('t.', keys))}) "
-            f"WHEN MATCHED THEN UPDATE SET {changes} "
-            f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values}){self.dialect.merge_end}"
-        )
+    def merge(self, keys: Mapping[str, str], updated: Mapping[str, str], inserted: Mapping[str, str]) -> list[str]:
+        """New keys get an insert of their own, since Derby's ``MERGE`` checks only the last row that it inserts."""
+        same_key, changes = " AND ".join(self._pairs("t.", keys)), ", ".join(self._pairs("", updated))
+        is_new = f"t.{self.quote(next(iter(keys)))} IS NULL"
+        return [
+            f"MERGE INTO {self.table} t USING {self.staging} s ON ({same_key}) "
+            f"WHEN MATCHED THEN UPDATE SET {changes}{self.dialect.merge_end}",
+            f"{self.insert(inserted)} LEFT JOIN {self.table} t ON {same_key} WHERE {is_new}",
+        ]
 
-    def insert_in_range(self, inserted: Mapping[str, str]) -> list[str]:
-        return [f"{self.insert(inserted)} WHERE s.{self._range}"]
+    def insert_in_range(self, inserted: Mapping[str, str]) -> str:
+        return f"{self.insert(inserted)} WHERE s.{self._range}"
 
     def merge_in_range(
         self, keys: Mapping[str, str], updated: Mapping[str, str], inserted: Mapping[str, str]
@@ -85,7 +87,7 @@ class Statements:
         near = f"{stored} >= (SELECT MIN(s.{staged}) {chosen}) AND {stored} <= (SELECT MAX(s.{staged}) {chosen})"
         return [
             f"UPDATE {self.table} SET {changes} WHERE {near} AND EXISTS (SELECT 1 {chosen} AND {same_key})",
-            f"{self.insert_in_range(inserted)[0]} AND NOT EXISTS (SELECT 1 FROM {self.table} WHERE {same_key})",
+            f"{self.insert_in_range(inserted)} AND NOT EXISTS (SELECT 1 FROM {self.table} WHERE {same_key})",
         ]
 
     def mark_refused(self) -> str:
@@ -101,6 +103,3 @@ class Statements:
 
     def _pairs(self, prefix: str, columns: Mapping[str, str]) -> Sequence[str]:
         return [f"{prefix}{self.quote(stored)} = s.{self.quote(staged)}" for stored, staged in columns.items()]
-
-    def _lists(self, columns: Mapping[str, str]) -> tuple[str, str]:
-        return ", ".join(map(self.quote, columns)), ", ".join(f"s.{self.quote(name)}" for name in columns.values())

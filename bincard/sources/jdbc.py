@@ -10,8 +10,8 @@ from datetime import date, datetime
 from itertools import pairwise
 from typing import Any
 
-from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
+from py4j import protocol
+from py4j.java_gateway import JavaMember, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,8 +51,8 @@ class Transaction:
         """Run a statement with a value for each ``?``, and return the number of rows that it changed."""
         statement = self._bound(sql, parameters)
         try:
-            return statement.executeUpdate()
-        except Py4JJavaError as error:
+            return _call(statement.executeUpdate)
+        except protocol.Py4JJavaError as error:
             state = error.java_exception.getSQLState()
             if not state or state.startswith(_OUTAGES):
                 raise
@@ -101,6 +101,13 @@ class Transaction:
         return self._prepared[sql]
 
 
+def _call(method: JavaMember) -> Any:
+    """``method()``, without PySpark's inspection of errors, which takes far longer than a refused statement."""
+    client = method.gateway_client
+    answer = client.send_command(protocol.CALL_COMMAND_NAME + method.command_header + protocol.END_COMMAND_PART)
+    return protocol.get_return_value(answer, client, method.target_id, method.name)
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC address, with ``user``, ``password`` and any other of Spark's JDBC options."""

@@ -194,10 +194,10 @@ def test_refused_updates_and_inserts_are_set_aside_while_the_rest_load(spark, gi
         tables = given(part_openings=[opening(qty, part) for part, qty in balances.items()])
         return refresh_current_stock(tables, store, DAY, AT)
 
-    refresh(a=1, b=2, c=3, d=-4)
+    assert refresh(a=1, b=2, c=3, d=-4, z=9).written == 4
     outcome = refresh(a=32767, b=-2, c=70_000, d=4, e=-5)
     stored = rows_of(store.keyed(PART_STOCK_CURRENT).read(), "part_no", "inventory", "updated_at")
-    assert stored == [("a", 32767, AT), ("b", 2, None), ("c", 3, None), ("d", 4, None)]
+    assert stored == [("a", 32767, AT), ("b", 2, None), ("c", 3, None), ("d", 4, None), ("z", 9, None)]
     rejected = rows_of(store.partitioned(PART_STOCK_CURRENT_REJECTED).read(), "part_no", "inventory", "reason")
     assert rejected == [("b", -2, "refused_23513"), ("c", 70_000, "unfit_inventory"), ("e", -5, "refused_23513")]
     assert str(outcome) == "part_stock_current: 2 rows written, 3 rejected"
@@ -246,8 +246,9 @@ def test_the_statements_for_oracle_and_sql_server(url, copy, end):
     )
     assert sql.insert(key) == 'INSERT INTO supply ("ITEM") SELECT s."part_no" FROM staged s'
     assert sql.delete_staged_days("D", "d") == 'DELETE FROM supply WHERE "D" IN (SELECT DISTINCT "d" FROM staged)'
-    assert sql.merge(key, change, key | change) == (
+    assert sql.merge(key, change, key | change) == [
         'MERGE INTO supply t USING staged s ON (t."ITEM" = s."part_no") '
-        'WHEN MATCHED THEN UPDATE SET "QTY" = s."inventory" '
-        f'WHEN NOT MATCHED THEN INSERT ("ITEM", "QTY") VALUES (s."part_no", s."inventory"){end}'
-    )
+        f'WHEN MATCHED THEN UPDATE SET "QTY" = s."inventory"{end}',
+        'INSERT INTO supply ("ITEM", "QTY") SELECT s."part_no", s."inventory" FROM staged s '
+        'LEFT JOIN supply t ON t."ITEM" = s."part_no" WHERE t."ITEM" IS NULL',
+    ]
