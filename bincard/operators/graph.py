@@ -73,13 +73,13 @@ def strong_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         edges, remaining = _trimmed(edges)
         if not remaining:
-            return union_all(*found)
+            return materialize(union_all(*found))
         colours = _colours(edges, seed)
-        found.append(colours.where("colour.above = colour.below").selectExpr("node", "colour.above.node AS component"))
-        unsettled = colours.where("colour.above <> colour.below")
-        edges = lookup(edges, unsettled.withColumnRenamed("node", "source"), ["source"], "inner")
-        edges = lookup(edges, unsettled.withColumnRenamed("node", "target"), ["target", "colour"], "left_semi")
-        edges = edges.select("source", "target")
+        alike = lookup(edges, colours.withColumnRenamed("node", "source"), ["source"], "inner")
+        alike = materialize(lookup(alike, colours.toDF("target", "colour"), ["target", "colour"], "left_semi"))
+        on_cycles = alike.where("colour.above = colour.below")
+        found.append(on_cycles.selectExpr("source AS node", "colour.above.node AS component").distinct())
+        edges = alike.where("colour.above <> colour.below").select("source", "target")
 
 
 def path_sums(starts: DataFrame, edges: DataFrame) -> DataFrame:
