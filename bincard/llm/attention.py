@@ -19,9 +19,12 @@ from bincard.llm.arrays import Packed, offsets_of, owners, ranges
 
 # Exponents are clipped here. A slight penalty on the normalisers, the "z-loss", keeps them well inside.
 _LIMIT, _Z_LOSS = 25.0, 0.004
+_PROJECTIONS = ("query", "value", "leaning")
 
 
 class Shape(NamedTuple):
+    """The sizes of a model. ``width`` and ``topics`` must be even."""
+
     vocabulary: int = 2_048
     width: int = 8
     topics: int = 8
@@ -33,8 +36,8 @@ class Shape(NamedTuple):
             "embedding": (self.vocabulary, self.width),
             "query": (self.width, self.width),
             "distance": (self.context + self.stride,),
-            "from_token": (self.width, self.topics),
-            "from_context": (self.width, self.topics),
+            "leaning": (self.width, self.topics),
+            "value": (self.width, self.topics),
             "emission": (self.topics, self.vocabulary),
         }
 
@@ -71,12 +74,22 @@ class Windows(NamedTuple):
         return cls(tokens, np.arange(shape.stride) < (texts.lengths[text_of] - done)[:, None], offsets)
 
 
+class Tables(NamedTuple):
+    """All that depends on a token alone, worked out once for the vocabulary and then looked up."""
+
+    keys: np.ndarray
+    queries: np.ndarray
+    values: np.ndarray
+    leanings: np.ndarray
+    emissions: np.ndarray
+
+
 class _Pass(NamedTuple):
     """What the forward pass computes. ``attention``, ``gates`` and ``joint`` are not yet normalised."""
 
     keys: np.ndarray
-    current: np.ndarray
     queries: np.ndarray
+    values: np.ndarray
     attention: np.ndarray
     scale: np.ndarray
     gathered: np.ndarray
@@ -85,7 +98,7 @@ class _Pass(NamedTuple):
 
 
 class AttentionModel:
-    """With one head, the key and value projections fold into ``query`` and ``from_context``.
+    """With one head the key projection folds into ``query``, so a token's key is its embedding.
 
     ``frequencies`` are the tokens' shares of the corpus; each topic learns how it departs from them.
     """
@@ -96,61 +109,63 @@ class AttentionModel:
         distances = shape.context + np.arange(shape.stride)[:, None] - np.arange(shape.context + shape.stride)
         self._visible, self._distances = distances >= 0, np.maximum(distances, 0)
 
-    def emissions(self) -> np.ndarray:
-        """For each token, its probability under each topic."""
-        unscaled = _exp(self._named["emission"].copy()) * self._frequencies
-        return np.ascontiguousarray((unscaled * (1 / _sums(unscaled))[:, None]).T)
+    def tables(self) -> Tables:
+        embedding, unscaled = self._named["embedding"], _exp(self._named["emission"].copy()) * self._frequencies
+        emissions = np.ascontiguousarray((unscaled * (1 / _sums(unscaled))[:, None]).T)
+        return Tables(embedding, *(embedding @ self._named[name] for name in _PROJECTIONS), emissions)
 
-    def probabilities(self, tokens: np.ndarray, emissions: np.ndarray) -> np.ndarray:
+    def probabilities(self, tokens: np.ndarray, tables: Tables) -> np.ndarray:
         """The probability of each window's last ``stride`` tokens, given those before."""
-        forward = self._forward(tokens, emissions)
+        forward = self._forward(*self._roles(tokens), tables)
         return (_sums(forward.joint) / _sums(forward.gates)).reshape(len(tokens), -1)
 
     def gradient(self, tokens: np.ndarray, real: np.ndarray, z_loss: float = _Z_LOSS) -> np.ndarray:
         """The gradient, by ``weights``, of the mean negative log probability of the real targets."""
-        shape, named, emissions = self.shape, self._named, self.emissions()
-        keys, current, queries, attention, scale, gathered, gates, joint = self._forward(tokens, emissions)
+        (seen, current, targets), tables, size = self._roles(tokens), self.tables(), self.shape.vocabulary
+        keys, queries, values, attention, scale, gathered, gates, joint = self._forward(seen, current, targets, tables)
         share = real.ravel().astype(keys.dtype) / int(real.sum())
 
         blame, normaliser = joint * (share / _sums(joint))[:, None], _sums(gates)
-        by_gate = gates * (share * (1 + z_loss * np.log(normaliser)) / normaliser)[:, None] - blame
-        emitted = _summed_by(tokens[:, shape.context + 1 :], blame, shape.vocabulary)
-
-        by_gathered = by_gate @ named["from_context"].T * scale
-        stacked = by_gathered.reshape(queries.shape)
-        by_score = stacked @ keys.mT
-        pull = z_loss * share * (scale * np.log(scale)).ravel()
-        by_score -= (_sums(by_gathered * gathered) + pull).reshape(len(keys), -1, 1)
+        by_gate = gates * (share * (1 + z_loss * np.log(normaliser)) / normaliser)[:, None]
+        by_gate -= blame
+        by_gathered = (by_gate * scale[:, None]).reshape(*current.shape, -1)
+        by_score = by_gathered @ values.mT
+        by_score -= (scale * (_sums(by_gate * gathered) + z_loss * share * np.log(scale))).reshape(len(keys), -1, 1)
         by_score *= attention
-        by_query = (by_score @ keys).reshape(current.shape)
-        by_key = by_score.mT @ queries + attention.mT @ stacked
-        by_current = by_gate @ named["from_token"].T + by_query @ named["query"].T
-        by_key[:, shape.context :] += by_current.reshape(queries.shape)
-
-        parts = {
-            "embedding": _summed_by(tokens[:, :-1], by_key, shape.vocabulary).T,
-            "query": current.T @ by_query,
+
+        by_table = {
+            "query": _summed_by(current, by_score @ keys, size),
+            "value": _summed_by(seen, attention.mT @ by_gathered, size),
+            "leaning": _summed_by(current, by_gate, size),
+        }
+        by_embedding, emitted = _summed_by(seen, by_score.mT @ queries, size), _summed_by(targets, blame, size)
+        for name, rows in by_table.items():
+            by_embedding += rows @ self._named[name].T
+        parts = {name: tables.keys.T @ rows for name, rows in by_table.items()} | {
+            "embedding": by_embedding,
             "distance": np.bincount(self._distances.ravel(), by_score.sum(axis=0).ravel()),
-            "from_token": current.T @ by_gate,
-            "from_context": gathered.T @ by_gate,
-            "emission": emissions.T * _sums(emitted)[:, None] - emitted,
+            "emission": (tables.emissions * _sums(emitted.T) - emitted).T,
         }
-        return np.concatenate([parts[name].ravel() for name in named], dtype=self.weights.dtype)
+        return np.concatenate([parts[name].ravel() for name in self._named], dtype=self.weights.dtype)
 
-    def _forward(self, tokens: np.ndarray, emissions: np.ndarray) -> _Pass:
-        shape, named = self.shape, self._named
-        keys = named["embedding"].take(tokens[:, :-1], axis=0)
-        current = keys[:, shape.context :].reshape(-1, shape.width)
-        queries = (current @ named["query"]).reshape(len(tokens), shape.stride, shape.width)
+    def _roles(self, tokens: np.ndarray) -> list[np.ndarray]:
+        """Of each window, the tokens that are attended to, those that attend, and those that they predict."""
+        context = self.shape.context
+        return [part.astype(np.intp) for part in (tokens[:, :-1], tokens[:, context:-1], tokens[:, context + 1 :])]
 
+    def _forward(self, seen: np.ndarray, current: np.ndarray, targets: np.ndarray, tables: Tables) -> _Pass:
+        keys, values = tables.keys.take(seen, axis=0), tables.values.take(seen, axis=0)
+        queries = tables.queries.take(current, axis=0)
         attention = _exp(queries @ keys.mT)
-        attention *= _exp(named["distance"][self._distances]) * self._visible
-        scale = (1 / _sums(attention))[:, None]
-        gathered = (attention @ keys).reshape(current.shape) * scale
+        attention *= _exp(self._named["distance"][self._distances]) * self._visible
+        scale = 1 / _sums(attention)
+        gathered = (attention @ values).reshape(len(scale), -1)
+        gathered *= scale[:, None]
 
-        gates = _exp(current @ named["from_token"] + gathered @ named["from_context"])
-        joint = gates * emissions.take(tokens[:, shape.context + 1 :].ravel(), axis=0)
-        return _Pass(keys, current, queries, attention, scale, gathered, gates, joint)
+        gates = _exp(tables.leanings.take(current.ravel(), axis=0) + gathered)
+        joint = tables.emissions.take(targets.ravel(), axis=0)
+        joint *= gates
+        return _Pass(keys, queries, values, attention, scale, gathered, gates, joint)
 
 
 def _exp(values: np.ndarray) -> np.ndarray:
@@ -171,6 +186,9 @@ def _sums(values: np.ndarray) -> np.ndarray:
 
 
 def _summed_by(tokens: np.ndarray, vectors: np.ndarray, vocabulary: int) -> np.ndarray:
-    """The vectors added up per token, with a column for each token."""
-    tokens, columns = tokens.astype(np.intp).ravel(), vectors.reshape(tokens.size, -1).T
-    return np.array([np.bincount(tokens, column, vocabulary) for column in columns], vectors.dtype)
+    """The vectors added up per token. Read as complex numbers, two of their columns go in each pass."""
+    pairs = vectors.reshape(tokens.size, -1).view(np.promote_types(vectors.dtype, np.complex64))
+    sums = np.zeros((vocabulary, pairs.shape[1]), pairs.dtype)
+    for total, column in zip(sums.T, pairs.T):
+        np.add.at(total, tokens.ravel(), column)
+    return sums.view(vectors.dtype)

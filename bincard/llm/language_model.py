@@ -11,8 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bincard.llm.adam import Adam
@@ -20,7 +19,8 @@ from bincard.llm.arrays import Packed, offsets_of, ranges, row_sums
 from bincard.llm.attention import AttentionModel, Shape, Windows
 from bincard.llm.byte_bpe import encoding_of, read_ranks
 from bincard.llm.documents import BATCH_BYTES, map_batches, sliced, text_key
-from bincard.llm.words import SPACED, Words
+from bincard.llm.unigram import tokens_of, unigram_scores
+from bincard.llm.vocabulary import Speller
 
 # Subword ids are stored in two bytes each. The largest stands for the end of a text.
 ID_TYPE = np.dtype("<u2")
@@ -31,7 +31,7 @@ STEP_WINDOWS = 512
 WEIGHT_DECAY = 0.02
 
 # A word with its leading space is encoded on its own; a very long one in parts, to bound the work.
-_WORD_PATTERN = r" ?[^ ]{1,64}"
+_WORD_PATTERN = r"(?s).[^ ]{0,64}"
 _LOTS = 1 << 20
 
 
@@ -52,36 +52,33 @@ class LanguageModel(NamedTuple):
 
     def log10_probabilities(self, ids: Packed) -> np.ndarray:
         network, (tokens, real, offsets) = self.network(), self.windows(ids)
-        emissions, steps = network.emissions(), range(0, len(tokens), STEP_WINDOWS)
-        found = [network.probabilities(tokens[first : first + STEP_WINDOWS], emissions) for first in steps]
+        tables, steps = network.tables(), range(0, len(tokens), STEP_WINDOWS)
+        found = [network.probabilities(tokens[first : first + STEP_WINDOWS], tables) for first in steps]
         of_slots = row_sums((np.log10(np.concatenate(found)) * real).ravel(), offsets * self.shape.stride)
         return of_slots + row_sums(self.log_share_of_slot.take(ids.values), ids.offsets)
 
 
+def score_corpus(docs: DataFrame, is_training: Column, rank_file: str, shape: Shape = Shape()) -> DataFrame:
+    """Learn from the rows whose ``doc_id`` meets ``is_training``, and score every row, repeated or not.
+
+    Returns the columns of ``unigram.unigram_scores``, as a baseline, and those of :func:`score`.
+    """
+    baseline, subwords = unigram_scores(docs, docs.where(is_training), spell=_speller(docs.sparkSession, rank_file))
+    document = F.struct("doc_id", "text_key").alias("document")
+    scores = score(subwords, train(subwords.where(is_training), shape)).select(document, "score", "n_subwords")
+    return baseline.select("*", document).join(scores.dropDuplicates(["document"]), "document").drop("document")
+
+
 def to_subwords(docs: DataFrame, rank_file: str) -> DataFrame:
     """``(doc_id, text_key, ids)`` for every row, with the ids packed as binary. Store it for the next steps.
 
     A null or wordless text is just the end token. ``rank_file`` is a byte-level BPE vocabulary.
     """
-    ranks = read_ranks(rank_file)
-    if max(ranks.values()) >= END:
-        raise ValueError(f"the vocabulary must have fewer than {END} subwords")
-    opens_word = np.zeros(END, bool)
-    opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
-    vocabulary = docs.sparkSession.sparkContext.broadcast(encoding_of(ranks, _WORD_PATTERN))
+    spell = _speller(docs.sparkSession, rank_file)
 
     def work(batch: pa.RecordBatch) -> Sequence:
-        words = Words.of(Packed.of_bytes(batch["text"]), SPACED)
-        coded = pc.dictionary_encode(words.letters.to_binary())
-        distinct, codes = Packed.of_bytes(coded.dictionary), coded.indices.to_numpy()
-        spaced = str(np.insert(distinct.values, distinct.offsets[:-1], ord(" ")), "utf-8", "replace")
-        pieces = vocabulary.value.encode_to_numpy(spaced, disallowed_special=()).astype(ID_TYPE)
-
-        firsts = np.flatnonzero(opens_word[pieces])
-        lengths = np.diff(firsts, append=len(pieces)).take(codes)
-        offsets = offsets_of(row_sums(lengths, words.offsets))
-        ids = np.insert(pieces.take(ranges(firsts.take(codes), lengths)), offsets[1:], END)
-        return batch["doc_id"], batch["text_key"], Packed(ids, offsets + np.arange(len(offsets))).to_binary()
+        words, offsets = tokens_of(Packed.of_bytes(batch["text"]))
+        return batch["doc_id"], batch["text_key"], spell(words.dictionary_encode(), offsets)
 
     rows = docs.select("doc_id", text_key(), "text")
     return map_batches(rows, work, "doc_id long, text_key long, ids binary", limit=6 * BATCH_BYTES)
@@ -116,6 +113,28 @@ def score(subwords: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(subwords.select("doc_id", "text_key", "ids"), work, schema, column="ids")
 
 
+def _speller(spark: SparkSession, rank_file: str) -> Speller:
+    """Encodes each distinct word of a batch once. The empty word is the end of a text."""
+    ranks = read_ranks(rank_file)
+    if max(ranks.values()) >= END:
+        raise ValueError(f"the vocabulary must have fewer than {END} subwords")
+    opens_word = np.zeros(END, bool)
+    opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
+    vocabulary = spark.sparkContext.broadcast(encoding_of(ranks, _WORD_PATTERN))
+
+    def spell(words: pa.DictionaryArray, offsets: np.ndarray) -> pa.Array:
+        distinct, codes = Packed.of_bytes(words.dictionary), words.indices.to_numpy()
+        spaced = str(np.insert(distinct.values, distinct.offsets[:-1], ord(" ")), "utf-8", "replace")
+        pieces = vocabulary.value.encode_to_numpy(spaced, disallowed_special=()).astype(ID_TYPE)
+        firsts = np.flatnonzero(opens_word[pieces])
+        pieces[firsts[distinct.lengths == 0]] = END
+        lengths = np.diff(firsts, append=len(pieces)).take(codes)
+        ids = pieces.take(ranges(firsts.take(codes), lengths))
+        return Packed(ids, offsets_of(row_sums(lengths, offsets))).to_binary()
+
+    return spell
+
+
 def _ids(batch: pa.RecordBatch) -> Packed:
     packed = Packed.of_bytes(batch["ids"])
     return Packed(packed.values.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize)

@@ -17,7 +17,6 @@ from bincard.llm.licenses import scan_licenses
 from bincard.llm.quality_rules import apply_quality_rules
 from bincard.llm.suffix_dedup import find_repeats
 from bincard.llm.token_counts import count_tokens
-from bincard.llm.unigram import unigram_scores
 from bincard.llm.url_filters import ALLOW, BLOCK, UNWANTED_PATTERNS, Rule, judge_urls, rule_table, site_rule
 from bincard.scratch import materialize
 
@@ -82,16 +81,9 @@ def text_likelihoods(spark: SparkSession, source: str, tokenizers: str | None =
 
     Both learn from all documents but a seventh, which is held out to measure them.
     """
-    docs, held_out = read_table(spark, source, "documents"), in_fold(7, 2)
-    base = unigram_scores(docs, docs.where(~held_out))
-    subwords = materialize(language_model.to_subwords(docs, tokenizer_path(MULTILINGUAL_RANKS, tokenizers)))
-    scores = language_model.score(subwords, language_model.train(subwords.where(~held_out)))
-    scores = scores.selectExpr("struct(doc_id, text_key) AS document", "score", "n_subwords")
-    return (
-        base.withColumn("document", F.struct("doc_id", "text_key"))
-        .join(scores.dropDuplicates(["document"]), "document")
-        .withColumn("held_out", held_out)
-        .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+    held_out, ranks = in_fold(7, 2), tokenizer_path(MULTILINGUAL_RANKS, tokenizers)
+    return language_model.score_corpus(read_table(spark, source, "documents"), ~held_out, ranks).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
     )
 
 

@@ -36,7 +36,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = MAX_COM
     texts = docs.select(
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.make_valid_utf8(text).alias("text")
     )
-    sums = sum_over_terms(texts, split, _with_pieces(count_terms(texts, split), tokenizer), max_common)
+    sums, _ = sum_over_terms(texts, split, _with_pieces(count_terms(texts, split), tokenizer), max_common)
     return sums.selectExpr("doc_id", "n_bytes", "n_terms AS n_pretokens", "bigint(total) AS n_tokens")
 
 

@@ -9,24 +9,26 @@ from pyspark.sql import functions as F
 
 from bincard.llm.arrays import Packed
 from bincard.llm.documents import text_key
-from bincard.llm.vocabulary import MAX_COMMON_TERMS, count_terms, sum_over_terms
+from bincard.llm.vocabulary import MAX_COMMON_TERMS, Speller, TermSums, count_terms, sum_over_terms
 from bincard.llm.words import SPACED, Words
-from bincard.scratch import materialize, materialized
+from bincard.scratch import materialize
 
 
-@materialized
-def unigram_scores(docs: DataFrame, training: DataFrame, max_common: int = MAX_COMMON_TERMS) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, training: DataFrame, max_common: int = MAX_COMMON_TERMS, spell: Speller | None = None
+) -> TermSums:
     """Score every row of ``docs`` by the token counts of ``training``, with add-one smoothing.
 
     A text's tokens are its lower-cased words and then one end, so a null or empty text has one.
-    Returns ``doc_id``, ``text_key``, ``n_tokens``, ``n_known`` (those seen in training),
+    The ``sums`` are ``doc_id``, ``text_key``, ``n_tokens``, ``n_known`` (those seen in training),
     ``train_tokens`` and ``base_score``, the log10 probability. Repeated training rows each count.
     Without any, nothing is known and every score is 0.
     """
-    counts = materialize(count_terms(training, _tokens))
+    counts = materialize(count_terms(training, tokens_of))
     total, distinct = counts.agg(F.ifnull(F.sum("occurrences"), F.lit(0)), F.count("*")).first()
     vocabulary = counts.withColumn("value", F.log10(F.col("occurrences") + 1))
-    return sum_over_terms(docs.select("doc_id", text_key(), "text"), _tokens, vocabulary, max_common).select(
+    found = sum_over_terms(docs.select("doc_id", text_key(), "text"), tokens_of, vocabulary, max_common, spell)
+    scores = found.sums.select(
         F.col("doc_id").cast("long"),
         "text_key",
         F.col("n_terms").alias("n_tokens"),
@@ -34,9 +36,10 @@ def unigram_scores(docs: DataFrame, training: DataFrame, max_common: int = MAX_C
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("total") - F.col("n_terms") * math.log10(total + distinct + 1)).alias("base_score"),
     )
+    return found._replace(sums=scores)
 
 
-def _tokens(texts: Packed) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+def tokens_of(texts: Packed) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """The end of a text is the empty word."""
     words = Words.of(texts, SPACED)
     bounds = np.insert(words.letters.offsets, words.offsets[1:], words.letters.offsets[words.offsets[1:]])

@@ -7,6 +7,7 @@ shuffled. Where the line falls changes no result.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,13 @@ MAX_COMMON_BYTES = 64
 
 # The terms of a batch of texts, in order, and the offsets at which each text's terms begin.
 Splitter = Callable[[Packed], tuple[pa.LargeBinaryArray, np.ndarray]]
+# From a splitter's result, with the terms dictionary-encoded, one binary value for each text.
+Speller = Callable[[pa.DictionaryArray, np.ndarray], pa.Array]
+
+
+class TermSums(NamedTuple):
+    sums: DataFrame
+    spelled: DataFrame
 
 
 def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
@@ -38,12 +46,17 @@ def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
 
 
 def sum_over_terms(
-    docs: DataFrame, split: Splitter, vocabulary: DataFrame, max_common: int = MAX_COMMON_TERMS
-) -> DataFrame:
+    docs: DataFrame,
+    split: Splitter,
+    vocabulary: DataFrame,
+    max_common: int = MAX_COMMON_TERMS,
+    spell: Speller | None = None,
+) -> TermSums:
     """Join each document's term frequencies to a stored ``(term, occurrences, value)`` table.
 
-    Returns the columns of ``docs`` but ``text``, then ``n_terms``, ``n_listed`` (those that are in
-    the vocabulary) and ``total`` (the sum of their values), all counting every occurrence.
+    Both results have the columns of ``docs`` but ``text``. ``sums`` adds ``n_terms``, ``n_listed``
+    (those in the vocabulary) and ``total`` (the sum of their values), counting every occurrence.
+    ``spelled`` adds the ``ids`` that ``spell`` makes of the terms, which spares it a scan of its own.
     """
     is_common = _common(vocabulary, max_common)
     table = vocabulary.where(is_common).select("term", F.col("value").cast("double")).toArrow()
@@ -70,10 +83,11 @@ def sum_over_terms(
             np.bincount(rows[hit], frequencies[hit], len(batch)).astype(np.int64),
             np.bincount(rows[hit], frequencies[hit] * values[entries[hit]], len(batch)),
             pa.ListArray.from_arrays(np.searchsorted(rows[missed], np.arange(len(offsets))), rare),
+            spell(coded, offsets) if spell else pa.nulls(len(batch)),
         )
 
     sums = "n_terms long, n_listed long, total double, rare array<struct<term: binary, frequency: int>>"
-    scanned = map_batches(docs, work, f"{carried.schema.toDDL()}, {sums}", limit=4 * BATCH_BYTES)
+    scanned = map_batches(docs, work, f"{carried.schema.toDDL()}, {sums}, ids binary", limit=6 * BATCH_BYTES)
     partial = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     rest = (
         partial.select("row", F.inline("rare"))
@@ -81,12 +95,13 @@ def sum_over_terms(
         .groupBy("row")
         .agg(F.sum("frequency").alias("rare_listed"), F.sum(F.expr("frequency * double(value)")).alias("rare_total"))
     )
-    return partial.join(rest, "row", "left").selectExpr(
+    completed = partial.join(rest, "row", "left").selectExpr(
         *carried.columns,
         "n_terms",
         "n_listed + ifnull(rare_listed, 0) AS n_listed",
         "total + ifnull(rare_total, 0) AS total",
     )
+    return TermSums(completed, partial.select(*carried.columns, "ids"))
 
 
 def _common(vocabulary: DataFrame, limit: int) -> str:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bincard.llm import attention, byte_bpe, language_model
 from bincard.llm.arrays import Packed
@@ -15,14 +16,14 @@ from bincard.scratch import materialize
 from tests.llm.support import RANKS, documents, lowered, odd_rows, prose, spaced_words
 from tests.support import rows_of, sorted_rows
 
-SHAPE = Shape(vocabulary=7, width=4, topics=3, context=2, stride=3)
+SHAPE = Shape(vocabulary=7, width=4, topics=2, context=2, stride=3)
 FREQUENCIES = np.arange(1, 8) / 28
 TOKENS = np.random.default_rng(1).integers(7, size=(5, 6))
 
 
 def probabilities(tokens: np.ndarray, weights: np.ndarray = SHAPE.initial_weights()) -> np.ndarray:
     model = AttentionModel(SHAPE, weights, FREQUENCIES)
-    return model.probabilities(tokens, model.emissions())
+    return model.probabilities(tokens, model.tables())
 
 
 def test_windows_predict_each_token_once_and_see_no_other_text():
@@ -82,12 +83,10 @@ def test_held_out_text_scores_far_above_its_own_words_shuffled(spark):
 
 @pytest.mark.parametrize("trained_on", ["true", "false"])
 def test_every_row_gets_a_finite_score_even_without_training(spark, trained_on):
-    subwords = materialize(language_model.to_subwords(documents(spark, odd_rows()), RANKS))
-    model = language_model.train(subwords.where(trained_on))
-    scored = rows_of(language_model.score(subwords, model), "doc_id", "score")
+    found = language_model.score_corpus(documents(spark, odd_rows()), F.expr(trained_on), RANKS)
+    scored = rows_of(found, "doc_id", "score")
     assert len(scored) == len(odd_rows()) and all(-math.inf < score < 0 for _, score in scored)
     assert dict(scored)[9001] == pytest.approx(dict(scored)[9003])
-    assert rows_of(language_model.score(subwords.limit(0), model)) == []
 
 
 @pytest.mark.parametrize("max_common", [20, 400_000])
@@ -97,7 +96,7 @@ def test_the_baseline_follows_its_formula(spark, max_common):
 
     training, rows = [(1, prose(1, 300)), (1, prose(1, 300)), (2, None), (3, "ONE one")], odd_rows()
     counts = Counter(token for _, text in training for token in tokens(text))
-    found = unigram_scores(documents(spark, rows), documents(spark, training), max_common).drop("text_key")
+    found = unigram_scores(documents(spark, rows), documents(spark, training), max_common).sums.drop("text_key")
     expected = [
         (
             doc_id,
@@ -111,7 +110,8 @@ def test_the_baseline_follows_its_formula(spark, max_common):
     assert rows_of(found) == list(map(pytest.approx, sorted_rows(expected)))
 
 
-def test_the_baseline_of_empty_tables(spark):
+def test_empty_tables(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, "a b")])
-    assert rows_of(unigram_scores(one, nothing).drop("text_key")) == [(1, 3, 0, 0, 0.0)]
-    assert rows_of(unigram_scores(nothing, one)) == []
+    assert rows_of(unigram_scores(one, nothing).sums.drop("text_key")) == [(1, 3, 0, 0, 0.0)]
+    assert rows_of(unigram_scores(nothing, one).sums) == []
+    assert rows_of(language_model.score_corpus(nothing, F.lit(True), RANKS)) == []
