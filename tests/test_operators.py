@@ -84,7 +84,7 @@ def test_the_position_scans_the_ledger_once_with_its_filter_pushed_down(spark):
 
 def test_the_goods_inventory_pushes_its_scope_down(spark):
     (scan,) = scans_of(goods.goods_inventory, spark, "assortments")
-    assert "GreaterThanOrEqual(company,MAIN)" in scan and "LessThan(moved_at,2024-03-21" in scan
+    assert "GreaterThanOrEqual(company,MAIM~)" in scan and "LessThan(moved_at,2024-03-21" in scan
 
 
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
