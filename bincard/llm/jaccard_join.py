@@ -27,7 +27,7 @@ from bincard.llm.prefix_tree import PrefixTree
 from bincard.llm.shingles import grade_shingles, shingle_sets
 from bincard.operators.graph import connected_components
 from bincard.operators.joins import lookup
-from bincard.scratch import materialize, materialized
+from bincard.scratch import materialize, materialize_counting, materialized
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -35,6 +35,8 @@ PERCENT = 80
 CHUNK_SETS = 500
 
 _USUAL_SHINGLES = 1_000
+# Up to this many chunks, pairing them all copies a set no more often than dealing it twice.
+_FEW_CHUNKS = 3
 # A prefix is as long as the part that a linked set may lack, plus a number of *witnesses*. Linked sets
 # then share that many shingles in their prefixes, which unrelated texts hardly do by chance.
 _LEAST_WITNESSES, _SHINGLES_PER_WITNESS = 3, 50
@@ -105,7 +107,7 @@ def similar_pairs(
         union = sets.lengths[left] + sets.lengths[right] - shared
         return pa.table([tile["doc_id"].take(left), tile["doc_id"].take(right), shared, union], list("absu"))
 
-    tiles = _crossed(found.members, found.members, chunk_sets).where("chunk <= other")
+    tiles = _crossed(_with_chunks(found.members, F.lit(True), chunk_sets))
     links = tiles.join(found.shingles, "set_id").groupBy(*_TILE).applyInArrow(pairs, "a long, b long, s long, u long")
     named = found.sets.selectExpr("fingerprint", "doc_id AS representative_id")
     return (
@@ -139,22 +141,24 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> _Candidates:
 
     def spell_out(batch: pa.RecordBatch) -> Sequence:
         sets = Packed.of_rows(shingle_sets(batch["text"], width, grades.value))
-        return batch["set_id"], batch["doc_id"], sets.to_lists()
+        return batch["set_id"], batch["doc_id"], batch["copies"], sets.to_lists()
 
     schema = "doc_id long, text_key long, n_shingles long, fingerprint binary, prefix array<long>"
     documents = materialize(map_batches(docs.select("doc_id", text_key(), "text"), profile, schema))
     sets = materialize(
         documents.where("n_shingles > 0")
         .groupBy("fingerprint", "n_shingles")
-        .agg(_first_document().alias("first"), F.first("prefix").alias("prefix"))
+        .agg(_first_document().alias("first"), F.first("prefix").alias("prefix"), F.count("*").alias("copies"))
         .select(F.monotonically_increasing_id().alias("set_id"), "*", "first.doc_id", "first.text_key")
         .drop("first")
     )
     members = _blocks(sets, percent)
-    wanted = materialize(sets.join(members, "set_id", "semi").select("set_id", "doc_id", "text_key"))
-    schema = "set_id long, doc_id long, shingles array<long>"
-    shingles = map_batches(join_listed(docs, wanted, "inner"), spell_out, schema).dropDuplicates(["set_id"])
-    return _Candidates(documents.drop("prefix"), sets, members, materialize(shingles))
+    wanted = materialize(sets.select("set_id", "doc_id", "text_key", "copies").join(members, "set_id", "semi"))
+    schema = "set_id long, doc_id long, copies long, shingles array<long>"
+    spelled = materialize(map_batches(join_listed(docs, wanted, "inner"), spell_out, schema))
+    # Only a set with copies can have come from a repeated row.
+    shingles = spelled.where("copies = 1").union(spelled.where("copies > 1").dropDuplicates(["set_id"]))
+    return _Candidates(documents.drop("prefix"), sets, members, shingles.drop("copies"))
 
 
 @materialized
@@ -183,9 +187,14 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     hosts = materialize(homed.selectExpr("shingle", "home AS host").distinct())
 
     visits = homed.join(hosts, "shingle").where("host >= home")
-    members = visits.groupBy(F.col("host.shingle").alias("block"), "set_id", "n_shingles").count()
-    members = materialize(members.where(f"count >= {needed}").drop("count"))
-    return lookup(members, members.groupBy("block").count().where("count > 1"), ["block"], "semi")
+    visits = visits.selectExpr("host.shingle AS block", "set_id", "n_shingles", "shingle")
+    visits = visits.withColumn("count", F.count("*").over(Window.partitionBy("block", "set_id")))
+    visits = materialize(visits.where(f"count >= {needed}").drop("count"))
+
+    # Sets can have a home in common and little else, so the test is repeated among the members.
+    mutual = visits.groupBy("block", "shingle").count().where("count > 1")
+    members = lookup(visits, mutual, ["block", "shingle"], "semi").groupBy("block", "set_id", "n_shingles").count()
+    return members.where(f"count >= {needed}").drop("count")
 
 
 def _components(found: _Candidates, percent: int, chunk_sets: int) -> DataFrame:
@@ -206,41 +215,51 @@ def _components(found: _Candidates, percent: int, chunk_sets: int) -> DataFrame:
         return materialize(filled.groupBy(*_TILE).applyInArrow(forest, "source long, target long"))
 
     # Dealing a large block twice, in different ways, connects its near copies across the chunks.
-    members = lookup(found.members, _chunk_counts(found.members, chunk_sets), ["block"])
-    dealt = members.withColumn("other", F.expr("explode(if(chunks > 1, array(0, 1), array(0)))"))
-    first = edges(dealt.select("block", _chunk(F.col("other")).alias("chunk"), "other", "set_id"))
-    components = connected_components(first, hops_per_pass=2)
+    is_large = F.col("open_chunks") > _FEW_CHUNKS
+    members, in_large_blocks = materialize_counting(_with_chunks(found.members, F.lit(True), chunk_sets), is_large)
+    dealt = members.where(is_large).selectExpr("*", "explode(array(0, 1)) AS other")
+    dealt = dealt.selectExpr("block", "pmod(xxhash64(set_id, other), open_chunks) AS chunk", "other", "set_id")
+    first = edges(_crossed(members.where(~is_large)).unionByName(dealt))
+    components = connected_components(first)
+    if not in_large_blocks:
+        return components
 
     # A link that is still missing has an end outside its block's largest component.
-    divided = materialize(_labelled(members.where("chunks > 1").drop("chunks"), components))
+    divided = materialize(_labelled(members.where(is_large).select(*found.members.columns), components))
     sizes = divided.groupBy("block", "component").count()
     largest = sizes.groupBy("block").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outside = materialize(lookup(divided, largest, ["block"]).where("component <> largest"))
-    if outside.isEmpty():
+    is_outside = F.expr("component <> largest")
+    divided, outside = materialize_counting(lookup(divided, largest, ["block"]), is_outside)
+    if not outside:
         return components
-    return connected_components(first.union(edges(_crossed(divided, outside, chunk_sets))), hops_per_pass=2)
-
+    later = edges(_crossed(_with_chunks(divided, is_outside, chunk_sets)))
+    return connected_components(first.union(later))
 
-def _crossed(members: DataFrame, probes: DataFrame, chunk_sets: int) -> DataFrame:
-    """Tiles in which each ``chunk`` of a block's members meets each ``other`` chunk of its probes."""
 
-    def side(rows: DataFrame, opposite: DataFrame, own: str, every: str) -> DataFrame:
-        counts = _chunk_counts(rows, chunk_sets).join(_chunk_counts(opposite, chunk_sets, "opposite"), "block")
-        copies = F.explode(F.sequence(F.lit(0), F.col("opposite") - 1)).alias(every)
-        return lookup(rows, counts, ["block"], "inner").select("block", "set_id", _chunk().alias(own), copies)
+def _with_chunks(members: DataFrame, is_open: Column, chunk_sets: int) -> DataFrame:
+    """Add how many chunks the block's open members need, whose links are sought, and how many the others."""
 
-    return side(members, probes, "chunk", "other").unionByName(side(probes, members, "other", "chunk")).distinct()
+    def chunks(chosen: Column) -> Column:
+        weight = F.sum(F.when(chosen, F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))))
+        return F.least(F.ceil(weight / (chunk_sets * _USUAL_SHINGLES)), F.ceil(F.count_if(chosen) / 2))
 
-
-def _chunk_counts(members: DataFrame, chunk_sets: int, name: str = "chunks") -> DataFrame:
-    weight = F.greatest(F.col("n_shingles"), F.lit(_USUAL_SHINGLES))
-    return members.groupBy("block").agg(
-        F.least(F.ceil(F.sum(weight) / (chunk_sets * _USUAL_SHINGLES)), F.ceil(F.count("*") / 2)).alias(name)
+    marked = members.withColumn("is_open", is_open)
+    counts = marked.groupBy("block").agg(
+        chunks(F.col("is_open")).alias("open_chunks"), chunks(~F.col("is_open")).alias("closed_chunks")
     )
+    return lookup(marked, counts, ["block"])
 
 
-def _chunk(*seed: Column) -> Column:
-    return F.pmod(F.xxhash64("set_id", *seed), "chunks")
+def _crossed(members: DataFrame) -> DataFrame:
+    """Tiles in which each open chunk of a block meets every other chunk once. Open chunks are numbered first."""
+    own = "if(is_open, pmod(xxhash64(set_id), open_chunks), open_chunks + pmod(xxhash64(set_id), closed_chunks))"
+    partners = "sequence(0, open_chunks + if(is_open, closed_chunks, 0) - 1)"
+    return (
+        members.where("open_chunks > 0")
+        .selectExpr("*", f"{own} AS own", f"explode({partners}) AS partner")
+        .where("partner <> own OR open_chunks + closed_chunks = 1")
+        .selectExpr("block", "least(own, partner) AS chunk", "greatest(own, partner) AS other", "set_id")
+    )
 
 
 def _labelled(sets: DataFrame, components: DataFrame) -> DataFrame:

@@ -90,7 +90,11 @@ def test_no_link_between_different_sets_is_lost(spark):
 
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    monkeypatch.delattr(jaccard_join, "_crossed")
+    def never_crossed(members, crossed=jaccard_join._crossed):
+        assert members.isEmpty()
+        return crossed(members)
+
+    monkeypatch.setattr(jaccard_join, "_crossed", never_crossed)
     rows = [(doc_id, f"{prose(5, 100)} copy{doc_id}") for doc_id in range(600)]
     found = near_duplicate_groups(documents(spark, rows), chunk_sets=30)
     assert rows_of(found, "component_id", "leads") == [(0, False)] * 599 + [(0, True)]
