@@ -4,7 +4,6 @@ The rank file is read where the job is launched, and its vocabulary is broadcast
 """
 
 import base64
-import heapq
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -24,6 +23,7 @@ SEGMENT_CHARS = 16_384
 
 # No match runs from another character into white space or looks ahead there, so a cut changes no token.
 _SAFE_CUT = r"(?<=[^\s\x1C-\x1F])[ \t\r\n]"
+_UNSPLIT = r"(?s).+"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,7 +43,7 @@ def encode(docs: DataFrame, rank_file: str, segment_chars: int = SEGMENT_CHARS)
     UTF-8 are read as U+FFFD. A text of any length gets the ids that it would get in one call.
     """
     ranks = read_ranks(rank_file)
-    vocabulary = docs.sparkSession.sparkContext.broadcast((encoding_of(ranks), ranks))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((encoding_of(ranks), encoding_of(ranks, _UNSPLIT)))
 
     def work(batch: pa.RecordBatch) -> Sequence:
         texts = (str(text, "utf-8", "replace") for text in Packed.of_bytes(batch["text"]).rows())
@@ -76,14 +76,14 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     return map_batches(rows, work, "doc_id long, ids array<int>, decoded binary", column="ids")
 
 
-def _encoded(text: str, encoding: tiktoken.Encoding, ranks: dict, limit: int) -> Iterator[np.ndarray]:
+def _encoded(text: str, splitting: tiktoken.Encoding, unsplit: tiktoken.Encoding, limit: int) -> Iterator[np.ndarray]:
     for segment in _segments(text, limit):
-        # A segment that found no safe cut is split by the pattern itself.
-        for piece in [segment] if len(segment) <= 2 * limit else regex.findall(SPLIT_PATTERN, segment):
-            if len(piece) <= 2 * limit:
-                yield encoding.encode_to_numpy(piece, disallowed_special=())
-            else:
-                yield np.array(_merged(piece.encode(), ranks), np.uint32)
+        if len(segment) <= 2 * limit:
+            yield splitting.encode_to_numpy(segment, disallowed_special=())
+        else:
+            # There was no safe cut, and a giant match would overflow the stack of tiktoken's own matcher.
+            for piece in regex.findall(SPLIT_PATTERN, segment):
+                yield unsplit.encode_to_numpy(piece, disallowed_special=())
 
 
 def _segments(text: str, limit: int) -> Iterator[str]:
@@ -92,28 +92,3 @@ def _segments(text: str, limit: int) -> Iterator[str]:
         yield text[start : cut.start()]
         start = cut.start()
     yield text[start:]
-
-
-def _merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one giant match, on which tiktoken would take quadratic time or overflow its stack.
-
-    As there, the neighbours that form the token of lowest rank merge first, the leftmost on a tie.
-    """
-    size = len(piece)
-    end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-    offers: list[tuple[int, int, int]] = []
-
-    def offer(start: int) -> None:
-        if start >= 0 and end_of[start] < size and (pair := piece[start : end_of[end_of[start]]]) in ranks:
-            heapq.heappush(offers, (ranks[pair], start, start + len(pair)))
-
-    for start in range(size):
-        offer(start)
-    while offers:
-        _, start, end = heapq.heappop(offers)
-        middle = end_of[start]
-        if 0 < middle < size and end_of[middle] == end:
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            offer(start_before[start])
-            offer(start)
-    return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
