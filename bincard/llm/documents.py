@@ -61,9 +61,6 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return docs.withColumn("text_key", text_key()).join(keyed, same, how).drop("found_id", "found_key")
 
 
-def join_listed(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """:func:`join_findings` for a stored list of documents that has a few numbers in each row.
-
-    A list of at most ``MAX_BROADCAST_KEYS`` rows is broadcast, which spares the texts a shuffle.
-    """
-    return join_findings(docs, F.broadcast(listed) if listed.count() <= MAX_BROADCAST_KEYS else listed, how)
+def broadcast_if_short(listed: DataFrame) -> DataFrame:
+    """For joining a list with a few numbers in each row to bulky rows, which a broadcast spares a shuffle."""
+    return F.broadcast(listed) if listed.count() <= MAX_BROADCAST_KEYS else listed

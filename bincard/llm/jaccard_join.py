@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bincard.llm.arrays import Packed
-from bincard.llm.documents import join_listed, keeping_columns, map_batches, text_key
+from bincard.llm.documents import broadcast_if_short, join_findings, keeping_columns, map_batches, text_key
 from bincard.llm.prefix_tree import PrefixTree
 from bincard.llm.shingles import grade_shingles, shingle_sets
 from bincard.operators.graph import connected_components
@@ -81,10 +81,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     repeated = listed.where("leads")
 
     def keep(rows: DataFrame) -> DataFrame:
-        single = join_listed(rows, listed, "anti")
+        single = join_findings(rows, broadcast_if_short(listed), "anti")
         if repeated.isEmpty():
             return single
-        return single.union(join_listed(rows, repeated, "semi").dropDuplicates(["doc_id", "text_key"]))
+        copies = join_findings(rows, broadcast_if_short(repeated), "semi")
+        return single.union(copies.dropDuplicates(["doc_id", "text_key"]))
 
     return keeping_columns(docs, keep)
 
@@ -155,7 +156,7 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> _Candidates:
     members = _blocks(sets, percent)
     wanted = materialize(sets.select("set_id", "doc_id", "text_key", "copies").join(members, "set_id", "semi"))
     schema = "set_id long, doc_id long, copies long, shingles array<long>"
-    spelled = materialize(map_batches(join_listed(docs, wanted, "inner"), spell_out, schema))
+    spelled = materialize(map_batches(join_findings(docs, broadcast_if_short(wanted), "inner"), spell_out, schema))
     # Only a set with copies can have come from a repeated row.
     shingles = spelled.where("copies = 1").union(spelled.where("copies > 1").dropDuplicates(["set_id"]))
     return _Candidates(documents.drop("prefix"), sets, members, shingles.drop("copies"))
@@ -211,7 +212,7 @@ def _components(found: _Candidates, percent: int, chunk_sets: int) -> DataFrame:
         return pa.table({"source": ids, "target": least}).filter(ids != least)
 
     def edges(tiles: DataFrame) -> DataFrame:
-        filled = tiles.join(found.shingles.drop("doc_id"), "set_id")
+        filled = broadcast_if_short(tiles).join(found.shingles.drop("doc_id"), "set_id")
         return materialize(filled.groupBy(*_TILE).applyInArrow(forest, "source long, target long"))
 
     # Dealing a large block twice, in different ways, connects its near copies across the chunks.
