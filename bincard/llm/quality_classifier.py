@@ -8,7 +8,8 @@ estimator", 2017).
 
 The prior is estimated first. A ranker learns to tell trusted documents from the corpus. Among its
 top scores the corpus is all good, so its share there, over that of the trusted documents, is the
-prior (Garg et al., "Mixture proportion estimation and PU learning", 2021).
+prior (Garg et al., "Mixture proportion estimation and PU learning", 2021). Each half of the rows is
+scored by a ranker that has learnt from the other, or the trusted ones would look better than they are.
 
 Both steps assume that the trusted documents are a fair sample of the good ones.
 
@@ -17,6 +18,7 @@ behind the prior are counted over all documents. A score depends on nothing but
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -75,16 +77,17 @@ def train(features: DataFrame, trusted: DataFrame, max_examples: int = MAX_EXAMP
     with discarding_scratch():
         marked = lookup(features.select("doc_id", "features"), marks, ["doc_id"]).fillna({"trusted": False})
         rows = materialize(marked.withColumn("lot", F.xxhash64("doc_id", "features")))
-        good, mixed = _sample(rows.where("trusted"), max_examples), _sample(rows, max_examples)
+        halves = list(zip(_sample(rows.where("trusted"), max_examples), _sample(rows, max_examples)))
+        good, mixed = map(np.concatenate, zip(*halves))
         blank = QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.zeros(2 * len(FEATURES) + 1), 1.0)
         if not len(good):
             return blank
 
         low, centre, high = np.quantile(good, [0.1, 0.5, 0.9], axis=0)
         model = blank._replace(centre=centre, scale=np.maximum((high - low) / 2, _LEAST_SCALE))
-        good, mixed = model.inputs(good), model.inputs(mixed)
-        prior = estimate_prior(*_score_counts(rows, model._replace(weights=_fit(good, mixed, _ranking_slopes))))
-    weights = _fit(good, mixed, lambda *margins: non_negative_risk_slopes(*margins, prior))
+        rankers = [model._replace(weights=_fit(*map(model.inputs, half), _ranking_slopes)) for half in halves]
+        prior = estimate_prior(*_score_counts(rows, *rankers))
+    weights = _fit(model.inputs(good), model.inputs(mixed), partial(non_negative_risk_slopes, prior=prior))
     return model._replace(weights=weights, prior=prior)
 
 
@@ -138,6 +141,8 @@ def _ranking_slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np
 
 def _fit(good: np.ndarray, mixed: np.ndarray, slopes: Callable) -> np.ndarray:
     weights = np.zeros(good.shape[1])
+    if not len(good):
+        return weights
     # The fewer the trusted examples, the more the weights are held back; the last one is the intercept.
     optimiser, penalty = Adam(weights, _RATE), 5e-5 + 0.08 / len(good)
     for step in range(_STEPS):
@@ -147,20 +152,23 @@ def _fit(good: np.ndarray, mixed: np.ndarray, slopes: Callable) -> np.ndarray:
     return weights
 
 
-def _sample(rows: DataFrame, limit: int) -> np.ndarray:
-    """The features of the ``limit`` rows of lowest lot. Tasks pass on only rows that stand a chance."""
+def _sample(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the ``limit`` rows of lowest lot, even and odd. Tasks pass on only rows that stand a chance."""
     share = (2 * limit + 100) / max(rows.count(), 1)
-    likely = rows.where(F.col("lot") / 2.0**64 + 0.5 <= share)
-    return _matrix(likely.orderBy("lot").limit(limit).select("features").toArrow()["features"].combine_chunks())
+    drawn = rows.where(F.col("lot") / 2.0**64 + 0.5 <= share).orderBy("lot").limit(limit).toArrow()
+    features, is_odd = _matrix(drawn["features"].combine_chunks()), drawn["lot"].to_numpy() % 2 == 1
+    return features[~is_odd], features[is_odd]
 
 
-def _score_counts(rows: DataFrame, ranker: QualityModel) -> np.ndarray:
+def _score_counts(rows: DataFrame, from_even: QualityModel, from_odd: QualityModel) -> np.ndarray:
     """Histograms of the scores of the trusted rows and of all rows."""
 
     def work(batch: pa.RecordBatch) -> Sequence:
-        return batch["trusted"], (ranker.scores(_matrix(batch["features"])) * _SCORE_BINS).astype(np.int32)
+        features = _matrix(batch["features"])
+        scores = np.where(batch["lot"].to_numpy() % 2, from_even.scores(features), from_odd.scores(features))
+        return batch["trusted"], (scores * _SCORE_BINS).astype(np.int32)
 
-    binned = map_batches(rows.select("trusted", "features"), work, "trusted boolean, bin int", "features")
+    binned = map_batches(rows, work, "trusted boolean, bin int", "features")
     counts = np.zeros((2, _SCORE_BINS + 1))
     for number, *found in binned.groupBy("bin").agg(F.count_if("trusted"), F.count("*")).collect():
         counts[:, number] = found

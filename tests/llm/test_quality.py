@@ -74,6 +74,12 @@ def test_junk_and_its_share_are_learnt_without_a_bad_example(spark, max_examples
     assert sorted(kept_rows(classifier.keep_good(docs, model))) == good
 
 
+def test_a_corpus_that_is_clean_throughout_loses_nothing(spark):
+    docs = documents(spark, [(doc_id, prose(doc_id, 100)) for doc_id in range(600)])
+    model = classifier.train(classifier.extract_features(docs), spark.range(150).toDF("doc_id"))
+    assert model.prior > 0.9 and classifier.keep_good(docs, model).count() == 600
+
+
 def test_a_negative_risk_estimate_is_led_back_to_zero():
     on_good, on_mixed = classifier.non_negative_risk_slopes(np.array([9.0]), np.array([-9.0]), 0.5)
     assert on_good > 0 > on_mixed
