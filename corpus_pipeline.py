@@ -6,14 +6,19 @@ part of one stage. All stages but the last return the columns that they were giv
 
 A null text passes like an empty one, and an empty table gives an empty result. Of rows that repeat,
 one is left after the second stage, unless they have no words.
+
+Run it as ``spark-submit corpus_pipeline.py SOURCE TARGET``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bincard.llm import byte_bpe, decontamination, jaccard_join, quality_classifier, suffix_dedup
 from bincard.llm.reports import MULTILINGUAL_RANKS, read_table, tokenizer_path, trusted_documents
-from bincard.scratch import materialize
+from bincard.scratch import discarding_scratch, materialize
+from bincard.session import open_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+@discarding_scratch()
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder that holds the tables documents, labels and benchmark")
+    parser.add_argument("target", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(open_session("corpus-pipeline"), args.source).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
