@@ -40,6 +40,8 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("rows", "left"), [([], 0), (odd_rows(), len(odd_rows()) - 2)])
-def test_odd_and_empty_tables_pass_through(spark, tmp_path, rows, left):
-    encoded = corpus_pipeline.run(spark, store(spark, tmp_path, rows))
+def test_odd_and_empty_tables_pass_through(spark, tmp_path, monkeypatch, rows, left):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", store(spark, tmp_path, rows), f"{tmp_path}/ids"])
+    corpus_pipeline.main()
+    encoded = spark.read.parquet(f"{tmp_path}/ids")
     assert (encoded.columns, encoded.count()) == (["doc_id", "ids", "n_tokens"], left)
