@@ -66,7 +66,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     Every node learns the node of lowest hash among its ancestors, and among its descendants. Where
     the two agree, it is in that node's component. An edge whose ends disagree in either lies on no
-    cycle, so each round also breaks up the rest of the graph. (Colouring: Orzan, 2004.)
+    cycle, so the rest of the graph falls apart before it is coloured anew (Orzan, 2004).
     """
     edges = edges.select("source", "target").distinct()
     found = [edges.selectExpr("source AS node", "source AS component").limit(0)]

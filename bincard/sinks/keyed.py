@@ -117,7 +117,9 @@ class KeyedTable:
 
     def _around(self, rows: DataFrame, exactly: bool = False) -> DataFrame:
         """The stored rows that match ``rows``; unless ``exactly``, others too where sifting would not pay."""
-        touched = bucket_sizes(rows, self.layout.keys[0], self._buckets) if self._pieces else {}
+        key = self.layout.schema[self.layout.keys[0]]
+        typed = rows.select(F.col(key.name).cast(key.dataType))
+        touched = bucket_sizes(typed, key.name, self._buckets) if self._pieces else {}
         pieces = [piece for piece in self._pieces if piece.bucket in touched]
         is_few = SIFT_RATIO * sum(touched.values()) < sum(piece.rows for piece in pieces)
         return self._rows(pieces, rows if exactly or is_few else None)

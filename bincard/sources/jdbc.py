@@ -21,7 +21,7 @@ DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampN
 ROWS_PER_RANGE, MAX_RANGES, SAMPLE_PER_RANGE = 2_000_000, 512, 500
 
 # The classes of SQL state that blame the connection, the login, the statement or the server, not a row.
-_OUTAGES = ("08", "25", "28", "3D", "3F", "40", "42", "53", "54", "55", "57", "58", "HY", "XJ", "XS", "XX")
+_OUTAGES = ("08", "25", "28", "3D", "3F", "40", "42", "53", "54", "55", "57", "58", "6", "HY", "XJ", "XS", "XX")
 
 
 class Refused(Exception):
