@@ -167,3 +167,17 @@ def token_round_trip(spark: SparkSession, source: str, tokenizers: str | None =
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+REPORTS = (
+    benchmark_overlap,
+    near_duplicate_components,
+    token_counts,
+    text_likelihoods,
+    url_verdicts,
+    license_mentions,
+    repeated_passages,
+    quality_scores,
+    quality_verdicts,
+    token_round_trip,
+)
