@@ -7,6 +7,7 @@ version of Unicode.
 """
 
 import re
+from collections.abc import Iterable
 from itertools import chain, pairwise
 
 import numpy as np
@@ -22,22 +23,27 @@ _UNSEEN, _LETTER, _NUMBER, _OTHER, _WHITE = range(5)
 _EXAMPLES = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
 
 
+def splits_like_gpt2(tokenizer: Tokenizer) -> bool:
+    """Whether it applies the GPT-2 pattern to the text as it is written."""
+    rules = tokenizer.pre_tokenizer
+    is_byte_level = isinstance(rules, pre_tokenizers.ByteLevel)
+    return is_byte_level and rules.use_regex and not rules.add_prefix_space and tokenizer.normalizer is None
+
+
+def any_of(strings: Iterable[str]) -> re.Pattern:
+    """Matches the longest of the strings that fits; without any, nothing."""
+    return re.compile("|".join(map(re.escape, sorted(strings, key=len, reverse=True))) or "(?!)")
+
+
 class PreTokenizer:
-    """A ``vocabulary.Splitter``. The string of an added token, such as ``<|endoftext|>``, is one pre-token."""
+    """A ``vocabulary.Splitter`` for a tokenizer that :func:`splits_like_gpt2`.
+
+    The string of an added token, such as ``<|endoftext|>``, is one pre-token.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        rules, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        if (
-            not isinstance(rules, pre_tokenizers.ByteLevel)
-            or not rules.use_regex
-            or rules.add_prefix_space
-            or tokenizer.normalizer is not None
-            or any(token.lstrip or token.rstrip or token.single_word for token in added)
-        ):
-            raise ValueError("only byte-level tokenizers that split plain text by the GPT-2 pattern are supported")
-        longest_first = sorted((token.content for token in added), key=len, reverse=True)
-        self._added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._rules = rules
+        self._added = any_of(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._rules = tokenizer.pre_tokenizer
         self._kinds = np.zeros(0, np.uint8)
 
     def __call__(self, texts: Packed) -> tuple[pa.LargeBinaryArray, np.ndarray]:

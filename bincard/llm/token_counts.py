@@ -5,49 +5,38 @@ occurrences. So the tokenizer runs once on each distinct pre-token, and a docume
 sum of its pre-token frequencies times their pieces.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from bincard.llm.documents import map_batches
-from bincard.llm.pretokens import PreTokenizer
+from bincard.llm.piece_counters import read_counter
 from bincard.llm.vocabulary import MAX_COMMON_TERMS, count_terms, sum_over_terms
 from bincard.scratch import materialized
 
-# The bytes that a byte-level vocabulary spells as themselves. The others follow from U+0100 on, in order.
-_PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_SPELLING = {byte: 0x100 + place for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
-
 
 @materialized
 def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = MAX_COMMON_TERMS) -> DataFrame:
     """``(doc_id, n_bytes, n_pretokens, n_tokens)`` for every row, also a repeated one or one with a null id.
 
-    ``tokenizer_file`` is a byte-level BPE file of the tokenizers library. ``n_tokens`` is what the
-    library gives for the whole text, without truncation, padding or tokens of its own at the ends;
-    the string of a special token counts as one. A null or empty text has no bytes and no tokens.
-    Bytes that are not UTF-8 are read as U+FFFD.
+    ``tokenizer_file`` is a ``.json`` of the tokenizers library or a sentencepiece ``.model``. ``n_tokens``
+    is what that library gives for the whole text, without truncation, padding or tokens of its own at
+    the ends. The string of a special token counts as one in the first, and is plain text in the second.
+    A null or empty text has no bytes and no tokens. Bytes that are not UTF-8 are read as U+FFFD.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    split, text = PreTokenizer(tokenizer), F.ifnull("text", F.lit(""))
+    split, pieces = read_counter(tokenizer_file)
+    text = F.ifnull("text", F.lit(""))
     texts = docs.select(
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.make_valid_utf8(text).alias("text")
     )
-    sums, _ = sum_over_terms(texts, split, _with_pieces(count_terms(texts, split), tokenizer), max_common)
+    sums, _ = sum_over_terms(texts, split, _with_pieces(count_terms(texts, split), pieces), max_common)
     return sums.selectExpr("doc_id", "n_bytes", "n_terms AS n_pretokens", "bigint(total) AS n_tokens")
 
 
 @materialized
-def _with_pieces(pretokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    model = pretokens.sparkSession.sparkContext.broadcast(tokenizer.model)
-    added = {token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()}
-
-    def pieces(term: bytes) -> int:
-        return 1 if term in added else len(model.value.tokenize(term.decode("latin-1").translate(_SPELLING)))
-
+def _with_pieces(pretokens: DataFrame, pieces: Callable[[bytes], int]) -> DataFrame:
     def work(batch: pa.RecordBatch) -> Sequence:
         return *batch.columns, list(map(pieces, batch["term"].to_numpy(zero_copy_only=False)))
 

@@ -1,15 +1,18 @@
 """Token counts and byte-level BPE against the libraries, run on each whole text."""
 
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer
 
 from bincard.llm import byte_bpe
 from bincard.llm.arrays import Packed
+from bincard.llm.piece_counters import read_counter
 from bincard.llm.pretokens import PreTokenizer
 from bincard.llm.reports import tokenizer_path
 from bincard.llm.token_counts import count_tokens
@@ -45,9 +48,35 @@ def test_counts_are_those_of_the_library_whatever_is_broadcast(spark, max_common
     )
 
 
-def test_a_tokenizer_that_splits_otherwise_is_refused(spark):
-    with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(documents(spark, []), tokenizer_path("word_bpe_49k.json"))
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model"])
+def other_tokenizer(request):
+    """Its file, its two halves, and the library's encoder for whole texts."""
+    path = tokenizer_path(request.param)
+    if path.endswith(".model"):
+        return path, read_counter(path), SentencePieceProcessor(model_file=path).encode
+    return path, read_counter(path), partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*PIECES, "▁", "<s>", "<|endoftext|>", "<|StartOfText|>"])).map("".join) | st.text())
+def test_the_pieces_of_the_pretokens_add_up_to_the_whole_text(other_tokenizer, text):
+    _, counter, encode = other_tokenizer
+    terms, _ = counter.split(Packed.of_bytes(pa.array([text])))
+    assert sum(map(counter.pieces, terms.to_pylist())) == len(encode(text))
+
+
+def test_tokenizers_that_normalize_count_like_their_libraries(spark, other_tokenizer):
+    (path, _, encode), rows = other_tokenizer, TRICKY + odd_rows(5_000)
+    expected = sorted_rows((doc_id, len(encode(text or ""))) for doc_id, text in rows)
+    assert rows_of(count_tokens(documents(spark, rows), path, 300), "doc_id", "n_tokens") == expected
+
+
+def test_a_tokenizer_whose_tokens_swallow_their_surroundings_is_refused(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.add_tokens([AddedToken("<mask>", lstrip=True)])
+    tokenizer.save(f"{tmp_path}/stripping.json")
+    with pytest.raises(ValueError, match="independent pre-tokens"):
+        count_tokens(documents(spark, []), f"{tmp_path}/stripping.json")
 
 
 @pytest.mark.parametrize("segment_chars", [3, 40, byte_bpe.SEGMENT_CHARS])
