@@ -14,6 +14,9 @@ No task could hold a suffix array of the corpus, so the suffixes are sharded by
    arrays (``suffix_index``), which reports those that match an earlier one.
 
 Hashes only decide where bytes are sent. Whether they match is decided on the bytes.
+
+A corpus that arrives in batches keeps the earlier suffixes in a ``SuffixArchive``. Those that share an
+anchor with the new batch enter its shards first, so the result is that of one run over all batches in turn.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -28,20 +31,28 @@ from bincard.llm.arrays import Packed
 from bincard.llm.documents import join_findings, keeping_columns, map_batches, text_key
 from bincard.llm.fragments import FRAGMENT_SCHEMA, Fragments, fold_copies, pack, replaced, spread, unpack
 from bincard.llm.spans import SPANS_TYPE, Spans, cut_out
+from bincard.llm.suffix_archive import SuffixArchive
 from bincard.llm.suffix_index import SuffixIndex
+from bincard.operators.joins import lookup
 from bincard.scratch import materialize, materialized
 
 MIN_BYTES = 100
 # A shard gets about this many fragments, and indexes their suffixes in batches of as many.
 SHARD_FRAGMENTS = 8_192
 
+# The id, key and start of every archived fragment, which put it before all documents.
+_BEFORE_ALL = np.iinfo(np.int64).min
+
 
-def find_repeats(docs: DataFrame, length: int = MIN_BYTES, shard_size: int = SHARD_FRAGMENTS) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, length: int = MIN_BYTES, shard_size: int = SHARD_FRAGMENTS, archive: SuffixArchive | None = None
+) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` for every row: the maximal runs of bytes that go, and the rest.
 
     ``kept`` is binary, since a span may end within a character. A null text is empty, and one of
     less than ``length`` bytes loses nothing. Rows with the same id and text are one document and get
     the same result. Null ids come after all others; different texts under one id, in an order fixed by hash.
+    The strings of an ``archive`` come before all documents, whatever their ids; it is read and not changed.
     """
 
     def report(batch: pa.RecordBatch, texts: Packed, spans: Spans) -> Sequence:
@@ -49,10 +60,12 @@ def find_repeats(docs: DataFrame, length: int = MIN_BYTES, shard_size: int = SHA
         return batch["doc_id"], texts.lengths, spans.to_lists(texts.offsets), kept.to_binary()
 
     schema = f"doc_id long, n_bytes long, spans {SPANS_TYPE}, kept binary"
-    return _with_repeats(docs.select("doc_id", "text"), length, shard_size, report, schema)
+    return _with_repeats(docs.select("doc_id", "text"), length, shard_size, archive, report, schema)
 
 
-def cut_repeats(docs: DataFrame, length: int = MIN_BYTES, shard_size: int = SHARD_FRAGMENTS) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, length: int = MIN_BYTES, shard_size: int = SHARD_FRAGMENTS, archive: SuffixArchive | None = None
+) -> DataFrame:
     """``docs`` without the characters that the spans of :func:`find_repeats` touch.
 
     A document that loses all its text goes. Rows without a repeat, also null and empty ones, stay as they are.
@@ -61,15 +74,22 @@ def cut_repeats(docs: DataFrame, length: int = MIN_BYTES, shard_size: int = SHAR
     def cut(batch: pa.RecordBatch, texts: Packed, spans: Spans) -> Sequence:
         return cut_out(batch, texts, spans).columns
 
-    return keeping_columns(docs, lambda rows: _with_repeats(rows, length, shard_size, cut, rows.schema))
+    return keeping_columns(docs, lambda rows: _with_repeats(rows, length, shard_size, archive, cut, rows.schema))
 
 
 def _with_repeats(
-    docs: DataFrame, length: int, shard_size: int, finish: Callable, schema: str | StructType
+    docs: DataFrame,
+    length: int,
+    shard_size: int,
+    archive: SuffixArchive | None,
+    finish: Callable,
+    schema: str | StructType,
 ) -> DataFrame:
     """Call ``finish(batch, texts, spans)`` on every batch of documents."""
     if length < 1:
         raise ValueError("a repeat needs at least one byte")
+    if archive and archive.length != length:
+        raise ValueError(f"the archive holds strings of {archive.length} bytes, not {length}")
     columns = docs.columns
     keyed = docs.select(F.col("doc_id").cast("long"), text_key(), "text")
 
@@ -79,11 +99,11 @@ def _with_repeats(
         starts, ends = (origin + field.to_numpy() for field in batch["repeats"].flatten().flatten())
         return finish(batch.select(columns), texts, Spans.merging(starts, ends, texts.offsets))
 
-    return map_batches(join_findings(docs, _repeats(keyed, length, shard_size)), work, schema)
+    return map_batches(join_findings(docs, _repeats(keyed, length, shard_size, archive)), work, schema)
 
 
 @materialized
-def _repeats(docs: DataFrame, length: int, shard_size: int) -> DataFrame:
+def _repeats(docs: DataFrame, length: int, shard_size: int, archive: SuffixArchive | None) -> DataFrame:
     """``(doc_id, text_key, repeats)`` with the repeated stretches, not yet merged, of documents that have any."""
 
     def send(batch: pa.RecordBatch) -> Sequence:
@@ -107,19 +127,36 @@ def _repeats(docs: DataFrame, length: int, shard_size: int) -> DataFrame:
         for firsts in held:
             yield _stretches(_matched(firsts, length, shard_size), length)
 
-    shared = _shared_anchors(docs, length, shard_size)
-    shards = (shared.agg(F.sum("fragments")).first()[0] or 0) // shard_size + 1
+    shared = _shared_anchors(docs, length, shard_size, archive)
+    fragments = shared.agg(F.sum("fragments")).first()[0] or 0
     sent = map_batches(docs.join(shared, "text_key"), send, FRAGMENT_SCHEMA)
+    if archive:
+        recalled = _recalled(archive.read(), shared.select(F.inline("shared")).distinct(), length)
+        sent, fragments = sent.union(recalled), fragments + recalled.count()
     stretches = (
-        sent.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
+        sent.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(fragments // shard_size + 1)))
         .groupBy("shard")
         .applyInArrow(search, "doc_id long, text_key long, start long, end long")
+        .where("start >= 0")
     )
     return stretches.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
 
 
 @materialized
-def _shared_anchors(docs: DataFrame, length: int, shard_size: int) -> DataFrame:
+def _recalled(archived: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
+    """The archived fragments that have one of the ``anchors``, dealt over its ``slices`` like the new ones."""
+
+    def send(batch: pa.RecordBatch) -> Sequence:
+        place = dict.fromkeys(("doc_id", "text_key", "start"), np.full(len(batch), _BEFORE_ALL))
+        content = {name: batch[name] for name in ("mask", "route", "periodic", "bytes")}
+        return spread(pa.record_batch(place | content), batch["slices"].to_numpy(), length).columns
+
+    wanted = lookup(archived, anchors, ["anchor"], "inner").withColumnRenamed("anchor", "route")
+    return map_batches(wanted, send, FRAGMENT_SCHEMA, column="bytes")
+
+
+@materialized
+def _shared_anchors(docs: DataFrame, length: int, shard_size: int, archive: SuffixArchive | None) -> DataFrame:
     """For each ``text_key``, its anchors that occur more than once and how many slices each needs."""
 
     def anchors_of(batch: pa.RecordBatch) -> Sequence:
@@ -128,8 +165,11 @@ def _shared_anchors(docs: DataFrame, length: int, shard_size: int) -> DataFrame:
         return batch["text_key"].take(found.rows[counted]), found.anchors[counted]
 
     anchors = materialize(map_batches(docs.drop("doc_id"), anchors_of, "text_key long, anchor long"))
+    met = anchors.select("anchor")
+    if archive:
+        met = met.union(lookup(archive.read().select("anchor"), met.distinct(), ["anchor"], "semi"))
     slices = F.ceil(2 * F.col("count") / shard_size).cast("int").alias("slices")
-    repeated = materialize(anchors.groupBy("anchor").count().where("count > 1").select("anchor", slices))
+    repeated = materialize(met.groupBy("anchor").count().where("count > 1").select("anchor", slices))
     return (
         anchors.join(repeated, "anchor")
         .groupBy("text_key")

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from bincard.llm.suffix_archive import SuffixArchive
 from bincard.llm.suffix_dedup import cut_repeats, find_repeats
 from bincard.llm.suffix_index import SuffixIndex
 from tests.llm.support import documents, kept_rows, odd_rows, prose
@@ -63,3 +64,38 @@ def test_later_copies_are_cut_and_clean_rows_stay(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_a_single_window(spark, rows):
     assert rows_of(find_repeats(documents(spark, rows))) == repeats(rows, 100)
+
+
+@pytest.mark.parametrize(("length", "shard_size"), [(100, 8_192), (30, 16)])
+def test_batches_against_an_archive_lose_what_they_would_in_one_run(spark, tmp_path, length, shard_size):
+    dice, passage = random.Random(3), prose(70, 150)
+    texts = [prose(400 + n, 20) + passage[dice.randrange(500) :][: dice.randrange(80, 300)] for n in range(60)]
+    texts += [prose(71, 40)] * 6 + ["ab" * 70, "ba" * 51, "x" * 300, None, ""]
+    dice.shuffle(texts)
+    rows, found = list(enumerate(texts)), []
+    for first in range(0, len(rows), 22):
+        archive, batch = SuffixArchive(spark, str(tmp_path), length), documents(spark, rows[first : first + 22])
+        found += rows_of(find_repeats(batch, length, shard_size, archive))
+        archive.add(batch, f"from {first}")
+    assert found == repeats(rows, length)
+
+
+def test_archived_text_comes_first_whatever_its_id(spark, tmp_path):
+    archive, passage = SuffixArchive(spark, str(tmp_path), 100), f"<{prose(80, 40)}>"
+    archive.add(documents(spark, [(7, passage), *odd_rows(500)]), "old")
+    batch = documents(spark, [(-(1 << 63), f"new{passage}"), (7, passage), (8, None)])
+    assert sorted_rows(kept_rows(cut_repeats(batch, archive=archive))) == [(-(1 << 63), "new"), (8, None)]
+    with pytest.raises(ValueError, match="100 bytes, not 50"):
+        cut_repeats(batch, 50, archive=archive)
+    with pytest.raises(ValueError, match="100 bytes, not 50"):
+        SuffixArchive(spark, str(tmp_path), 50)
+
+
+def test_archive_levels_merge_like_a_binary_counter(spark, tmp_path):
+    archive, sizes = SuffixArchive(spark, str(tmp_path), 4), []
+    for text in ["aaaa", "bbbb", "cccc", "cccc", "d", "eeee"]:
+        archive.add(documents(spark, [(1, text), (2, text)]), batch=text)
+        sizes.append([level.fragments for level in archive.levels])
+    assert sizes == [[1], [2], [2, 1], [2, 1], [2, 1], [4]]
+    assert rows_of(archive.read(), "bytes") == [(b"aaaa",), (b"bbbb",), (b"cccc",), (b"eeee",)]
+    assert len(archive.unused_folders()) == 3
