@@ -118,20 +118,37 @@ def _diagonals(votes: DataFrame) -> DataFrame:
 
 
 def _merged(diagonals: DataFrame, max_drift: int) -> DataFrame:
+    """A row for each run of neighbouring ``diagonals``, which lists them with the best first."""
     in_order = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
     drift = F.expr(f"if(min_score < 1, least({max_drift}, template_words div 3), 0)")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > drift
     numbered = diagonals.withColumn("apart", apart).withColumn("span", F.count_if("apart").over(in_order))
+    diagonal = _scored(F.col("first_word"), F.col("last_word"), F.col("matched"))
     return numbered.groupBy(*_DOCUMENT, *_TEMPLATE, "span").agg(
-        F.min("first_word").alias("first_word"),
-        F.max("last_word").alias("last_word"),
-        _union_of(F.col("matched")).alias("matched"),
+        F.sort_array(F.collect_list(diagonal), asc=False).alias("diagonals")
     )
 
 
 def _verified(spans: DataFrame) -> DataFrame:
-    score = F.expr("size(matched) / greatest(template_words, last_word - first_word + 1)")
-    return spans.withColumn("score", score).where("score >= min_score")
+    """A span grows from its best diagonal by those that raise its score, so stray votes cannot dilute it."""
+
+    def grown(span: Column, diagonal: Column) -> Column:
+        wider = _scored(
+            F.least(span["first_word"], diagonal["first_word"]),
+            F.greatest(span["last_word"], diagonal["last_word"]),
+            F.array_union(span["matched"], diagonal["matched"]),
+        )
+        return F.when(wider["score"] > span["score"], wider).otherwise(span)
+
+    best = F.aggregate("diagonals", F.col("diagonals")[0], grown)
+    return spans.select(*_DOCUMENT, *_TEMPLATE, F.inline(F.array(best))).where("score >= min_score")
+
+
+def _scored(first_word: Column, last_word: Column, matched: Column) -> Column:
+    score = F.size(matched) / F.greatest("template_words", last_word - first_word + 1)
+    return F.struct(
+        score.alias("score"), first_word.alias("first_word"), last_word.alias("last_word"), matched.alias("matched")
+    )
 
 
 def _union_of(arrays: Column) -> Column:

@@ -52,6 +52,14 @@ def test_neighbouring_diagonals_merge_and_scattered_votes_do_not_count(spark):
     }
 
 
+def test_a_trail_of_stray_votes_does_not_hide_a_notice(spark):
+    strays = [*NOTICE[-3:], "pad"] * 20
+    texts = {1: [*NOTICE, *strays], 2: [*NOTICE[:10], "put", "in", *NOTICE[10:], *strays, *NOTICE], 3: strays}
+    docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in texts.items()])
+    found = rows_of(scan_licenses(docs, [Template("x", " ".join(NOTICE))]), "doc_id", "matches")
+    assert {doc_id: [match[0] for match in matches] for doc_id, matches in found} == {1: [0], 2: [0, 112], 3: []}
+
+
 def test_the_report_adds_notices_to_the_family_names(spark, tmp_path):
     rows = [(1, "Under the MIT License or CC BY-NC 4.0; see the mit license."), (2, None)]
     frame(spark, "doc_id long, text string", rows).write.parquet(f"{tmp_path}/documents.parquet")
