@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bincard.llm import reports
+from bincard.llm.__main__ import main
 from tests.llm.support import lowered, spaced_words
 from tests.llm.test_quality import counts
 from tests.llm.test_suffix_dedup import repeats
@@ -69,3 +70,8 @@ def test_text_likelihoods(spark, folder, texts):
         known = sum(token in seen for token in own)
         assert row[1:6] == (held_out[row.doc_id], len(own), known, total, pytest.approx(base, rel=1e-9))
         assert -math.inf < row.score < 0
+
+
+def test_the_command_line_stores_a_report(spark, folder, tmp_path):
+    main(["url_verdicts", folder, f"{tmp_path}/verdicts"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/verdicts")) == rows_of(reports.url_verdicts(spark, folder))
