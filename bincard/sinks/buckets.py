@@ -1,6 +1,6 @@
 """Rows stored by a hash bucket of their key, so that a few keys are found without scanning the rest."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bincard.scratch import scratch_path
@@ -22,9 +22,11 @@ def bucket_sizes(rows: DataFrame, key: str, buckets: int) -> dict[int, int]:
 
 def write_buckets(rows: DataFrame, key: str, buckets: int, path: str) -> dict[int, int]:
     """Write a new folder with a subfolder for each bucket that has rows, and return their sizes."""
-    dealt = rows.withColumn(BUCKET, bucket_of(key, buckets))
-    dealt.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
-    return dict(rows.sparkSession.read.schema(dealt.schema).parquet(path).groupBy(BUCKET).count().collect())
+    dealt, written = rows.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET), Observation()
+    # The sketch has room for every bucket, so its counts are exact.
+    sizes = F.expr(f"approx_top_k({BUCKET}, {buckets}, {2 * buckets}) AS sizes")
+    dealt.observe(written, sizes).write.partitionBy(BUCKET).parquet(path)
+    return dict(written.get["sizes"])
 
 
 class BucketedCopy:

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from bincard.sinks.buckets import BUCKET, MAX_BUCKETS, write_buckets
 from bincard.sinks.keyed import KeyedTable, unused_folders
 from bincard.sinks.layout import Layout
 from bincard.sinks.store import InDatabase, Store, append_rows, replace_day, replace_day_if_rows, target_scan
@@ -149,3 +150,12 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_fails(spark, store):
     with pytest.raises(FileExistsError):
         slow.put(rows.withColumn("qty", F.lit(3)))
     assert rows_of(store.keyed(KEYED).read()) == [("a", 2)]
+
+
+@pytest.mark.parametrize(("keys", "buckets"), [(0, 8), (5_000, 1), (5_000, 64), (40, MAX_BUCKETS)])
+def test_a_write_reports_the_exact_size_of_every_bucket(spark, tmp_path, keys, buckets):
+    rows = spark.range(3 * keys).selectExpr(f"least(id, {keys}) AS key")
+    sizes = write_buckets(rows, "key", buckets, f"{tmp_path}/rows")
+    stored = spark.read.schema(f"key long, {BUCKET} int").parquet(f"{tmp_path}/rows")
+    assert sizes == dict(stored.groupBy(BUCKET).count().collect())
+    assert sum(sizes.values()) == 3 * keys
