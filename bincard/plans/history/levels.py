@@ -7,29 +7,21 @@ from bincard.codes import PART_KEY
 from bincard.functions.dates import ym_text
 from bincard.functions.quantities import ratio
 from bincard.operators.aggregates import aggregate
-from bincard.operators.timeline import number_runs
+from bincard.operators.timeline import merge_runs, number_runs
 from bincard.periods import Period
-from bincard.plans.part_ledger import balance_stretches
+from bincard.plans.part_ledger import STRETCH_ORDER, balance_stretches
 from bincard.sources.tables import TableMap
 
 
 def stock_level_history(tables: TableMap, days: Period) -> DataFrame:
     """Each part's balance as validity periods that end only when it changes or ceases to be known."""
-    runs = number_runs(balance_stretches(tables, days), PART_KEY, alike=["balance"])
-    periods = aggregate(
-        runs,
-        [*PART_KEY, "run"],
-        valid_from=F.min("valid_from"),
-        valid_to=F.max("valid_to"),
-        balance=F.min("balance"),
-    )
-    return periods.drop("run")
+    return merge_runs(balance_stretches(tables, days), PART_KEY, STRETCH_ORDER, "balance")
 
 
 def negative_stock_spells(tables: TableMap, days: Period) -> DataFrame:
     """Each unbroken run of days on which a part's booked stock was below zero, with its lowest point."""
     spells = aggregate(
-        number_runs(balance_stretches(tables, days).where("balance < 0"), PART_KEY),
+        number_runs(balance_stretches(tables, days).where("balance < 0"), PART_KEY, STRETCH_ORDER),
         [*PART_KEY, "run"],
         first_date=F.min("valid_from"),
         last_date=F.date_sub(F.max("valid_to"), 1),

@@ -51,6 +51,17 @@ def test_the_table_is_scanned_once(plans, name, table):
     assert len(re.findall(rf"Location: .*/{table}\.parquet", plans(name))) == 1
 
 
+@pytest.mark.parametrize("name", ["stock_level_history", "negative_stock_spells"])
+def test_runs_of_days_reuse_the_sort_of_the_daily_levels(plans, name):
+    sorts = re.findall(r"\(\d+\) Sort\n.*\nArguments: (.*)", plans(name))
+    assert len([order for order in sorts if "run#" not in order]) == 1
+
+
+def test_the_level_history_holds_its_rows_once_after_the_last_shuffle(plans):
+    last_stage = plans("stock_level_history").partition("Exchange")[0]
+    assert re.findall(r"\w*Aggregate|Sort", last_stage) == ["Sort"]
+
+
 def test_the_months_of_an_audit_reach_the_scan(given):
     plan = plan_of(slip_lines(given(), Period.month_of(DAY)))
     assert re.search("PushedFilters: .*move_ymd,2024.*posted_at", plan)
