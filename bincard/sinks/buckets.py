@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from bincard.operators.joins import shuffled_if_many
 from bincard.scratch import scratch_path
 
 BUCKET = "key_bucket"
@@ -38,10 +39,11 @@ class BucketedCopy:
         self._sizes = write_buckets(rows, key, self._buckets, self._path)
 
     def near(self, batch: DataFrame) -> DataFrame:
-        """The rows of the buckets that the batch's keys fall in."""
-        touched = bucket_sizes(batch, self._key, self._buckets).keys() & self._sizes.keys()
-        paths = [f"{self._path}/{BUCKET}={bucket}" for bucket in touched]
-        return batch.sparkSession.read.schema(self._none.schema).parquet(*paths) if paths else self._none
+        """The rows of the buckets that the batch's keys fall in. A large batch joins them by a shuffle."""
+        touched = bucket_sizes(batch, self._key, self._buckets)
+        paths = [f"{self._path}/{BUCKET}={bucket}" for bucket in touched.keys() & self._sizes.keys()]
+        rows = batch.sparkSession.read.schema(self._none.schema).parquet(*paths) if paths else self._none
+        return shuffled_if_many(rows, sum(touched.values()))
 
 
 def bucket_of(key: str, buckets: int) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from bincard.files import Folder, Journal
 from bincard.functions.quantities import or_zero
-from bincard.operators.joins import lookup
+from bincard.operators.joins import lookup, shuffled_if_many
 from bincard.operators.merge import upsert
 from bincard.sinks.buckets import BUCKET, MIN_BUCKETS, bucket_of, bucket_sizes, buckets_for, write_buckets
 from bincard.sinks.layout import Layout
@@ -116,13 +116,18 @@ class KeyedTable:
         self.put(both, remove_if="_new IS NULL", progress=progress)
 
     def _around(self, rows: DataFrame, exactly: bool = False) -> DataFrame:
-        """The stored rows that match ``rows``; unless ``exactly``, others too where sifting would not pay."""
+        """The stored rows that match ``rows``; unless ``exactly``, others too where sifting would not pay.
+
+        Many ``rows`` are joined by a shuffle, both for the sifting and with its result.
+        """
         key = self.layout.schema[self.layout.keys[0]]
         typed = rows.select(F.col(key.name).cast(key.dataType))
         touched = bucket_sizes(typed, key.name, self._buckets) if self._pieces else {}
         pieces = [piece for piece in self._pieces if piece.bucket in touched]
-        is_few = SIFT_RATIO * sum(touched.values()) < sum(piece.rows for piece in pieces)
-        return self._rows(pieces, rows if exactly or is_few else None)
+        wanted = sum(touched.values())
+        is_few = SIFT_RATIO * wanted < sum(piece.rows for piece in pieces)
+        matching = shuffled_if_many(rows, wanted) if exactly or is_few else None
+        return shuffled_if_many(self._rows(pieces, matching), wanted)
 
     def _rows(self, pieces: list[_Piece], matching: DataFrame | None = None) -> DataFrame:
         if not pieces:

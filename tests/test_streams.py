@@ -1,5 +1,6 @@
 """The streams against brute-force versions, with rows in random order, a restart and a repeated batch."""
 
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bincard.jobs.current import refresh_current_stock
 from bincard.jobs.layouts import PART_STOCK_CURRENT
-from bincard.operators import skew
+from bincard.operators import joins, skew
 from bincard.plans.goods.stock import with_known_stock
 from bincard.plans.goods_ledger import products
 from bincard.plans.parts.current import current_stock
@@ -32,6 +33,7 @@ from tests.support import (
     opening,
     pallet,
     product,
+    recorded_plans,
     rows_of,
     sorted_rows,
     trimmed_rows,
@@ -229,6 +231,37 @@ def test_an_alert_is_raised_closed_and_withdrawn_as_postings_arrive(spark, tmp_p
     assert alerts_after(("RECEIPT", 1, 5)) == []
 
 
+def test_large_batches_of_postings_broadcast_only_the_hot_keys(spark, tmp_path, store, monkeypatch):
+    names, plans, hot_lists = [f"P{number}" for number in range(60_000)], [], []
+    folder = write_tables(tmp_path, part_openings=[opening(5, name) for name in names])
+    inboxes = Inboxes(spark, folder, tmp_path, "part_movements")
+    for book, at in [("ISSUE", "2024-03-02"), ("RECEIPT", "2024-03-03")]:
+        inboxes.deliver("part_movements", [move(book, "20240301", 6, name, posted_at=at) for name in names])
+
+    def recording(writer, write, register=DataStreamWriter.foreachBatch):
+        def write_and_record(batch, number):
+            with recorded_plans() as written:
+                write(batch, number)
+            plans.extend(written)
+
+        return register(writer, write_and_record)
+
+    def noting(rows, hot):
+        hot_lists.append(hot)
+        return skew.with_slices(rows, hot)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", recording)
+    monkeypatch.setattr(joins, "with_slices", noting)
+    parts.stream_shortage_alerts(inboxes.tables, store, DAY).awaitTermination()
+
+    # A plan lists each scan just before the operators that read from it.
+    before_broadcasts = re.split(r"\(\d+\) BroadcastExchange\n", "".join(plans))[:-1]
+    sources = {re.findall(r"Location: .*", text)[-1].rpartition("/")[2] for text in before_broadcasts}
+    assert sources == {f"{hot.inputFiles()[0].split('/')[-2]}]" for hot in hot_lists} != set()
+    stored = store.keyed(parts.of_month(parts.SHORTAGE_ALERTS, DAY)).read()
+    assert rows_of(stored) == sorted((name, "A", datetime(2024, 3, 2), 5, -1, datetime(2024, 3, 3)) for name in names)
+
+
 def test_overdue_deliveries_are_withdrawn_by_a_timely_load(awkward_folder, store, replay):
     due_by = date(2024, 3, 10)
     replay(goods.stream_overdue_deliveries, ["delivery_headers", "delivery_loads"], due_by, COMPANY)
