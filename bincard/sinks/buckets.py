@@ -1,5 +1,7 @@
 """Rows stored by a hash bucket of their key, so that a few keys are found without scanning the rest."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -31,19 +33,29 @@ def write_buckets(rows: DataFrame, key: str, buckets: int, path: str) -> dict[in
 
 
 class BucketedCopy:
-    """A scratch copy of a table that a stream consults in every batch."""
+    """A scratch copy of a table that a stream consults in every batch.
+
+    The table is read once and counted as it is copied. A copy that needs more buckets is dealt anew.
+    """
 
     def __init__(self, rows: DataFrame, key: str):
-        self._none, self._key, self._buckets = rows.limit(0), key, buckets_for(rows.count())
-        self._path = scratch_path(rows.sparkSession, "buckets")
-        self._sizes = write_buckets(rows, key, self._buckets, self._path)
+        self._none, self._key = rows.limit(0), key
+        self._write(rows, MIN_BUCKETS)
+        if (needed := buckets_for(sum(self._sizes.values()))) > self._buckets:
+            self._write(self._read(self._sizes), needed)
 
     def near(self, batch: DataFrame) -> DataFrame:
         """The rows of the buckets that the batch's keys fall in. A large batch joins them by a shuffle."""
         touched = bucket_sizes(batch, self._key, self._buckets)
-        paths = [f"{self._path}/{BUCKET}={bucket}" for bucket in touched.keys() & self._sizes.keys()]
-        rows = batch.sparkSession.read.schema(self._none.schema).parquet(*paths) if paths else self._none
-        return shuffled_if_many(rows, sum(touched.values()))
+        return shuffled_if_many(self._read(touched), sum(touched.values()))
+
+    def _write(self, rows: DataFrame, buckets: int) -> None:
+        self._buckets, self._path = buckets, scratch_path(rows.sparkSession, "buckets")
+        self._sizes = write_buckets(rows, self._key, buckets, self._path)
+
+    def _read(self, buckets: Iterable[int]) -> DataFrame:
+        paths = [f"{self._path}/{BUCKET}={bucket}" for bucket in buckets if bucket in self._sizes]
+        return self._none.sparkSession.read.schema(self._none.schema).parquet(*paths) if paths else self._none
 
 
 def bucket_of(key: str, buckets: int) -> Column:

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -152,13 +152,13 @@ def stream_shortage_alerts(
         known = steps.read()
         arrived = known.where(F.col("batch") == number)
         sums = {"change": total("change"), "steps": F.count("*")}
-        moved = materialize(aggregate(arrived, PART_KEY, since=F.min("posted_at"), **sums))
+        per_part, earliest = aggregate(arrived, PART_KEY, since=F.min("posted_at"), **sums), Observation()
+        moved = materialize(per_part.observe(earliest, F.min(hour_number("since")).alias("hour")))
         if is_new(number, totals):
             totals.accumulate(moved, sums, {"batch": number})
 
-        (first_hour,) = moved.agg(F.min(hour_number("since"))).first()
         changed = materialize(_latest_balances(moved, openings.near(moved), totals.read(matching=moved)))
-        recent = known.where(F.col("hour") >= first_hour)
+        recent = known.where(F.col("hour") >= earliest.get["hour"])
         alerts.exchange(*revised_alerts(alerts.read(matching=changed), recent, changed))
 
     postings = ledger.dated_movements(tables.streams("part_movements"), month, STOCK_LEDGERS)

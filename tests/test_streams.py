@@ -16,6 +16,7 @@ from bincard.operators import joins, skew
 from bincard.plans.goods.stock import with_known_stock
 from bincard.plans.goods_ledger import products
 from bincard.plans.parts.current import current_stock
+from bincard.sinks import buckets
 from bincard.sinks.store import Store
 from bincard.sources.tables import FileSource, Tables
 from bincard.streaming import goods, parts
@@ -28,6 +29,7 @@ from tests.support import (
     arrow_table,
     assert_same,
     booking_day,
+    frame,
     load,
     move,
     opening,
@@ -231,6 +233,36 @@ def test_an_alert_is_raised_closed_and_withdrawn_as_postings_arrive(spark, tmp_p
     assert alerts_after(("RECEIPT", 1, 5)) == []
 
 
+@pytest.mark.parametrize(("rows_per_bucket", "files"), [(1_000, 8), (20, 16)])
+def test_a_bucketed_copy_reads_its_table_once(spark, monkeypatch, rows_per_bucket, files):
+    rows, reads = [(f"P{number}",) for number in range(300)] + [("P1",), (None,)], spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(rows, 1).map(lambda row: reads.add(1) or row)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", rows_per_bucket)
+    copy = buckets.BucketedCopy(spark.createDataFrame(counted, "part_no string"), "part_no")
+    everything = copy.near(frame(spark, "part_no string", rows))
+    assert rows_of(everything) == sorted_rows(rows)
+    assert len(everything.inputFiles()) == files
+    assert reads.value == len(rows)
+
+
+def test_alerts_count_repeats_and_skip_rows_without_key_or_quantity(spark, tmp_path, store):
+    book = [opening(5), opening(3), opening(None), opening(0, "Q"), opening(0, None), opening(0, cm=None)]
+    inboxes = Inboxes(spark, write_tables(tmp_path, part_openings=book), tmp_path, "part_movements")
+    keyless = [move("ISSUE", "20240301", 9, None), move("ISSUE", "20240301", 9, cm=None)]
+    for rows in (
+        [move("ISSUE", "20240301", 3), move("ISSUE", "20240301", 3), move("ISSUE", "20240301", 1, "Q")],
+        [move("RECEIPT", "20240301", 1, posted_at="2024-03-02"), move("ISSUE", "20240301", None, "Q")],
+        [],
+    ):
+        inboxes.deliver("part_movements", rows + keyless)
+        parts.stream_shortage_alerts(inboxes.tables, store, DAY).awaitTermination()
+    stored = store.keyed(parts.of_month(parts.SHORTAGE_ALERTS, DAY)).read()
+    assert rows_of(stored) == [
+        ("P", "A", datetime(2024, 3, 1), 5, -1, datetime(2024, 3, 2)),
+        ("Q", "A", datetime(2024, 3, 1), 0, -1, None),
+    ]
+
+
 def test_large_batches_of_postings_broadcast_only_the_hot_keys(spark, tmp_path, store, monkeypatch):
     names, plans, hot_lists = [f"P{number}" for number in range(60_000)], [], []
     folder = write_tables(tmp_path, part_openings=[opening(5, name) for name in names])
