material_usage_variance: add up the ledgers in one shuffle

Symptom: The query shuffled 192 MB for 0.07 GB of input.
Evidence: Sums per item and day wrote 77 MB, although issues only count by month, and packing them into monthly arrays wrote another 52 MB.
Fix: Sum output by day and issues by month in one grouping on plain key columns, and join the daily output straight to the bill lines in force during the period.
Effect: at 1 GB of input CPU 708 -> 493 s, shuffle 1.96 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.74 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 403 -> 294 MB; at 6 GB of input CPU 3046 -> 1782 s, shuffle 12.67 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 4.43 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 570 -> 419 MB; with hot keys, at 1 GB of input CPU 680 -> 437 s, shuffle 1.75 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.69 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 369 -> 243 MB.

@@ -14,7 +14,7 @@ from bincard.functions.wide import exact_product, rounded_product
 from bincard.operators.aggregates import aggregate, union_all
 from bincard.operators.graph import path_sums
 from bincard.operators.joins import lookup
-from bincard.periods import Period
+from bincard.periods import Period, ymd
 from bincard.plans import goods_ledger, part_ledger
 from bincard.plans.goods.deliveries import open_demand
 from bincard.plans.goods.stock import with_known_stock
@@ -22,6 +22,8 @@ from bincard.plans.materials.bills import bill_lines, model_item, part_item, sou
 from bincard.scratch import materialize, materialize_counting
 from bincard.sources.tables import TableMap
 
+_ITEM_KEY = ("item", "item_cm", "is_model")
+
 
 def material_shortages(tables: TableMap, run_date: date, company: str, sites: Collection[str]) -> DataFrame:
     """The parts that the open deliveries will run short of, and the first due day that they fall short on.
@@ -95,29 +97,40 @@ def material_usage_variance(tables: TableMap, days: Period, company: str) -> Dat
         part_ledger.dated_movements(tables, days, STOCK_LEDGERS).withColumn("source", part_item()),
         made.select(model_item().alias("source"), ymd_text("moved_at").alias("move_ymd"), "qty"),
     )
-    daily = aggregate(
-        entries,
-        ["source", "move_ymd"],
-        output=total("qty", f"qty > 0 AND ({part_ledger.IS_ISSUE}) IS NOT TRUE"),
-        issued=F.expr(f"sum(qty) FILTER (WHERE {part_ledger.IS_ISSUE})"),
+    booked = materialize(_outputs_and_issues(entries))
+    outputs = booked.where("day IS NOT NULL").select(*_ITEM_KEY, "day", "booked_qty")
+    issued = booked.where("day IS NULL").selectExpr("month", "item AS part_no", "item_cm AS cm", "booked_qty AS issued")
+
+    lines = bill_lines(tables).where(f"start_ymd <= '{ymd(days.last)}' AND '{ymd(days.first)}' < end_ymd")
+    lines = lines.withColumns(_item_key()).selectExpr(
+        *_ITEM_KEY, "target.name AS part_no", "target.cm", "qty", "start_ymd", "end_ymd"
     )
-    monthly = aggregate(
-        daily,
-        ["source", F.substring("move_ymd", 1, 6).alias("ym")],
-        outputs=F.expr("collect_list(struct(move_ymd, output)) FILTER (WHERE output > 0)"),
-        issued=F.sum("issued"),
+    uses = lookup(lines, outputs, _ITEM_KEY, "inner").withColumn("ymd", F.lpad("day", 8, "0"))
+    expected = uses.where("start_ymd <= ymd AND ymd < end_ymd").select(
+        F.expr("day DIV 100 AS month"), "part_no", "cm", exact_product("booked_qty", "qty").alias("expected")
     )
-    monthly = materialize(monthly)
-
-    in_force = F.expr("filter(outputs, day -> start_ymd <= day.move_ymd AND day.move_ymd < end_ymd).output")
-    output = F.aggregate(in_force, amount(F.lit(0)), lambda so_far, qty: amount(so_far + qty))
-    uses = lookup(bill_lines(tables), monthly.drop("issued"), ["source"], "inner")
-    expected = uses.select("ym", "target", exact_product(output, "qty").alias("expected")).where("expected > 0")
-    issued = monthly.where("issued IS NOT NULL").selectExpr("ym", "source AS target", "issued")
     compared = aggregate(
         union_all(expected, issued),
-        ["ym", F.col("target.name").alias("part_no"), "target.cm"],
+        [F.lpad("month", 6, "0").alias("ym"), "part_no", "cm"],
         expected_qty=rounded_product(or_zero(F.sum("expected"))),
         issued_qty=total("issued"),
     )
     return compared.withColumn("variance_qty", amount(F.expr("issued_qty - expected_qty")))
+
+
+def _outputs_and_issues(entries: DataFrame) -> DataFrame:
+    """``booked_qty`` of each item's output per ``day``, and of its issues per ``month``, with a null day.
+
+    Only output meets the bill of its day, so issues are added up by month before they are shuffled.
+    Days and months are ``yyyyMMdd`` and ``yyyyMM`` numbers, which take less room than text.
+    """
+    counted = entries.where(f"{part_ledger.IS_ISSUE} OR qty > 0").withColumns(_item_key())
+    month = F.expr("int(move_ymd) DIV 100 AS month")
+    day = F.expr(f"if({part_ledger.IS_ISSUE}, NULL, int(move_ymd)) AS day")
+    return aggregate(counted, [*_ITEM_KEY, month, day], booked_qty=total("qty"))
+
+
+def _item_key() -> dict[str, Column]:
+    """The ``source`` item as plain columns without nulls, which are cheaper to shuffle and join on than a struct."""
+    name, cm = F.col("source.name"), F.col("source.cm")
+    return dict(zip(_ITEM_KEY, (name, F.ifnull(cm, F.lit("")), cm.isNull())))

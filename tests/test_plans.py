@@ -24,7 +24,8 @@ def plans(spark, awkward_folder):
 
 
 @pytest.mark.parametrize(
-    ("name", "shuffles"), [("part_stock_position", 12), ("publish_part_snapshot", 9), ("shipped_sales", 6)]
+    ("name", "shuffles"),
+    [("part_stock_position", 12), ("publish_part_snapshot", 9), ("shipped_sales", 6), ("material_usage_variance", 4)],
 )
 def test_shuffles(plans, name, shuffles):
     assert len(re.findall(r"\(\d+\) Exchange\n", plans(name))) == shuffles
